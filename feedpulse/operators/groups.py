@@ -1,0 +1,24 @@
+"""Giving every row a value of its whole group, however large that group is."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_SLICES = 1024
+
+
+def with_group_minimum(rows: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the least ``column`` of the row's group as ``name``. Group columns must not be null.
+
+    A window over the group, or a join back on it, would send a huge group to one task. Here each
+    group is salted into slices by ``column``. Only the minima of the slices meet, and the result
+    returns to the rows slice by slice.
+    """
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(column), F.lit(_SLICES)))
+    minima = (
+        sliced.groupBy(*by, "slice")
+        .agg(F.min(column).alias(name))
+        .withColumn(name, F.min(name).over(Window.partitionBy(*by)))
+    )
+    return sliced.join(minima, [*by, "slice"]).select(*rows.columns, name)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.functions.evaluation import computed_once
 from feedpulse.functions.measures import total
 from feedpulse.functions.tags import distinct_tags, json_tags, literal_tags
 from feedpulse.operators.accounts import with_known_user, without_users
@@ -68,7 +69,6 @@ def interest_baskets(interests: DataFrame) -> DataFrame:
 
 
 def _baskets(rows: DataFrame, text: str, tags: Column) -> DataFrame:
-    # Wrapping the set in a generator keeps the filter from reading the text a second time.
-    tag_set = F.explode(F.array(distinct_tags(tags))).alias("tags")
+    tag_set = computed_once(distinct_tags(tags)).alias("tags")
     sets = rows.groupBy(text).count().select(tag_set, "count").where(F.array_size("tags") > 0)
     return sets.groupBy("tags").agg(F.sum("count").alias("n_rows"))
