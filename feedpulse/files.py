@@ -35,6 +35,13 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def first_part(spark: SparkSession, folder: str) -> str | None:
+    """The name of the first data file in ``folder``, which is different for every write."""
+    system, pattern = _locate(spark, f"{folder}/part-*")
+    parts = system.globStatus(pattern)
+    return parts[0].getPath().getName() if parts else None
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` holds a complete output."""
     system, location = _locate(spark, f"{folder}/{FINISHED}")

@@ -14,7 +14,7 @@ from feedpulse.sinks.keyed import KeyedTable
 from feedpulse.sinks.tables import append_new
 from feedpulse.sources.exports import rejected_lines, user_name_lines
 from feedpulse.sources.responses import list_records
-from feedpulse.sources.tables import Tables
+from feedpulse.sources.tables import SCHEMAS, Tables
 
 # Of two deliveries of a post, the one that is greater in these columns, in this order, is current.
 _PRECEDENCE = (
@@ -31,7 +31,9 @@ _PRECEDENCE = (
 
 def current_posts(spark: SparkSession, output: str) -> KeyedTable:
     """The stored table with the current version of every post."""
-    return KeyedTable(spark, f"{output}/current_posts", ["video_id"])
+    key, _, values = SCHEMAS["posts"].partition(", ")
+    values = f"{values}, first_fetched_at timestamp_ntz"
+    return KeyedTable(spark, f"{output}/current_posts", key, values)
 
 
 def merge_post_batch(table: KeyedTable, deliveries: DataFrame, batch: int) -> None:
@@ -110,7 +112,8 @@ def _current_versions(versions: DataFrame) -> DataFrame:
 
 def _stored_copy(initial: DataFrame, path: str) -> KeyedTable:
     """The table of users at ``path``, filled with ``initial`` only if it does not exist yet."""
-    table = KeyedTable(initial.sparkSession, path, ["user_id"])
+    values = ", ".join(f"{name} {kind}" for name, kind in initial.drop("user_id").dtypes)
+    table = KeyedTable(initial.sparkSession, path, "user_id bigint", values)
     table.upsert(initial, batch=0)
     return table
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.defaults import FIXED_BOT_IDS
+from feedpulse.operators.frames import stack
+from feedpulse.operators.groups import lookup_table
 
 
 def bot_listings(bot_accounts: DataFrame, fixed_ids: Sequence[int] = FIXED_BOT_IDS) -> DataFrame:
@@ -44,17 +46,8 @@ def with_known_user(rows: DataFrame) -> DataFrame:
 
 def greatest_per_user(rows: DataFrame, column: str) -> DataFrame:
     """One row per user with their greatest value, which settles repeated, disagreeing rows."""
-    return with_known_user(rows).groupBy("user_id").agg(F.max(column).alias(column))
+    return lookup_table(rows, "user_id", F.max(column).alias(column))
 
 
-def _distinct_ids(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Each listed id once.
-
-    Spark splits a hot join key only if both sides come straight from a shuffle. Returning the id
-    as an aggregate, not as the grouping key, keeps the join from reusing this step's shuffle.
-    """
-    ids = first.select("user_id")
-    for other in others:
-        ids = ids.union(other.select("user_id"))
-    grouped = with_known_user(ids).groupBy(F.col("user_id").alias("listed_id"))
-    return grouped.agg(F.max("user_id").alias("user_id")).select("user_id")
+def _distinct_ids(*id_lists: DataFrame) -> DataFrame:
+    return lookup_table(stack(ids.select("user_id") for ids in id_lists), "user_id")

@@ -1,13 +1,23 @@
-"""Giving every row a value of its whole group, however large that group is."""
+"""Bringing the figures of a group back to its rows, however large that group is."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SLICES = 1024
 
 
+def lookup_table(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """One row of aggregates per non-null key, fit to be joined to rows with a hot key.
+
+    Adaptive execution splits a hot join key between tasks only if both sides come straight from a
+    shuffle. Returning the key as an aggregate keeps the join from reusing this step's shuffle.
+    """
+    groups = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("grouping_key"))
+    return groups.agg(F.max(key).alias(key), *figures).drop("grouping_key")
+
+
 def with_group_minimum(rows: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the least ``column`` of the row's group as ``name``. Group columns must not be null.
 

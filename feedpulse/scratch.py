@@ -5,8 +5,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedpulse import files
 
@@ -28,14 +29,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-    """Materialize ``rows`` and take one aggregate over them in the same pass.
-
-    A retried task may be measured twice, so compare counts with zero and nothing else.
-    """
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize ``rows``, and return them with the value of one aggregate over them."""
+    stored = materialize(rows)
+    return stored, stored.agg(measure).first()[0]
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """A Spark session tuned for these jobs. Results are the same in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +25,23 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Start a session. Tuning from ``conf`` or ``spark-submit`` wins over the tuning here."""
     builder = SparkSession.builder.appName("feedpulse").config(map={**_STARTUP, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_missing(spark, _TUNING)
     return spark
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those settings on which the session has made no choice."""
+    added = _set_missing(spark, settings)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing

@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedpulse import files
-from feedpulse.operators.frames import stack
+from feedpulse.operators.frames import no_rows, stack
 from feedpulse.scratch import cached
 
 
@@ -17,15 +18,20 @@ class KeyedTable:
     key from the newest finished folder. So a stop at any point leaves the previous state readable,
     and a batch that is replayed is recognized by its number. After ``compact_after`` batches the
     whole table is written out again, which keeps reads short. Folders before that snapshot are no
-    longer read, and are left for the storage's retention rules.
+    longer read, and are left to the storage's retention rules.
 
-    Keys must not be null, and only one job may write to a table at a time.
+    ``key`` and ``values`` declare the columns in DDL. Keys must not be null, and only one job may
+    write to a table at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 20):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, values: str, compact_after: int = 20
+    ):
         self._spark = spark
         self._path = path
-        self._key = list(key)
+        self._key = StructType.fromDDL(key).names
+        self._schema = StructType.fromDDL(f"{key}, {values}")
+        self._stored_columns = f"{key}, {values}, batch bigint"
         self._compact_after = compact_after
 
     @property
@@ -35,19 +41,17 @@ class KeyedTable:
         return int(parts[-1].partition("-")[0]) + 1 if parts else 0
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns have a row in ``matching``."""
-        paths = [f"{self._path}/{part}" for part in self._parts()]
-        if not paths:
-            raise FileNotFoundError(f"no batch has been written to {self._path} yet")
-        snapshot = self._spark.read.parquet(paths[0])
-        if len(paths) == 1:
-            return _narrowed(snapshot, matching)
-        changes = self._spark.read.schema(snapshot.schema).parquet(*paths[1:])
-        changes = changes.withColumn("part", F.substring_index("_metadata.file_path", "/", -2))
-        newest = F.max_by(F.struct(*snapshot.columns), F.substring_index("part", "/", 1))
-        changed = _narrowed(changes, matching).groupBy(*self._key).agg(newest.alias("row"))
-        unchanged = _narrowed(snapshot, matching).join(changes, self._key, "left_anti")
-        return stack([changed.select("row.*"), unchanged])
+        """The current rows, or only those that agree with a row of key columns in ``matching``."""
+        parts = self._parts()
+        if not parts:
+            return no_rows(self._spark, self._schema)
+        snapshot = self._scan(parts[:1], matching).drop("batch")
+        if len(parts) == 1:
+            return snapshot
+        changes = self._scan(parts[1:], matching)
+        newest = F.max_by(F.struct(*self._schema.names), "batch").alias("newest")
+        changed = changes.groupBy(*self._key).agg(newest).select("newest.*")
+        return changed.unionByName(snapshot.join(changes, self._key, "left_anti"))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace these rows, one per key, unless the batch has been applied before."""
@@ -67,10 +71,8 @@ class KeyedTable:
     ) -> None:
         """Upsert what ``combine`` makes of these rows and the stored rows that match them.
 
-        Rows match on the whole key, or on the part of it named in ``on``.
+        Rows match on the whole key, or on the part of it that ``on`` names.
         """
-        if batch < self.next_batch:
-            return
         if not self._parts():
             self.upsert(combine(rows), batch)
             return
@@ -78,18 +80,25 @@ class KeyedTable:
             stored = self.read(matching=rows.select(*(on or self._key)).distinct())
             self.upsert(combine(stack([rows, stored])), batch)
 
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Add the values of these rows to the stored values of their keys."""
+        sums = [F.sum(name).alias(name) for name in self._schema.names if name not in self._key]
+        self.merge(rows, batch, lambda both: both.groupBy(*self._key).agg(*sums))
+
     def _parts(self) -> list[str]:
         """The newest snapshot and the changes after it."""
         parts = files.finished_folders(self._spark, self._path)
         snapshots = [place for place, part in enumerate(parts) if part.endswith("-snapshot")]
         return parts[snapshots[-1] :] if snapshots else []
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        folder = f"{self._path}/{batch:012}-{kind}"
-        rows.write.options(**files.LEAVE_MARKER).parquet(folder, mode="overwrite")
-
+    def _scan(self, parts: Sequence[str], matching: DataFrame | None) -> DataFrame:
+        reader = self._spark.read.schema(self._stored_columns)
+        rows = reader.parquet(*(f"{self._path}/{part}" for part in parts))
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        return rows.select(*self._schema.names, "batch")
 
-def _narrowed(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-    if matching is None:
-        return rows
-    return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
+        numbered = rows.select(*self._schema.names, F.lit(batch).cast("bigint").alias("batch"))
+        writer = numbered.write.options(**files.LEAVE_MARKER)
+        writer.parquet(f"{self._path}/{batch:012}-{kind}", mode="overwrite")

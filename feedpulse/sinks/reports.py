@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -46,21 +46,20 @@ class ReportFolder:
         self, rows: DataFrame, labels: Sequence[Label], order: Sequence[Column | str] = ()
     ) -> None:
         """Replace many periods in one pass. The ``period`` column assigns rows to ``labels``."""
-        names = [str(label) for label in labels]
-        if not names:
+        earlier = {str(label): files.first_part(self._spark, self.path(label)) for label in labels}
+        if not earlier:
             return
-        period, seen = F.col("period").cast("string"), Observation()
-        ordered = rows.where(period.isin(names)).orderBy("period", *order)
-        writer = csv_writer(ordered.observe(seen, F.collect_set(period).alias("periods")))
-        writer.option("partitionOverwriteMode", "dynamic").save(
-            self._root, mode="overwrite", partitionBy="period"
-        )
-        written = set(seen.get["periods"])
-        for name in written:
-            files.mark_finished(self._spark, self.path(name))
-        # That write skips periods without rows, which would keep those of an earlier run.
-        no_rows = rows.drop("period").limit(0)
-        run_together(self._spark, [partial(self.write, no_rows, n) for n in set(names) - written])
+        wanted = rows.where(F.col("period").cast("string").isin(*earlier))
+        writer = csv_writer(wanted.orderBy("period", *order)).partitionBy("period")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self._root)
+        # That write passes over periods without rows, which would keep those of an earlier run.
+        emptied = []
+        for label, part in earlier.items():
+            if files.first_part(self._spark, self.path(label)) == part:
+                emptied.append(partial(self.write, rows.drop("period").limit(0), label))
+            else:
+                files.mark_finished(self._spark, self.path(label))
+        run_together(self._spark, emptied)
 
     def read(self, label: Label, schema: StructType) -> DataFrame:
         """The rows of one finished period."""

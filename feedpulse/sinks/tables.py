@@ -6,16 +6,24 @@ the input folder of the next.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedpulse import files
+from feedpulse.operators.frames import no_rows
+
+
+def read_table(spark: SparkSession, output: str, name: str, schema: StructType) -> DataFrame:
+    """These columns of the table ``name``; no rows if nothing has been written to it yet."""
+    if not files.exists(spark, _path(output, name)):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(_path(output, name)).select(*schema.names)
 
 
 def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Write the table ``name`` in place of its previous version, and read it back."""
-    path = f"{output}/{name}.parquet"
-    rows.write.options(**files.LEAVE_MARKER).parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(_path(output, name), mode="overwrite")
+    return read_table(rows.sparkSession, output, name, rows.schema)
 
 
 def append_new(
@@ -26,11 +34,20 @@ def append_new(
     Loading the same input again adds nothing, and a load that was cut short is completed by the
     next one. Only one load may write to a table at a time.
     """
-    spark, path, schema = rows.sparkSession, f"{output}/{name}.parquet", rows.schema
-    if files.exists(spark, path):
-        rows = rows.join(spark.read.schema(schema).parquet(path), list(key), "left_anti")
+    spark, schema = rows.sparkSession, rows.schema
+    if files.exists(spark, _path(output, name)):
+        rows = rows.join(read_table(spark, output, name, schema), list(key), "left_anti")
     if folders_by:
         # Gives each folder files of a useful size, and splits a busy one between tasks.
         rows = rows.hint("rebalance", folders_by)
-    rows.select(*schema.names).write.parquet(path, mode="append", partitionBy=folders_by)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    rows.select(*schema.names).write.parquet(_path(output, name), "append", folders_by)
+    return read_table(spark, output, name, schema)
+
+
+def append_batch(rows: DataFrame, output: str, name: str, batch: int) -> None:
+    """Add a stream's batch to the table ``name``. A replayed batch takes the place of itself."""
+    rows.write.parquet(f"{_path(output, name)}/batch={batch}", mode="overwrite")
+
+
+def _path(output: str, name: str) -> str:
+    return f"{output}/{name}.parquet"
