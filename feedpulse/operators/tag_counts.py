@@ -13,6 +13,7 @@ from feedpulse.functions.evaluation import computed_once
 from feedpulse.functions.measures import total
 from feedpulse.functions.tags import distinct_tags, json_tags, literal_tags
 from feedpulse.operators.accounts import with_known_user, without_users
+from feedpulse.scratch import materialize
 
 
 def explode_tags(rows: DataFrame, tags: Column, *keep: Column | str) -> DataFrame:
@@ -68,6 +69,27 @@ def interest_baskets(interests: DataFrame) -> DataFrame:
     return _baskets(interests, "tags_text", literal_tags())
 
 
+def tag_pairs(baskets: DataFrame) -> DataFrame:
+    """Each pair ``tag_a < tag_b`` that shares a basket, with the rows that hold them.
+
+    ``n_both`` rows hold both, ``n_a`` and ``n_b`` hold each, and ``n_any`` hold some tag. Only
+    tags of one and the same list are paired, once per distinct list, and the pairs stream into a
+    partial count: what is shuffled grows with the tags in use, not with the rows.
+    """
+    baskets = materialize(baskets)
+    firsts = baskets.select("tags", "n_rows", F.posexplode("tags").alias("place", "tag_a"))
+    later_tags = F.slice("tags", F.col("place") + 2, F.array_size("tags"))
+    singles = firsts.groupBy("tag_a").agg(F.sum("n_rows").alias("n_a"))
+    return (
+        firsts.select("tag_a", F.explode(later_tags).alias("tag_b"), "n_rows")
+        .groupBy("tag_a", "tag_b")
+        .agg(F.sum("n_rows").alias("n_both"))
+        .join(singles, "tag_a")
+        .join(singles.toDF("tag_b", "n_b"), "tag_b")
+        .withColumn("n_any", baskets.agg(F.sum("n_rows")).scalar())
+    )
+
+
 def _baskets(rows: DataFrame, text: str, tags: Column) -> DataFrame:
     tag_set = computed_once(distinct_tags(tags)).alias("tags")
     sets = rows.groupBy(text).count().select(tag_set, "count").where(F.array_size("tags") > 0)
