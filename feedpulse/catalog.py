@@ -32,11 +32,15 @@ def named_queries() -> dict[str, Query]:
 
 def sql_statements() -> dict[str, str]:
     """A self-contained DuckDB statement over the input tables, for each query that has one."""
-    shared = (resources.files("feedpulse.sources") / "parsed_inputs.sql").read_text("utf-8")
     statements = {}
     for package in _PACKAGES:
         folder = resources.files(package) / "sql"
         for file in folder.iterdir() if folder.is_dir() else ():
-            body = file.read_text("utf-8")
-            statements[file.name.removesuffix(".sql")] = f"{shared}SELECT * FROM (\n{body})"
+            statements[file.name.removesuffix(".sql")] = with_parsed_inputs(file.read_text("utf-8"))
     return dict(sorted(statements.items()))
+
+
+def with_parsed_inputs(statement: str) -> str:
+    """Put the definitions that all statements share, such as ``bots``, in front of one."""
+    shared = (resources.files("feedpulse.sources") / "parsed_inputs.sql").read_text("utf-8")
+    return f"{shared}SELECT * FROM (\n{statement})"

@@ -27,10 +27,12 @@ DEFAULT_FOLLOWING = 1
 # Publish times below this were sent as zero or in seconds rather than milliseconds.
 EARLIEST_PLAUSIBLE_MS = 1_000_000_000_000
 
-# The periods of the video, master-tag and user-content reports.
-VIDEO_PERIOD = Period(date(2018, 11, 24), date(2018, 11, 27))
-TAG_PERIOD = Period(date(2018, 11, 21), date(2018, 11, 27))
-POST_PERIOD = Period(date(2018, 11, 26), date(2018, 11, 27))
+# The days that the video, master-tag and user-content reports cover, and the midnight they end at.
+VIDEO_DAYS, TAG_DAYS, POST_DAYS = 3, 6, 1
+REPORTS_END = date(2018, 11, 27)
+VIDEO_PERIOD = Period.ending(REPORTS_END, VIDEO_DAYS)
+TAG_PERIOD = Period.ending(REPORTS_END, TAG_DAYS)
+POST_PERIOD = Period.ending(REPORTS_END, POST_DAYS)
 
 # Posts before this day do not stop their author from counting as a first-time poster.
 LOOKBACK_START = date(2018, 10, 28)

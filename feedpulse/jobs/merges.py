@@ -36,26 +36,31 @@ def current_posts(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/current_posts", key, values)
 
 
-def merge_post_batch(table: KeyedTable, deliveries: DataFrame, batch: int) -> None:
-    """Insert new posts and update known ones. Neither order nor repetition of batches matters."""
+def merge_posts(deliveries: DataFrame, output: str, batch: int | None = None) -> DataFrame:
+    """Insert new posts into ``current_posts`` and update known ones, as one batch.
+
+    An older delivery never replaces a newer one, so neither the order nor a repetition of batches
+    matters. A numbered ``batch`` that has already been applied is skipped.
+    """
+    table = current_posts(deliveries.sparkSession, output)
     identified = deliveries.where(F.col("video_id").isNotNull())
     versions = identified.withColumn("first_fetched_at", F.col("fetched_at"))
-    table.merge(versions, batch, _current_versions)
+    table.merge(versions, table.next_batch if batch is None else batch, _current_versions)
+    return table.read()
 
 
-def upsert_posts(posts: DataFrame, output: str, cuts: Sequence[date]) -> DataFrame:
+def merge_post_history(posts: DataFrame, output: str, cuts: Sequence[date]) -> DataFrame:
     """Load a history of deliveries in batches, cut by ``fetched_at`` at the start of these days.
 
     Started again with the same cuts, it skips the finished batches and goes on with the next.
     """
-    table = current_posts(posts.sparkSession, output)
     bounds = [F.lit(day).cast("timestamp_ntz") for day in sorted(cuts)]
     for batch, (start, end) in enumerate(pairwise([None, *bounds, None])):
         deliveries = posts if start is None else posts.where(F.col("fetched_at") >= start)
         if end is not None:
             deliveries = deliveries.where(F.col("fetched_at") < end)
-        merge_post_batch(table, deliveries, batch)
-    return table.read()
+        merge_posts(deliveries, output, batch)
+    return current_posts(posts.sparkSession, output).read()
 
 
 def merge_user_names(user_names: DataFrame, export_lines: DataFrame, output: str) -> DataFrame:
@@ -107,7 +112,7 @@ def _current_versions(versions: DataFrame) -> DataFrame:
         F.max(F.struct(*_PRECEDENCE)).alias("latest"),
         F.min("first_fetched_at").alias("first_fetched_at"),
     )
-    return per_post.select("video_id", "latest.*", "first_fetched_at").select(*versions.columns)
+    return per_post.select("video_id", "latest.*", "first_fetched_at")
 
 
 def _stored_copy(initial: DataFrame, path: str) -> KeyedTable:
@@ -134,7 +139,7 @@ def _apply(table: KeyedTable, merged: DataFrame, *values: str) -> DataFrame:
 def posts_upsert_latest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every post, merged from three batches of deliveries."""
     posts, cuts = Tables(spark, data_dir).posts, [LOOKBACK_START, POST_PERIOD.start]
-    return upsert_posts(posts, scratch_folder(spark, "merge"), cuts)
+    return merge_post_history(posts, scratch_folder(spark, "merge"), cuts)
 
 
 def user_names_merge_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """The nightly run: all four published reports from the typed tables, resumable after a stop."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.defaults import POST_PERIOD, TAG_PERIOD, VIDEO_PERIOD
+from feedpulse.defaults import POST_DAYS, REPORTS_END, TAG_DAYS, VIDEO_DAYS
 from feedpulse.functions.measures import total
 from feedpulse.operators.frames import stack
 from feedpulse.periods import Period
@@ -35,10 +36,9 @@ class NightlyReport(NamedTuple):
         return ReportFolder(self.rows.sparkSession, output, self.name)
 
 
-def nightly_reports(
-    tables: Tables, videos: Period, master_tags: Period, posts: Period
-) -> list[NightlyReport]:
-    """The four reports for their periods. Nothing is computed yet."""
+def nightly_reports(tables: Tables, end: date) -> list[NightlyReport]:
+    """The four reports whose periods run up to the start of ``end``. Nothing is computed yet."""
+    videos, master_tags, posts = (Period.ending(end, n) for n in (VIDEO_DAYS, TAG_DAYS, POST_DAYS))
     by_video = video_performance(tables.video_metrics, videos)
     by_master_tag = tag_view_rates(tables.daily_views, tables.interests, master_tags)
     by_tag = tag_performance(tables.posts, tables.bots, tables.tag_names, posts)
@@ -85,7 +85,7 @@ def control_totals(reports: Sequence[NightlyReport], output: str) -> DataFrame:
 def nightly_reports_resume_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the nightly run after two reports, resume it, and return its control totals."""
     output = scratch_folder(spark, "nightly")
-    reports = nightly_reports(Tables(spark, data_dir), VIDEO_PERIOD, TAG_PERIOD, POST_PERIOD)
+    reports = nightly_reports(Tables(spark, data_dir), REPORTS_END)
     run_nightly(spark, reports, output, stop_after=2)
     run_nightly(spark, reports, output)
     return control_totals(reports, output)

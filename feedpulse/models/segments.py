@@ -36,8 +36,9 @@ def interest_segments(
     )
     vector = F.array(*(F.array_contains("chosen", tag).cast("double") for tag in master_tags))
     points = sets.withColumn("features", array_to_vector(vector))
-    if n_sets == 0:
-        assigned = points.withColumn("prediction", F.lit(0))
+    if n_sets <= n_segments:
+        one_each = sets.coalesce(1).sortWithinPartitions("chosen")
+        assigned = one_each.withColumn("prediction", F.monotonically_increasing_id())
     else:
         starts = [KMeans(k=n_segments, weightCol="n_rows", seed=seed) for seed in range(_STARTS)]
         models = run_together(interests.sparkSession, [partial(s.fit, points) for s in starts])

@@ -52,6 +52,11 @@ class Period:
         """From the start of ``first`` to the midnight that ends ``last``."""
         return cls(first, last + timedelta(1))
 
+    @classmethod
+    def ending(cls, end: date, days: int) -> "Period":
+        """That many days up to the start of ``end``."""
+        return cls(end - timedelta(days), end)
+
     @property
     def label(self) -> str:
         """The name of an output that is kept per date range."""

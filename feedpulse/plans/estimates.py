@@ -87,7 +87,8 @@ def approx_heavy_posters(posts: DataFrame, bots: DataFrame, share: float = 0.001
             F.expr(f"approx_top_k_accumulate(user_id, {tracked})").alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Without any grouping key, Spark fails to combine sketches in a task that has received none.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
     heavy = (

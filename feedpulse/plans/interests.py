@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.defaults import MASTER_TAGS, TAG_PERIOD
+from feedpulse.defaults import MASTER_TAGS, TAG_DAYS, TAG_PERIOD
 from feedpulse.functions.measures import or_zero, total
 from feedpulse.functions.times import utc_date
 from feedpulse.operators.accounts import without_users
@@ -17,9 +17,6 @@ from feedpulse.sources.tables import Tables
 
 _AUDIENCES = ("login", "anonymous")
 
-# The weekly report runs every seven days, and ends where its seventh day begins.
-_DAYS_PER_WEEKLY_REPORT = 6
-
 
 def interest_counts_aligned(interests: DataFrame) -> DataFrame:
     """How often login and anonymous users chose each tag.
@@ -57,8 +54,8 @@ def tag_view_rates(
 
 
 def weekly_periods(first: date, last: date) -> list[Period]:
-    """The periods of the weekly reports that start every seven days from ``first`` to ``last``."""
-    length = timedelta(_DAYS_PER_WEEKLY_REPORT)
+    """The weekly reports' periods from ``first`` to ``last``. Each leaves out its seventh day."""
+    length = timedelta(TAG_DAYS)
     return [Period(start, start + length) for start in days_between(first, last, step=7)]
 
 
@@ -72,7 +69,7 @@ def weekly_tag_view_rates(
     """:func:`tag_view_rates` by ``period_start``, for all :func:`weekly_periods` in one scan."""
     span = Period(first, weekly_periods(first, last)[-1].end)
     day_of_period = F.datediff(utc_date(), F.lit(first)) % 7
-    covered = daily_views.where(span.half_open() & (day_of_period < _DAYS_PER_WEEKLY_REPORT))
+    covered = daily_views.where(span.half_open() & (day_of_period < TAG_DAYS))
     dated = covered.withColumn("period_start", F.date_sub(utc_date(), day_of_period))
     views = video_tag_totals(dated, by=["period_start"])
     return _rates(views, interests, master_tags, missing_as_zero=False)

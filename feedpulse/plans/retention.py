@@ -16,7 +16,7 @@ from feedpulse.functions.measures import total
 from feedpulse.functions.times import on_calendar, utc_date
 from feedpulse.operators.accounts import with_known_user, without_users
 from feedpulse.operators.days import fill_days
-from feedpulse.periods import Period, days_between
+from feedpulse.periods import Period, days_between, midnight_ms
 from feedpulse.sources.tables import Tables
 
 # The lengths, in days, over which active creators are counted.
@@ -31,13 +31,14 @@ def poster_turnover(
     The look-back runs up to and including the period's first instant, so a post at that instant
     counts in both. Posts before ``lookback_start`` are not considered at all.
     """
-    lookback = Period(lookback_start, period.start)
+    span = Period(min(lookback_start, period.start), period.end)
+    lookback = F.col("publish_ms").between(midnight_ms(lookback_start), midnight_ms(period.start))
     counts = (
-        with_known_user(posts.where(Period(lookback_start, period.end).closed()))
+        with_known_user(posts.where(span.closed()))
         .groupBy("user_id")
         .agg(
             F.count_if(period.closed()).alias("n_window_posts"),
-            F.count_if(lookback.closed()).alias("n_lookback_posts"),
+            F.count_if(lookback).alias("n_lookback_posts"),
         )
     )
     status = (

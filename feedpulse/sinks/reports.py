@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedpulse import files
-from feedpulse.sinks.csv import csv_reader, csv_writer
+from feedpulse.sinks.csv import arrays_as_text, csv_reader, csv_writer
 from feedpulse.threads import run_together
 
 Label = date | str
@@ -76,7 +76,7 @@ class ReportFolder:
     def publish(self, rows: DataFrame, label: Label) -> DataFrame:
         """Replace one period and return its rows as they were written."""
         self.write(rows, label)
-        return self.read(label, rows.schema)
+        return self.read(label, arrays_as_text(rows).schema)
 
 
 def with_start_date(periods: DataFrame, name: str) -> DataFrame:

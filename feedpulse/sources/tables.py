@@ -1,6 +1,8 @@
 """The typed input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from feedpulse import files
 from feedpulse.operators.accounts import bot_listings
@@ -30,6 +32,8 @@ SCHEMAS = {
     ),
 }
 
+FILES_PER_BATCH = 1000
+
 
 class Tables:
     """The inputs in one folder, each a Parquet file or folder called ``<table>.parquet``.
@@ -51,24 +55,29 @@ class Tables:
             raise AttributeError(f"there is no table called {name!r}")
         if name in self._supplied:
             return self._supplied[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return _declared_columns(self.spark.read, self._path(name), name)
 
     @property
     def bots(self) -> DataFrame:
         """All seeded accounts: the account table and the fixed ids."""
         return bot_listings(self.bot_accounts)
 
-    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of the files that land in it, in batches of bounded size."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         path = self._path(name)
         if files.is_file(self.spark, path):
             # A stream can follow a folder or a pattern, but not the name of a single file.
             path = f"{self._folder}/{{{name}}}.parquet"
-        return reader.parquet(path)
+        return _declared_columns(reader, path, name)
 
     def _path(self, name: str) -> str:
         if self._folder is None:
             raise ValueError(f"the table {name} is needed: supply it or name an input folder")
         return f"{self._folder}/{name}.parquet"
+
+
+def _declared_columns(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+    """Read a table in its declared shape, whatever columns its folders are named after."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return reader.schema(schema).parquet(path).select(*schema.names)
