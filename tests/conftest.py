@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from feedpulse.session import build_session
+from feedpulse.sources.tables import SCHEMAS
+from tests.awkward import awkward_tables
+from tests.support import land
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +34,25 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory):
+    """A folder of small tables that are full of nulls, ties, repeats and broken text."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, records in awkward_tables(seed=1).items():
+        land(folder, name, records[::2])
+        land(folder, name, records[1::2])
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    """A folder in which every table exists but has no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        land(folder, name, [])
+    return folder
+
+
 @pytest.fixture
 def out(tmp_path):
     """A path for a job to write under."""

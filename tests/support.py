@@ -1,5 +1,7 @@
 """Helpers to build small inputs and to compare results."""
 
+import csv
+import json
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -8,11 +10,16 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedpulse.catalog import sql_statements, with_parsed_inputs
 from feedpulse.sources.tables import SCHEMAS, Tables
 
+STOP = "stopped on purpose"
+
 
 def ms(time: str) -> int:
     """An ISO time in UTC as epoch milliseconds."""
@@ -25,9 +32,14 @@ def post(video_id, user_id, published, tags="[]", counters=(0, 0, 0, 0), fetched
     return (video_id, user_id, publish_ms, tags, *counters, datetime.fromisoformat(fetched))
 
 
+def response(response_id, endpoint, **lists):
+    """A row of the responses table whose payload holds these lists of records."""
+    return (response_id, endpoint, datetime(2018, 11, 30, 6), json.dumps({"data": lists}))
+
+
 def frame(spark, schema, records):
     """A DataFrame of tuples. ``schema`` is the name of an input table or a DDL string."""
-    return spark.createDataFrame(_arrow_table(schema, records))
+    return spark.createDataFrame(_arrow_table(schema, records), SCHEMAS.get(schema, schema))
 
 
 def tables_of(spark, **records):
@@ -42,6 +54,40 @@ def land(folder, name, records):
     pq.write_table(_arrow_table(name, records), table / f"{len(list(table.iterdir())):04}.parquet")
 
 
+def write_text(path, text):
+    """Create a UTF-8 file, and the folders above it. Returns its path as text."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
+def csv_records(folder, header=None):
+    """The records of a CSV output in file order, as Python's own reader sees them."""
+    parts, records = sorted(Path(folder).glob("part-*")), []
+    assert parts
+    for part in parts:
+        with part.open(encoding="utf-8", newline="") as file:
+            first, *rest = csv.reader(file, strict=True)
+        assert header in (None, first)
+        records += rest
+    return records
+
+
+def file_states(folder):
+    """The modification time of every file under a folder."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def failing(table):
+    """The same table, except that computing any of its rows fails the job."""
+    return table.repartition(2).where(F.assert_true(F.rand() < 0, STOP).isNull())
+
+
+def stopped():
+    """Expect a block to end with the failure that a test has planted."""
+    return pytest.raises(Exception, match=STOP)
+
+
 def rows(result, *columns):
     """The rows of a DataFrame as plain tuples, in its own order."""
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
@@ -71,6 +117,22 @@ def duck(folder):
     return connection
 
 
+def assert_matches_sql(result, name, folder):
+    """Compare a result with what DuckDB computes from the query's SQL statement."""
+    statement = sql_statements()[name]
+    answer = duck(folder).execute(statement)
+    assert result.columns == [column[0] for column in answer.description]
+    actual, expected = rows(result), answer.fetchall()
+    if "\nORDER BY" not in statement:
+        actual, expected = bag(actual), bag(expected)
+    assert_same_rows(actual, expected)
+
+
+def ask(folder, question):
+    """The rows of a DuckDB query that may use the shared definitions of the SQL statements."""
+    return duck(folder).execute(with_parsed_inputs(question)).fetchall()
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the length of a block."""

@@ -3,22 +3,27 @@
 import pytest
 
 from feedpulse.catalog import named_queries, sql_statements
-from tests.support import assert_same_rows, bag, duck, rows
+from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
-STATEMENTS = sql_statements()
+STATED = list(sql_statements())
 
 
-def assert_matches_sql(spark, name, folder):
-    result = QUERIES[name](spark, str(folder))
-    answer = duck(folder).execute(STATEMENTS[name])
-    assert result.columns == [column[0] for column in answer.description]
-    actual, expected = rows(result), answer.fetchall()
-    if "\nORDER BY" not in STATEMENTS[name]:
-        actual, expected = bag(actual), bag(expected)
-    assert_same_rows(actual, expected)
+@pytest.mark.parametrize("name", STATED)
+def test_sample_tables(spark, data_root, name):
+    folder = data_root / "sf0.01"
+    assert_matches_sql(QUERIES[name](spark, str(folder)), name, folder)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, data_root, name):
-    assert_matches_sql(spark, name, data_root / "sf0.01")
+@pytest.mark.parametrize("name", STATED)
+def test_awkward_tables(spark, awkward_folder, name):
+    assert_matches_sql(QUERIES[name](spark, str(awkward_folder)), name, awkward_folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(spark, empty_folder, name):
+    result = QUERIES[name](spark, str(empty_folder))
+    if name in STATED:
+        assert_matches_sql(result, name, empty_folder)
+    else:
+        assert result.collect() == []
