@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedpulse.defaults import EARLIEST_PLAUSIBLE_MS, POST_WEIGHTS
 from feedpulse.functions.tags import is_json_array
 from feedpulse.functions.times import epoch_ms
-from feedpulse.operators.groups import with_group_minimum
+from feedpulse.operators.skew import with_group_minimum
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sinks.tables import replace_table
 from feedpulse.sources.responses import with_status

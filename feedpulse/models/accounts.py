@@ -62,7 +62,7 @@ def bot_account_classifier(
     A high score on an unlisted account suggests that the hand-kept list is missing it.
     """
     accounts = account_behaviour(posts, user_followers, user_following)
-    return _score(flag_users(accounts, bots, "is_bot"), "is_bot", "bot_score")
+    return _score(flag_users(accounts, bots, "is_bot", per_user=True), "is_bot", "bot_score")
 
 
 def uninstall_risk_model(
@@ -73,8 +73,10 @@ def uninstall_risk_model(
     user_following: DataFrame,
 ) -> DataFrame:
     """Give every organic creator a ``risk``: how much they resemble those who uninstalled."""
-    creators = without_users(account_behaviour(posts, user_followers, user_following), bots)
-    return _score(flag_users(creators, uninstalled, "uninstalled"), "uninstalled", "risk")
+    accounts = account_behaviour(posts, user_followers, user_following)
+    creators = without_users(accounts, bots, per_user=True)
+    labelled = flag_users(creators, uninstalled, "uninstalled", per_user=True)
+    return _score(labelled, "uninstalled", "risk")
 
 
 def _score(accounts: DataFrame, label: str, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from feedpulse.functions.tags import json_tags
 from feedpulse.functions.times import utc_date, utc_hour
 from feedpulse.models.training import is_held_out, log_count
 from feedpulse.operators.accounts import greatest_per_user, without_users
+from feedpulse.operators.skew import join_lookup
 from feedpulse.scratch import materialize_measuring
 from feedpulse.sources.tables import Tables
 
@@ -47,12 +48,14 @@ def post_engagement_model(posts: DataFrame, bots: DataFrame, user_followers: Dat
 
 def _examples(deliveries: DataFrame, user_followers: DataFrame) -> DataFrame:
     """One row per post. Which delivery describes it does not depend on the counters."""
+    authors = greatest_per_user(user_followers, "follower_count")
+    identified = deliveries.where(F.col("video_id").isNotNull())
     per_post = (
-        deliveries.where(F.col("video_id").isNotNull())
+        join_lookup(identified, authors, "user_id", how="left")
         .groupBy("video_id")
         .agg(
             log_count(F.max(post_engagement())).alias("log_engagement"),
-            *(F.max(name).alias(name) for name in ("user_id", "publish_ms", "tags_json")),
+            *(F.max(name).alias(name) for name in ("follower_count", "publish_ms", "tags_json")),
         )
     )
     followers = F.col("follower_count")
@@ -62,7 +65,7 @@ def _examples(deliveries: DataFrame, user_followers: DataFrame) -> DataFrame:
         F.when(followers.isNull(), "audience unknown"),
     )
     tags = F.coalesce(json_tags().cast("array<string>"), F.array())
-    return per_post.join(greatest_per_user(user_followers, "follower_count"), "user_id", "left").select(
+    return per_post.select(
         "video_id",
         is_held_out("video_id").alias("held_out"),
         "log_engagement",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.defaults import TAG_PERIOD
 from feedpulse.operators.accounts import with_known_user, without_users
-from feedpulse.operators.ranking import top_per_group
+from feedpulse.operators.ranking import numbered, top_per_group
 from feedpulse.operators.tag_counts import creator_tag_totals, post_baskets, tag_pairs
 from feedpulse.periods import midnight_ms
 from feedpulse.scratch import materialize
@@ -63,11 +63,9 @@ def _suggestions(posts: DataFrame) -> DataFrame:
 
 
 def _popularity_ranks(used: DataFrame, tag_names: DataFrame) -> DataFrame:
-    """Number the dictionary from 0 by creators. It has a fixed size, so one array can hold it."""
+    """Number the dictionary, which does not grow with the data, from the most used tag down."""
     counted = tag_names.join(used.groupBy("tag_id").count(), "tag_id", "left").fillna(0)
-    most_used_first = F.sort_array(F.collect_list(F.struct(-F.col("count"), "tag_id")))
-    ordered = counted.agg(most_used_first["tag_id"].alias("tags"))
-    return ordered.select(F.posexplode("tags").alias("rank", "tag_id"))
+    return numbered(counted, "tag_id", "rank", order=[-F.col("count")])
 
 
 def creator_tag_recommendations_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from feedpulse.defaults import MASTER_TAGS
 from feedpulse.functions.measures import or_zero
 from feedpulse.functions.tags import tags_among
 from feedpulse.models.training import is_held_out
+from feedpulse.operators.skew import join_lookup
 from feedpulse.plans.videos import view_rows
 from feedpulse.scratch import materialize
 from feedpulse.sources.tables import Tables
@@ -51,7 +52,7 @@ def video_master_tag_from_title(
     columns = {tag: f"tag_{tag}" for tag in sorted(master_tags)}
     per_tag = [F.count_if(F.col("master_tag_id") == t).alias(name) for t, name in columns.items()]
     training = videos.where(~F.col("held_out") & F.col("master_tag_id").isNotNull())
-    counts = materialize(words.join(training, "video_id").groupBy("word").agg(*per_tag))
+    counts = materialize(join_lookup(words, training, "video_id").groupBy("word").agg(*per_tag))
     n_videos = training.agg(*per_tag).first()
     n_words = counts.agg(*(F.sum(F.col(c) + _SMOOTHING).alias(c) for c in columns.values())).first()
 
@@ -59,7 +60,7 @@ def video_master_tag_from_title(
         F.sum(F.log((F.col(name) + _SMOOTHING) / n_words[name])).alias(name)
         for name in columns.values()
     ]
-    evidence = words.join(counts, "word").groupBy("video_id").agg(*likelihoods)
+    evidence = join_lookup(words, counts, "word").groupBy("video_id").agg(*likelihoods)
     costs = [
         F.struct(
             (-or_zero(name) - log(n_videos[name] + _SMOOTHING)).alias("cost"),

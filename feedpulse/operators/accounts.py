@@ -1,8 +1,8 @@
 """Telling seeded, uninstalled and organic accounts apart.
 
-Id lists grow with the user base, so they are joined, never collected, and carry no broadcast
-hint. Spark broadcasts a list that is under its size threshold. A longer one is shuffled, and the
-rows of a very busy account are then split between tasks by adaptive execution.
+Id lists grow with the user base, so they are joined and never collected. They may hold nulls and
+repeats. Pass ``per_user=True`` if the rows have already been aggregated by user: no account can be
+hot then, and none has to be looked for.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.defaults import FIXED_BOT_IDS
 from feedpulse.operators.frames import stack
-from feedpulse.operators.groups import lookup_table
+from feedpulse.operators.skew import fits_in_broadcast, join_lookup
 
 
 def bot_listings(bot_accounts: DataFrame, fixed_ids: Sequence[int] = FIXED_BOT_IDS) -> DataFrame:
@@ -23,20 +23,23 @@ def bot_listings(bot_accounts: DataFrame, fixed_ids: Sequence[int] = FIXED_BOT_I
     return bot_accounts.select("user_id", F.lit(False).alias("is_fixed")).union(fixed)
 
 
-def without_users(rows: DataFrame, *id_lists: DataFrame) -> DataFrame:
+def without_users(rows: DataFrame, *id_lists: DataFrame, per_user: bool = False) -> DataFrame:
     """The rows whose ``user_id`` is on none of the lists. Rows without a user stay."""
-    return rows.join(_distinct_ids(*id_lists), "user_id", "left_anti")
+    ids = stack(listed.select("user_id") for listed in id_lists)
+    if fits_in_broadcast(ids):
+        return rows.join(F.broadcast(ids), "user_id", "left_anti")
+    return _join_users(rows, ids.distinct(), "left_anti", per_user)
 
 
-def only_users(rows: DataFrame, ids: DataFrame) -> DataFrame:
+def only_users(rows: DataFrame, ids: DataFrame, per_user: bool = False) -> DataFrame:
     """The rows whose ``user_id`` is listed."""
-    return rows.join(_distinct_ids(ids), "user_id", "left_semi")
+    return _join_users(rows, ids.select("user_id").distinct(), "left_semi", per_user)
 
 
-def flag_users(rows: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
+def flag_users(rows: DataFrame, ids: DataFrame, flag: str, per_user: bool = False) -> DataFrame:
     """Add a column that tells whether the row's ``user_id`` is listed. It is never null."""
-    listed = _distinct_ids(ids).withColumn(flag, F.lit(True))
-    return rows.join(listed, "user_id", "left").withColumn(flag, F.col(flag).isNotNull())
+    listed = ids.select("user_id").distinct().withColumn(flag, F.lit(True))
+    return _join_users(rows, listed, "left", per_user).withColumn(flag, F.col(flag).isNotNull())
 
 
 def with_known_user(rows: DataFrame) -> DataFrame:
@@ -46,8 +49,10 @@ def with_known_user(rows: DataFrame) -> DataFrame:
 
 def greatest_per_user(rows: DataFrame, column: str) -> DataFrame:
     """One row per user with their greatest value, which settles repeated, disagreeing rows."""
-    return lookup_table(rows, "user_id", F.max(column).alias(column))
+    return with_known_user(rows).groupBy("user_id").agg(F.max(column).alias(column))
 
 
-def _distinct_ids(*id_lists: DataFrame) -> DataFrame:
-    return lookup_table(stack(ids.select("user_id") for ids in id_lists), "user_id")
+def _join_users(rows: DataFrame, users: DataFrame, how: str, per_user: bool) -> DataFrame:
+    if per_user:
+        return rows.join(users, "user_id", how)
+    return join_lookup(rows, users, "user_id", how=how)

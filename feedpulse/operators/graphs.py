@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.operators.groups import lookup_table
+from feedpulse.operators.skew import join_lookup
 from feedpulse.scratch import materialize, materialize_measuring
 
 _HOPS_PER_PASS = 4
@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     components = merges.pop()
     for earlier in reversed(merges):
-        later = components.toDF("component", "merged_into")
-        components = earlier.join(later, "component", "left").select(
+        later = materialize(components).toDF("component", "merged_into")
+        components = join_lookup(earlier, later, "component", how="left").select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
     return components
@@ -68,14 +68,14 @@ def _least_within_two_edges(edges: DataFrame, seed: int) -> DataFrame:
         return F.min_by(column, F.xxhash64(F.lit(seed), column)).alias("component")
 
     around = _neighbourhoods(edges)
-    within_one = lookup_table(around, "node", least("neighbour")).toDF("neighbour", "nearby")
-    return around.join(within_one, "neighbour").groupBy("node").agg(least("nearby"))
+    within_one = around.groupBy("node").agg(least("neighbour")).toDF("neighbour", "nearby")
+    return join_lookup(around, within_one, "neighbour").groupBy("node").agg(least("nearby"))
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    half_renamed = join_lookup(edges, merges.toDF("a", "new_a"), "a")
     return (
-        edges.join(merges.toDF("a", "new_a"), "a")
-        .join(merges.toDF("b", "new_b"), "b")
+        join_lookup(half_renamed, merges.toDF("b", "new_b"), "b")
         .where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()

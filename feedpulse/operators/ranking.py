@@ -1,4 +1,4 @@
-"""Leaderboards. None of them numbers a whole table in a single task."""
+"""Ranking rows. No table that grows with the data is ever numbered in a single task."""
 
 from collections.abc import Sequence
 
@@ -27,3 +27,9 @@ def skip_top(
         return rows
     leaders = top_per_group(rows, by, order, n) if by else rows.orderBy(*order).limit(n)
     return rows.join(leaders.select(*by, key), [*by, key], "left_anti")
+
+
+def numbered(rows: DataFrame, column: str, name: str, order: Sequence[Column] = ()) -> DataFrame:
+    """Number the values of ``column`` from 0. They pass through one array, so must be bounded."""
+    ordered = F.sort_array(F.collect_list(F.struct(*order, column)))[column]
+    return rows.agg(ordered.alias("values")).select(F.posexplode("values").alias(name, column))

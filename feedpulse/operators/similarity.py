@@ -1,122 +1,125 @@
 """Finding a few similar sets for every set, without comparing all pairs.
 
-MinHash bands put similar sets into common buckets. A set is first compared with a handful of
-others from each of its buckets, which is enough wherever similar sets abound. Only the sets that
-still lack partners look further, pass by pass, until they have seen their buckets in full. So a
-crowd of near-identical sets costs linear work, and no candidate is ever cut off.
+MinHash bands put similar sets into common buckets. A set first meets only a handful of others from
+a few of its buckets, which is enough wherever similar sets abound. Only the sets that still lack
+partners look further, pass by pass, until they have seen all their buckets in full. So a crowd of
+near-identical sets costs linear work, and yet no candidate is ever cut off.
 """
 
 from math import ceil, log, log10
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.operators.groups import lookup_table
-from feedpulse.operators.ranking import top_per_group
+from feedpulse.operators.ranking import numbered
+from feedpulse.operators.skew import join_lookup, spread_by
 from feedpulse.scratch import materialize, materialize_measuring
 
 # The chance that two sets exactly at the threshold share no bucket. It is lower for closer sets.
 _MISS_CHANCE = 0.03
 
-# How many members of each bucket a set meets in the first pass, and the growth from pass to pass.
-_FIRST_REACH = 8
+# Bands are computed in groups. Only the first group is tried in buckets that are beyond reach.
+_BANDS_PER_GROUP = 4
+
+# How many members of a bucket a set meets in the first pass, and the growth from pass to pass.
+_FIRST_REACH = 32
 _REACH_GROWTH = 32
 
 # Buckets are cut into cells of at most about this many members, which are the unit of a join.
-_CELL_SIZE = 2048
+_CELL_SIZE = 1024
 
-_BITMAP_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
+# The most common items get one bit each in these words, so that comparing sets is counting bits.
+_WORDS = tuple(f"bits_{n}" for n in range(8))
+_OUTLINE = ("id", "size", "rare_items", *_WORDS)
 
 
-def similar_sets(sets: DataFrame, min_jaccard: float, k: int) -> DataFrame:
-    """Up to ``k`` partners for each ``id`` whose distinct ``items`` are similar to its own.
+def similar_sets(holdings: DataFrame, min_jaccard: float, k: int, min_size: int = 1) -> DataFrame:
+    """Up to ``k`` partners for each set of at least ``min_size`` items.
 
-    Returns ``id``, ``other_id``, ``n_shared`` and the exact ``jaccard``. Every pair is verified;
-    the only possible error is a missed partner.
+    ``holdings`` has one row per ``id`` and ``item``. Returns ``id``, ``other_id``, ``n_shared`` and
+    the exact ``jaccard``. The only possible error is a missed partner.
     """
     if not 0 < min_jaccard < 1:
         raise ValueError(f"min_jaccard must lie in (0, 1), not {min_jaccard}")
-    sets = materialize(sets)
-    members = materialize(_bucket_members(sets, min_jaccard))
-    sizes = lookup_table(members, "bucket", F.count("*").alias("bucket_size"))
-    sizes, largest = materialize_measuring(sizes.where("bucket_size > 1"), F.max("bucket_size"))
-
-    partners, seen, reach = None, 1, _FIRST_REACH
-    while partners is None or seen < (largest or 0):
-        unseen = members.join(sizes.where(F.col("bucket_size") > seen), "bucket")
-        seekers = unseen if partners is None else unseen.join(_served(partners, k), "id", "anti")
-        pairs = _verified(_candidates(seekers, unseen, reach, min_jaccard), sets, min_jaccard)
-        if partners is not None:
-            pairs = pairs.union(partners).distinct()
-        best = top_per_group(pairs, ["id"], [F.desc("jaccard"), F.asc("other_id")], k)
-        partners = materialize(best.drop("place"))
+    holdings, n_sets = materialize_measuring(holdings, F.approx_count_distinct("id"))
+    outlines = _outlines(holdings).where(F.col("size") >= min_size)
+    sets = materialize(outlines.join(_buckets(holdings, n_sets, min_jaccard).hint("merge"), "id"))
+    members = sets.select(*_OUTLINE, "is_trial", F.explode("buckets").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    crowds, largest = materialize_measuring(sizes.where(sizes.crowd > _FIRST_REACH), F.max("crowd"))
+    members = join_lookup(members, crowds, "bucket", how="left").fillna(_FIRST_REACH, ["crowd"])
+
+    trial = members.where("is_trial")
+    partners = _best(_meetings(trial, trial, _FIRST_REACH, min_jaccard), k)
+    seen, reach = 0, _FIRST_REACH * _REACH_GROWTH
+    while seen < (largest or _FIRST_REACH):
+        due = members.where((members.crowd > seen) & ((members.crowd <= reach) | members.is_trial))
+        served = partners.groupBy("id").count().where(F.col("count") >= k)
+        found = _meetings(due.join(served, "id", "left_anti"), due, reach, min_jaccard)
+        partners = _best(found.union(partners), k)
         seen, reach = reach, reach * _REACH_GROWTH
     return partners
 
 
-def _bucket_members(sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """One row per set and band: its ``bucket``, its ``size`` and a bitmap of its hashed items."""
-    # More sets need longer bands to keep chance meetings rare, and so more bands to miss as few.
-    band_length = min(max(3, int(log10(sets.count() + 1)) - 1), 8)
-    n_bands = ceil(log(_MISS_CHANCE) / log(1 - min_jaccard**band_length))
-
+def _outlines(holdings: DataFrame) -> DataFrame:
+    """One row per set: its size, its common items as bits and its other items as an array."""
+    by_popularity = holdings.groupBy("item").count().orderBy(F.desc("count"), "item")
+    bits = numbered(by_popularity.limit(64 * len(_WORDS)), "item", "bit")
     words = [
-        F.expr(
-            f"aggregate(filter(transform(items, item -> xxhash64(item)), "
-            f"code -> pmod(shiftright(code, 6), {len(_BITMAP_WORDS)}) = {place}), "
-            "0L, (bits, code) -> bits | shiftleft(1L, int(code & 63)))"
-        ).alias(word)
-        for place, word in enumerate(_BITMAP_WORDS)
+        F.expr(f"bit_or(if(bit div 64 = {n}, shiftleft(1L, bit % 64), 0L))").alias(word)
+        for n, word in enumerate(_WORDS)
     ]
-    outline = ["id", "size", *_BITMAP_WORDS]
-    minima = [F.min(F.xxhash64("item", "band", F.lit(row))) for row in range(band_length)]
-    return (
-        sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, "id")
-        .select("id", F.array_size("items").alias("size"), *words, "items")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .withColumn("item", F.explode("items"))
-        .groupBy(*outline, "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
-        .drop("band")
-    )
+    rare_items = F.collect_list(F.when(F.col("bit").isNull(), F.col("item")))
+    per_set = spread_by(holdings, "id").join(F.broadcast(bits), "item", "left").groupBy("id")
+    return per_set.agg(F.count("*").alias("size"), rare_items.alias("rare_items"), *words)
 
 
-def _candidates(seekers: DataFrame, members: DataFrame, reach: int, min_jaccard: float) -> DataFrame:
-    """The pairs worth verifying when each seeker meets about ``reach`` members of its buckets."""
-    cell_size = min(reach, _CELL_SIZE)
-    n_cells = F.ceil(F.col("bucket_size") / cell_size)
-    home = F.pmod(F.xxhash64("id"), n_cells)
-    steps = F.sequence(F.lit(0), F.least(n_cells, F.lit(ceil(reach / cell_size))) - 1)
-    visits = seekers.withColumn("step", F.explode(steps))
-    visits = visits.withColumn("cell", (home + F.col("step")) % n_cells)
-    described = [F.col(name).alias(f"other_{name}") for name in ("id", "size", *_BITMAP_WORDS)]
-    hosts = members.select("bucket", home.alias("cell"), *described)
+def _buckets(holdings: DataFrame, n_sets: int, min_jaccard: float) -> DataFrame:
+    """One row per set and group of bands, with the set's bucket in each of those bands."""
+    # More sets need longer bands to keep chance meetings rare, and so more bands to miss as few.
+    length = max(3, int(log10(n_sets + 1)) - 1)
+    n_groups = ceil(log(_MISS_CHANCE) / log(1 - min_jaccard**length) / _BANDS_PER_GROUP)
+    buckets = [
+        F.xxhash64(*(F.expr(f"min(xxhash64({band}, {n}, band_group, item))") for n in range(length)))
+        for band in range(_BANDS_PER_GROUP)
+    ]
     return (
-        visits.join(hosts, ["bucket", "cell"])
-        .where((F.col("id") != F.col("other_id")) & _may_be_similar(min_jaccard))
-        .select("id", "other_id")
-        .distinct()
+        spread_by(holdings, "id")
+        .withColumn("band_group", F.explode(F.sequence(F.lit(1), F.lit(n_groups))))
+        .groupBy("id", "band_group")
+        .agg(F.array(*buckets).alias("buckets"))
+        .select("id", (F.col("band_group") == 1).alias("is_trial"), "buckets")
     )
 
 
-def _may_be_similar(min_jaccard: float) -> Column:
-    """Rule out most pairs inside the join: each differing bit proves an item that is not shared."""
-    differing = (F.col(word).bitwiseXOR(F.col(f"other_{word}")) for word in _BITMAP_WORDS)
-    unshared_at_least = sum(F.bit_count(bits) for bits in differing)
-    allowed = (F.col("size") + F.col("other_size")) * ((1 - min_jaccard) / (1 + min_jaccard))
-    return unshared_at_least <= allowed + 1e-6
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
-    n_shared = F.array_size(F.array_intersect("items", "other_items")).cast("bigint")
-    n_either = F.array_size("items") + F.array_size("other_items") - n_shared
+def _meetings(seekers: DataFrame, members: DataFrame, reach: int, min_jaccard: float) -> DataFrame:
+    """The similar pairs found when each seeker meets about ``reach`` members of its buckets."""
+    n_cells = F.ceil(F.col("crowd") / min(reach, _CELL_SIZE))
+    cell = F.pmod(F.xxhash64("id", "bucket"), n_cells)
+    hosts = members.select("bucket", cell.alias("cell"), *_OUTLINE)
+    if reach > _CELL_SIZE:
+        steps = F.sequence(F.lit(0), F.least(n_cells, F.lit(reach // _CELL_SIZE)) - 1)
+        seekers = seekers.withColumn("step", F.explode(steps))
+        cell = (cell + F.col("step")) % n_cells
+    visits = seekers.select("bucket", cell.alias("cell"), *_OUTLINE)
+    visits, hosts = (spread_by(side, "bucket", "cell") for side in (visits, hosts))
+
+    shared_bits = " + ".join(f"bit_count(a.{word} & b.{word})" for word in _WORDS)
+    shared_rare = "if(size(a.rare_items) = 0, 0, size(array_intersect(a.rare_items, b.rare_items)))"
+    n_shared = F.expr(f"{shared_bits} + {shared_rare}").cast("bigint")
+    jaccard = n_shared / (F.col("a.size") + F.col("b.size") - n_shared)
     return (
-        pairs.join(sets, "id")
-        .join(sets.select("id", "items").toDF("other_id", "other_items"), "other_id")
-        .select("id", "other_id", n_shared.alias("n_shared"), (n_shared / n_either).alias("jaccard"))
-        .where(F.col("jaccard") >= min_jaccard)
+        visits.alias("a")
+        # The optimizer does not know that each set has many buckets, and might broadcast them.
+        .join(hosts.alias("b").hint("merge"), ["bucket", "cell"])
+        .where((jaccard >= min_jaccard) & (F.col("a.id") != F.col("b.id")))
+        .select("a.id", "b.id", n_shared, jaccard)
+        .toDF("id", "other_id", "n_shared", "jaccard")
     )
 
 
-def _served(partners: DataFrame, k: int) -> DataFrame:
-    return partners.groupBy("id").count().where(F.col("count") >= k)
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    """Each set's ``k`` closest partners. Repeats share a rank, so the cut precedes the shuffle."""
+    closest_first = Window.partitionBy("id").orderBy(F.desc("jaccard"), "other_id")
+    ranked = pairs.withColumn("rank", F.dense_rank().over(closest_first))
+    return materialize(ranked.where(F.col("rank") <= k).drop("rank").distinct())

@@ -56,7 +56,7 @@ def creator_tag_totals(posts: DataFrame, bots: DataFrame, **measures: Column) ->
     per_creator = uses.groupBy("user_id", "tag_id").agg(
         F.count("*").alias("n_posts"), *(total(name).alias(name) for name in measures)
     )
-    return without_users(per_creator, bots)
+    return without_users(per_creator, bots, per_user=True)
 
 
 def post_baskets(posts: DataFrame) -> DataFrame:

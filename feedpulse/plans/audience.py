@@ -20,6 +20,7 @@ from feedpulse.operators.distributions import (
     with_running_counts,
 )
 from feedpulse.operators.frames import stack_labelled
+from feedpulse.operators.skew import join_lookup
 from feedpulse.sources.tables import Tables
 
 
@@ -94,12 +95,13 @@ def audience_by_account_kind(
     user_followers: DataFrame, user_following: DataFrame, bots: DataFrame, uninstalled: DataFrame
 ) -> DataFrame:
     """Mean, exact median and greatest counts of active, uninstalled and seeded accounts."""
-    rows = flag_users(audience_counts(user_followers, user_following), bots, "is_bot")
-    rows = flag_users(rows, uninstalled, "has_left")
-    kind = F.when(F.col("is_bot"), "seeded").when(F.col("has_left"), "uninstalled")
+    listed = stack_labelled("kind", {"seeded": bots, "uninstalled": uninstalled})
+    # A bot that has uninstalled the app is still a bot: "seeded" is the lesser of the two labels.
+    kinds = listed.groupBy("user_id").agg(F.min("kind").alias("account_kind"))
     groups = ["count_kind", "account_kind"]
     sizes = (
-        rows.withColumn("account_kind", kind.otherwise("active"))
+        join_lookup(audience_counts(user_followers, user_following), kinds, "user_id", how="left")
+        .fillna("active", ["account_kind"])
         .groupBy(*groups, "size")
         .agg(F.count("*").alias("n"))
     )
@@ -128,6 +130,7 @@ def creator_outcomes_by_follower_bin(
     """Posting, engagement and uninstalling of organic users by audience size, each user once."""
     followers = F.col("follower_count")
     users = greatest_per_user(user_followers.where(followers.isNotNull()), "follower_count")
+    organic = without_users(users, bots, per_user=True)
     output = posts.groupBy("user_id").agg(
         F.count("*").alias("n"), F.sum(post_engagement()).alias("points")
     )
@@ -137,7 +140,7 @@ def creator_outcomes_by_follower_bin(
         .otherwise(bin_label(followers, edges))
     )
     return (
-        flag_users(without_users(users, bots), uninstalled, "has_left")
+        flag_users(organic, uninstalled, "has_left", per_user=True)
         .join(output, "user_id", "left")
         .groupBy(label.alias("bin_label"))
         .agg(

@@ -117,13 +117,13 @@ def creator_scorecard(
         .agg(F.min_by("tag_id", most_used_first).alias("top_tag_id"))
     )
     profiles = (
-        without_users(activity, bots)
+        without_users(activity, bots, per_user=True)
         .join(favourites, "user_id", "left")
         .join(user_names, "user_id", "left")
         .join(greatest_per_user(user_followers, "follower_count"), "user_id", "left")
         .join(greatest_per_user(user_following, "following_count"), "user_id", "left")
     )
-    return flag_users(profiles, uninstalled, "uninstalled").select(
+    return flag_users(profiles, uninstalled, "uninstalled", per_user=True).select(
         "user_id",
         "first_name",
         "last_name",
@@ -143,8 +143,8 @@ def _within(posts: DataFrame, period: Period | None) -> DataFrame:
 
 def _posts_per_creator(posts: DataFrame, bots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows without a post id make their author a creator, but add nothing to ``n_posts``."""
-    per_user = with_known_user(posts).groupBy("user_id", *by)
-    return without_users(per_user.agg(F.count("video_id").alias("n_posts")), bots)
+    creators = with_known_user(posts).groupBy("user_id", *by)
+    return without_users(creators.agg(F.count("video_id").alias("n_posts")), bots, per_user=True)
 
 
 def top_creators_all_time_query(spark: SparkSession, data_dir: str) -> DataFrame:

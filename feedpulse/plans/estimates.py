@@ -1,7 +1,6 @@
 """Estimates from mergeable sketches, whose size does not grow with the rows that they sum up."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.measures import post_engagement
 from feedpulse.functions.tags import json_tags
 from feedpulse.operators.accounts import flag_users, with_known_user, without_users
+from feedpulse.operators.skew import heavy_hitters
 from feedpulse.operators.tag_counts import explode_tags
 from feedpulse.plans.audience import audience_counts
 from feedpulse.sources.tables import Tables
@@ -19,9 +19,6 @@ _SKETCH_LOG_SIZE = 14
 # A quantile is off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 1000
 
-# Task sketches are merged in this many groups first, so that no task has to merge them all.
-_MERGE_GROUPS = 256
-
 
 def creator_sketch() -> Column:
     """An aggregate: the HyperLogLog sketch of a group's user ids."""
@@ -73,30 +70,13 @@ def approx_engagement_quantiles_by_tag(
 
 
 def approx_heavy_posters(posts: DataFrame, bots: DataFrame, share: float = 0.001) -> DataFrame:
-    """The accounts that hold at least ``share`` of all posts, found without counting every account.
+    """The accounts with at least ``share`` of all posts, found without counting every account.
 
-    A frequent-items sketch that tracks ``12 / share`` accounts is off by under a quarter of that
-    share. Cutting at three quarters therefore keeps every such account, and none below half.
+    Some accounts with over half of that share are reported too, but none with less.
     """
-    tracked, reported = ceil(12 / share), ceil(2 / share)
-    partial = (
-        with_known_user(posts.select("user_id"))
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .agg(
-            F.count("*").alias("n"),
-            F.expr(f"approx_top_k_accumulate(user_id, {tracked})").alias("sketch"),
-        )
-    )
-    # Without any grouping key, Spark fails to combine sketches in a task that has received none.
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
-    )
-    heavy = (
-        merged.select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
-        .where(F.col("count") >= F.col("n") * (0.75 * share))
-        .select(F.col("item").alias("user_id"), F.col("count").alias("approx_posts"))
-    )
-    return flag_users(heavy, bots, "is_bot").select("user_id", "is_bot", "approx_posts")
+    heavy = heavy_hitters(posts, F.col("user_id"), share).toDF("user_id", "approx_posts")
+    flagged = flag_users(heavy, bots, "is_bot", per_user=True)
+    return flagged.select("user_id", "is_bot", "approx_posts")
 
 
 def _quantiles(column: str, percents: Sequence[int]) -> Column:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators.accounts import flag_users
 from feedpulse.operators.graphs import connected_components
-from feedpulse.operators.groups import lookup_table
 from feedpulse.operators.similarity import similar_sets
+from feedpulse.operators.skew import join_lookup
 from feedpulse.operators.tag_counts import creator_tag_totals
 from feedpulse.scratch import materialize
 from feedpulse.sources.tables import Tables
@@ -20,13 +20,8 @@ def similar_creators(
     A profile is a creator's distinct tags, so it is bounded by the tags in use and not by their
     posts. Creators with fewer than ``min_tags`` say too little about themselves to be compared.
     """
-    profiles = (
-        creator_tag_totals(posts, bots)
-        .groupBy(F.col("user_id").alias("id"))
-        .agg(F.collect_list("tag_id").alias("items"))
-        .where(F.array_size("items") >= min_tags)
-    )
-    partners = similar_sets(profiles, min_jaccard, k)
+    holdings = creator_tag_totals(posts, bots).select("user_id", "tag_id").toDF("id", "item")
+    partners = similar_sets(holdings, min_jaccard, k, min_tags)
     return partners.withColumnsRenamed({"id": "user_id", "other_id": "similar_user_id"})
 
 
@@ -36,15 +31,13 @@ def linked_account_groups(posts: DataFrame, bots: DataFrame) -> DataFrame:
     Unlisted members of a group that has bots are probably missing from the bot list.
     """
     members = connected_components(_lockstep_links(posts)).withColumnRenamed("node", "user_id")
-    members = materialize(flag_users(members, bots, "is_bot"))
-    groups = lookup_table(
-        members,
-        "component",
+    members = materialize(flag_users(members, bots, "is_bot", per_user=True))
+    groups = members.groupBy("component").agg(
         F.min("user_id").alias("group_id"),
         F.count("*").alias("group_size"),
         F.count_if("is_bot").alias("n_bots"),
     )
-    return members.join(groups, "component").select(
+    return join_lookup(members, groups, "component").select(
         "user_id", "group_id", "group_size", "is_bot", "n_bots"
     )
 
@@ -58,7 +51,7 @@ def _lockstep_links(posts: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("a"), F.max("user_id").alias("greatest"))
         .where(F.col("a") < F.col("greatest"))
     )
-    links = usable.join(shared, moment).select("a", F.col("user_id").alias("b"))
+    links = join_lookup(usable, shared, *moment).select("a", F.col("user_id").alias("b"))
     return links.where(F.col("a") != F.col("b")).distinct()
 
 

@@ -24,7 +24,7 @@ def posts_per_account(
     Posts without an author form one account of their own, which counts as organic.
     """
     counts = posts.groupBy("user_id", *by).agg(F.count("*").alias("n_posts"), *extra)
-    return flag_users(counts, bots, "is_bot")
+    return flag_users(counts, bots, "is_bot", per_user=True)
 
 
 def totals_by_kind() -> list[Column]:
@@ -86,7 +86,7 @@ def engagement_rollup(posts: DataFrame, bots: DataFrame) -> DataFrame:
     kind = F.when(F.col("is_bot"), "seeded").otherwise("organic")
     cells = ["publish_day", "account_kind"]
     return (
-        flag_users(accounts, bots, "is_bot")
+        flag_users(accounts, bots, "is_bot", per_user=True)
         .withColumn("account_kind", kind)
         .groupingSets([cells, ["publish_day"]], *cells)
         .agg(
@@ -127,7 +127,7 @@ def bot_post_activity(posts: DataFrame, bots: DataFrame, period: Period) -> Data
         F.sum(post_engagement()).alias("engagement"),
         F.max("publish_ms").alias("last_ms"),
     )
-    seeded = only_users(activity, bots)
+    seeded = only_users(activity, bots, per_user=True)
     return seeded.withColumn("last_publish_ts", utc_timestamp("last_ms")).drop("last_ms")
 
 

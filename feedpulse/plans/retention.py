@@ -46,7 +46,7 @@ def poster_turnover(
         .when(F.col("n_window_posts") == 0, "lapsed")
         .otherwise("returning")
     )
-    return without_users(counts, bots).select(
+    return without_users(counts, bots, per_user=True).select(
         "user_id", status.alias("status"), "n_window_posts", "n_lookback_posts"
     )
 
@@ -65,7 +65,7 @@ def creator_retention_cohorts(posts: DataFrame, bots: DataFrame) -> DataFrame:
     weeks = with_known_user(plausible).select("user_id", F.trunc(utc_date(), "week").alias("week"))
     weeks_later = (F.datediff("week", "cohort_week") / 7).cast("bigint")
     return (
-        without_users(weeks.distinct(), bots)
+        without_users(weeks.distinct(), bots, per_user=True)
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", weeks_later.alias("weeks_later"))
         .agg(F.count("*").alias("n_creators"))
@@ -89,7 +89,7 @@ def rolling_active_creators(
     active = with_known_user(recent).select("user_id", utc_date().alias("day")).distinct()
     next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     stretches = (
-        without_users(active, bots)
+        without_users(active, bots, per_user=True)
         .withColumn("n_days", F.least(F.datediff(next_day, "day"), F.lit(longest)))
         .groupBy("day", "n_days")
         .agg(F.count("*").alias("n"))

@@ -12,6 +12,7 @@ from feedpulse.functions.tags import json_tags
 from feedpulse.functions.times import utc_date
 from feedpulse.operators.accounts import without_users
 from feedpulse.operators.days import by_report_date, on_each_day
+from feedpulse.operators.skew import join_lookup
 from feedpulse.operators.tag_counts import explode_tags, post_tag_totals
 from feedpulse.periods import Period
 from feedpulse.sources.tables import Tables
@@ -51,7 +52,7 @@ def tag_post_fanout(
     details = ["video_id", "user_id", *_COUNTERS.values()]
     organic = without_users(posts.where(period.closed()), bots)
     # An outer join cannot broadcast the side it preserves, and would shuffle every post by tag.
-    used = explode_tags(organic, json_tags(), *details).join(tag_names, "tag_id")
+    used = join_lookup(explode_tags(organic, json_tags(), *details), tag_names, "tag_id")
     unused = tag_names.join(post_tag_totals(organic), "tag_id", "left_anti")
     return used.select("tag_id", "tag_name", F.lit(True).alias("has_post"), *details).unionByName(
         unused.withColumn("has_post", F.lit(False)), allowMissingColumns=True

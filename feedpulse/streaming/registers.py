@@ -42,7 +42,7 @@ def stream_first_time_posters(
     )
 
     def record(changed: DataFrame, number: int) -> None:
-        _store(register, without_users(changed, bots), number)
+        _store(register, without_users(changed, bots, per_user=True), number)
 
     catch_up(firsts, output, "first_posts", record)
     return register.read()

@@ -12,14 +12,14 @@ from hypothesis import strategies as st
 from feedpulse.operators.distributions import exact_median, with_running_counts
 from feedpulse.operators.frames import side_by_side
 from feedpulse.operators.graphs import connected_components, nearest_sources
-from feedpulse.operators.groups import with_group_minimum
 from feedpulse.operators.itemsets import frequent_sets
 from feedpulse.operators.similarity import similar_sets
+from feedpulse.operators.skew import with_group_minimum
 from feedpulse.plans.networks import similar_creators_query
 from tests.support import ask, bag, frame, rows
 
 EDGES = "a bigint, b bigint"
-SETS = "id bigint, items array<bigint>"
+HOLDINGS = "id bigint, item bigint"
 
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 any_long = st.one_of(st.integers(-3, 3), st.integers(10**6, 10**6 + 9), st.integers(-(2**62), 2**62))
@@ -110,7 +110,7 @@ def test_similar_sets_among_crowds_of_copies_and_near_copies(spark):
     # These fill large buckets through their common items, but each has only its twin as a partner.
     sets += [{40, 41, 42, *range(5000 + n // 2 * 2, 5002 + n // 2 * 2), -n} for n in range(400)]
     sets += [set(rng.sample(range(100, 125), 6)) for _ in range(200)]
-    table = frame(spark, SETS, [(n, list(items)) for n, items in enumerate(sets)])
+    table = frame(spark, HOLDINGS, [(n, item) for n, items in enumerate(sets) for item in items])
     assert_true_and_nearly_complete(rows(similar_sets(table, 0.5, 5)), dict(enumerate(sets)))
 
 
