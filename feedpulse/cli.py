@@ -63,7 +63,7 @@ _BACKFILLS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and preview its result."""
+    """Run the job that the arguments name, and show the first rows of its result."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
@@ -180,7 +180,7 @@ def _parser() -> ArgumentParser:
     query.set_defaults(run=_query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--input", required=True, help="folder of input tables")
-    query.add_argument("--output", help="folder to store the result in, instead of only a preview")
+    query.add_argument("--output", help="folder to store the whole result in")
     return parser
 
 

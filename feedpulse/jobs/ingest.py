@@ -16,9 +16,9 @@ from feedpulse.sources.tables import Tables
 
 
 def ingest_video_feeds(responses: DataFrame, output: str) -> DataFrame:
-    """Add the records of the five weekly feeds to ``video_metrics``, in one folder per feed."""
+    """Add the records of the five weekly feeds to ``video_metrics``."""
     key = ["response_id", "metric", "record_no"]
-    return append_new(video_records(responses), output, "video_metrics", key, folders_by="metric")
+    return append_new(video_records(responses), output, "video_metrics", key)
 
 
 def ingest_post_feed(responses: DataFrame, output: str) -> DataFrame:
@@ -31,7 +31,8 @@ def ingest_post_feed(responses: DataFrame, output: str) -> DataFrame:
 
 def ingest_audience_feeds(responses: DataFrame, output: str) -> DataFrame:
     """Replace ``users`` with one row per user in the follower, following and uninstall feeds."""
-    feeds = {name: list_records(responses, name) for name in ("followers", "following", "uninstalls")}
+    endpoints = ("followers", "following", "uninstalls")
+    feeds = {name: list_records(responses, name) for name in endpoints}
     users = (
         with_known_user(stack_labelled("feed", feeds))
         .groupBy("user_id")

@@ -31,25 +31,27 @@ def refresh_daily_post_counts(
     counts = daily_post_counts(posts, bots, days)
     figures = counts.drop("report_date").schema
 
-    def published(labels: list[date]) -> DataFrame:
-        return with_start_date(folder.read_periods(labels, figures), "report_date")
-
     if finished := [day for day in days if folder.is_finished(day)]:
-        before = published(finished).select("report_date", F.struct(*figures.names).alias("before"))
-        compared = counts.join(before, "report_date", "left")
+        published = with_start_date(folder.read_periods(finished, figures), "report_date")
     else:
-        compared = counts.withColumn("before", F.lit(None).cast(figures))
-    compared, stale = materialize_measuring(
-        compared.withColumn("rewritten", ~F.col("before").eqNullSafe(F.struct(*figures.names))),
-        F.collect_set(F.when(F.col("rewritten"), F.col("report_date").cast("string"))),
+        published = counts.limit(0)
+    as_one_value = F.struct(*figures.names)
+    before = published.select("report_date", as_one_value.alias("before"))
+    compared = counts.join(before, "report_date", "left").withColumns(
+        {
+            "total_before": F.col("before.total_posts"),
+            "rewritten": ~as_one_value.eqNullSafe(F.col("before")),
+        }
     )
-    folder.write_periods(compared.select(F.col("report_date").alias("period"), *figures.names), stale)
-    changes = compared.select(
-        "report_date", F.col("before.total_posts").alias("total_before"), "rewritten"
+    # The comparison is fixed before any of the files that it reads are replaced.
+    compared, stale = materialize_measuring(
+        compared, F.collect_list(F.when(F.col("rewritten"), F.col("report_date")))
     )
+    folder.write_periods(compared.selectExpr("report_date AS period", *figures.names), stale)
+
     return (
-        published(days)
-        .join(changes, "report_date")
+        with_start_date(folder.read_periods(days, figures), "report_date")
+        .join(compared.select("report_date", "total_before", "rewritten"), "report_date")
         .select("report_date", "total_before", *figures.names, "rewritten")
     )
 

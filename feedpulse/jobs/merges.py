@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.defaults import LOOKBACK_START, POST_PERIOD
 from feedpulse.operators.accounts import greatest_per_user, with_known_user
+from feedpulse.plans.deliveries import latest_deliveries
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sinks.keyed import KeyedTable
 from feedpulse.sinks.tables import append_new
@@ -16,18 +17,6 @@ from feedpulse.sources.exports import rejected_lines, user_name_lines
 from feedpulse.sources.responses import list_records
 from feedpulse.sources.tables import SCHEMAS, Tables
 
-# Of two deliveries of a post, the one that is greater in these columns, in this order, is current.
-_PRECEDENCE = (
-    "fetched_at",
-    "view_count",
-    "like_count",
-    "share_count",
-    "comment_count",
-    "user_id",
-    "publish_ms",
-    "tags_json",
-)
-
 
 def current_posts(spark: SparkSession, output: str) -> KeyedTable:
     """The stored table with the current version of every post."""
@@ -43,9 +32,10 @@ def merge_posts(deliveries: DataFrame, output: str, batch: int | None = None) ->
     matters. A numbered ``batch`` that has already been applied is skipped.
     """
     table = current_posts(deliveries.sparkSession, output)
-    identified = deliveries.where(F.col("video_id").isNotNull())
-    versions = identified.withColumn("first_fetched_at", F.col("fetched_at"))
-    table.merge(versions, table.next_batch if batch is None else batch, _current_versions)
+    versions = deliveries.withColumn("first_fetched_at", F.col("fetched_at"))
+    first_fetched_at = F.min("first_fetched_at").alias("first_fetched_at")
+    number = table.next_batch if batch is None else batch
+    table.merge(versions, number, lambda both: latest_deliveries(both, first_fetched_at))
     return table.read()
 
 
@@ -74,16 +64,18 @@ def merge_user_names(user_names: DataFrame, export_lines: DataFrame, output: str
     table = _stored_copy(user_names, f"{output}/current_names")
     names = F.struct("first_name", "last_name")
     stored = table.read().select("user_id", names.alias("old"))
-    exported = with_known_user(lines).groupBy("user_id").agg(F.max_by(names, "line_id").alias("new"))
+    latest = with_known_user(lines).groupBy("user_id").agg(F.max_by(names, "line_id").alias("new"))
     merged = (
-        stored.join(exported, "user_id", "full")
+        stored.join(latest, "user_id", "full")
         .withColumn("new", F.coalesce("new", "old"))
         .select("user_id", "new.*", _action(F.col("old").isNull(), "old", "new"))
     )
     return _apply(table, merged, "first_name", "last_name")
 
 
-def merge_follower_counts(user_followers: DataFrame, responses: DataFrame, output: str) -> DataFrame:
+def merge_follower_counts(
+    user_followers: DataFrame, responses: DataFrame, output: str
+) -> DataFrame:
     """Apply a pull of follower counts to ``current_followers``, which starts as ``user_followers``.
 
     Users without a newer count keep theirs. Returns every user with their ``gain`` and ``action``.
@@ -107,14 +99,6 @@ def merge_follower_counts(user_followers: DataFrame, responses: DataFrame, outpu
     return _apply(table, merged, "follower_count")
 
 
-def _current_versions(versions: DataFrame) -> DataFrame:
-    per_post = versions.groupBy("video_id").agg(
-        F.max(F.struct(*_PRECEDENCE)).alias("latest"),
-        F.min("first_fetched_at").alias("first_fetched_at"),
-    )
-    return per_post.select("video_id", "latest.*", "first_fetched_at")
-
-
 def _stored_copy(initial: DataFrame, path: str) -> KeyedTable:
     """The table of users at ``path``, filled with ``initial`` only if it does not exist yet."""
     values = ", ".join(f"{name} {kind}" for name, kind in initial.drop("user_id").dtypes)

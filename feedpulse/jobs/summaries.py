@@ -7,18 +7,29 @@ from feedpulse.functions.times import on_calendar, utc_date
 from feedpulse.operators.accounts import with_known_user, without_users
 from feedpulse.plans.estimates import creator_sketch
 from feedpulse.scratch import scratch_folder
-from feedpulse.sinks.tables import replace_table
+from feedpulse.sinks.keyed import KeyedTable
 from feedpulse.sources.tables import Tables
 
 
 def store_daily_summaries(posts: DataFrame, bots: DataFrame, output: str) -> DataFrame:
-    """Replace ``daily_creators``: per ``day``, the organic posts and a sketch of their authors."""
+    """Keep in ``daily_creators`` each day's number of organic posts and a sketch of their authors.
+
+    The days that occur in ``posts`` are replaced. The others stay, even after their posts have
+    been archived.
+    """
+    table = KeyedTable(
+        posts.sparkSession,
+        f"{output}/daily_creators",
+        key="day date",
+        values="n_posts bigint, creators binary",
+    )
     summaries = (
         without_users(with_known_user(posts.where(on_calendar())), bots)
         .groupBy(utc_date().alias("day"))
         .agg(F.count("*").alias("n_posts"), creator_sketch().alias("creators"))
     )
-    return replace_table(summaries, output, "daily_creators")
+    table.upsert(summaries, table.next_batch)
+    return table.read()
 
 
 def active_creators_rollup(summaries: DataFrame) -> DataFrame:

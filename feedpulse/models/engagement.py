@@ -18,7 +18,9 @@ from feedpulse.sources.tables import Tables
 _TRAIT_WEIGHTS = 1024
 
 
-def post_engagement_model(posts: DataFrame, bots: DataFrame, user_followers: DataFrame) -> DataFrame:
+def post_engagement_model(
+    posts: DataFrame, bots: DataFrame, user_followers: DataFrame
+) -> DataFrame:
     """Every organic post's ``log_engagement`` beside the ``predicted`` value.
 
     The model is a ridge regression on the post's tags, its hour and date, and its author's

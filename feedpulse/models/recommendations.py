@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.defaults import TAG_PERIOD
+from feedpulse.functions.measures import total
 from feedpulse.operators.accounts import with_known_user, without_users
+from feedpulse.operators.frames import stack
 from feedpulse.operators.ranking import numbered, top_per_group
+from feedpulse.operators.skew import join_lookup, spread_by
 from feedpulse.operators.tag_counts import creator_tag_totals, post_baskets, tag_pairs
 from feedpulse.periods import midnight_ms
 from feedpulse.scratch import materialize
@@ -27,24 +30,28 @@ def creator_tag_recommendations(
     which they do. Tags with equal votes, or none, are ranked by their number of creators.
     """
     earlier = with_known_user(posts.where(F.col("publish_ms") < midnight_ms(learn_before)))
-    used = materialize(creator_tag_totals(earlier, bots).join(tag_names, "tag_id", "left_semi"))
+    used = materialize(
+        join_lookup(creator_tag_totals(earlier, bots), tag_names, "tag_id", how="left_semi")
+    )
     ranks = materialize(_popularity_ranks(used, tag_names))
+    suggestions = _suggestions(without_users(earlier, bots))
 
-    votes = used.join(_suggestions(without_users(earlier, bots)), "tag_id").select(
-        "user_id", "suggested", (F.col("n_posts") * F.col("confidence")).alias("votes")
+    # Everything below is per creator, so the uses are shuffled once and the candidates never.
+    used = spread_by(used, "user_id")
+    voted = join_lookup(used, suggestions, "tag_id").withColumns(
+        {"tag_id": F.col("suggested"), "votes": F.col("n_posts") * F.col("confidence")}
     )
     # Whatever n tags a creator has used, the n + k most popular include the best k that are left.
     enough_ranks = F.explode(F.sequence(F.lit(0), F.col("count") + (k - 1))).alias("rank")
-    popular = used.groupBy("user_id").count().select("user_id", enough_ranks).join(ranks, "rank")
-    candidates = (
-        votes.union(popular.select("user_id", "tag_id", F.lit(0.0)))
-        .repartition("user_id")
-        .groupBy("user_id", F.col("suggested").alias("tag_id"))
-        .agg(F.bround(F.sum("votes"), 9).alias("votes"))
-        .join(used, ["user_id", "tag_id"], "left_anti")
-        .join(ranks, "tag_id")
+    popular = used.groupBy("user_id").count().select("user_id", enough_ranks)
+    unused = (
+        stack([voted, join_lookup(popular, ranks, "rank"), used.withColumn("is_used", F.lit(True))])
+        .groupBy("user_id", "tag_id")
+        .agg(total("votes").cast("float").alias("votes"), F.max("is_used").alias("is_used"))
+        .where(F.col("is_used").isNull())
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("votes"), F.asc("rank")], k)
+    order = [F.desc("votes"), F.asc("rank")]
+    best = top_per_group(join_lookup(unused, ranks, "tag_id"), ["user_id"], order, k)
     return best.select("user_id", "place", "tag_id")
 
 

@@ -12,7 +12,7 @@ _HELD_OUT_ONE_IN = 5
 
 
 def is_held_out(id_column: str) -> Column:
-    """Whether a row's label is hidden from training, so that accuracy can be judged on it.
+    """Whether a row's label is hidden from training, so that accuracy can be measured on it.
 
     Held-out rows are scored like all others.
     """

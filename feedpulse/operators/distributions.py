@@ -16,7 +16,7 @@ def frequencies(rows: DataFrame, column: str, count: str) -> DataFrame:
 
 
 def histogram(rows: DataFrame, column: str, edges: Sequence[int], count: str) -> DataFrame:
-    """The number of rows in every bin, empty bins included. Values outside the edges are in none."""
+    """The rows in every bin, empty bins included. Values outside the edges are in none."""
     bins = [
         F.struct(
             F.lit(each.low).cast("bigint").alias("bin_lo"),

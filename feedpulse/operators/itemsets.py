@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import total
 from feedpulse.operators.frames import stack
+from feedpulse.operators.skew import join_lookup
 from feedpulse.scratch import materialize, materialize_measuring
 
 
@@ -36,7 +37,7 @@ def frequent_sets(baskets: DataFrame, min_support: float) -> DataFrame:
     held = baskets.select(F.array_intersect("tags", frequent_tags).alias("rest"), "n_rows")
     held = _grown(held.withColumn("tags", F.array().cast("array<bigint>")))
     while n_sets:
-        held = _grown(held.join(sets, "tags", "left_semi"))
+        held = _grown(join_lookup(held, sets, "tags", how="left_semi"))
         sets, n_sets = frequent(held)
         found.append(sets)
     return stack(found).withColumn("support", F.try_divide("n_rows", F.lit(n_all)))

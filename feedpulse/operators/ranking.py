@@ -16,17 +16,12 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], k
     return ranked.where(F.col("place") <= k).withColumn("place", F.col("place").cast("bigint"))
 
 
-def skip_top(
-    rows: DataFrame, key: str, order: Sequence[Column], n: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """All rows but the first ``n``, overall or per group; ``key`` identifies a row in its group.
+def skip_top(rows: DataFrame, key: str, order: Sequence[Column], n: int) -> DataFrame:
+    """All rows but the first ``n``, where ``key`` identifies a row.
 
     An offset would move every row to one task. Finding the leaders and removing them does not.
     """
-    if n == 0:
-        return rows
-    leaders = top_per_group(rows, by, order, n) if by else rows.orderBy(*order).limit(n)
-    return rows.join(leaders.select(*by, key), [*by, key], "left_anti")
+    return rows.join(rows.orderBy(*order).limit(n), key, "left_anti")
 
 
 def numbered(rows: DataFrame, column: str, name: str, order: Sequence[Column] = ()) -> DataFrame:

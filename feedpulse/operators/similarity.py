@@ -80,15 +80,15 @@ def _buckets(holdings: DataFrame, n_sets: int, min_jaccard: float) -> DataFrame:
     length = max(3, int(log10(n_sets + 1)) - 1)
     n_groups = ceil(log(_MISS_CHANCE) / log(1 - min_jaccard**length) / _BANDS_PER_GROUP)
     buckets = [
-        F.xxhash64(*(F.expr(f"min(xxhash64({band}, {n}, band_group, item))") for n in range(length)))
+        F.xxhash64(*(F.expr(f"min(xxhash64({band}, {n}, group_no, item))") for n in range(length)))
         for band in range(_BANDS_PER_GROUP)
     ]
     return (
         spread_by(holdings, "id")
-        .withColumn("band_group", F.explode(F.sequence(F.lit(1), F.lit(n_groups))))
-        .groupBy("id", "band_group")
+        .withColumn("group_no", F.explode(F.sequence(F.lit(1), F.lit(n_groups))))
+        .groupBy("id", "group_no")
         .agg(F.array(*buckets).alias("buckets"))
-        .select("id", (F.col("band_group") == 1).alias("is_trial"), "buckets")
+        .select("id", (F.col("group_no") == 1).alias("is_trial"), "buckets")
     )
 
 

@@ -22,7 +22,7 @@ def fits_in_broadcast(table: DataFrame) -> bool:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner") -> DataFrame:
-    """Join rows that may have hot keys to a table with a row per key. ``how`` is inner or left.
+    """An inner or any left join of rows that may have hot keys with a table that has none.
 
     A small lookup is broadcast. Otherwise one extra pass over the keys finds the few hot ones.
     Their rows are salted by the task that read them, which parts even exact copies and gives the

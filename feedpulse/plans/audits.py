@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import or_zero, total
@@ -42,7 +42,7 @@ def audit_video_feeds(video_metrics: DataFrame) -> DataFrame:
 
 
 def audit_user_keys(tables: Mapping[str, DataFrame], user_names: DataFrame) -> DataFrame:
-    """One row per table, even an empty one, on its null, repeated, nameless and busiest user ids."""
+    """One row per table, even an empty one, on its null, repeated, nameless and busiest ids."""
     ids = stack_labelled("table_name", {n: rows.select("user_id") for n, rows in tables.items()})
     named = user_names.select("user_id", F.lit(True).alias("has_name"))
     is_user = F.col("user_id").isNotNull()
@@ -77,6 +77,23 @@ def unknown_tag_usage(
     return stack(uses).groupBy("tag_id").agg(*counts).join(tag_names, "tag_id", "left_anti")
 
 
+def shared_tag_names(posts: DataFrame, tag_names: DataFrame) -> DataFrame:
+    """Dictionary tags whose name also stands under another id, which splits a topic in the reports.
+
+    ``preferred_tag_id`` is the id of that name which posts use most; ties go to the least.
+    """
+    name = Window.partitionBy("tag_name")
+    most_used_first = F.struct(-F.col("n_posts"), "tag_id")
+    figures = {
+        "n_ids": F.count("*").over(name),
+        "n_name_posts": F.sum("n_posts").over(name),
+        "preferred_tag_id": F.min_by("tag_id", most_used_first).over(name),
+    }
+    named = tag_names.where(F.col("tag_name").isNotNull())
+    used = named.join(post_tag_totals(posts), "tag_id", "left").fillna(0)
+    return used.withColumns(figures).where(F.col("n_ids") > 1)
+
+
 def tag_list_lengths(posts: DataFrame, daily_views: DataFrame, interests: DataFrame) -> DataFrame:
     """The number of rows per input and number of tags, which exposes untagged and stuffed rows."""
     lengths = {
@@ -124,6 +141,12 @@ def unknown_tag_usage_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_tag_usage(tables.posts, tables.daily_views, tables.interests, tables.tag_names)
 
 
+def shared_tag_names_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags that share a name, and the id to merge them into."""
+    tables = Tables(spark, data_dir)
+    return shared_tag_names(tables.posts, tables.tag_names)
+
+
 def tag_list_lengths_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tags posts, videos and interest lists carry."""
     tables = Tables(spark, data_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.defaults import POST_BIN_EDGES, POST_PERIOD
 from feedpulse.functions.measures import post_engagement
-from feedpulse.functions.times import utc_date
+from feedpulse.functions.times import on_calendar, utc_date
 from feedpulse.operators.accounts import (
     flag_users,
     greatest_per_user,
@@ -20,7 +20,12 @@ from feedpulse.operators.accounts import (
     without_users,
 )
 from feedpulse.operators.days import by_report_date
-from feedpulse.operators.distributions import frequencies, histogram
+from feedpulse.operators.distributions import (
+    exact_median,
+    frequencies,
+    histogram,
+    with_running_counts,
+)
 from feedpulse.operators.ranking import skip_top, top_per_group
 from feedpulse.operators.tag_counts import creator_tag_totals
 from feedpulse.periods import Period
@@ -60,7 +65,9 @@ def daily_top_creators(
 ) -> DataFrame:
     """The full :func:`top_creators` list for each of a run of days, from a single scan."""
     counts = _posts_per_creator(by_report_date(posts, days), bots, by=["report_date"])
-    listed = skip_top(counts, "user_id", leaderboard_order(), skip, by=["report_date"])
+    # There are at most ``skip`` leaders per day, however many creators there are.
+    leaders = F.broadcast(top_per_group(counts, ["report_date"], leaderboard_order(), skip))
+    listed = counts.join(leaders, ["report_date", "user_id"], "left_anti")
     return listed.join(user_names, "user_id", "left").select(
         "report_date", "user_id", "n_posts", "first_name", "last_name"
     )
@@ -79,6 +86,33 @@ def posts_per_user_binned(
     return histogram(_posts_per_creator(posts, bots), "n_posts", edges, "n_users")
 
 
+def posting_concentration(posts: DataFrame, bots: DataFrame) -> DataFrame:
+    """For every week, how unevenly the organic posts are spread over their creators.
+
+    ``leader_share`` is the part made by the one creator whom a leaderboard would skip. ``gini`` is
+    exact: 0 if all creators post equally often, and near 1 if a few make nearly all posts.
+    """
+    dated = posts.where(on_calendar()).withColumn("week_start", F.trunc(utc_date(), "week"))
+    levels = (
+        _posts_per_creator(dated, bots, by=["week_start"])
+        .groupBy("week_start", F.col("n_posts").alias("level"))
+        .agg(F.count("*").alias("n"))
+    )
+    level, n = F.col("level"), F.col("n")
+    below_minus_above = (2 * F.col("n_at_most") - n - F.col("n_all")) / F.col("n_all")
+    return (
+        with_running_counts(levels, "level", "n", by=["week_start"])
+        .groupBy("week_start")
+        .agg(
+            F.sum(n).alias("n_creators"),
+            F.sum(level * n).alias("n_posts"),
+            exact_median("level").alias("median_posts"),
+            F.try_divide(F.max(level), F.sum(level * n)).alias("leader_share"),
+            F.try_divide(F.sum(below_minus_above * level * n), F.sum(level * n)).alias("gini"),
+        )
+    )
+
+
 def top_creators_per_tag(
     posts: DataFrame, bots: DataFrame, tag_names: DataFrame, user_names: DataFrame, k: int = 5
 ) -> DataFrame:
@@ -100,7 +134,7 @@ def creator_scorecard(
     user_following: DataFrame,
     uninstalled: DataFrame,
 ) -> DataFrame:
-    """One profile per organic creator: output, favourite tag, name, audience and uninstall state."""
+    """Each organic creator's output, favourite tag, name, audience and uninstall state."""
     activity = (
         with_known_user(posts)
         .groupBy("user_id")
@@ -177,6 +211,12 @@ def posts_per_user_binned_query(spark: SparkSession, data_dir: str) -> DataFrame
     return posts_per_user_binned(tables.posts, tables.bots)
 
 
+def posting_concentration_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each week's posting depends on a few creators."""
+    tables = Tables(spark, data_dir)
+    return posting_concentration(tables.posts, tables.bots)
+
+
 def top_creators_per_tag_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most engaging organic creators of every tag."""
     tables = Tables(spark, data_dir)

@@ -82,7 +82,7 @@ def tag_supply_and_demand(
     daily_views: DataFrame,
     bots: DataFrame,
 ) -> DataFrame:
-    """For every dictionary tag, the interest in it against the organic posts and videos on offer."""
+    """The interest in every dictionary tag, against the organic posts and videos on offer."""
     sources = [
         chosen_tags(interests).withColumnRenamed("n_choices", "n_interested"),
         post_tag_totals(without_users(posts, bots)),

@@ -54,7 +54,7 @@ def poster_turnover(
 def first_time_posters(
     posts: DataFrame, bots: DataFrame, period: Period, lookback_start: date
 ) -> DataFrame:
-    """One row with the number of organic users who posted in the period but not in the look-back."""
+    """The number of organic users who posted in the period but not in the look-back."""
     turnover = poster_turnover(posts, bots, period, lookback_start)
     return turnover.agg(F.count_if(F.col("status") == "new").alias("n_users"))
 
@@ -104,6 +104,29 @@ def rolling_active_creators(
     return filled.withColumn("stickiness", F.try_divide("creators_1d", "creators_30d"))
 
 
+def creator_posting_streaks(
+    posts: DataFrame, bots: DataFrame, first: date, last: date
+) -> DataFrame:
+    """Each organic creator's longest unbroken run of posting days, and the run up to ``last``."""
+    within = with_known_user(posts.where(Period.of_days(first, last).half_open()))
+    active = within.select("user_id", utc_date().alias("day")).distinct()
+    # Along a run the day and its number rise together, so their difference names the run.
+    day_number = F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
+    return (
+        without_users(active, bots, per_user=True)
+        .withColumn("run", F.date_sub("day", day_number))
+        .groupBy("user_id", "run")
+        .agg(F.count("*").alias("length"), F.max("day").alias("last_day"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("length").alias("active_days"),
+            F.max("length").alias("longest_streak"),
+            total("length", where=F.col("last_day") == last).alias("current_streak"),
+            F.max("last_day").alias("last_active_date"),
+        )
+    )
+
+
 def first_time_posters_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's number of new organic creators."""
     tables = Tables(spark, data_dir)
@@ -126,3 +149,9 @@ def rolling_active_creators_query(spark: SparkSession, data_dir: str) -> DataFra
     """The history of daily, weekly and monthly active creators."""
     tables = Tables(spark, data_dir)
     return rolling_active_creators(tables.posts, tables.bots, FIRST_DAY, LAST_DAY)
+
+
+def creator_posting_streaks_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which creators have made posting a daily habit, and who has just broken one."""
+    tables = Tables(spark, data_dir)
+    return creator_posting_streaks(tables.posts, tables.bots, FIRST_DAY, LAST_DAY)

@@ -11,6 +11,7 @@ from feedpulse.functions.tags import tag_set_label
 from feedpulse.operators.accounts import without_users
 from feedpulse.operators.graphs import nearest_sources
 from feedpulse.operators.itemsets import frequent_sets
+from feedpulse.operators.skew import join_lookup
 from feedpulse.operators.tag_counts import (
     creator_tag_totals,
     interest_baskets,
@@ -67,7 +68,7 @@ def creator_topic_affinity(
     means = [(total(F.col(name) * weight) / F.sum(weight)).alias(name) for name in topics]
 
     def creator_scores(uses: DataFrame, tag_scores: DataFrame) -> DataFrame:
-        return uses.join(tag_scores, "tag_id", "left").groupBy("user_id").agg(*means)
+        return join_lookup(uses, tag_scores, "tag_id", how="left").groupBy("user_id").agg(*means)
 
     stored_uses, tag_scores = materialize(creator_tag_totals(posts, bots)), masters
     # With the uses held by creator, a pass shuffles nothing but partial sums per tag.

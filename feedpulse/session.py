@@ -9,6 +9,8 @@ _STARTUP = {
     "spark.ui.enabled": "false",
     # Recording a call site for every column expression takes longer than planning a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs with many steps come back to generated code that the default cache has long evicted.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _TUNING = {

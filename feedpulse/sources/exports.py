@@ -38,7 +38,7 @@ def read_interests_csv(spark: SparkSession, login: str, anonymous: str) -> DataF
 
 
 def tag_name_lines(export_lines: DataFrame) -> DataFrame:
-    """The dictionary lines below the header, with ``tag_id`` (null if unusable) and ``tag_name``."""
+    """Dictionary lines below the header, with ``tag_id`` (null if unusable) and ``tag_name``."""
     is_record = (F.col("export_kind") == "tag_names") & (F.col("line_no") != 1)
     return _split_lines(export_lines.where(is_record), _TAG_FIELDS)
 

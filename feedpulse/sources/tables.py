@@ -55,7 +55,7 @@ class Tables:
             raise AttributeError(f"there is no table called {name!r}")
         if name in self._supplied:
             return self._supplied[name]
-        return _declared_columns(self.spark.read, self._path(name), name)
+        return _read_declared(self.spark.read, self._path(name), name)
 
     @property
     def bots(self) -> DataFrame:
@@ -69,7 +69,7 @@ class Tables:
         if files.is_file(self.spark, path):
             # A stream can follow a folder or a pattern, but not the name of a single file.
             path = f"{self._folder}/{{{name}}}.parquet"
-        return _declared_columns(reader, path, name)
+        return _read_declared(reader, path, name)
 
     def _path(self, name: str) -> str:
         if self._folder is None:
@@ -77,7 +77,7 @@ class Tables:
         return f"{self._folder}/{name}.parquet"
 
 
-def _declared_columns(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+def _read_declared(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
     """Read a table in its declared shape, whatever columns its folders are named after."""
     schema = StructType.fromDDL(SCHEMAS[name])
     return reader.schema(schema).parquet(path).select(*schema.names)

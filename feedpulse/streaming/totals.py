@@ -29,10 +29,10 @@ def stream_daily_post_counts(posts: DataFrame, bots: DataFrame, output: str) ->
         key="publish_date date",
         values="total_posts bigint, organic_posts bigint, seeded_posts bigint, late_posts bigint",
     )
-    is_late = epoch_ms("fetched_at") > F.col("publish_ms") + DAY_MS
+    n_late = F.count_if(epoch_ms("fetched_at") > F.col("publish_ms") + DAY_MS).alias("late")
 
     def add(batch: DataFrame, number: int) -> None:
-        accounts = posts_per_account(batch, bots, ["publish_date"], F.count_if(is_late).alias("late"))
+        accounts = posts_per_account(batch, bots, ["publish_date"], n_late)
         days = accounts.groupBy("publish_date")
         table.add(days.agg(*totals_by_kind(), F.sum("late").alias("late_posts")), number)
 

@@ -15,7 +15,7 @@ _COUNTS = [None, -1, 0, 0, 1, 1, 2, 10, 11, 2000, 2001, 2**33]
 _TEXTS = [None, "", "house", "House", "house ", 'a, "b"\\', "x\ny", "x\r\ny", "NULL", "\u095b", "😀"]
 _DAYS = ["10-01", "10-03", "10-09", "10-28", "11-04", "11-21", "11-24", "11-26", "11-27", "11-30"]
 _OFFSETS_MS = [-1, 0, 0, 1, 1_800_000, 3_600_001, 5_400_000, 21_600_000, 50_000_000]
-_BROKEN_TAGS = [None, "", "[]", "{}", "null", "5", '["1"', "[1] x", "['1']", '[null,"x",[2],true,3]']
+_ODD_TAGS = [None, "", "[]", "{}", "null", "5", '["1"', "[1] x", "['1']", '[null,"x",[2],true,3]']
 _ODD_LISTS = [None, "", "NULL", "[]", "[1 2]", "[None, 4]", "[1,]", "1", "skipped", "(2.9, -3)"]
 _METRICS = ["VIEW", "VIEW", "VIEW", "LIKE", "SHARE", "DOWNLOAD", "WATCH_LATER", "COMMENT"]
 _LIST_KEYS = {
@@ -103,7 +103,7 @@ def _tag_array(rng):
 
 def _tags_json(rng):
     if rng.random() < 0.2:
-        return rng.choice(_BROKEN_TAGS)
+        return rng.choice(_ODD_TAGS)
     spell = rng.choice([int, str, float, lambda tag: f"{tag}.7"])
     return json.dumps([spell(tag) for tag in _some_tags(rng)])
 

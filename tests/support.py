@@ -21,6 +21,12 @@ from feedpulse.sources.tables import SCHEMAS, Tables
 STOP = "stopped on purpose"
 
 
+def swept(names):
+    """Query names as test cases. All but the four nightly reports run only with ``-m sweep``."""
+    always = {"video_performance", "tag_view_rates", "tag_performance", "top_creators_window"}
+    return [pytest.param(name, marks=() if name in always else pytest.mark.sweep) for name in names]
+
+
 def ms(time: str) -> int:
     """An ISO time in UTC as epoch milliseconds."""
     return (datetime.fromisoformat(time) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)

@@ -33,7 +33,8 @@ def landed(tmp_path):
 
 
 def test_daily_video_from_files(landed, out):
-    main(["daily-video", *landed, "--end", "06-11-2018", "--house-channel", "ours", "--output", out])
+    options = ["--house-channel", "ours"]
+    main(["daily-video", *landed, "--end", "06-11-2018", *options, "--output", out])
     assert csv_records(f"{out}/video_performance/period=2018-11-05") == [
         ["1", "2018-11-05 12:00:00.000", "", "ours", "[30]", "8", "2", "0", "0", "0", "18", "image"]
     ]

@@ -1,11 +1,13 @@
 """Estimates stay within their stated error of the exact figures."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.jobs.summaries import approx_active_creators_rollup_query
+from feedpulse.jobs import summaries
 from feedpulse.plans import estimates
-from tests.support import ask, configured, rows, tables_of
+from tests.support import ask, configured, post, rows, tables_of
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -41,10 +43,18 @@ def test_creators_per_day_week_and_month(spark, folder):
         FROM (SELECT unnest(['day', 'week', 'month']) AS grain, * FROM creator_posts)
         WHERE published IS NOT NULL GROUP BY ALL
     """
-    found = rows(approx_active_creators_rollup_query(spark, folder))
+    found = rows(summaries.approx_active_creators_rollup_query(spark, folder))
     assert_counts_close(found, ask(folder, exact))
 
 
+def test_stored_days_outlive_their_posts(spark, out):
+    for day, users in [("2018-11-05", [5, 6]), ("2018-11-06", [9]), ("2018-11-06", [6, 7, 7])]:
+        t = tables_of(spark, posts=[post(1, user, day) for user in users])
+        stored = summaries.store_daily_summaries(t.posts, t.bots, out)
+    weeks = summaries.active_creators_rollup(stored).where("grain = 'week'")
+    assert rows(weeks) == [("week", date(2018, 11, 5), 5, 3)]
+
+
 def test_audience_quantiles(spark, folder):
     exact = """
         SELECT kind, list(n) FROM (

@@ -71,8 +71,10 @@ def test_engagement_is_predicted_without_held_out_counters(t):
     error = np.linalg.norm((actual - predicted)[held_out])
     assert error <= 0.8 * np.linalg.norm(actual[held_out] - actual[~held_out].mean())
 
-    scrambled = {name: F.expr(f"if(video_id % 5 = 0, 99 - {name}, {name})") for name in POST_WEIGHTS}
-    hidden = engagement.post_engagement_model(t.posts.withColumns(scrambled), t.bots, t.user_followers)
+    scrambled = t.posts.withColumns(
+        {name: F.expr(f"if(video_id % 5 = 0, 99 - {name}, {name})") for name in POST_WEIGHTS}
+    )
+    hidden = engagement.post_engagement_model(scrambled, t.bots, t.user_followers)
     assert last_column_by_id(hidden) == pytest.approx(last_column_by_id(scored), abs=1e-6)
 
 
@@ -100,7 +102,8 @@ def test_both_spellings_of_a_devanagari_word_are_one_word(spark):
         ),
         (
             "uninstall_risk_model",
-            "SELECT DISTINCT user_id, user_id IN (FROM leavers), user_id % 5 = 0 FROM creator_posts",
+            "SELECT DISTINCT user_id, user_id IN (FROM leavers), user_id % 5 = 0"
+            " FROM creator_posts",
             lambda risk: 0 <= risk <= 1,
         ),
         (

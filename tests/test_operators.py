@@ -22,7 +22,7 @@ EDGES = "a bigint, b bigint"
 HOLDINGS = "id bigint, item bigint"
 
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
-any_long = st.one_of(st.integers(-3, 3), st.integers(10**6, 10**6 + 9), st.integers(-(2**62), 2**62))
+any_long = st.integers(-3, 3) | st.integers(10**6, 10**6 + 9) | st.integers(-(2**62), 2**62)
 
 
 @few_examples

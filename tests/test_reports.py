@@ -8,7 +8,7 @@ from feedpulse.defaults import LOOKBACK_START, POST_PERIOD, TAG_PERIOD, VIDEO_PE
 from feedpulse.periods import Period
 from feedpulse.plans import audience, creators, interests, posting, retention, tags, videos
 from feedpulse.sources.tables import Tables
-from tests.support import bag, ms, post, rows, tables_of
+from tests.support import bag, frame, ms, post, rows, tables_of
 
 VIEWS = [
     (1, "2018-11-24 00:00:00", "house", [1, 11], 100),
@@ -75,7 +75,7 @@ def test_the_house_channel_can_be_named(t):
 def test_a_videos_latest_row_decides_its_period_and_all_its_rows_count(spark):
     times = {1: ["2018-11-01", "2018-11-25"], 2: ["2018-11-25", "2018-11-29"]}
     feed = [(video, "VIEW", ms(at), at, None, None, 3) for video in times for at in times[video]]
-    report = videos.video_performance(tables_of(spark, video_metrics=feed).video_metrics, VIDEO_PERIOD)
+    report = videos.video_performance(frame(spark, "video_metrics", feed), VIDEO_PERIOD)
     assert rows(report, "video_id", "title", "views") == [(1, "2018-11-25", 6)]
 
 

@@ -1,26 +1,21 @@
-"""Properties of the physical plans that decide whether a job survives a large, skewed input."""
+"""What decides whether a job survives a large, skewed input: its plans and its task sizes."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from feedpulse.catalog import named_queries
-from feedpulse.operators.accounts import flag_users, only_users, without_users
-from tests.support import configured
+from feedpulse.catalog import named_queries, sql_statements
+from feedpulse.operators.skew import join_lookup
+from tests.support import assert_matches_sql, bag, configured, rows, swept
 
 QUERIES = named_queries()
+NOTHING_FITS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-# What Spark does once every table is too large to broadcast, scaled down to test data.
-LARGE_TABLES = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.maxMetadataStringLength": "10000",
-}
+# These broadcast a table whose size is fixed: the daily leaders, and the 512 most common tags.
+BOUNDED_BROADCASTS = {"top_creators_backfill", "similar_creators"}
 
 
 def plan_of(result):
@@ -28,67 +23,79 @@ def plan_of(result):
 
 
 @pytest.fixture
-def plans(spark, data_root, monkeypatch):
-    """A function that runs a query and returns the plans of its result and of all that it wrote."""
-    seen = []
+def run(spark, data_root, monkeypatch):
+    """A function that runs a query, and returns its result and the plans of all its steps."""
+    plans = []
 
     def recording(write):
         def record(writer, *args, **kwargs):
-            seen.append(plan_of(writer._df))
+            plans.append(plan_of(writer._df))
             return write(writer, *args, **kwargs)
 
         return record
 
+    def run_query(name):
+        result = QUERIES[name](spark, str(data_root / "sf0.001"))
+        return result, "\n".join([plan_of(result), *plans])
+
     for method in ("save", "parquet"):
         monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
-
-    def run(name):
-        with configured(spark, LARGE_TABLES):
-            return [plan_of(QUERIES[name](spark, str(data_root / "sf0.001"))), *seen]
-
-    return run
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield run_query
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_plan_needs_a_broadcast_a_product_python_or_a_global_window(plans, name):
-    for plan in plans(name):
-        assert not re.search(r"BroadcastExchange|CartesianProduct|Python|InPandas|InArrow", plan)
-        assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+@pytest.mark.parametrize("name", swept(QUERIES))
+def test_queries_when_no_table_is_small_enough_to_broadcast(spark, data_root, run, name):
+    with configured(spark, NOTHING_FITS):
+        result, plans = run(name)
+        if name in sql_statements():
+            assert_matches_sql(result, name, data_root / "sf0.001")
+    assert name in BOUNDED_BROADCASTS or "BroadcastExchange" not in plans
+    assert not re.search(r"NestedLoop|CartesianProduct|Python|InPandas|InArrow", plans)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plans)
 
 
 @pytest.mark.parametrize(
     "name",
     ["tag_performance", "post_counts", "first_time_posters", "tag_view_rates", "video_performance"],
 )
-def test_periods_reach_the_file_scan(plans, name):
-    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(publish_ms", plans(name)[0])
+def test_periods_reach_the_file_scan(run, name):
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(publish_ms", run(name)[1])
 
 
-def test_only_the_needed_columns_are_read(plans):
-    assert "ReadSchema: struct<user_id:bigint,publish_ms:bigint>" in plans("post_counts")[0]
+def test_only_the_needed_columns_are_read(run):
+    assert "ReadSchema: struct<user_id:bigint,publish_ms:bigint>" in run("post_counts")[1]
 
 
-@pytest.mark.parametrize(
-    "name", ["top_posts_by_engagement", "top_creators_per_tag", "top_videos_per_master_tag"]
-)
-def test_leaders_are_picked_before_the_shuffle(plans, name):
-    assert re.search(r"WindowGroupLimit .*Partial", "\n".join(plans(name)))
+def test_salting_keeps_pruning_and_pushdown(spark, run):
+    with configured(spark, NOTHING_FITS):
+        _, plans = run("tag_performance")
+    assert "GreaterThanOrEqual(publish_ms" in plans
+    assert "fetched_at" not in plans and "video_id" not in plans
 
 
 @pytest.mark.parametrize(
-    "name", ["daily_video_report_job", "weekly_tag_report_job", "validate_api_responses"]
+    "name", ["top_posts_by_engagement", "top_creators_per_tag", "top_videos_per_master_tag"]
 )
-def test_a_payload_is_parsed_once(plans, name):
-    assert "\n".join(plans(name)).count("parseJson") == 1
+def test_leaders_are_picked_before_the_shuffle(run, name):
+    assert re.search(r"WindowGroupLimit .*Partial", run(name)[1])
 
 
 @pytest.mark.parametrize(
-    "join", [without_users, only_users, lambda rows, ids: flag_users(rows, ids, "is_listed")]
+    "name", ["daily_video_report_job", "weekly_tag_report_job", "validate_api_responses"]
 )
-def test_a_hot_account_is_split_when_the_id_list_is_too_large_to_broadcast(spark, join):
-    posts = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 7, id) user_id")
-    ids = spark.range(1000).toDF("user_id")
-    with configured(spark, LARGE_TABLES):
-        result = join(posts, ids).agg(F.max(F.struct("*")))
-        result.collect()
-    assert "skew=true" in plan_of(result)
+def test_a_payload_is_parsed_once(run, name):
+    assert run(name)[1].count("parseJson") == 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_copies_of_a_hot_key_are_split_between_tasks(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -7 WHEN 2 THEN NULL ELSE id END AS user_id"
+    posts = spark.range(20_000, numPartitions=64).selectExpr(key)
+    lookup = spark.range(10_000).selectExpr("int(id) AS user_id", "id * 2 AS value")
+    expected = bag(posts.join(lookup, "user_id", how))
+    with configured(spark, {**NOTHING_FITS, "spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(posts, lookup, "user_id", how=how)
+        found = rows(joined.withColumn("task", F.spark_partition_id()))
+    assert bag([row[:-1] for row in found]) == expected
+    assert max(Counter(row[-1] for row in found).values()) < 0.22 * len(found)

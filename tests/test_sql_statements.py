@@ -3,13 +3,13 @@
 import pytest
 
 from feedpulse.catalog import named_queries, sql_statements
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, swept
 
 QUERIES = named_queries()
 STATED = list(sql_statements())
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", swept(STATED))
 def test_sample_tables(spark, data_root, name):
     folder = data_root / "sf0.01"
     assert_matches_sql(QUERIES[name](spark, str(folder)), name, folder)
@@ -20,7 +20,7 @@ def test_awkward_tables(spark, awkward_folder, name):
     assert_matches_sql(QUERIES[name](spark, str(awkward_folder)), name, awkward_folder)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", swept(QUERIES))
 def test_empty_tables(spark, empty_folder, name):
     result = QUERIES[name](spark, str(empty_folder))
     if name in STATED:
