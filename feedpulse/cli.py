@@ -129,7 +129,7 @@ def _table_job(tables: Tables, args: Namespace) -> DataFrame:
 def _stream_job(tables: Tables, args: Namespace) -> DataFrame:
     job, streamed, *names = _STREAM_JOBS[args.command]
     stream = tables.stream(streamed, args.files_per_batch)
-    return job(stream, *(getattr(tables, name) for name in names), args.output)
+    return job(stream, *(getattr(tables, name) for name in names), args.output, args.every)
 
 
 def _tables(spark: SparkSession, args: Namespace) -> Tables:
@@ -174,6 +174,7 @@ def _parser() -> ArgumentParser:
     for name, (function, *_) in _STREAM_JOBS.items():
         stream = job(name, _stream_job, about=function)
         stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+        stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
 
     commands.add_parser("list", help="List the named queries.")
     query = commands.add_parser("query", help=_summary(_query))

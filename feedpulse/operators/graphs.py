@@ -30,10 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     components = merges.pop()
     for earlier in reversed(merges):
-        later = materialize(components).toDF("component", "merged_into")
-        components = join_lookup(earlier, later, "component", how="left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
+        later = components.toDF("component", "merged_into")
+        traced = join_lookup(earlier, later, "component", how="left")
+        final = F.coalesce("merged_into", "component").alias("component")
+        components = materialize(traced.select("node", final))
     return components
 
 

@@ -31,7 +31,7 @@ def linked_account_groups(posts: DataFrame, bots: DataFrame) -> DataFrame:
     Unlisted members of a group that has bots are probably missing from the bot list.
     """
     members = connected_components(_lockstep_links(posts)).withColumnRenamed("node", "user_id")
-    members = materialize(flag_users(members, bots, "is_bot", per_user=True))
+    members = flag_users(members, bots, "is_bot", per_user=True)
     groups = members.groupBy("component").agg(
         F.min("user_id").alias("group_id"),
         F.count("*").alias("group_size"),

@@ -73,17 +73,14 @@ class KeyedTable:
 
         Rows match on the whole key, or on the part of it that ``on`` names.
         """
-        if not self._parts():
-            self.upsert(combine(rows), batch)
-            return
-        with cached(rows):
-            stored = self.read(matching=rows.select(*(on or self._key)).distinct())
-            self.upsert(combine(stack([rows, stored])), batch)
+        stored = self.read(matching=rows.select(*(on or self._key)).distinct())
+        self.upsert(combine(stack([rows, stored])), batch)
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add the values of these rows to the stored values of their keys."""
         sums = [F.sum(name).alias(name) for name in self._schema.names if name not in self._key]
-        self.merge(rows, batch, lambda both: both.groupBy(*self._key).agg(*sums))
+        with cached(rows):
+            self.merge(rows, batch, lambda both: both.groupBy(*self._key).agg(*sums))
 
     def _parts(self) -> list[str]:
         """The newest snapshot and the changes after it."""

@@ -2,5 +2,6 @@
 
 Posts arrive days late and every one of them must count, so no job sets a watermark. Each job
 takes a stream and an output folder, which also holds its checkpoint: run it again with the same
-folder and it resumes where it stopped, without losing or repeating a row.
+folder and it resumes where it stopped, without losing or repeating a row. It returns its table once
+it has caught up, or, given ``every`` (such as ``"5 minutes"``), keeps running until it is stopped.
 """

@@ -19,11 +19,15 @@ from feedpulse.scratch import scratch_folder
 from feedpulse.sinks.keyed import KeyedTable
 from feedpulse.sinks.tables import append_batch, read_table
 from feedpulse.sources.tables import Tables
-from feedpulse.streaming.runner import catch_up
+from feedpulse.streaming.runner import run_stream
 
 
 def stream_first_time_posters(
-    posts: DataFrame, bots: DataFrame, output: str, lookback_start: date = LOOKBACK_START
+    posts: DataFrame,
+    bots: DataFrame,
+    output: str,
+    every: str | None = None,
+    lookback_start: date = LOOKBACK_START,
 ) -> DataFrame:
     """Keep a register of each organic creator's first post; a late, earlier post corrects it."""
     register = KeyedTable(
@@ -44,11 +48,13 @@ def stream_first_time_posters(
     def record(changed: DataFrame, number: int) -> None:
         _store(register, without_users(changed, bots, per_user=True), number)
 
-    catch_up(firsts, output, "first_posts", record)
+    run_stream(firsts, output, "first_posts", record, every)
     return register.read()
 
 
-def stream_video_engagement(video_metrics: DataFrame, output: str) -> DataFrame:
+def stream_video_engagement(
+    video_metrics: DataFrame, output: str, every: str | None = None
+) -> DataFrame:
     """Keep every viewed video's counts and engagement, in whatever order the feeds arrive.
 
     Counts that come before a video's first VIEW row wait in the state until it does.
@@ -61,11 +67,11 @@ def stream_video_engagement(video_metrics: DataFrame, output: str) -> DataFrame:
     )
     is_viewed = F.bool_or(F.col("metric") == "VIEW").alias("is_viewed")
     videos = with_engagement(video_metrics_wide(video_metrics, is_viewed).where("is_viewed"))
-    catch_up(videos, output, "video_engagement", partial(_store, table))
+    run_stream(videos, output, "video_engagement", partial(_store, table), every)
     return table.read()
 
 
-def stream_post_dedup(posts: DataFrame, output: str) -> DataFrame:
+def stream_post_dedup(posts: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Append each version of a post to ``post_versions`` once, however often it is delivered.
 
     A stream's ``dropDuplicates`` shuffles every copy of a row to the same task. An aggregate
@@ -84,7 +90,7 @@ def stream_post_dedup(posts: DataFrame, output: str) -> DataFrame:
     def append(batch: DataFrame, number: int) -> None:
         append_batch(batch, output, "post_versions", number)
 
-    catch_up(new_versions, output, "post_versions", append)
+    run_stream(new_versions, output, "post_versions", append, every)
     return read_table(posts.sparkSession, output, "post_versions", versions.schema)
 
 

@@ -18,7 +18,7 @@ from feedpulse.sources.responses import (
     with_status,
 )
 from feedpulse.sources.tables import Tables
-from feedpulse.streaming.runner import catch_up
+from feedpulse.streaming.runner import run_stream
 from feedpulse.threads import run_together
 
 # The table that takes the records of each post and audience endpoint.
@@ -30,7 +30,9 @@ _LIST_TABLES = {
 }
 
 
-def stream_response_ingest(responses: DataFrame, output: str) -> DataFrame:
+def stream_response_ingest(
+    responses: DataFrame, output: str, every: str | None = None
+) -> DataFrame:
     """Append records to the typed table of their endpoint, and failed responses to a quarantine.
 
     The output folder can then be the input folder of the reports. Returns the running account of
@@ -53,7 +55,7 @@ def stream_response_ingest(responses: DataFrame, output: str) -> DataFrame:
             run_together(spark, appends)
             ledger.add(_load_figures(batch), number)
 
-    catch_up(with_status(responses), output, "response_ingest", load)
+    run_stream(with_status(responses), output, "response_ingest", load, every)
     return ledger.read()
 
 

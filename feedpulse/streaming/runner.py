@@ -1,4 +1,4 @@
-"""Running a stream until it has caught up with the files that have landed."""
+"""Running a stream, once through the files that have landed or for good."""
 
 from collections.abc import Callable
 
@@ -17,18 +17,24 @@ _STATE_ON_DISK = {
 }
 
 
-def catch_up(
-    stream: DataFrame, output: str, name: str, on_batch: Callable[[DataFrame, int], None]
+def run_stream(
+    stream: DataFrame,
+    output: str,
+    name: str,
+    on_batch: Callable[[DataFrame, int], None],
+    every: str | None = None,
 ) -> None:
     """Pass each new batch, with its number, to ``on_batch``, and return when none is left.
 
+    Given an interval such as ``"5 minutes"``, look for new files that often until stopped instead.
     If the stream aggregates, a batch holds the groups that changed. After a stop, the unfinished
     batch is delivered again under the same number, so ``on_batch`` must be safe to repeat.
     """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output}/checkpoints/{name}")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .foreachBatch(on_batch)
     )
     with unless_configured(stream.sparkSession, _STATE_ON_DISK):

@@ -15,10 +15,12 @@ from feedpulse.periods import MINUTE_MS
 from feedpulse.scratch import scratch_folder
 from feedpulse.sinks.keyed import KeyedTable
 from feedpulse.sources.tables import Tables
-from feedpulse.streaming.runner import catch_up
+from feedpulse.streaming.runner import run_stream
 
 
-def stream_posting_sessions(posts: DataFrame, output: str, gap_minutes: int = 30) -> DataFrame:
+def stream_posting_sessions(
+    posts: DataFrame, output: str, every: str | None = None, gap_minutes: int = 30
+) -> DataFrame:
     """Keep every account's sessions. A pause of more than ``gap_minutes`` starts a new one.
 
     A late post can extend a session or join two, at any time.
@@ -35,7 +37,7 @@ def stream_posting_sessions(posts: DataFrame, output: str, gap_minutes: int = 30
         table.merge(_spans(batch, gap_ms), number, partial(_sessions, gap_ms), on=["user_id"])
 
     times = with_known_user(posts.where(on_calendar())).select("user_id", "publish_ms")
-    catch_up(times, output, "posting_sessions", merge)
+    run_stream(times, output, "posting_sessions", merge, every)
     return (
         table.read()
         .where(F.col("n_posts") > 0)

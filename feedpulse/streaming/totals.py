@@ -16,12 +16,14 @@ from feedpulse.plans.posting import posts_per_account, totals_by_kind
 from feedpulse.scratch import scratch_folder
 from feedpulse.sinks.keyed import KeyedTable
 from feedpulse.sources.tables import Tables
-from feedpulse.streaming.runner import catch_up
+from feedpulse.streaming.runner import run_stream
 
 _WINDOW_HOURS, _SLIDE_HOURS = 24, 6
 
 
-def stream_daily_post_counts(posts: DataFrame, bots: DataFrame, output: str) -> DataFrame:
+def stream_daily_post_counts(
+    posts: DataFrame, bots: DataFrame, output: str, every: str | None = None
+) -> DataFrame:
     """Keep organic and seeded posts per publish date, and those fetched over a day late."""
     table = KeyedTable(
         posts.sparkSession,
@@ -37,12 +39,12 @@ def stream_daily_post_counts(posts: DataFrame, bots: DataFrame, output: str) ->
         table.add(days.agg(*totals_by_kind(), F.sum("late").alias("late_posts")), number)
 
     dated = posts.where(on_calendar()).withColumn("publish_date", utc_date())
-    catch_up(dated, output, "daily_post_counts", add)
+    run_stream(dated, output, "daily_post_counts", add, every)
     return table.read()
 
 
 def stream_tag_engagement(
-    posts: DataFrame, bots: DataFrame, tag_names: DataFrame, output: str
+    posts: DataFrame, bots: DataFrame, tag_names: DataFrame, output: str, every: str | None = None
 ) -> DataFrame:
     """Keep each tag's organic posts and engagement over a day that slides by six hours.
 
@@ -68,7 +70,7 @@ def stream_tag_engagement(
     scored = posts.where(on_calendar()).select(
         "user_id", "tags_json", step_ms.alias("step_ms"), post_engagement().alias("points")
     )
-    catch_up(scored, output, "tag_engagement", add)
+    run_stream(scored, output, "tag_engagement", add, every)
     named = table.read().join(tag_names, "tag_id")
     return named.select("window_start", "tag_id", "tag_name", "n_posts", "engagement")
 

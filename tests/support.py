@@ -57,7 +57,10 @@ def land(folder, name, records):
     """Add one Parquet file with these rows to the table ``name`` in ``folder``."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(name, records), table / f"{len(list(table.iterdir())):04}.parquet")
+    path = table / f"{len(list(table.iterdir())):04}.parquet"
+    # A running stream must never see half a file.
+    pq.write_table(_arrow_table(name, records), table / ".landing")
+    (table / ".landing").rename(path)
 
 
 def write_text(path, text):

@@ -1,6 +1,8 @@
 """Streams reach the batch answer however their input is cut, and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -69,9 +71,26 @@ def test_a_stream_can_start_before_any_file_has_landed(spark, tmp_path, out, job
     assert rows(job(Tables(spark, str(tmp_path)).stream("posts"), out)) == []
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path, out):
+    land(tmp_path, "posts", [post(1, 5, None)])
+    stream = Tables(spark, str(tmp_path)).stream("posts")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(registers.stream_post_dedup, stream, out, every="100 milliseconds")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.05)
+        [running] = spark.streams.active
+        try:
+            running.processAllAvailable()
+            land(tmp_path, "posts", [post(1, 5, None), post(2, 5, None)])
+            running.processAllAvailable()
+        finally:
+            running.stop()
+    assert bag(job.result(), "video_id") == [(1,), (2,)]
+
+
 def test_a_late_post_joins_two_sessions(spark, tmp_path, out):
     def after(*times):
-        land(tmp_path, "posts", [post(1, 5, f"2018-11-01 {time}") for time in times])
+        land(tmp_path, "posts", [post(1, 5, f"2018-11-01 {clock}") for clock in times])
         stream = Tables(spark, str(tmp_path)).stream("posts")
         found = bag(sessions.stream_posting_sessions(stream, out))
         return [(f"{start:%H:%M}", f"{end:%H:%M}", n) for _, start, end, n in found]
