@@ -16,12 +16,14 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], k
     return ranked.where(F.col("place") <= k).withColumn("place", F.col("place").cast("bigint"))
 
 
-def skip_top(rows: DataFrame, key: str, order: Sequence[Column], n: int) -> DataFrame:
-    """All rows but the first ``n``, where ``key`` identifies a row.
+def without_leaders(rows: DataFrame, leaders: DataFrame, *key: str) -> DataFrame:
+    """All rows but a bounded number of leaders, which an offset could only skip in a single task.
 
-    An offset would move every row to one task. Finding the leaders and removing them does not.
+    Spark would push an anti join below the aggregation that ``rows`` and ``leaders`` share, and so
+    compute it twice. It leaves an outer join in place.
     """
-    return rows.join(rows.orderBy(*order).limit(n), key, "left_anti")
+    marked = F.broadcast(leaders.select(*key, F.lit(True).alias("leads")))
+    return rows.join(marked, list(key), "left").where(F.col("leads").isNull()).drop("leads")
 
 
 def numbered(rows: DataFrame, column: str, name: str, order: Sequence[Column] = ()) -> DataFrame:

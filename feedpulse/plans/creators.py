@@ -26,7 +26,7 @@ from feedpulse.operators.distributions import (
     histogram,
     with_running_counts,
 )
-from feedpulse.operators.ranking import skip_top, top_per_group
+from feedpulse.operators.ranking import top_per_group, without_leaders
 from feedpulse.operators.tag_counts import creator_tag_totals
 from feedpulse.periods import Period
 from feedpulse.sources.tables import Tables
@@ -52,7 +52,7 @@ def top_creators(
     """
     counts, order = _posts_per_creator(_within(posts, period), bots), leaderboard_order()
     if k is None:
-        listed = skip_top(counts, "user_id", order, skip)
+        listed = without_leaders(counts, counts.orderBy(*order).limit(skip), "user_id")
     else:
         listed = counts.orderBy(*order).offset(skip).limit(k)
         # Picking out the few names first spares the name table a shuffle.
@@ -65,9 +65,8 @@ def daily_top_creators(
 ) -> DataFrame:
     """The full :func:`top_creators` list for each of a run of days, from a single scan."""
     counts = _posts_per_creator(by_report_date(posts, days), bots, by=["report_date"])
-    # There are at most ``skip`` leaders per day, however many creators there are.
-    leaders = F.broadcast(top_per_group(counts, ["report_date"], leaderboard_order(), skip))
-    listed = counts.join(leaders, ["report_date", "user_id"], "left_anti")
+    leaders = top_per_group(counts, ["report_date"], leaderboard_order(), skip)
+    listed = without_leaders(counts, leaders, "report_date", "user_id")
     return listed.join(user_names, "user_id", "left").select(
         "report_date", "user_id", "n_posts", "first_name", "last_name"
     )

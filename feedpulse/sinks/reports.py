@@ -52,14 +52,15 @@ class ReportFolder:
         wanted = rows.where(F.col("period").cast("string").isin(*earlier))
         writer = csv_writer(wanted.orderBy("period", *order)).partitionBy("period")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self._root)
-        # That write passes over periods without rows, which would keep those of an earlier run.
-        emptied = []
-        for label, part in earlier.items():
-            if files.first_part(self._spark, self.path(label)) == part:
-                emptied.append(partial(self.write, rows.drop("period").limit(0), label))
+
+        def finish(label: str) -> None:
+            # That write passes over periods without rows, which would keep those of an earlier run.
+            if files.first_part(self._spark, self.path(label)) == earlier[label]:
+                self.write(rows.drop("period").limit(0), label)
             else:
                 files.mark_finished(self._spark, self.path(label))
-        run_together(self._spark, emptied)
+
+        run_together(self._spark, [partial(finish, label) for label in earlier])
 
     def read(self, label: Label, schema: StructType) -> DataFrame:
         """The rows of one finished period."""

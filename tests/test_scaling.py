@@ -14,8 +14,8 @@ from tests.support import assert_matches_sql, bag, configured, rows, swept
 QUERIES = named_queries()
 NOTHING_FITS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-# These broadcast a table whose size is fixed: the daily leaders, and the 512 most common tags.
-BOUNDED_BROADCASTS = {"top_creators_backfill", "similar_creators"}
+# The columns that mark a table of fixed size: the skipped leaders, and the 512 most common tags.
+FIXED_SIZE = re.compile(r"\b(leads|bit)#")
 
 
 def plan_of(result):
@@ -50,7 +50,7 @@ def test_queries_when_no_table_is_small_enough_to_broadcast(spark, data_root, ru
         result, plans = run(name)
         if name in sql_statements():
             assert_matches_sql(result, name, data_root / "sf0.001")
-    assert name in BOUNDED_BROADCASTS or "BroadcastExchange" not in plans
+    assert all(map(FIXED_SIZE.search, re.findall(r"BroadcastExchange.*\n(.*\n.*)", plans)))
     assert not re.search(r"NestedLoop|CartesianProduct|Python|InPandas|InArrow", plans)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plans)
 
@@ -67,6 +67,13 @@ def test_only_the_needed_columns_are_read(run):
     assert "ReadSchema: struct<user_id:bigint,publish_ms:bigint>" in run("post_counts")[1]
 
 
+def test_a_leaderboard_reads_the_posts_once(run):
+    result, _ = run("top_creators_window")
+    result.collect()
+    final_plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert final_plan.count("posts.parquet") == 1
+
+
 def test_salting_keeps_pruning_and_pushdown(spark, run):
     with configured(spark, NOTHING_FITS):
         _, plans = run("tag_performance")
