@@ -1,11 +1,13 @@
 """Predicting the engagement of a post, to show which posts beat expectations."""
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from math import log
+
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.measures import or_zero, post_engagement
+from feedpulse.functions.measures import post_engagement
 from feedpulse.functions.tags import json_tags
 from feedpulse.functions.times import utc_date, utc_hour
 from feedpulse.models.training import is_held_out, log_count
@@ -14,7 +16,7 @@ from feedpulse.operators.skew import join_lookup
 from feedpulse.scratch import materialize_measuring
 from feedpulse.sources.tables import Tables
 
-# Tags, hours and dates are hashed into this many weights: few enough to solve in a single pass.
+# A post's traits are hashed into this many weights: few enough to solve in a single pass.
 _TRAIT_WEIGHTS = 1024
 
 
@@ -33,10 +35,9 @@ def post_engagement_model(
     if n_training == 0:
         return examples.select(*reported, F.lit(0.0).alias("predicted"))
     hashing = HashingTF(
-        inputCol="traits", outputCol="hashed", numFeatures=_TRAIT_WEIGHTS, binary=True
+        inputCol="traits", outputCol="features", numFeatures=_TRAIT_WEIGHTS, binary=True
     )
-    assembler = VectorAssembler(inputCols=["hashed", "followers"], outputCol="features")
-    featured = assembler.transform(hashing.transform(examples))
+    featured = hashing.transform(examples)
     regression = LinearRegression(
         labelCol="log_engagement",
         predictionCol="predicted",
@@ -60,19 +61,15 @@ def _examples(deliveries: DataFrame, user_followers: DataFrame) -> DataFrame:
             *(F.max(name).alias(name) for name in ("follower_count", "publish_ms", "tags_json")),
         )
     )
-    followers = F.col("follower_count")
-    circumstances = F.array(
-        F.concat(F.lit("hour "), utc_hour()),
-        utc_date().cast("string"),
-        F.when(followers.isNull(), "audience unknown"),
-    )
-    tags = F.coalesce(json_tags().cast("array<string>"), F.array())
+    doublings = log_count("follower_count") / log(2)
+    # Audience size enters in wide and in narrow steps, so rare sizes borrow from their neighbours.
+    circumstances = [utc_hour(), utc_date(), *(F.floor(doublings / step) for step in (4, 2, 0.5))]
+    codes = F.array(*(F.xxhash64(F.lit(kind), value) for kind, value in enumerate(circumstances)))
     return per_post.select(
         "video_id",
         is_held_out("video_id").alias("held_out"),
         "log_engagement",
-        F.array_compact(F.concat(tags, circumstances)).alias("traits"),
-        log_count(or_zero(followers)).alias("followers"),
+        F.concat(F.coalesce(json_tags(), F.array()), codes).alias("traits"),
     )
 
 
