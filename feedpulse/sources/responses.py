@@ -5,6 +5,7 @@ costs neither its record nor its page. A payload that is not valid JSON has no r
 """
 
 from collections.abc import Mapping, Sequence
+from os.path import commonprefix
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,7 +88,10 @@ def video_records(responses: DataFrame, feeds: Mapping[str, str] = VIDEO_FEEDS)
         F.struct(F.lit(metric).alias("metric"), _list_at(document, key, VIDEO_FIELDS).alias("list"))
         for metric, key in feeds.items()
     ]
-    lists = _parsed(responses).select("response_id", F.inline(F.array(*pages)))
+    # A payload needs no parsing unless it spells such a key out, or might hide it in escapes.
+    payload = F.col("payload")
+    relevant = payload.contains(commonprefix(list(feeds.values()))) | payload.contains("\\u00")
+    lists = _parsed(responses.where(relevant)).select("response_id", F.inline(F.array(*pages)))
     return _records(lists, F.col("list"), VIDEO_FIELDS, "response_id", "metric")
 
 

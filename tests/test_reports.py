@@ -3,6 +3,8 @@
 from datetime import date, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from feedpulse.defaults import LOOKBACK_START, POST_PERIOD, TAG_PERIOD, VIDEO_PERIOD
 from feedpulse.periods import Period
@@ -158,6 +160,18 @@ def test_the_default_follow_is_not_subtracted(t):
     assert rows(audience.avg_following_beyond_default(*inputs)) == [(4.0,)]
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(POSTS), max_size=30), st.integers(1, 5))
+def test_the_days_reports_add_up_however_the_posts_are_partitioned(spark, t, records, n_parts):
+    posts = frame(spark, "posts", records).repartition(n_parts)
+    [(total, organic, seeded)] = rows(posting.post_counts(posts, t.bots, POST_PERIOD))
+    distribution = rows(creators.posts_per_user(posts, t.bots, POST_PERIOD))
+    board = rows(creators.top_creators(posts, t.bots, t.user_names, POST_PERIOD, skip=0))
+    assert total == organic + seeded
+    assert organic == sum(n_posts * n_users for n_posts, n_users in distribution)
+    assert organic == sum(n_posts for _, n_posts, *_ in board)
+
+
 @pytest.mark.parametrize("day", [date(2018, 10, 28), date(2018, 11, 3), date(2018, 11, 26)])
 def test_a_history_agrees_with_the_single_day_reports(spark, awkward_folder, day):
     t = Tables(spark, str(awkward_folder))

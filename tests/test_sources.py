@@ -40,6 +40,12 @@ def test_daily_and_weekly_lists_are_kept_apart(spark):
     assert rows(video_records(responses, DAILY_VIEW_FEED), "video_id") == [(2,)]
 
 
+def test_a_key_may_be_written_in_escapes(spark):
+    *page, payload = response(1, "posts", weeklyVideoShare=[{"videoId": 1}])
+    responses = frame(spark, "api_responses", [(*page, payload.replace("e", "\\u0065"))])
+    assert rows(video_records(responses), "metric", "video_id") == [("SHARE", 1)]
+
+
 def test_response_files(spark, tmp_path):
     page = {"data": {"list": [{"userId": 3, "followers": 4}]}}
     for copy in ("landed", "moved"):
