@@ -37,7 +37,7 @@ class NightlyReport(NamedTuple):
 
 
 def nightly_reports(tables: Tables, end: date) -> list[NightlyReport]:
-    """The four reports whose periods run up to the start of ``end``. Nothing is computed yet."""
+    """The four reports whose periods run up to the start of ``end``. Nothing is written yet."""
     videos, master_tags, posts = (Period.ending(end, n) for n in (VIDEO_DAYS, TAG_DAYS, POST_DAYS))
     by_video = video_performance(tables.video_metrics, videos)
     by_master_tag = tag_view_rates(tables.daily_views, tables.interests, master_tags)

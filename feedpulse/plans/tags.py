@@ -1,12 +1,12 @@
 """Reports on the tags that users put on their posts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.defaults import POST_PERIOD
+from feedpulse.defaults import POST_PERIOD, POST_WEIGHTS
 from feedpulse.functions.measures import or_zero, post_engagement
 from feedpulse.functions.tags import json_tags
 from feedpulse.functions.times import utc_date
@@ -27,22 +27,26 @@ _COUNTERS = {
 
 
 def tag_performance(
-    posts: DataFrame, bots: DataFrame, tag_names: DataFrame, period: Period
+    posts: DataFrame,
+    bots: DataFrame,
+    tag_names: DataFrame,
+    period: Period,
+    weights: Mapping[str, int] = POST_WEIGHTS,
 ) -> DataFrame:
     """Organic posts, counters and engagement in the period for every dictionary tag, by tag id.
 
     Unused tags get zeros. Tags outside the dictionary are not reported.
     """
-    return _tag_figures(posts.where(period.closed()), bots, tag_names).orderBy("tag_id")
+    organic = without_users(posts.where(period.closed()), bots)
+    return _tag_figures(organic, tag_names, weights).orderBy("tag_id")
 
 
 def daily_tag_performance(
     posts: DataFrame, bots: DataFrame, tag_names: DataFrame, days: Sequence[date]
 ) -> DataFrame:
     """:func:`tag_performance` for each of the days, from a single scan of the posts."""
-    return _tag_figures(
-        by_report_date(posts, days), bots, on_each_day(tag_names, days), by=["report_date"]
-    )
+    organic = without_users(by_report_date(posts, days), bots)
+    return _tag_figures(organic, on_each_day(tag_names, days), POST_WEIGHTS, by=["report_date"])
 
 
 def tag_post_fanout(
@@ -82,11 +86,10 @@ def tag_week_over_week(posts: DataFrame, bots: DataFrame, tag_names: DataFrame)
 
 
 def _tag_figures(
-    posts: DataFrame, bots: DataFrame, wanted: DataFrame, by: Sequence[str] = ()
+    posts: DataFrame, wanted: DataFrame, weights: Mapping[str, int], by: Sequence[str] = ()
 ) -> DataFrame:
     counters = {name: F.col(counter) for name, counter in _COUNTERS.items()}
-    organic = without_users(posts, bots)
-    totals = post_tag_totals(organic, by, **counters, engagement=post_engagement())
+    totals = post_tag_totals(posts, by, **counters, engagement=post_engagement(weights))
     return wanted.join(totals, [*by, "tag_id"], "left").fillna(0)
 
 

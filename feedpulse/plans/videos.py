@@ -1,11 +1,11 @@
 """Reports on channel videos, from the five interaction feeds."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.defaults import HOUSE_CHANNEL, MASTER_TAGS, VIDEO_PERIOD
+from feedpulse.defaults import HOUSE_CHANNEL, MASTER_TAGS, VIDEO_PERIOD, VIDEO_WEIGHTS
 from feedpulse.functions.measures import video_engagement
 from feedpulse.functions.tags import tags_among
 from feedpulse.functions.times import utc_timestamp
@@ -39,10 +39,10 @@ def video_metrics_wide(video_metrics: DataFrame, *extra: Column) -> DataFrame:
     return video_metrics.where(known).groupBy("video_id").agg(*counts, *extra)
 
 
-def with_engagement(wide: DataFrame) -> DataFrame:
+def with_engagement(wide: DataFrame, weights: Mapping[str, int] = VIDEO_WEIGHTS) -> DataFrame:
     """Read the missing counts of :func:`video_metrics_wide` as 0 and add the ``engagement``."""
     filled = wide.fillna(0, list(METRIC_COLUMNS.values()))
-    return filled.withColumn("engagement", video_engagement())
+    return filled.withColumn("engagement", video_engagement(weights))
 
 
 def view_rows(video_metrics: DataFrame) -> DataFrame:
@@ -51,14 +51,17 @@ def view_rows(video_metrics: DataFrame) -> DataFrame:
 
 
 def video_performance(
-    video_metrics: DataFrame, period: Period, house_channel: str = HOUSE_CHANNEL
+    video_metrics: DataFrame,
+    period: Period,
+    house_channel: str = HOUSE_CHANNEL,
+    weights: Mapping[str, int] = VIDEO_WEIGHTS,
 ) -> DataFrame:
     """Counts, engagement and format of each video published in the period, most viewed first."""
     # Rows from after the period have to stay for now: the latest row decides the publish time.
     candidates = view_rows(video_metrics).where(F.col("publish_ms") >= midnight_ms(period.start))
     published = _describe(candidates, F.to_json("tags").alias("tags")).where(period.closed())
     return (
-        published.join(with_engagement(video_metrics_wide(video_metrics)), "video_id")
+        published.join(with_engagement(video_metrics_wide(video_metrics), weights), "video_id")
         .select(
             "video_id",
             utc_timestamp().alias("publish_ts"),

@@ -19,6 +19,7 @@ from feedpulse.functions.times import (
 from feedpulse.periods import Period, days_between, parse_day
 from tests.support import configured, frame, ms, rows
 
+# The lists below, broken ones included, are made up for the tests.
 JSON_TAGS = {
     "[1,2]": [1, 2],
     '["1","2"]': [1, 2],

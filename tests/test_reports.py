@@ -147,6 +147,13 @@ def test_tags_count_repeats_and_keep_to_the_dictionary(t):
     ]
 
 
+def test_engagement_can_be_weighted_differently(t):
+    by_tag = tags.tag_performance(t.posts, t.bots, t.tag_names, POST_PERIOD, {"comment_count": 3})
+    assert rows(by_tag, "engagement") == [(0,), (6,), (0,)]
+    by_video = videos.video_performance(t.video_metrics, VIDEO_PERIOD, weights={"likes": 2})
+    assert rows(by_video, "engagement") == [(20,), (0,), (0,), (0,)]
+
+
 def test_follower_figures_leave_out_bots_and_leavers(t):
     inputs = (t.user_followers, t.bots, t.uninstalled_users)
     assert rows(audience.avg_followers(*inputs)) == [(404.4,)]

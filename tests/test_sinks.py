@@ -18,6 +18,8 @@ from feedpulse.threads import run_together
 from tests.support import bag, configured, csv_records, failing, file_states, frame, rows, stopped
 
 PAIRS = "id bigint, text string"
+
+# Made up for the test: text that CSV writers and readers tend to damage.
 HARD_TEXTS = ["", None, " a ", '"', '""', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "NULL"]
 HARD_TEXTS += ["\t", "\n", "\u095b", "ज\u093c", "😀", "\ufeffa", "x" * 100_000]
 
