@@ -35,8 +35,9 @@ def stream_response_ingest(
 ) -> DataFrame:
     """Append records to the typed table of their endpoint, and failed responses to a quarantine.
 
-    The output folder can then be the input folder of the reports. Returns the running account of
-    the load: responses, failures and records per endpoint and ten minutes of ``fetched_at``.
+    The tables lie in ``<output>/streamed``, apart from those of the batch loads, and that folder
+    can be the input of the reports. Returns the running account of the load: responses, failures
+    and records per endpoint and ten minutes of ``fetched_at``.
     """
     spark = responses.sparkSession
     ledger = KeyedTable(
@@ -49,7 +50,7 @@ def stream_response_ingest(
     def load(batch: DataFrame, number: int) -> None:
         with cached(batch):
             appends = [
-                partial(append_batch, rows, output, name, number)
+                partial(append_batch, rows, f"{output}/streamed", name, number)
                 for name, rows in _split_by_table(batch).items()
             ]
             run_together(spark, appends)

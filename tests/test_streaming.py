@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedpulse.jobs.ingest import ingest_post_feed
 from feedpulse.sources.responses import DAILY_VIEW_FEED, list_records, video_records, with_status
 from feedpulse.sources.tables import Tables
 from feedpulse.streaming import registers, responses, sessions, totals
@@ -114,12 +115,14 @@ def test_a_late_earlier_post_corrects_the_register(spark, tmp_path, out):
 
 def test_loaded_records_become_input_tables_exactly_once(spark, awkward_folder, out, monkeypatch):
     landed = Tables(spark, str(awkward_folder))
+    # A batch load under the same output folder must not get in the way.
+    ingest_post_feed(landed.api_responses, out)
     with monkeypatch.context() as patch, stopped():
         stop_around_the_next_batch(patch, after_writing=True)
         responses.stream_response_ingest(landed.stream("api_responses", 1), out)
     responses.stream_response_ingest(landed.stream("api_responses", 1), out)
 
-    checked, loaded = with_status(landed.api_responses), Tables(spark, out)
+    checked, loaded = with_status(landed.api_responses), Tables(spark, f"{out}/streamed")
     good = checked.where("NOT failed")
     expected = {
         "posts": list_records(good, "posts"),
@@ -133,6 +136,6 @@ def test_loaded_records_become_input_tables_exactly_once(spark, awkward_folder,
         stored = getattr(loaded, name)
         assert stored.count() == records.count() > 0
         assert stored.exceptAll(records.select(*stored.columns)).isEmpty()
-    quarantine = spark.read.parquet(f"{out}/failed_responses.parquet")
+    quarantine = spark.read.parquet(f"{out}/streamed/failed_responses.parquet")
     columns = ("response_id", "payload", "status")
     assert bag(quarantine, *columns) == bag(checked.where("failed"), *columns)
