@@ -4,6 +4,7 @@ They are laid out like the inputs, as ``<name>.parquet``, so one job's output fo
 the input folder of the next.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,11 @@ def append_new(
     if folders_by:
         # Gives each folder files of a useful size, and splits a busy one between tasks.
         rows = rows.hint("rebalance", folders_by)
-    rows.select(*schema.names).write.parquet(_path(output, name), "append", folders_by)
+    # Writes with the same attempt number share a staging folder, so this one would also publish
+    # whatever the finished tasks of a killed load have left there.
+    own_staging = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+    writer = rows.select(*schema.names).write.options(**own_staging)
+    writer.parquet(_path(output, name), "append", folders_by)
     return read_table(spark, output, name, schema)
 
 

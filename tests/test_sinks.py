@@ -92,6 +92,12 @@ def test_a_load_that_was_cut_short_is_completed(spark, out):
         assert bag(table) == loaded
 
 
+def test_task_files_of_a_killed_load_are_not_published_by_the_next(spark, out):
+    records = frame(spark, PAIRS, [(1, "a")])
+    records.write.parquet(f"{out}/table.parquet/_temporary/0/task_20181130_0001_m_000000")
+    assert rows(append_new(records, out, "table", ["id"])) == [(1, "a")]
+
+
 def test_upserts_across_compactions(spark, out):
     table, expected = KeyedTable(spark, out, "id bigint", "text string", compact_after=2), {}
     assert rows(table.read()) == []
