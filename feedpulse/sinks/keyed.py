@@ -34,15 +34,26 @@ class KeyedTable:
         self._stored_columns = f"{key}, {values}, batch bigint"
         self._compact_after = compact_after
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """An existing table, with the key and columns that its files declare."""
+        parts = _current_parts(spark, path)
+        if not parts:
+            raise FileNotFoundError(f"no finished batch has been written to {path}")
+        fields = spark.read.parquet(f"{path}/{parts[0]}").drop("batch").schema
+        key = StructType([field for field in fields if field.metadata["is_key"]])
+        values = StructType([field for field in fields if not field.metadata["is_key"]])
+        return cls(spark, path, key.toDDL(), values.toDDL())
+
     @property
     def next_batch(self) -> int:
         """The number after that of the last finished batch; 0 for a new table."""
-        parts = self._parts()
+        parts = _current_parts(self._spark, self._path)
         return int(parts[-1].partition("-")[0]) + 1 if parts else 0
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of key columns in ``matching``."""
-        parts = self._parts()
+        parts = _current_parts(self._spark, self._path)
         if not parts:
             return no_rows(self._spark, self._schema)
         snapshot = self._scan(parts[:1], matching).drop("batch")
@@ -57,7 +68,7 @@ class KeyedTable:
         """Insert or replace these rows, one per key, unless the batch has been applied before."""
         if batch < self.next_batch:
             return
-        parts = self._parts()
+        parts = _current_parts(self._spark, self._path)
         self._write(rows, batch, "changes" if parts else "snapshot")
         if len(parts) >= self._compact_after:
             self._write(self.read(), batch, "snapshot")
@@ -82,12 +93,6 @@ class KeyedTable:
         with cached(rows):
             self.merge(rows, batch, lambda both: both.groupBy(*self._key).agg(*sums))
 
-    def _parts(self) -> list[str]:
-        """The newest snapshot and the changes after it."""
-        parts = files.finished_folders(self._spark, self._path)
-        snapshots = [place for place, part in enumerate(parts) if part.endswith("-snapshot")]
-        return parts[snapshots[-1] :] if snapshots else []
-
     def _scan(self, parts: Sequence[str], matching: DataFrame | None) -> DataFrame:
         reader = self._spark.read.schema(self._stored_columns)
         rows = reader.parquet(*(f"{self._path}/{part}" for part in parts))
@@ -96,6 +101,17 @@ class KeyedTable:
         return rows.select(*self._schema.names, "batch")
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        numbered = rows.select(*self._schema.names, F.lit(batch).cast("bigint").alias("batch"))
+        columns = [
+            F.col(name).alias(name, metadata={"is_key": name in self._key})
+            for name in self._schema.names
+        ]
+        numbered = rows.select(*columns, F.lit(batch).cast("bigint").alias("batch"))
         writer = numbered.write.options(**files.LEAVE_MARKER)
         writer.parquet(f"{self._path}/{batch:012}-{kind}", mode="overwrite")
+
+
+def _current_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the newest snapshot and of the changes after it."""
+    parts = files.finished_folders(spark, path)
+    snapshots = [place for place, part in enumerate(parts) if part.endswith("-snapshot")]
+    return parts[snapshots[-1] :] if snapshots else []

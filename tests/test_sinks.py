@@ -109,6 +109,15 @@ def test_upserts_across_compactions(spark, out):
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
 
 
+def test_a_reader_needs_only_the_path_of_a_table(spark, out):
+    with pytest.raises(FileNotFoundError):
+        KeyedTable.open(spark, out)
+    table = KeyedTable(spark, out, PAIRS, "n bigint")
+    for batch, records in enumerate([[], [(1, "a", 1), (1, "b", 2)], [(1, "a", 3)]]):
+        table.upsert(frame(spark, f"{PAIRS}, n bigint", records), batch)
+    assert bag(KeyedTable.open(spark, out).read()) == [(1, "a", 3), (1, "b", 2)]
+
+
 def test_a_replayed_batch_is_added_once(spark, out):
     table = KeyedTable(spark, out, "id bigint", "n bigint")
     for batch in (0, 1, 1, 0):
