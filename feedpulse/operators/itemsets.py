@@ -11,6 +11,9 @@ from feedpulse.operators.frames import stack
 from feedpulse.operators.skew import join_lookup
 from feedpulse.scratch import materialize, materialize_measuring
 
+# Each pass repeats the ones before it, back to where the grown sets were last written out.
+_PASSES_PER_CHECKPOINT = 3
+
 
 def frequent_sets(baskets: DataFrame, min_support: float) -> DataFrame:
     """Every set of ``tags`` held by at least ``min_support`` of the rows behind the baskets.
@@ -37,7 +40,10 @@ def frequent_sets(baskets: DataFrame, min_support: float) -> DataFrame:
     held = baskets.select(F.array_intersect("tags", frequent_tags).alias("rest"), "n_rows")
     held = _grown(held.withColumn("tags", F.array().cast("array<bigint>")))
     while n_sets:
-        held = _grown(join_lookup(held, sets, "tags", how="left_semi"))
+        held = join_lookup(held.where(F.array_size("rest") > 0), sets, "tags", how="left_semi")
+        if len(found) % _PASSES_PER_CHECKPOINT == 0:
+            held = materialize(held.groupBy("tags", "rest").agg(F.sum("n_rows").alias("n_rows")))
+        held = _grown(held)
         sets, n_sets = frequent(held)
         found.append(sets)
     return stack(found).withColumn("support", F.try_divide("n_rows", F.lit(n_all)))
