@@ -83,6 +83,8 @@ def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path, out):
         try:
             running.processAllAvailable()
             land(tmp_path, "posts", [post(1, 5, None), post(2, 5, None)])
+            # The first wait can be ended by a look at the folder that began before the file landed.
+            running.processAllAvailable()
             running.processAllAvailable()
         finally:
             running.stop()
