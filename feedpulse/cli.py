@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -133,8 +134,9 @@ def _stream_job(tables: Tables, args: Namespace) -> DataFrame:
 
 
 def _tables(spark: SparkSession, args: Namespace) -> Tables:
+    files_per_batch = vars(args).get("files_per_batch")
     readers = {
-        "api_responses": read_response_files,
+        "api_responses": partial(read_response_files, files_per_batch=files_per_batch),
         "tag_names": exports.read_tag_names_csv,
         "user_names": exports.read_user_names_csv,
         "bot_accounts": SparkSession.table,

@@ -17,7 +17,7 @@ from feedpulse.threads import run_together
 
 
 def validate_responses(responses: DataFrame, output: str) -> DataFrame:
-    """Give every response a status, and write the failed ones to ``responses_quarantine``.
+    """Write all ``response_statuses``, and the failed responses to ``responses_quarantine``.
 
     ``first_response_id`` points a retried call to the first response of its endpoint with the
     same payload. Payloads are compared by SHA-256 digest, so they are never shuffled.
@@ -31,9 +31,10 @@ def validate_responses(responses: DataFrame, output: str) -> DataFrame:
     )
     failed = checked.where("failed").select(*responses.columns, "status")
     replace_table(failed, output, "responses_quarantine")
-    return with_group_minimum(
+    statuses = with_group_minimum(
         checked, ["endpoint", "content"], "response_id", "first_response_id"
     ).select("response_id", "endpoint", "status", "n_records", "first_response_id")
+    return replace_table(statuses, output, "response_statuses")
 
 
 def post_faults() -> Column:

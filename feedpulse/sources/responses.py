@@ -62,15 +62,18 @@ LIST_FIELDS = {
 }
 
 
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_response_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Files laid out as ``<folder>/<endpoint>/<name>.json``, as an ``api_responses`` table.
 
     The id is a hash of endpoint and name, so it survives a move of the folder. ``fetched_at`` is
-    the time at which the file was written.
+    the time at which the file was written. With ``files_per_batch`` the table is a stream.
     """
-    landed = spark.read.text(
-        folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
-    )
+    reader = spark.read
+    if files_per_batch:
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    landed = reader.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     relative_path = F.substring_index("_metadata.file_path", "/", -2)
     written_ms = F.unix_millis("_metadata.file_modification_time")
     return landed.withColumn("written_ms", written_ms).select(

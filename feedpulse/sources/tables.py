@@ -64,6 +64,10 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of the files that land in it, in batches of bounded size."""
+        if name in self._supplied:
+            if not self._supplied[name].isStreaming:
+                raise ValueError(f"the supplied table {name} is not a stream")
+            return self._supplied[name]
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         path = self._path(name)
         if files.is_file(self.spark, path):

@@ -7,7 +7,8 @@ import pytest
 
 from feedpulse.catalog import named_queries
 from feedpulse.cli import main
-from tests.support import csv_records, frame, ms, write_text
+from feedpulse.sources.tables import Tables
+from tests.support import bag, csv_records, frame, ms, write_text
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -63,6 +64,14 @@ def test_daily_ugc_from_files(spark, landed, out, tmp_path):
         assert csv_records(f"{out}/{report}/period=2018-11-05") == [record]
 
 
+def test_response_files_are_streamed_as_they_land(spark, landed, out):
+    command = ["stream-responses", *landed[:2], "--output", out]
+    main(command)
+    write_text(Path(landed[1], "followers/2.json"), '{"data": {"list": [{"userId": 6}]}}')
+    main(command)
+    assert bag(Tables(spark, f"{out}/streamed").user_followers) == [(5, 3), (6, None)]
+
+
 @pytest.mark.parametrize(
     "command, written",
     [
