@@ -49,6 +49,8 @@ def stream_response_ingest(
 
     def load(batch: DataFrame, number: int) -> None:
         with cached(batch):
+            # Fill the cache first, or each of the concurrent writes would check the payloads anew.
+            batch.count()
             appends = [
                 partial(append_batch, rows, f"{output}/streamed", name, number)
                 for name, rows in _split_by_table(batch).items()
