@@ -19,6 +19,14 @@ def value_at(document: Column, path: str, data_type: str) -> Column:
     return F.try_variant_get(document, f"$[0][0].document{path}", data_type)
 
 
+def variants_garble_text() -> Column:
+    """Whether this executor misreads non-ASCII text in a parsed document.
+
+    Spark decodes it in the JVM's default charset, which is ASCII on a machine without a locale.
+    """
+    return F.reflect(F.lit("java.nio.charset.Charset"), F.lit("defaultCharset")) != "UTF-8"
+
+
 def typed(value: Column, data_type: DataType) -> Column:
     """A variant as ``data_type``. Nothing is coerced: a value of any other JSON type is null."""
     if isinstance(data_type, ArrayType):

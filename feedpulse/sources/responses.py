@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType
 
 from feedpulse.functions.evaluation import computed_once
-from feedpulse.functions.json_text import parse_document, typed, value_at
+from feedpulse.functions.json_text import parse_document, typed, value_at, variants_garble_text
 from feedpulse.functions.times import utc_timestamp
 
 
@@ -86,24 +86,22 @@ def read_response_files(
 
 def video_records(responses: DataFrame, feeds: Mapping[str, str] = VIDEO_FEEDS) -> DataFrame:
     """The records of all ``feeds`` as one table with a ``metric``. Each payload is parsed once."""
-    document = F.col("document")
-    pages = [
-        F.struct(F.lit(metric).alias("metric"), _list_at(document, key, VIDEO_FIELDS).alias("list"))
+    per_feed = [
+        F.struct(F.lit(metric).alias("metric"), _list_at(key, VIDEO_FIELDS).alias("list"))
         for metric, key in feeds.items()
     ]
     # A payload needs no parsing unless it spells such a key out, or might hide it in escapes.
     payload = F.col("payload")
     relevant = payload.contains(commonprefix(list(feeds.values()))) | payload.contains("\\u00")
-    lists = _parsed(responses.where(relevant)).select("response_id", F.inline(F.array(*pages)))
+    lists = _pages(responses.where(relevant)).select("response_id", F.inline(F.array(*per_feed)))
     return _records(lists, F.col("list"), VIDEO_FIELDS, "response_id", "metric")
 
 
 def list_records(responses: DataFrame, endpoint: str) -> DataFrame:
     """The records of the post endpoint or of one audience endpoint."""
     fields = LIST_FIELDS[endpoint]
-    pages = _parsed(responses.where(F.col("endpoint") == endpoint))
-    records = _list_at(F.col("document"), "list", fields)
-    return _records(pages, records, fields, "response_id", "fetched_at")
+    pages = _pages(responses.where(F.col("endpoint") == endpoint))
+    return _records(pages, _list_at("list", fields), fields, "response_id", "fetched_at")
 
 
 def with_status(responses: DataFrame) -> DataFrame:
@@ -136,12 +134,29 @@ def _parsed(responses: DataFrame) -> DataFrame:
     return responses.withColumn("document", computed_once(parse_document(F.col("payload"))))
 
 
-def _list_at(document: Column, key: str, fields: Sequence[Field]) -> Column:
+def _pages(responses: DataFrame) -> DataFrame:
+    """Parsed responses, with the payload as a ``fallback`` where their text would be garbled."""
+    fallback = F.when(variants_garble_text(), F.col("payload"))
+    return _parsed(responses).withColumn("fallback", fallback)
+
+
+def _list_at(key: str, fields: Sequence[Field]) -> Column:
+    """A page's records, each with its ``fields`` and, if there is a fallback, its ``json`` text."""
     record = ", ".join(f"`{field.key}`: variant" for field in fields)
-    return value_at(document, f".data.{key}", f"array<struct<{record}>>")
+    parsed = value_at(F.col("document"), f".data.{key}", f"array<struct<{record}>>")
+    texts = F.from_json("fallback", f"data struct<`{key}`: array<string>>")["data"][key]
+    return F.arrays_zip(parsed.alias("fields"), F.coalesce(texts, F.array()).alias("json"))
 
 
 def _records(pages: DataFrame, records: Column, fields: Sequence[Field], *keep: str) -> DataFrame:
-    values = [typed(F.col("record")[key], data_type).alias(name) for key, name, data_type in fields]
+    values = [_value(F.col("record"), field).alias(field.column) for field in fields]
     numbered = pages.select(*keep, F.posexplode(records).alias("record_no", "record"))
     return numbered.select(*keep, F.col("record_no").cast("bigint"), *values)
+
+
+def _value(record: Column, field: Field) -> Column:
+    value = typed(record["fields"][field.key], field.data_type)
+    if field.data_type != StringType():
+        return value
+    reread = F.from_json(record["json"], f"`{field.key}` string")[field.key]
+    return F.when(record["json"].isNull(), value).when(value.isNotNull(), reread)

@@ -1,6 +1,9 @@
 """Reading landed responses, CSV exports and tables. All content is made up for the tests."""
 
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -46,6 +49,22 @@ def test_a_key_may_be_written_in_escapes(spark):
     assert rows(video_records(responses), "metric", "video_id") == [("SHARE", 1)]
 
 
+def test_text_survives_a_jvm_whose_charset_is_ascii(awkward_folder, out):
+    script = """
+import sys
+from feedpulse.jobs.ingest import ingest_video_feeds_query
+from feedpulse.session import build_session
+from tests.support import assert_matches_sql
+
+_, folder, scratch = sys.argv
+conf = {"spark.driver.extraJavaOptions": "-Dfile.encoding=ASCII", "spark.checkpoint.dir": scratch}
+loaded = ingest_video_feeds_query(build_session("local[2]", conf), folder)
+assert_matches_sql(loaded, "ingest_video_feeds", folder)
+"""
+    command = [sys.executable, "-c", script, str(awkward_folder), out]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+
+
 def test_response_files(spark, tmp_path):
     page = {"data": {"list": [{"userId": 3, "followers": 4}]}}
     for copy in ("landed", "moved"):
