@@ -48,10 +48,16 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     system.create(location).close()
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder in ``parent`` that is removed again when the application ends."""
-    path = f"{parent}/work-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder in ``parent``, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/work-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.operators.skew import join_lookup
-from feedpulse.scratch import materialize, materialize_measuring
+from feedpulse.scratch import Workspace, materialize
 
 _HOPS_PER_PASS = 4
 
@@ -22,19 +22,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Włodarczyk, 2018). Even a chain takes only a logarithmic number of passes, whatever the
     order of its ids, and a hub is absorbed by partial aggregation.
     """
-    merges, edges = [], materialize(edges)
-    for seed in count():
-        merges.append(materialize(_least_within_two_edges(edges, seed)))
-        edges, n_edges = materialize_measuring(_contracted(edges, merges[-1]), F.count("*"))
-        if n_edges == 0:
-            break
-    components = merges.pop()
-    for earlier in reversed(merges):
-        later = components.toDF("component", "merged_into")
-        traced = join_lookup(earlier, later, "component", how="left")
-        final = F.coalesce("merged_into", "component").alias("component")
-        components = materialize(traced.select("node", final))
-    return components
+    with Workspace(edges.sparkSession) as work:
+        merges, edges = [], work.store(edges)
+        for seed in count():
+            merges.append(work.store(_least_within_two_edges(edges, seed)))
+            earlier_edges, edges = edges, work.store(_contracted(edges, merges[-1]))
+            work.release(earlier_edges)
+            if edges.isEmpty():
+                break
+        components = merges.pop()
+        while merges:
+            later = components.toDF("component", "merged_into")
+            traced = join_lookup(merges.pop(), later, "component", how="left")
+            traced = traced.select("node", F.coalesce("merged_into", "component").alias("component"))
+            components = work.store(traced) if merges else traced
+        return materialize(components)
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -44,17 +46,20 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     at once, and ends when a hop finds nothing new.
     """
     stay = sources.select("node", F.col("node").alias("neighbour"))
-    moves = materialize(_neighbourhoods(edges).union(stay).distinct())
     hop = (F.col("node") != F.col("neighbour")).cast("bigint")
     nearest = F.min(F.struct((F.col("hops") + hop).alias("hops"), "source")).alias("nearest")
     reached = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    for searched in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
-        for _ in range(_HOPS_PER_PASS):
-            arrivals = moves.join(reached, "node").groupBy(F.col("neighbour").alias("node"))
-            reached = arrivals.agg(nearest).select("node", "nearest.*")
-        reached, farthest = materialize_measuring(reached, F.max("hops"))
-        if farthest != searched:
-            return reached
+    with Workspace(edges.sparkSession) as work:
+        moves, passes = work.store(_neighbourhoods(edges).union(stay).distinct()), []
+        for searched in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
+            for _ in range(_HOPS_PER_PASS):
+                arrivals = moves.join(reached, "node").groupBy(F.col("neighbour").alias("node"))
+                reached = arrivals.agg(nearest).select("node", "nearest.*")
+            reached = work.store(reached)
+            work.release(*passes)
+            passes = [reached]
+            if reached.agg(F.max("hops")).first()[0] != searched:
+                return materialize(reached)
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

@@ -5,11 +5,44 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedpulse import files
+from feedpulse.session import unless_configured
+
+# Once a table is written, nothing reads the shuffle files that led to it.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class Workspace:
+    """The scratch tables of one computation. Those still held are removed when its block ends.
+
+    A result that outlives the block must be made with :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, files.TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a scratch table."""
+        folder = files.TemporaryFolder(self._spark, _shared_root(self._spark))
+        table = written(rows, f"{folder.path}/rows")
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this workspace that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -24,9 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     joins broadcast it only if it really is small.
     """
     spark = rows.sparkSession
-    path = f"{files.temporary_folder(spark, _shared_root(spark))}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return written(rows, f"{files.TemporaryFolder(spark, _shared_root(spark)).path}/rows")
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -44,6 +75,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new table at ``path``, free their shuffle files and return the table."""
+    spark = rows.sparkSession
+    with unless_configured(spark, _DROP_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
