@@ -30,7 +30,8 @@ class RunIndex:
         self._ends = np.repeat(self.offsets[1:] - 1, lengths)
         self._copies = np.repeat(copies, lengths)
 
-        symbols = np.cumsum(np.bincount(self._data) > 0, dtype=np.int16)[self._data[:-8]]
+        occurs = np.bincount(np.frombuffer(b"".join(strings), np.uint8), minlength=1) > 0
+        symbols = np.cumsum(occurs, dtype=np.int16)[self._data[:-8]]
         symbols[self.offsets[1:] - 1] = _TERMINATOR
         suffixes = _suffix_array(symbols, self._ends)
         transform = symbols[suffixes - 1]
