@@ -70,14 +70,15 @@ class RollingHash:
 def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative integer keys in ascending order, and where each of them came from."""
     index_bits = len(keys).bit_length()
-    if _bits(keys) + index_bits > 63:
+    if _bits(keys) + index_bits > 64:
         order = np.argsort(keys)
         return keys[order], order
     # Sorting plain numbers that carry their index is three times as fast as an indirect sort.
-    packed = keys.astype(np.int64) << index_bits
-    packed |= np.arange(len(keys))
+    packed = keys.astype(np.uint64)
+    packed <<= index_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
     packed.sort()
-    return packed >> index_bits, packed & ((1 << index_bits) - 1)
+    return packed >> index_bits, (packed & ((1 << index_bits) - 1)).view(np.int64)
 
 
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +97,7 @@ def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray
     keys, order = sort_with_order(keys)
     is_new, ranks = changes(keys), np.empty(len(keys), np.int32)
     ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    return order[is_new], ranks
+    return order.compress(is_new), ranks
 
 
 def _bits(values: np.ndarray) -> int:

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.arrays import changes, distinct_rows, mix
+from feedpulse.llm.arrays import changes, distinct_rows, mix, sort_with_order
 
 BLOCK_BYTES = 6 << 20
 
@@ -56,10 +56,17 @@ class Dealt:
 
     def __init__(self, keys: np.ndarray, n_buckets: int, routes: np.ndarray | None = None):
         if routes is None:
+            first, index = distinct_rows(keys)
+            keys = keys.take(first, axis=1)
             routes = reduce(lambda mixed, part: mix(mixed + part), keys, np.uint64(1))
-        buckets = routes % n_buckets
-        first, self._index = distinct_rows([buckets, *keys])
-        self._keys, buckets = keys[:, first], buckets[first]
+            buckets, first = sort_with_order(routes % n_buckets)
+            places = np.empty(len(first), np.int32)
+            places[first] = np.arange(len(first))
+            self._index = places.take(index)
+        else:
+            first, self._index = distinct_rows([routes % n_buckets, *keys])
+            buckets = routes.take(first) % n_buckets
+        self._keys = keys.take(first, axis=1)
         self._starts = np.flatnonzero(changes(buckets))
         self._buckets = buckets[self._starts]
 
@@ -73,7 +80,7 @@ class Dealt:
 
     def answers(self, replies: pa.Table) -> np.ndarray:
         """The values in the replies to these cells, with a column for each key as it was given."""
-        return values_in(replies.sort_by("bucket"))[:, self._index]
+        return values_in(replies.sort_by("bucket")).take(self._index, axis=1)
 
 
 def count_everywhere(
@@ -95,7 +102,7 @@ def count_everywhere(
 
     def count(cells: pa.Table) -> pa.Table:
         _, index, sums = _summed(cells)
-        return _replies(cells, sums[:, index])
+        return _replies(cells, sums.take(index, axis=1))
 
     def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
         keys, routes, worked_out = hashes_of(block)
@@ -108,29 +115,33 @@ def count_everywhere(
 
 
 def sum_by_key(
-    cells: DataFrame, finish: Callable[[np.ndarray], np.ndarray] = np.asarray
+    cells: DataFrame, finish: Callable[[np.ndarray, int], np.ndarray] = lambda sums, _: sums
 ) -> DataFrame:
-    """A lookup table of each key's summed values: one cell per bucket, which is its block too."""
+    """A lookup table of each key's summed values: one cell per bucket, which is its block too.
+
+    ``finish(sums, bucket)`` may turn a bucket's sums into other values to store.
+    """
 
     def add_up(key: tuple, cells: pa.Table) -> pa.Table:
         channel, bucket = (part.as_py() for part in key)
         keys, _, sums = _summed(cells)
-        return _cells(channel, bucket, bucket, np.array([keys.shape[1]]), keys, finish(sums))
+        sizes = np.array([keys.shape[1]])
+        return _cells(channel, bucket, bucket, sizes, keys, finish(sums, bucket))
 
     return cells.groupBy(*_ADDRESS).applyInArrow(add_up, CELLS)
 
 
-def look_up(cells: DataFrame, table: DataFrame, n_values: int) -> DataFrame:
-    """Reply to cells from a lookup table. Whatever the table lacks is zero."""
+def look_up(cells: DataFrame, table: DataFrame, n_values: Callable[[int], int]) -> DataFrame:
+    """Reply to cells from a table with ``n_values(channel)`` values per key. Missing ones are 0."""
 
     def answer(cells: pa.Table, stored: pa.Table) -> pa.Table:
         if not cells.num_rows:
             return cells
         n_stored, values = sum(stored["n_keys"].to_pylist()), values_in(stored)
         first, index = distinct_rows(_unpacked("keys", np.uint64, stored, cells))
-        known = np.zeros((n_values, len(first)))
+        known = np.zeros((n_values(cells["channel"][0].as_py()), len(first)))
         known[: len(values), index[:n_stored]] = values
-        return _replies(cells, known[:, index[n_stored:]])
+        return _replies(cells, known.take(index[n_stored:], axis=1))
 
     return cells.groupBy(*_ADDRESS).cogroup(table.groupBy(*_ADDRESS)).applyInArrow(answer, CELLS)
 
@@ -178,14 +189,16 @@ def _unpacked(column: str, dtype: type, *tables: pa.Table) -> np.ndarray:
     ]
     if not parts:
         return np.empty((0, 0), dtype)
-    return np.concatenate(parts, axis=2).transpose(0, 2, 1).copy().view(dtype)[:, :, 0]
+    planes = np.concatenate(parts, axis=2).transpose(1, 0, 2)
+    return np.stack(planes, axis=2).view(dtype)[:, :, 0]
 
 
 def _summed(cells: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys of one bucket, each received key's place among them, and their sums."""
     keys = keys_in(cells)
     first, index = distinct_rows(keys)
-    return keys[:, first], index, np.stack([np.bincount(index, row) for row in values_in(cells)])
+    sums = np.stack([np.bincount(index, row) for row in values_in(cells)])
+    return keys.take(first, axis=1), index, sums
 
 
 def _replies(cells: pa.Table, values: np.ndarray) -> pa.Table:

@@ -17,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.arrays import as_lists, offsets_of, ranges, slices_by_weight
@@ -25,6 +25,7 @@ from feedpulse.llm.columns import text_or_empty
 from feedpulse.llm.exchange import (
     BLOCK_BYTES,
     CELLS,
+    Blocks,
     Dealt,
     in_blocks,
     keys_in,
@@ -37,12 +38,16 @@ from feedpulse.llm.exchange import (
 from feedpulse.llm.words import Words
 from feedpulse.scratch import Workspace, materialize, written
 
-_UNKNOWN, _END, _FIRST_WORD = 0, 1, 2
+# Token ids. An unknown word is 0, like everything that a lookup does not find.
+_END, _FIRST_WORD = 1, 2
 
 # What the additive unigram baseline adds to every count.
 _PSEUDO_COUNT = 0.1
 
-_ENCODED = "block int, doc_ids array<bigint>, lengths array<bigint>, n_keys int, keys binary"
+_ENCODED = """
+    block int, doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>,
+    n_keys int, keys binary
+"""
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -72,25 +77,25 @@ class KatzModel:
         A null text is empty, a repeated row counts again, and other columns are ignored. A model
         of an empty table knows no token and gives every text the score 0.
         """
-        if order < 1:
-            raise ValueError("the order must be at least 1")
-        vocabulary = written(_vocabulary(docs, block_bytes), f"{path}/vocabulary")
         with Workspace(docs.sparkSession) as work:
-            anonymous = docs.select(F.lit(None).alias("doc_id"), "text")
-            encoded, n_buckets = _encoded(anonymous, vocabulary, block_bytes)
+            texts = _texts(docs.select("text", F.lit(None).alias("doc_id")), F.lit(True))
+            return cls._fit(work, texts, path, order, max_discounted, block_bytes)[0]
 
-            def count(block: pa.Table) -> Iterator[pa.Table]:
-                grams = _grams(block, order)
-                for n in range(1, order + 1):
-                    yield Dealt(grams[-n:], n_buckets).cells(0, n, values=[None])
-
-            cells = map_rows(work.store(encoded), count, CELLS)
-            counts = written(sum_by_key(cells), f"{path}/counts")
-        written(_summary(counts, order, n_buckets, max_discounted), f"{path}/summary")
-        model = cls(docs.sparkSession, path)
-        for n in range(2, order + 1):
-            written(model._context_table(n), f"{path}/contexts_{n}")
-        return model
+    @classmethod
+    def fit_and_score(
+        cls,
+        docs: DataFrame,
+        is_training: Column,
+        path: str,
+        order: int = 2,
+        max_discounted: int = 5,
+        block_bytes: int = BLOCK_BYTES,
+    ) -> tuple["KatzModel", DataFrame]:
+        """:meth:`fit` on the rows that pass ``is_training`` and :meth:`score` all, in one encoding."""
+        with Workspace(docs.sparkSession) as work:
+            texts = _texts(docs, is_training)
+            model, blocks = cls._fit(work, texts, path, order, max_discounted, block_bytes)
+            return model, model._scores(blocks)
 
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """The log10 probability of every whole text, one row per input row.
@@ -101,6 +106,42 @@ class KatzModel:
         A null text is empty and has the end token only. Repeated rows score alike, ids may be null
         or repeat, other columns are ignored, and an empty table gives no rows.
         """
+        blocks = in_blocks(_texts(docs, F.lit(False)), block_bytes=block_bytes)
+        encoded = _encoded(blocks, self._read("vocabulary"), self._backoff.n_buckets)
+        with Workspace(self._spark) as work:
+            return self._scores(work.store(encoded))
+
+    @classmethod
+    def _fit(
+        cls,
+        work: Workspace,
+        texts: DataFrame,
+        path: str,
+        order: int,
+        max_discounted: int,
+        block_bytes: int,
+    ) -> tuple["KatzModel", DataFrame]:
+        if order < 1:
+            raise ValueError("the order must be at least 1")
+        blocks = in_blocks(texts, block_bytes=block_bytes)
+        n_buckets = blocks.n
+
+        def count(block: pa.Table) -> Iterator[pa.Table]:
+            trains = np.repeat(_flat(block["trains"]), _flat(block["lengths"]))
+            grams = _grams(block, order).compress(trains, axis=1)
+            for n in range(1, order + 1):
+                yield Dealt(grams[-n:], n_buckets).cells(0, n, values=[None])
+
+        words = _vocabulary(texts.where("trains"), n_buckets, block_bytes)
+        encoded = work.store(_encoded(blocks, written(words, f"{path}/vocabulary"), n_buckets))
+        counts = written(sum_by_key(map_rows(encoded, count, CELLS)), f"{path}/counts")
+        written(_summary(counts, order, n_buckets, max_discounted), f"{path}/summary")
+        model = cls(texts.sparkSession, path)
+        for n in range(2, order + 1):
+            written(model._context_table(n), f"{path}/contexts_{n}")
+        return model, encoded
+
+    def _scores(self, blocks: DataFrame) -> DataFrame:
         backoff = self._backoff
 
         def add_up(block: pa.Table, _: np.ndarray, found: dict) -> pa.Table:
@@ -117,9 +158,7 @@ class KatzModel:
         def grams_of(block: pa.Table) -> np.ndarray:
             return _grams(block, backoff.order)
 
-        with Workspace(self._spark) as work:
-            blocks = work.store(_encoded(docs, self._read("vocabulary"), block_bytes)[0])
-            scores = materialize(self._evaluate(blocks, self.order, grams_of, add_up, _SCORES))
+        scores = materialize(self._evaluate(blocks, self.order, grams_of, add_up, _SCORES))
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def _read(self, table: str) -> DataFrame:
@@ -135,7 +174,7 @@ class KatzModel:
             shares = [counts, freed, backoff.probability(n - 1, found)]
             return Dealt(grams[:-1], backoff.n_buckets).cells(0, -n, shares)
 
-        def normalise(sums: np.ndarray) -> np.ndarray:
+        def normalise(sums: np.ndarray, _: int) -> np.ndarray:
             total, freed = _with_room(sums[0], sums[1])
             unseen_below = np.maximum(1 - sums[2], np.finfo(float).eps)
             return np.stack([total, freed / total / unseen_below])
@@ -169,7 +208,7 @@ class KatzModel:
         contexts = (self._read(f"contexts_{lower}") for lower in range(2, n + 1))
         counts = self._read("counts").where(F.col("channel") <= n)
         tables = reduce(lambda left, right: left.union(right), contexts, counts)
-        replies = look_up(map_rows(blocks, ask, CELLS), tables, n_values=2)
+        replies = look_up(map_rows(blocks, ask, CELLS), tables, lambda n: 1 if n > 0 else 2)
         return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
 
 
@@ -226,62 +265,60 @@ def _with_room(total: np.ndarray, freed: np.ndarray) -> tuple[np.ndarray, np.nda
     return total + (freed == 0), freed + (freed == 0)
 
 
-def _vocabulary(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Each ``word`` with its ``count`` and ``id``. Frequent words get small ids, which pack well."""
+def _texts(docs: DataFrame, is_training: Column) -> DataFrame:
+    trains = is_training.eqNullSafe(True).alias("trains")
+    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"), trains)
+
+
+def _dealt_words(texts: pa.ChunkedArray, n_buckets: int) -> tuple[Words, Dealt]:
+    """Words are known by two hashes, of which one chooses their bucket in the vocabulary."""
+    words = Words(texts, lower_case=True)
+    keys, routes = words.distinct_hashes()
+    return words, Dealt(keys[None], n_buckets, routes)
+
+
+def _vocabulary(texts: DataFrame, n_buckets: int, block_bytes: int) -> DataFrame:
+    """A lookup table of word ids. Buckets take turns, frequent words first, so ids pack well."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.chunked_array([batch["text"]])
-            for part in slices_by_weight(pc.binary_length(texts).to_numpy(), 2 * block_bytes):
-                words = Words(texts[part], lower_case=True)
-                counts = np.bincount(words.codes).astype(np.int64)
-                yield pa.record_batch({"word": words.distinct, "count": counts})
-
-    n_salts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = (
-        docs.select(text_or_empty().alias("text"))
-        .mapInArrow(count_words, "word string, count bigint")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("rarity", -F.floor(F.log2("count")))
-        .withColumn("salt", F.pmod(F.xxhash64("word"), F.lit(n_salts)))
-    )
-    # Words are numbered within slices of equal rarity. Only the sizes of the slices meet.
-    slices = counted.groupBy("rarity", "salt").agg(F.count("word").alias("size"))
-    first_id = F.sum("size").over(Window.orderBy("rarity", "salt")) - F.col("size") + _FIRST_WORD
-    place = F.row_number().over(Window.partitionBy("rarity", "salt").orderBy("word")) - 1
-    numbered = counted.join(slices.withColumn("first_id", first_id), ["rarity", "salt"])
-    return numbered.select("word", "count", (F.col("first_id") + place).alias("id"))
+            column = pa.chunked_array([batch["text"]])
+            for part in slices_by_weight(pc.binary_length(column).to_numpy(), block_bytes):
+                words, dealt = _dealt_words(column[part], n_buckets)
+                yield from dealt.cells(0, values=[np.bincount(words.codes)]).to_batches()
+
+    def number(sums: np.ndarray, bucket: int) -> np.ndarray:
+        ranks = np.argsort(np.argsort(-sums, kind="stable"))
+        return (ranks * n_buckets + bucket + _FIRST_WORD).astype(float)
+
+    return sum_by_key(texts.select("text").mapInArrow(count_words, CELLS), number)
 
 
-def _encoded(docs: DataFrame, vocabulary: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """One row per block of documents, holding their token ids, and the number of blocks."""
+def _encoded(blocks: Blocks, vocabulary: DataFrame, n_buckets: int) -> DataFrame:
+    """One row per block of documents, holding their token ids."""
 
-    def distinct_words(key: tuple, block: pa.Table) -> pa.Table:
-        words = Words(block["text"], lower_case=True).distinct
-        return pa.table({"block": pa.repeat(key[0], len(words)), "word": words})
+    def ask(key: tuple, block: pa.Table) -> pa.Table:
+        return _dealt_words(block["text"], n_buckets)[1].cells(key[0].as_py())
 
-    def encode(block: pa.Table, known: pa.Table) -> pa.Table:
-        words = Words(block["text"], lower_case=True)
-        places = pc.index_in(words.distinct, known["word"].combine_chunks())
-        ids = known["id"].take(places).fill_null(_UNKNOWN).to_numpy()
+    def encode(block: pa.Table, replies: pa.Table) -> pa.Table:
+        words, dealt = _dealt_words(block["text"], n_buckets)
+        ids = dealt.answers(replies).ravel().astype(np.uint64)
         tokens = np.insert(ids[words.codes], words.offsets[1:], _END)
         n_docs, n_tokens = np.array([len(block)]), np.array([len(tokens)], np.int32)
         return pa.table(
             {
                 "block": block["block"][:1],
                 "doc_ids": as_lists(block["doc_id"].combine_chunks(), n_docs),
+                "trains": as_lists(block["trains"].combine_chunks(), n_docs),
                 "lengths": as_lists(words.lengths + 1, n_docs),
                 "n_keys": n_tokens,
                 "keys": packed(tokens[None], n_tokens),
             }
         )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    blocks = in_blocks(texts, block_bytes=block_bytes)
-    needed = blocks.rows.groupBy("block").applyInArrow(distinct_words, "block int, word string")
-    known = needed.join(vocabulary.select("word", "id"), "word").groupBy("block")
-    return blocks.rows.groupBy("block").cogroup(known).applyInArrow(encode, _ENCODED), blocks.n
+    by_block = blocks.rows.groupBy("block")
+    replies = look_up(by_block.applyInArrow(ask, CELLS), vocabulary, lambda _: 1)
+    return by_block.cogroup(replies.groupBy("block")).applyInArrow(encode, _ENCODED)
 
 
 def _flat(lists: pa.ChunkedArray) -> pa.Array:

@@ -31,8 +31,8 @@ def language_model_scores_query(spark: SparkSession, data_dir: str) -> DataFrame
     """Score every document under a Katz model of nine tenths of them, chosen by id."""
     docs = _table(spark, data_dir, "documents")
     is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
-    model = KatzModel.fit(docs.where(~is_held_out), scratch_folder(spark, "language-model"))
-    return model.score(docs).select(
+    model, scores = KatzModel.fit_and_score(docs, ~is_held_out, scratch_folder(spark, "katz"))
+    return scores.select(
         "doc_id",
         is_held_out.alias("held_out"),
         "n_tokens",

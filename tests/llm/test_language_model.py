@@ -6,6 +6,7 @@ from functools import cache
 from math import log10
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedpulse.llm.language_model import KatzModel, good_turing_discounts
 from tests.llm.corpora import documents, lowered, with_odd_rows, words_in
@@ -82,6 +83,14 @@ def test_scores_match_a_model_whose_probabilities_sum_to_one(spark, out, order):
     assert order == 1 or held_out[4] > held_out[3]
 
 
+def test_rows_that_are_only_scored_teach_nothing(spark, out):
+    records = [(n, sentence(n)) for n in range(150)]
+    probability, _ = textbook_model([text for _, text in records[50:]], 2)
+    _, scores = KatzModel.fit_and_score(documents(spark, records), F.col("doc_id") >= 50, out)
+    expected = [(n, sum(log10(probability(g)) for g in grams_in(text, 2))) for n, text in records]
+    assert_same_rows(bag(scores, "doc_id", "score"), expected)
+
+
 def test_discounts_follow_the_formula_and_free_the_mass_of_singletons():
     seen = [1000, 300, 140, 80, 52, 36]
     discounts = good_turing_discounts(seen)
