@@ -31,11 +31,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def once(value: Column) -> Column:
-    """A column for ``select`` that the optimizer cannot copy into later filters and lambdas."""
-    return F.explode(F.array(value))
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums, maxima or the like of an array.
 

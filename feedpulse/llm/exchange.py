@@ -111,7 +111,17 @@ def count_everywhere(
 
     cells = blocks.rows.groupBy("block").applyInArrow(ask, CELLS)
     replies = cells.groupBy("bucket").applyInArrow(count, CELLS)
-    return blocks.rows.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
+    return with_replies(blocks.rows, replies, conclude, schema)
+
+
+def with_replies(
+    blocks: DataFrame,
+    replies: DataFrame,
+    conclude: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Bring each block's rows together with the replies to its cells."""
+    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
 
 
 def sum_by_key(

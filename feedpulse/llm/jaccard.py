@@ -82,7 +82,9 @@ def _linked(docs: DataFrame, width: int, threshold: float, block_bytes: int) ->
             components = connected_components(further_links.union(components))
 
         named = with_least_linked(nodes.select("node", "digest", "key"), components, "key")
-        result = join_lookup(rows, work.store(named.select("digest", "least")), "digest", how="left")
+        result = join_lookup(
+            rows, work.store(named.select("digest", "least")), "digest", how="left"
+        )
         return materialize(result.select("key", "size", F.coalesce("least", "key").alias("least")))
 
 
@@ -150,7 +152,10 @@ class _GroupJoin:
         )
         listed = join_lookup(postings, work.store(contested), "shingle")
         probes = listed.where(own.cell.component != F.col("main")).select(
-            "shingle", own, _tile(own, "n_probes").alias("row"), _all_tiles("n_cells").alias("column")
+            "shingle",
+            own,
+            _tile(own, "n_probes").alias("row"),
+            _all_tiles("n_cells").alias("column"),
         )
         probed = listed.select(
             "shingle",
@@ -193,7 +198,9 @@ class _GroupJoin:
 
 
 def _unordered(pairs: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
-    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    return pairs.select(
+        F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+    ).distinct()
 
 
 def _tile(item: Column | str, n_items: str) -> Column:

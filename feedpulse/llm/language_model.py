@@ -34,6 +34,7 @@ from feedpulse.llm.exchange import (
     packed,
     sum_by_key,
     values_in,
+    with_replies,
 )
 from feedpulse.llm.words import Words
 from feedpulse.scratch import Workspace, materialize, written
@@ -91,7 +92,7 @@ class KatzModel:
         max_discounted: int = 5,
         block_bytes: int = BLOCK_BYTES,
     ) -> tuple["KatzModel", DataFrame]:
-        """:meth:`fit` on the rows that pass ``is_training`` and :meth:`score` all, in one encoding."""
+        """:meth:`fit` on the rows that pass ``is_training``, and :meth:`score` them all."""
         with Workspace(docs.sparkSession) as work:
             texts = _texts(docs, is_training)
             model, blocks = cls._fit(work, texts, path, order, max_discounted, block_bytes)
@@ -190,7 +191,7 @@ class KatzModel:
         finish: Callable[[pa.Table, np.ndarray, dict], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Fetch for each block all that the recursion needs on the last ``n`` words of its grams."""
+        """Fetch for each block what the recursion needs on the last ``n`` words of its grams."""
         backoff = self._backoff
 
         def ask(block: pa.Table) -> Iterator[pa.Table]:
@@ -209,7 +210,7 @@ class KatzModel:
         counts = self._read("counts").where(F.col("channel") <= n)
         tables = reduce(lambda left, right: left.union(right), contexts, counts)
         replies = look_up(map_rows(blocks, ask, CELLS), tables, lambda n: 1 if n > 0 else 2)
-        return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
+        return with_replies(blocks, replies, conclude, schema)
 
 
 def good_turing_discounts(counts_of_counts: Iterable[int]) -> np.ndarray:
@@ -226,7 +227,7 @@ def good_turing_discounts(counts_of_counts: Iterable[int]) -> np.ndarray:
 
 
 class _Backoff:
-    """The model's constants and formulas. Channel n holds n-grams, and channel -n their contexts."""
+    """The model's constants and formulas. Channel n holds n-grams, channel -n their contexts."""
 
     def __init__(self, summary: list[dict]):
         by_order = {row["n"]: row for row in summary}
@@ -316,9 +317,8 @@ def _encoded(blocks: Blocks, vocabulary: DataFrame, n_buckets: int) -> DataFrame
             }
         )
 
-    by_block = blocks.rows.groupBy("block")
-    replies = look_up(by_block.applyInArrow(ask, CELLS), vocabulary, lambda _: 1)
-    return by_block.cogroup(replies.groupBy("block")).applyInArrow(encode, _ENCODED)
+    cells = blocks.rows.groupBy("block").applyInArrow(ask, CELLS)
+    return with_replies(blocks.rows, look_up(cells, vocabulary, lambda _: 1), encode, _ENCODED)
 
 
 def _flat(lists: pa.ChunkedArray) -> pa.Array:
@@ -334,7 +334,7 @@ def _grams(block: pa.Table, order: int) -> np.ndarray:
 
 
 def _summary(counts: DataFrame, order: int, n_buckets: int, max_discounted: int) -> DataFrame:
-    """A row per order ``n``: its totals, and how many n-grams were ``seen`` once, twice and so on."""
+    """A row per order ``n``: its totals, and how many n-grams were ``seen`` 1, 2, ... times."""
     rare = range(1, max_discounted + 2)
 
     def tally(bucket: pa.Table) -> Iterator[pa.Table]:

@@ -67,7 +67,7 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
     """
     lengths = sorted(histogram)
     n_before = np.cumsum([0, *(histogram[length] for length in lengths)], dtype=float)
-    # cost[j] is the least number of padded tokens for the j shortest lengths, with the buckets so far.
+    # cost[j] is the least padded size of the j shortest lengths, with the buckets so far.
     cost, choices = np.where(n_before == 0, 0, np.inf), []
     for _ in range(min(n_buckets, len(lengths))):
         earlier, cost, choice = cost, cost.copy(), np.zeros(len(cost), int)

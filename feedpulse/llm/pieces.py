@@ -55,7 +55,9 @@ class PieceModel:
         self._scores = np.append(scores[order], -np.inf)
         self._unknown_score = scores.min() - _UNKNOWN_PENALTY
         self._longest = max(len(pieces[i]) for i in ids)
-        self._byte_ids = np.array(source.piece_to_id([f"<0x{b:02X}>" for b in range(256)]), np.int32)
+        self._byte_ids = np.array(
+            source.piece_to_id([f"<0x{b:02X}>" for b in range(256)]), np.int32
+        )
         self._has_bytes = source.is_byte(int(self._byte_ids[0]))
         self._added_space = " " if source.normalize("a").startswith(_SPACE) else ""
         self._surfaces = pa.array([_surface(source, i) for i in range(len(pieces))], pa.binary())
@@ -74,7 +76,9 @@ class PieceModel:
         ids = id_lists.flatten().fill_null(self._unknown_id).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
         surfaces = as_lists(self._surfaces.take(ids), id_lists.value_lengths().to_numpy())
-        spelled = (each.decode(errors="replace") for each in pc.binary_join(surfaces, b"").to_pylist())
+        spelled = (
+            each.decode(errors="replace") for each in pc.binary_join(surfaces, b"").to_pylist()
+        )
         return pa.array([text.removeprefix(self._added_space) for text in spelled], pa.string())
 
     def _segment(self, words: pa.StringArray) -> pa.ListArray:
@@ -130,7 +134,7 @@ class PieceModel:
         return chosen
 
     def _probe(self, hashes: np.ndarray) -> np.ndarray:
-        """Where each hash stands among the sorted keys, or -1. The directory says where to begin."""
+        """Each hash's place among the sorted keys, or -1. The directory says where to begin."""
         wanted = hashes.ravel()
         slots = self._directory[(wanted >> (64 - _DIRECTORY_BITS)).view(np.int64)].astype(np.int64)
         behind = np.flatnonzero(self._keys[slots] < wanted)

@@ -122,8 +122,18 @@ GENERATORS = (
         r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])",
         _matching("::|(:.*){7}"),
     ),
-    Generator("card", "digit", r"(?<![0-9.-])[0-9]{4}([ .-]?)(?:[0-9]{4}\1){2}[0-9]{4}(?![0-9])", is_card_number),
-    Generator("phone", "digit", r"(?<![\w.+/-])[+(]{0,2}[0-9][0-9 ()./-]{5,18}[0-9](?!\w)", _is_phone_number),
+    Generator(
+        "card",
+        "digit",
+        r"(?<![0-9.-])[0-9]{4}([ .-]?)(?:[0-9]{4}\1){2}[0-9]{4}(?![0-9])",
+        is_card_number,
+    ),
+    Generator(
+        "phone",
+        "digit",
+        r"(?<![\w.+/-])[+(]{0,2}[0-9][0-9 ()./-]{5,18}[0-9](?!\w)",
+        _is_phone_number,
+    ),
     Generator(
         "phone",
         "digit",
@@ -137,9 +147,14 @@ GENERATORS = (
         _matching("^(?!000|666|9)"),
     ),
     Generator(
-        "iban", "digit", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)", is_iban
+        "iban",
+        "digit",
+        r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)",
+        is_iban,
+    ),
+    Generator(
+        "secret", "digit", r"(?<![\w-])[\w-]{16,}+", _matching("[0-9][A-Za-z]|[A-Za-z][0-9]")
     ),
-    Generator("secret", "digit", r"(?<![\w-])[\w-]{16,}+", _matching("[0-9][A-Za-z]|[A-Za-z][0-9]")),
     Generator(
         "birthdate",
         "digit",

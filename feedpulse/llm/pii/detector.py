@@ -13,7 +13,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.llm.columns import let, merge_spans, once, running, text_or_empty
+from feedpulse.functions.evaluation import computed_once
+from feedpulse.llm.columns import let, merge_spans, running, text_or_empty
 from feedpulse.llm.pii.candidates import KINDS, candidates
 from feedpulse.scratch import Workspace
 
@@ -47,7 +48,7 @@ class Detector:
             return same_place & (truth.kind == kinds[span.kind])
 
         labelled = (
-            examples.select("spans", once(text_or_empty()).alias("text"))
+            examples.select("spans", computed_once(text_or_empty()).alias("text"))
             .withColumn("span", F.explode_outer(candidates(F.col("text"))))
             .where(span.isNotNull())
             .select(
@@ -59,12 +60,18 @@ class Detector:
         with Workspace(examples.sparkSession) as work:
             sample = work.store(labelled.orderBy("draw", span).limit(max_candidates))
             is_held_out = F.pmod("draw", F.lit(4)) == 0
-            training = sample.where(~is_held_out).withColumn("features", array_to_vector(span.features))
-            model = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.4, seed=0).fit(training)
+            training = sample.where(~is_held_out).withColumn(
+                "features", array_to_vector(span.features)
+            )
+            model = GBTClassifier(
+                maxIter=n_trees, maxDepth=depth, stepSize=0.4, seed=0
+            ).fit(training)
             trees = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
             terms = (f"{w!r}D * {_as_sql(tree)}" for w, tree in zip(model.treeWeights, trees))
             score_sql = " + ".join(terms)
-            held_out = sample.where(is_held_out).withColumn("span", _scored(score_sql, "array(span)")[0])
+            held_out = sample.where(is_held_out).withColumn(
+                "span", _scored(score_sql, "array(span)")[0]
+            )
             return cls(score_sql, _calibrated(held_out, miss_cost))
 
     def detect(self, docs: DataFrame) -> DataFrame:
@@ -94,10 +101,12 @@ class Detector:
     def _found(self, docs: DataFrame) -> DataFrame:
         thresholds = F.lit(list(self.thresholds))
         scored = _scored(self.score_sql, "candidates")
-        passing = F.filter(scored, lambda span: span.certain | (span.score >= thresholds[span.kind]))
-        proposed = once(candidates(text_or_empty())).alias("candidates")
+        passing = F.filter(
+            scored, lambda span: span.certain | (span.score >= thresholds[span.kind])
+        )
+        proposed = computed_once(candidates(text_or_empty())).alias("candidates")
         rows = docs.select(F.struct("*").alias("doc"), proposed)
-        return rows.select("doc", once(_outermost(passing)).alias("spans"))
+        return rows.select("doc", computed_once(_outermost(passing)).alias("spans"))
 
 
 def _with_spans() -> Column:
@@ -115,8 +124,8 @@ def _as_sql(lines: Iterator[str]) -> str:
 
 
 def _scored(score_sql: str, spans_sql: str) -> Column:
-    fields = f"span.start start, span.end end, span.kind kind, span.certain certain, {score_sql} score"
-    return F.expr(f"transform({spans_sql}, span -> struct({fields}))")
+    fields = "span.start start, span.end end, span.kind kind, span.certain certain"
+    return F.expr(f"transform({spans_sql}, span -> struct({fields}, {score_sql} score))")
 
 
 def _calibrated(held_out: DataFrame, miss_cost: float) -> tuple[float, ...]:
@@ -139,7 +148,7 @@ def _calibrated(held_out: DataFrame, miss_cost: float) -> tuple[float, ...]:
 
 
 def _outermost(spans: Column) -> Column:
-    """Drop each uncertain span that lies inside another, then order the rest and name their kinds."""
+    """Drop uncertain spans that lie inside others, then order the rest and name their kinds."""
 
     def ordered(spans: Column, *keys) -> Column:
         keyed = F.transform(spans, lambda s: F.struct(*(key(s) for key in keys), s.alias("span")))
@@ -151,7 +160,9 @@ def _outermost(spans: Column) -> Column:
     widest_first = ordered(
         spans, lambda s: s.start, lambda s: -s["end"], lambda s: ~s.certain, lambda s: -s.score
     )
-    kept = let(widest_first, lambda s: let(running(s["end"], F.greatest), lambda r: uncovered(s, r)))
+    kept = let(
+        widest_first, lambda s: let(running(s["end"], F.greatest), lambda r: uncovered(s, r))
+    )
     listed = ordered(kept, lambda s: s.start, lambda s: s.kind)
     return F.transform(listed, lambda s: s.withField("kind", F.lit(list(KINDS))[s.kind]))
 

@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm.columns import once
+from feedpulse.functions.evaluation import computed_once
 from feedpulse.llm.pii.candidates import is_card_number, is_iban
 
 _ALPHABETS = {
@@ -31,31 +31,68 @@ _TEMPLATES = (
     (
         "email",
         ("", "", "contact: ", "correo "),
-        ("???? [at] ????? [dot] ???", "???.???(at)????.??", "????? at ???? dot ???", "??? @ ????.???"),
+        (
+            "???? [at] ????? [dot] ???",
+            "???.???(at)????.??",
+            "????? at ???? dot ???",
+            "??? @ ????.???",
+        ),
     ),
     ("ip", ("", "", "server ", "ip "), ("1##.##.1##.#", "2~~~:~~~:~~~~::~~", "~~~~:" * 7 + "~~~")),
-    ("card", ("", "", "card ", "visa: "), ("4" + "#" * 13 + "==", "5###.####.####.##==", "4### #### #### ##==")),
+    (
+        "card",
+        ("", "", "card ", "visa: "),
+        ("4" + "#" * 13 + "==", "5###.####.####.##==", "4### #### #### ##=="),
+    ),
     ("card", ("credit card ", "tarjeta ", "carte no "), _LONG_NUMBERS),
     (
         "phone",
         ("", "", "call ", "tel: ", "fax "),
         ("+1 (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+4# ## #### ####"),
     ),
-    ("phone", ("", "tél. ", "mobil "), ("0# ## ## ## ##", "0### #######", "0## #### ####", "0###/######")),
+    (
+        "phone",
+        ("", "tél. ", "mobil "),
+        ("0# ## ## ## ##", "0### #######", "0## #### ####", "0###/######"),
+    ),
     ("phone", ("phone ", "call me on ", "móvil: "), _SHORT_NUMBERS),
     ("ssn", ("", "ssn ", "social security no. "), ("1##-##-####", "5##-##-####")),
     ("ssn", ("ssn: ", "taxpayer id "), ("2########", "4## ## ####")),
-    ("iban", ("", "iban ", "konto "), ("DE==" + "#" * 18, "FR==" + " ####" * 5 + " ###", "GB==NWBK" + "#" * 14)),
-    ("secret", ('token = "', "api_key: ", "secret=", "password ", "bearer "), (*_HEX_STRINGS, "*#" * 12)),
+    (
+        "iban",
+        ("", "iban ", "konto "),
+        ("DE==" + "#" * 18, "FR==" + " ####" * 5 + " ###", "GB==NWBK" + "#" * 14),
+    ),
+    (
+        "secret",
+        ('token = "', "api_key: ", "secret=", "password ", "bearer "),
+        (*_HEX_STRINGS, "*#" * 12),
+    ),
     ("secret", ("", "key "), ("??_????_" + "*#*" * 8, "???_" + "**#" * 12)),
     ("birthdate", ("born ", "date of birth: ", "geboren am ", "née le "), _DATES),
     (None, ("", "", "order ", "serial no. ", "ref: "), _LONG_NUMBERS),
-    (None, ("", "", "commit ", "sha256: ", 'checksum = "', "files/"), (*_HEX_STRINGS, "~" * 8 + "-~~~~" * 4)),
+    (
+        None,
+        ("", "", "commit ", "sha256: ", 'checksum = "', "files/"),
+        (*_HEX_STRINGS, "~" * 8 + "-~~~~" * 4),
+    ),
     (None, ("", "", "on ", "released ", "date: "), _DATES),
-    (None, ("", "ticket ", "item ", "pages "), (*_SHORT_NUMBERS, "#" * 9, "19##-20##", "978-#-###-#####-#")),
+    (
+        None,
+        ("", "ticket ", "item ", "pages "),
+        (*_SHORT_NUMBERS, "#" * 9, "19##-20##", "978-#-###-#####-#"),
+    ),
     (None, ("part ", "sku ", "invoice no. "), ("###-##-####", "###-###-####", "0### #######")),
-    (None, ("", "", "at ", "total $", "version "), ("##", "####", "1#:##:##", "# ### ###", "###.###.###", "#.##.####")),
-    (None, ("", "version "), ("3##.###.#.###", "1#.#.1####.###", "+#.###", "## ## ## ##", "#####.##")),
+    (
+        None,
+        ("", "", "at ", "total $", "version "),
+        ("##", "####", "1#:##:##", "# ### ###", "###.###.###", "#.##.####"),
+    ),
+    (
+        None,
+        ("", "version "),
+        ("3##.###.#.###", "1#.#.1####.###", "+#.###", "## ## ## ##", "#####.##"),
+    ),
     (None, ("", "", "in 20## "), ("?" * 18 + " ##", "????_??????_?????_## ", "AB##" + "#" * 16)),
 )
 
@@ -68,7 +105,10 @@ def training_examples(spark: SparkSession, n_examples: int = 6000) -> DataFrame:
 
     def filled(form: Column, salt: int) -> Column:
         def character(symbol: Column, i: Column) -> Column:
-            drawn = (F.when(symbol == s, draw(F.split(F.lit(a), ""), salt, i)) for s, a in _ALPHABETS.items())
+            drawn = (
+                F.when(symbol == s, draw(F.split(F.lit(a), ""), salt, i))
+                for s, a in _ALPHABETS.items()
+            )
             return F.coalesce(*drawn, symbol)
 
         return F.array_join(F.transform(F.split(form, ""), character), "")
@@ -84,7 +124,9 @@ def training_examples(spark: SparkSession, n_examples: int = 6000) -> DataFrame:
         )
     )
     template, draft, kind = F.col("template"), F.col("draft"), F.col("template.kind")
-    openings, closings = F.lit(["", "????? ?? ", "???, ?????? ???. "]), F.lit(["", ".", " ??? ????"])
+    openings, closings = F.lit(["", "????? ?? ", "???, ?????? ???. "]), F.lit(
+        ["", ".", " ??? ????"]
+    )
     checked = F.filter(
         F.transform(
             F.sequence(F.lit(0), F.lit(99)),
@@ -93,13 +135,19 @@ def training_examples(spark: SparkSession, n_examples: int = 6000) -> DataFrame:
         lambda value: F.when(kind == "iban", is_iban(value)).otherwise(is_card_number(value)),
     )
     start, value = F.length("lead"), F.col("value")
-    span = F.struct(start.alias("start"), (start + F.length(value)).alias("end"), kind.alias("kind"))
+    span = F.struct(
+        start.alias("start"), (start + F.length(value)).alias("end"), kind.alias("kind")
+    )
     return (
         spark.range(n_examples)
-        .withColumn("template", once(draw(templates, 0)))
-        .withColumn("lead", once(filled(F.concat(draw(openings, 1), draw(template.leads, 2)), 3)))
-        .withColumn("draft", once(filled(draw(template.formats, 4), 5)))
-        .withColumn("value", once(F.when(draft.contains("=="), checked[0]).otherwise(draft)))
+        .withColumn("template", computed_once(draw(templates, 0)))
+        .withColumn(
+            "lead", computed_once(filled(F.concat(draw(openings, 1), draw(template.leads, 2)), 3))
+        )
+        .withColumn("draft", computed_once(filled(draw(template.formats, 4), 5)))
+        .withColumn(
+            "value", computed_once(F.when(draft.contains("=="), checked[0]).otherwise(draft))
+        )
         .select(
             F.concat("lead", value, filled(draw(closings, 6), 7)).alias("text"),
             F.when(kind.isNotNull(), F.array(span)).otherwise(F.array()).alias("spans"),

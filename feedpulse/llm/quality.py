@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.columns import WORD, let, once, text_or_empty, words_of
+from feedpulse.functions.evaluation import computed_once
+from feedpulse.llm.columns import WORD, let, text_or_empty, words_of
 
 # Each rule's condition for failing. Its place here is its bit, so new rules go to the end.
 RULES = {
@@ -125,7 +126,7 @@ def ablations(entries: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 def drop_rejected(
     docs: DataFrame, policy: Policy = STANDARD, insults: Sequence[str] = INSULTS
 ) -> DataFrame:
-    """The rows whose ledger entry the policy keeps, with all their columns and without a shuffle."""
+    """The rows whose ledger entry the policy keeps, with all their columns."""
     entries = _entries(docs, F.struct("*"), insults)
     return entries.where(policy.keeps(F.col("failure_bits"))).select("doc.*")
 
@@ -140,7 +141,7 @@ def _entries(docs: DataFrame, doc: Column, insults: Sequence[str]) -> DataFrame:
     measured = let(words_of(text), lambda w: let(lines, lambda ls: _measure(text, w, ls, insults)))
     bits = " | ".join(f"IF({fails}, {_bit(rule)}L, 0L)" for rule, fails in RULES.items())
     return (
-        docs.select(doc.alias("doc"), once(measured).alias("measured"))
+        docs.select(doc.alias("doc"), computed_once(measured).alias("measured"))
         .select("doc", "measured.*")
         .withColumn("failure_bits", F.expr(bits))
     )
@@ -179,7 +180,9 @@ def _n_repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(in_order, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        steps = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(_WINDOW)))
+        steps = F.transform(
+            starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(_WINDOW))
+        )
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
     def count(windows: Column) -> Column:

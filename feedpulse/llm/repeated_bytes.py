@@ -160,7 +160,9 @@ def _marks_by_count(segments: DataFrame, window: int, block_bytes: int) -> DataF
     return count_everywhere(in_blocks(segments, "data", block_bytes), hash_windows, mark, _MARKS)
 
 
-def _marks(segments: pa.Table, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+def _marks(
+    segments: pa.Table, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Table:
     """Merge matches in concatenated segments, and state them relative to their own segment."""
     starts, ends = merge_intervals(starts, ends)
     segment = np.searchsorted(offsets, starts, "right") - 1

@@ -57,7 +57,9 @@ def remove_repeated_windows(
         return pa.table(
             {
                 "doc_id": block["doc_id"],
-                "text": pa.array([_without(*each) for each in texts], pa.binary()).view(pa.string()),
+                "text": pa.array(
+                    [_without(*each) for each in texts], pa.binary()
+                ).view(pa.string()),
                 "n_words": np.diff(offsets),
                 "n_removed": np.bincount(doc, last - first, len(block)).astype(np.int64),
                 "removed": removed,

@@ -73,7 +73,9 @@ def judge_urls(
     host, rule = F.col("host"), F.lit(None).cast("struct<name: string, verdict: string>")
     for each in sorted(reversed(rules), key=lambda each: len(each.host + each.path)):
         on_host = (host == each.host) | host.endswith(f".{each.host}")
-        outcome = F.struct(F.lit(each.host + each.path).alias("name"), F.lit(each.verdict).alias("verdict"))
+        outcome = F.struct(
+            F.lit(each.host + each.path).alias("name"), F.lit(each.verdict).alias("verdict")
+        )
         rule = F.when(on_host & F.col("path").startswith(each.path), outcome).otherwise(rule)
     by_words = F.when(F.col("log_odds") > 0, "block").otherwise("allow")
     return join_lookup(located, scored, "address").select(
@@ -92,7 +94,9 @@ def build_lexicon(docs: DataFrame, extra_words: Sequence[str] = UNWANTED_WORDS)
     """The ``count`` of each lower-case ``word`` in all texts. Extra words count once more."""
     in_texts = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\p{L}+"), 0)
     extra = F.lit(list(extra_words)).cast("array<string>")
-    words = docs.select(F.explode(in_texts)).union(docs.sparkSession.range(1).select(F.explode(extra)))
+    words = docs.select(F.explode(in_texts)).union(
+        docs.sparkSession.range(1).select(F.explode(extra))
+    )
     return words.toDF("word").where(F.length("word") <= _LONGEST_WORD).groupBy("word").count()
 
 
@@ -126,7 +130,9 @@ def _tokenized(work: Workspace, located: DataFrame, lexicon: DataFrame) -> DataF
 
     def names_in(part: str) -> Column:
         names = F.regexp_extract_all(F.lower(part), F.lit(_NAME), 0)
-        return F.transform(names, lambda name: F.struct(F.lit(part).alias("part"), name.alias("name")))
+        return F.transform(
+            names, lambda name: F.struct(F.lit(part).alias("part"), name.alias("name"))
+        )
 
     def words_in(part: str) -> Column:
         own = F.when(F.col("part") == part, F.struct("place", "words"))
@@ -157,7 +163,9 @@ def _segmented(names: DataFrame, lexicon: DataFrame) -> DataFrame:
         return split_name(name, counts, total)
 
     substrings = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), length), starting_at)))
-    lattice = join_lookup(names.withColumn("word", F.explode(substrings)), lexicon, "word", how="left")
+    lattice = join_lookup(
+        names.withColumn("word", F.explode(substrings)), lexicon, "word", how="left"
+    )
     known = F.collect_list(F.when(F.col("count") > 0, F.struct("word", "count")))
     with_counts = lattice.groupBy("name").agg(F.map_from_entries(known).alias("counts"))
     return with_counts.select("name", split("name", "counts").alias("words"))

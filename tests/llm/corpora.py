@@ -16,7 +16,9 @@ def prose(n_words, seed, vocabulary=2000):
     """Random words, with a line break now and then."""
     draw = random.Random(seed)
     numbers = (draw.randrange(vocabulary) for _ in range(n_words))
-    words = (str(number).translate(str.maketrans(string.digits, "aébcdefghö")) for number in numbers)
+    words = (
+        str(number).translate(str.maketrans(string.digits, "aébcdefghö")) for number in numbers
+    )
     return "".join(word + draw.choice("        \n") for word in words).strip()
 
 
@@ -64,4 +66,6 @@ def least_linked(ids, is_link):
 
 def runs_python(result):
     """Whether a plan passes rows through Python."""
-    return bool(re.search("Python|Pandas|InArrow", result._jdf.queryExecution().sparkPlan().toString()))
+    return bool(
+        re.search("Python|Pandas|InArrow", result._jdf.queryExecution().sparkPlan().toString())
+    )

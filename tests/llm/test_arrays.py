@@ -10,7 +10,9 @@ from feedpulse.llm.arrays import RollingHash, distinct_rows
 from feedpulse.llm.run_index import RunIndex
 from feedpulse.llm.segments import cut_segments
 
-repetitive = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abab" * 5]), max_size=12).map(b"".join)
+repetitive = st.lists(
+    st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abab" * 5]), max_size=12
+).map(b"".join)
 wide_numbers = st.sampled_from([0, 1, 5, 2**31, 2**40, 2**63, 2**64 - 1])
 thorough = settings(deadline=None, max_examples=150, database=None)
 
@@ -42,7 +44,9 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(counted):
     def longest(suffix):
         others, length = suffixes, 0
         while length < len(suffix):
-            others = [each for each in others if each[length : length + 1] == suffix[length : length + 1]]
+            others = [
+                each for each in others if each[length : length + 1] == suffix[length : length + 1]
+            ]
             if len(others) < 2:
                 break
             length += 1
@@ -67,7 +71,9 @@ def assert_equal_windows_meet(texts, window, anchor_length):
         for at in range(start, end - window + 1):
             places.append((text, at))
             holders[texts[text][at : at + window]].append((anchor, number, n_anchors))
-    assert places == [(i, at) for i, each in enumerate(texts) for at in range(len(each) - window + 1)]
+    assert places == [
+        (i, at) for i, each in enumerate(texts) for at in range(len(each) - window + 1)
+    ]
     for held in holders.values():
         assert len({anchor for anchor, _, _ in held}) == 1
         assert len(held) == 1 or sum(n_anchors for _, _, n_anchors in set(held)) > 1

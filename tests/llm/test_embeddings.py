@@ -24,7 +24,9 @@ def test_recall_is_high_and_no_link_is_false_or_counted_twice(spark):
     is_link = (units @ units.T >= 0.98) & ~np.eye(len(points), dtype=bool)
 
     table = vectors(spark, [(n, point.tolist(), 0) for n, point in enumerate(points)])
-    found = np.array(bag(near_duplicate_vectors(table, forest=Forest(leaf_size=16, sample_size=800))))
+    found = np.array(
+        bag(near_duplicate_vectors(table, forest=Forest(leaf_size=16, sample_size=800)))
+    )
     ids, n_links, components, kept = found.T
     assert np.all(n_links <= is_link.sum(axis=1))
     assert n_links[30:1400].sum() >= 0.95 * is_link[30:1400].sum() > 500

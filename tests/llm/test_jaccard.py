@@ -20,7 +20,9 @@ from tests.support import bag, configured, rows
 
 def brute_force(records, width, threshold):
     def shingles(words):
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+        return {
+            tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))
+        }
 
     def is_link(one, other):
         shared, whole = len(sets[one] & sets[other]), len(sets[one] | sets[other])
@@ -73,7 +75,9 @@ def test_links_that_no_pivot_finds_are_found_in_tiles(spark, monkeypatch, verifi
     monkeypatch.setattr(jaccard, "_TILE", 3)
     records = [(n, prose(9, n, vocabulary=14)) for n in range(150)]
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert bag(similar_documents(documents(spark, records), 1, 0.8)) == brute_force(records, 1, 0.8)
+        assert bag(
+            similar_documents(documents(spark, records), 1, 0.8)
+        ) == brute_force(records, 1, 0.8)
     assert verified_counts[1][1] > 0
 
 

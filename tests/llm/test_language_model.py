@@ -19,7 +19,9 @@ def sentence(seed, n_words=25):
     """Words with a long tail, each of which mostly depends on the one before."""
     draw, numbers = random.Random(seed), [1]
     for _ in range(n_words):
-        numbers.append(numbers[-1] % 40 + 1 if draw.random() < 0.5 else int(draw.paretovariate(0.4)))
+        numbers.append(
+            numbers[-1] % 40 + 1 if draw.random() < 0.5 else int(draw.paretovariate(0.4))
+        )
     return " ".join(f"{draw.choice('wW')}{number}" for number in numbers)
 
 
@@ -30,7 +32,9 @@ def grams_in(text, order):
 
 def textbook_model(texts, order):
     """P(gram[-1] | gram[:-1]) as a function, and the counts of single tokens."""
-    counts = Counter(g[cut:] for text in texts for g in grams_in(text, order) for cut in range(order))
+    counts = Counter(
+        g[cut:] for text in texts for g in grams_in(text, order) for cut in range(order)
+    )
     seen = Counter((len(gram), count) for gram, count in counts.items())
     followers = defaultdict(list)
     for gram in counts:

@@ -18,7 +18,10 @@ def lengths(spark, records):
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 50), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 50), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_need_less_padding(histogram, n_buckets):
     def padded(boundaries):
         return sum(n * min(b for b in boundaries if b >= size) for size, n in histogram.items())
@@ -51,9 +54,13 @@ def test_every_token_is_placed_once_in_full_batches_within_the_budget(spark):
 
 
 def test_filled_batches_are_padded_matrices(spark):
-    tokens = frame(spark, "doc_id bigint, piece_ids array<int>", [(1, [1, 2, 3, 4, 5]), (2, [6, 7, 8])])
+    tokens = frame(
+        spark, "doc_id bigint, piece_ids array<int>", [(1, [1, 2, 3, 4, 5]), (2, [6, 7, 8])]
+    )
     plan = pack(lengths(spark, [(1, 5), (2, 3)]), max_length=4, n_buckets=2, token_budget=8)
-    filled = {batch: sorted(matrix) for batch, matrix in rows(fill_batches(plan, tokens, pad_id=-1))}
+    filled = {
+        batch: sorted(matrix) for batch, matrix in rows(fill_batches(plan, tokens, pad_id=-1))
+    }
     assert filled == {0: [[5]], 1: [[1, 2, 3, 4], [6, 7, 8, -1]]}
 
 

@@ -26,7 +26,9 @@ def model():
 
 def unigram_file(folder, scores):
     """A model file, written by hand, with these pieces and no byte pieces."""
-    entries = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), *((p, s, NORMAL) for p, s in scores.items())]
+    entries = [
+        ("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), *((p, s, NORMAL) for p, s in scores.items())
+    ]
     with (folder / "unigram.model").open("wb") as file:
         for piece, score, kind in entries:
             name = piece.encode()
@@ -62,7 +64,9 @@ def test_tables_round_trip_and_sentencepiece_reads_the_ids(spark, model):
     path = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     found = rows(encoded, "doc_id", "piece_ids")
-    assert bag([(n, None if ids is None else library.decode(ids)) for n, ids in found]) == bag(records)
+    assert bag(
+        [(n, None if ids is None else library.decode(ids)) for n, ids in found]
+    ) == bag(records)
     counts = bag([(n, None if ids is None else len(ids)) for n, ids in found])
     assert bag(pieces.count_pieces(docs, model), "doc_id", "n_pieces") == counts
 
@@ -71,7 +75,9 @@ def test_odd_ids_decode_to_defined_texts(spark, model):
     the, lone_byte = model.encode(pa.array(["the"]))[0][0].as_py(), 3 + 0xFF
     id_lists = [None, [], [1, the, 2], [the, None, -5, 10**6], [lone_byte]]
     table = frame(spark, "piece_ids array<int>, text int", [(ids, 0) for ids in id_lists])
-    assert rows(pieces.decode(table, model)) == [(None,), ("",), ("the",), ("the" + " ⁇ " * 3,), ("�",)]
+    assert rows(pieces.decode(table, model)) == [
+        (None,), ("",), ("the",), ("the" + " ⁇ " * 3,), ("�",)
+    ]
 
 
 def test_an_empty_table_gives_no_rows(spark, model):

@@ -46,9 +46,13 @@ def test_certain_spans_are_those_of_the_plain_patterns(spark, detector):
     draw = random.Random(1)
     parts = [*"@.. -+(_é😀\n", "a@b.c", "1.2", "255.", "256", "007", "+44 20", "4111 1111 1111 1111"]
     noise = ["".join(draw.choices(parts, k=30)) for _ in range(400)]
-    records = with_odd_rows(["a@b.c_d@e.f 1.2.3.4@x.org", "0" * 30 + "9.9.9.9 " + "9" * 400 + ".1.1.1", *noise])
+    records = with_odd_rows(
+        ["a@b.c_d@e.f 1.2.3.4@x.org", "0" * 30 + "9.9.9.9 " + "9" * 400 + ".1.1.1", *noise]
+    )
     result = detector.detect(documents(spark, records))
-    found = [(n, [s[:3] for s in spans if s.certain]) for n, spans in rows(result, "doc_id", "spans")]
+    found = [
+        (n, [s[:3] for s in spans if s.certain]) for n, spans in rows(result, "doc_id", "spans")
+    ]
     assert bag(found) == bag([(doc_id, plain(text)) for doc_id, text in records])
     assert not runs_python(result)
 

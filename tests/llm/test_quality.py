@@ -30,12 +30,16 @@ def measurements(doc_id, text):
     counts = Counter(windows)
     repeated = {at + i for at, each in enumerate(windows) if counts[each] > 1 for i in range(5)}
     symbols = re.findall("[#*$%&|<>]", text or "")
-    return doc_id, len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    return doc_id, len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(
+        repeated
+    )
 
 
 def test_measurements_match_their_definitions(spark):
     varied = (prose(n, n, vocabulary=3) for n in range(60))
-    texts = [*JUNK.values(), *varied, prose(100_000, 2, 30), "a a a a a a", "x\r\nx\n \n \nx\r\n<#>"]
+    texts = [
+        *JUNK.values(), *varied, prose(100_000, 2, 30), "a a a a a a", "x\r\nx\n \n \nx\r\n<#>"
+    ]
     records = with_odd_rows(texts)
     entries = quality.ledger(documents(spark, records))
     assert bag(entries, *entries.columns[:6]) == bag([measurements(*each) for each in records])
@@ -45,14 +49,18 @@ def test_measurements_match_their_definitions(spark):
 def test_each_rule_catches_its_junk_and_policies_choose_among_them(spark):
     on_the_limit = " ".join(["aa bb cc dd ee", *words_in(CLEAN)[:40], "aa bb cc dd ee"])
     docs = documents(spark, list(enumerate([CLEAN, on_the_limit, None, *JUNK.values()])))
-    judged = bag(quality.apply_policy(quality.ledger(docs), quality.CIVIL), "doc_id", "kept", "reasons")
+    judged = bag(
+        quality.apply_policy(quality.ledger(docs), quality.CIVIL), "doc_id", "kept", "reasons"
+    )
     assert judged[:3] == [(0, True, ""), (1, True, ""), (2, False, "too_few_words")]
     for rule, (_, kept, reasons) in zip(JUNK, judged[3:], strict=True):
         assert not kept and rule in reasons.split(",")
 
     survivors = quality.drop_rejected(docs)
     assert survivors.columns == docs.columns
-    assert bag(survivors, "doc_id", "text") == [(0, CLEAN), (1, on_the_limit), (11, JUNK["insults"])]
+    assert bag(survivors, "doc_id", "text") == [
+        (0, CLEAN), (1, on_the_limit), (11, JUNK["insults"])
+    ]
 
 
 def test_ablations_come_from_the_bits_alone(spark):

@@ -30,7 +30,9 @@ def corpus():
 
 def covered(sequences, window):
     """For each sequence, whether each item lies in a window that occurs twice."""
-    windows = [[each[at : at + window] for at in range(len(each) - window + 1)] for each in sequences]
+    windows = [
+        [each[at : at + window] for at in range(len(each) - window + 1)] for each in sequences
+    ]
     counts = Counter(each for own in windows for each in own)
     for sequence, own in zip(sequences, windows):
         marks = [False] * len(sequence)
@@ -55,11 +57,15 @@ def test_word_windows_match_brute_force(spark, window):
     result = remove_repeated_windows(documents(spark, records), window, block_bytes=10_000)
     found = rows(result, "doc_id", "n_words", "n_removed", "removed", "text")
     sequences = [tuple(words_in(text)) for _, text in records]
-    assert bag([(*row[:4], words_in(row[4])) for row in found]) == expected(records, sequences, window)
+    assert bag([(*row[:4], words_in(row[4])) for row in found]) == expected(
+        records, sequences, window
+    )
 
 
 def test_word_removal_keeps_the_layout_and_never_spans_documents(spark):
-    records = [(1, "keep\tthis a b c\nand  this"), (2, "a  b\nc"), (3, "x y"), (4, "z"), (5, "x y z")]
+    records = [
+        (1, "keep\tthis a b c\nand  this"), (2, "a  b\nc"), (3, "x y"), (4, "z"), (5, "x y z")
+    ]
     assert bag(remove_repeated_windows(documents(spark, records), 3), "doc_id", "text") == [
         (1, "keep\tthis and  this"),
         (2, ""),
@@ -68,13 +74,17 @@ def test_word_removal_keeps_the_layout_and_never_spans_documents(spark):
 
 
 @pytest.mark.parametrize(
-    ("window", "shard_bytes"), [(400, 1 << 18), (400, 500), (14, 300)], ids=["calm", "crowded", "short"]
+    ("window", "shard_bytes"),
+    [(400, 1 << 18), (400, 500), (14, 300)],
+    ids=["calm", "crowded", "short"],
 )
 def test_byte_strings_match_brute_force(spark, window, shard_bytes):
     draw = random.Random(3)
     coin_flips = [(100 + n, "".join(draw.choices("ab", k=90))) for n in range(12)]
     records = corpus() if window == 400 else with_odd_rows(["x" * 30]) + coin_flips
-    result = remove_repeated_bytes(documents(spark, records), window, shard_bytes, block_bytes=20_000)
+    result = remove_repeated_bytes(
+        documents(spark, records), window, shard_bytes, block_bytes=20_000
+    )
     found = rows(result, "doc_id", "n_bytes", "n_removed", "removed", "kept")
     sequences = [(text or "").encode() for _, text in records]
     assert bag([(*row[:4], list(row[4])) for row in found]) == expected(records, sequences, window)

@@ -31,7 +31,9 @@ def test_viterbi_finds_the_likeliest_of_all_splits():
         return sum(log(counts.get(word, 10.0 ** -len(word)) / 501) for word in words)
 
     draw = random.Random(1)
-    counts = {"".join(draw.choices("ab", k=draw.randint(1, 4))): draw.randint(1, 90) for _ in range(9)}
+    counts = {
+        "".join(draw.choices("ab", k=draw.randint(1, 4))): draw.randint(1, 90) for _ in range(9)
+    }
     for name in ("".join(draw.choices("aabbc", k=8)) for _ in range(40)):
         gaps = product(["", " "], repeat=len(name))
         splits = ("".join(map("".join, zip(name, each))).split() for each in gaps)
@@ -71,7 +73,9 @@ def test_labelled_hosts_teach_it_to_judge_unseen_ones(spark, lexicon):
     random.Random(2).shuffle(examples)
     labelled, unseen = frame(spark, "url string, blocked boolean", examples[:200]), examples[200:]
     judged = judge_urls(pages(spark, [url for url, _ in unseen]), lexicon, labelled=labelled)
-    hits = [(verdict == "block") == unseen[n][1] for n, verdict in rows(judged, "page_id", "verdict")]
+    hits = [
+        (verdict == "block") == unseen[n][1] for n, verdict in rows(judged, "page_id", "verdict")
+    ]
     assert sum(hits) >= 0.97 * len(unseen)
 
 
