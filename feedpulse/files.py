@@ -3,7 +3,8 @@
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 FINISHED = "_SUCCESS"
 
@@ -22,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def relative_path(spark: SparkSession, folder: str) -> Column:
+    """In a table read from the files under ``folder``, each row's file as a path within it."""
+    system, location = _locate(spark, folder)
+    depth = system.makeQualified(location).depth()
+    return F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/?", "")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder of files."""
     system, location = _locate(spark, path)
@@ -35,6 +43,13 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def nested_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The folders two levels below ``parent`` whose name fits a pattern, as ``outer/inner``."""
+    system, location = _locate(spark, f"{parent}/*/{pattern}")
+    paths = (found.getPath().toString() for found in system.globStatus(location) or [])
+    return sorted("/".join(path.split("/")[-2:]) for path in paths)
+
+
 def first_part(spark: SparkSession, folder: str) -> str | None:
     """The name of the first data file in ``folder``, which is different for every write."""
     system, pattern = _locate(spark, f"{folder}/part-*")

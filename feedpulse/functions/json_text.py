@@ -1,36 +1,97 @@
-"""Strict, typed access to JSON text."""
+"""Strict, typed access to JSON text of any size, one level at a time.
+
+Spark's streaming parser has no size limit and accepts repeated keys, but it gives the string "12"
+and the number 12 as the same text. So strings are *marked* with a leading space before parsing.
+Every value can then be read as text, whose first character tells its JSON type.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StringType
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
+_TYPE_BY_FIRST_CHARACTER = {
+    " ": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"
+}
+
 
+def parsed(text: Column, schema: str) -> Column:
+    """JSON text in a declared shape. Whatever is declared as a string takes any value, as text."""
+    return F.from_json(text, schema, _STRICT)
 
-def parse_document(text: Column) -> Column:
-    """Parse JSON text for :func:`value_at`. Text that is not valid JSON gives null.
 
-    Spark stops reading after the first complete value. Nesting the text makes it read on, so
-    that trailing garbage is noticed too.
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one valid JSON value. Never null.
+
+    Spark stops reading after the first complete value. So the text is put in an array, whose second
+    and last element must be a hash of the text, which the text itself cannot supply.
     """
-    return F.try_parse_json(F.concat(F.lit('[[{"document":'), text, F.lit("}]]")))
+    seal = F.xxhash64(text).cast("string")
+    elements = parsed(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
 
 
-def value_at(document: Column, path: str, data_type: str) -> Column:
-    """The value at a path such as ``.data.list`` (empty for the root); null if it does not fit."""
-    return F.try_variant_get(document, f"$[0][0].document{path}", data_type)
+def marked(text: Column) -> Column:
+    """The same JSON with a space after every quote, once escaped quotes are spelled without one."""
+    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" ')):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
-def variants_garble_text() -> Column:
-    """Whether this executor misreads non-ASCII text in a parsed document.
+def marked_schema(keys: Sequence[str], value_type: str = "string") -> str:
+    """The shape of a marked object with these keys. Read its fields with :func:`field`."""
+    return "struct<{}>".format(", ".join(f"` {key}`: {value_type}" for key in keys))
+
+
+def field(fields: Column, key: str) -> Column:
+    """One field of a parsed, marked object."""
+    return fields[f" {key}"]
 
-    Spark decodes it in the JVM's default charset, which is ASCII on a machine without a locale.
-    """
-    return F.reflect(F.lit("java.nio.charset.Charset"), F.lit("defaultCharset")) != "UTF-8"
+
+def entries(value: Column) -> Column:
+    """Each ``name`` of a marked object with its last marked ``value``; null for other types."""
+
+    def last_of_each(pairs: Column) -> Column:
+        return F.filter(
+            pairs,
+            lambda pair, i: ~F.array_contains(F.slice(pairs.key, i + 2, F.size(pairs)), pair.key),
+        )
+
+    pairs = F.map_entries(parsed(F.when(value.startswith("{"), value), "map<string, string>"))
+    return F.transform(
+        F.transform(F.array(pairs), last_of_each)[0],
+        lambda pair: F.struct(_unmarked(pair.key).alias("name"), pair["value"].alias("value")),
+    )
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a marked value."""
+    kind = F.when(value.isNull(), "null")
+    for character, name in _TYPE_BY_FIRST_CHARACTER.items():
+        kind = kind.when(value.startswith(character), name)
+    return kind.otherwise("number")
+
+
+def elements(value: Column) -> Column:
+    """The marked elements of a marked array; null for other types."""
+    return parsed(F.when(value.startswith("["), value), "array<string>")
 
 
 def typed(value: Column, data_type: DataType) -> Column:
-    """A variant as ``data_type``. Nothing is coerced: a value of any other JSON type is null."""
+    """A marked value as text, an integer or an array of such. Any other JSON type gives null."""
     if isinstance(data_type, ArrayType):
-        elements = value.try_cast("array<variant>")
-        return F.transform(elements, lambda element: typed(element, data_type.elementType))
-    has_type = F.schema_of_variant(value) == data_type.simpleString().upper()
-    return F.when(has_type, value.try_cast(data_type))
+        return F.transform(elements(value), lambda each: typed(each, data_type.elementType))
+    if data_type == StringType():
+        return F.when(value.startswith(" "), _unmarked(value))
+    return F.when(~value.startswith(" "), value.try_cast(data_type))
+
+
+def _unmarked(string: Column) -> Column:
+    return F.substr(string, F.lit(2))

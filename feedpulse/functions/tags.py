@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedpulse.functions.json_text import parse_document, value_at
+from feedpulse.functions.json_text import is_json, parsed
 
 # Nearly every list looks like ["3","41"] or [3,41], and can be read without a JSON parser.
 _PLAIN_ID = r'(?:"\d{1,18}+"|[1-9]\d{0,17}+)'
@@ -27,7 +27,7 @@ def json_tags(column: str = "tags_json") -> Column:
 def is_json_array(column: str = "tags_json") -> Column:
     """Whether the text is a valid JSON array, whatever its elements. Never null."""
     text = F.col(column)
-    return F.when(text.rlike(_PLAIN_ARRAY), True).otherwise(_json_elements(text).isNotNull())
+    return F.when(text.rlike(_PLAIN_ARRAY), True).otherwise(_is_array(text))
 
 
 def literal_tags(column: str = "tags_text") -> Column:
@@ -55,8 +55,14 @@ def tag_set_label(tags: Column) -> Column:
     return F.array_join(tags.cast("array<string>"), ",")
 
 
+def _is_array(text: Column) -> Column:
+    return text.rlike(r"^\s*\[") & is_json(text)
+
+
 def _json_elements(text: Column) -> Column:
-    return value_at(parse_document(text), "", "array<string>")
+    """Only a variant keeps every digit of a decimal, but it refuses objects that repeat a key."""
+    exact = F.try_parse_json(text).try_cast("array<string>")
+    return F.when(_is_array(text), F.coalesce(exact, parsed(text, "array<string>")))
 
 
 def _truncated(numbers: Column) -> Column:

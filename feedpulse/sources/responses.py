@@ -1,7 +1,9 @@
 """Records out of landed API responses, which are JSON of the form ``{"data": {key: [records]}}``.
 
 Only declared fields are read. A field that is missing or has another JSON type becomes null and
-costs neither its record nor its page. A payload that is not valid JSON has no records.
+costs neither its record nor its page. Of a repeated key the last value counts. A payload that is
+not valid JSON has no records. Pages are split first and parsed record by record, so they may have
+any size.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType
 
+from feedpulse import files
+from feedpulse.functions import json_text
 from feedpulse.functions.evaluation import computed_once
-from feedpulse.functions.json_text import parse_document, typed, value_at, variants_garble_text
 from feedpulse.functions.times import utc_timestamp
+from feedpulse.operators.skew import spread_by
+
+# The records of a larger page are worth a shuffle, so that many tasks share their parsing.
+_LARGE_PAGE_BYTES = 8 << 20
 
 
 class Field(NamedTuple):
@@ -65,43 +72,66 @@ LIST_FIELDS = {
 def read_response_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Files laid out as ``<folder>/<endpoint>/<name>.json``, as an ``api_responses`` table.
+    """Files like ``<folder>/<endpoint>/<name>.json``, as an ``api_responses`` table.
 
-    The id is a hash of endpoint and name, so it survives a move of the folder. ``fetched_at`` is
-    the time at which the file was written. With ``files_per_batch`` the table is a stream.
+    Further folders, such as the date of a pull, may stand above or below that of the endpoint. The
+    id is a hash of the payload and the path within ``folder``, so it survives a move of the folder
+    and tells pulls with the same file name apart. ``fetched_at`` is the time at which the file was
+    written. With ``files_per_batch`` the table is a stream.
     """
     reader = spark.read
     if files_per_batch:
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     landed = reader.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    relative_path = F.substring_index("_metadata.file_path", "/", -2)
+    known = "|".join([*VIDEO_FEEDS, *LIST_FIELDS])
+    path = F.col("_metadata.file_path")
+    # The innermost folder that names a known endpoint, or else the innermost that is no date.
+    endpoint = F.coalesce(
+        F.nullif(F.regexp_extract("path", f"^(?:.*/)?({known})/", 1), F.lit("")),
+        F.regexp_extract(path, ".*/([A-Za-z][^/=]*)/", 1),
+    )
     written_ms = F.unix_millis("_metadata.file_modification_time")
-    return landed.withColumn("written_ms", written_ms).select(
-        F.xxhash64(relative_path).alias("response_id"),
-        F.substring_index(relative_path, "/", 1).alias("endpoint"),
+    located = {"written_ms": written_ms, "path": files.relative_path(spark, folder)}
+    return landed.withColumns(located).select(
+        F.xxhash64("path", "value").alias("response_id"),
+        endpoint.alias("endpoint"),
         utc_timestamp("written_ms").alias("fetched_at"),
         F.col("value").alias("payload"),
     )
 
 
 def video_records(responses: DataFrame, feeds: Mapping[str, str] = VIDEO_FEEDS) -> DataFrame:
-    """The records of all ``feeds`` as one table with a ``metric``. Each payload is parsed once."""
-    per_feed = [
-        F.struct(F.lit(metric).alias("metric"), _list_at(key, VIDEO_FIELDS).alias("list"))
-        for metric, key in feeds.items()
-    ]
+    """The records of all ``feeds`` as one table with a ``metric``. Each payload is split once."""
     # A payload needs no parsing unless it spells such a key out, or might hide it in escapes.
     payload = F.col("payload")
     relevant = payload.contains(commonprefix(list(feeds.values()))) | payload.contains("\\u00")
-    lists = _pages(responses.where(relevant)).select("response_id", F.inline(F.array(*per_feed)))
-    return _records(lists, F.col("list"), VIDEO_FIELDS, "response_id", "metric")
+    return _records(responses.where(relevant), feeds, VIDEO_FIELDS, "response_id", "metric")
 
 
 def list_records(responses: DataFrame, endpoint: str) -> DataFrame:
     """The records of the post endpoint or of one audience endpoint."""
-    fields = LIST_FIELDS[endpoint]
-    pages = _pages(responses.where(F.col("endpoint") == endpoint))
-    return _records(pages, _list_at("list", fields), fields, "response_id", "fetched_at")
+    pages = responses.where(F.col("endpoint") == endpoint)
+    return _records(pages, {endpoint: "list"}, LIST_FIELDS[endpoint], "response_id", "fetched_at")
+
+
+def undeclared_records(responses: DataFrame) -> DataFrame:
+    """Each ``record`` of the endpoints that have no declared fields, as text."""
+    pages = responses.where(~F.col("endpoint").isin(*VIDEO_FEEDS, *LIST_FIELDS))
+    records = json_text.parsed(_valid_payload(), "data struct<list: array<string>>").data.list
+    numbered = F.posexplode(records).alias("record_no", "record")
+    return pages.select("endpoint", "response_id", "fetched_at", numbered)
+
+
+def marked_records(responses: DataFrame) -> DataFrame:
+    """Each object in any array under ``data``, as a marked ``record`` beside its ``list_key``."""
+    lists = F.inline(json_text.entries(F.col("data"))).alias("list_key", "list")
+    return (
+        responses.select("endpoint", "fetched_at", _data("string"))
+        .select("endpoint", "fetched_at", lists)
+        .withColumn("record", F.explode(json_text.elements(F.col("list"))))
+        .where(F.col("record").startswith("{"))
+        .drop("list")
+    )
 
 
 def with_status(responses: DataFrame) -> DataFrame:
@@ -110,53 +140,65 @@ def with_status(responses: DataFrame) -> DataFrame:
     A response fails with ``no_payload``, ``invalid_json`` or ``no_list`` (its endpoint's list is
     missing). Otherwise it is ``empty`` or ``ok``.
     """
-    document = F.col("document")
-    n_records = F.array_size(value_at(document, ".data.list", "array<variant>"))
+    data, payload = F.col("data"), F.col("payload")
+    expected = json_text.field(data, "list")
     for endpoint, key in VIDEO_FEEDS.items():
-        length = F.array_size(value_at(document, f".data.{key}", "array<variant>"))
-        n_records = F.when(F.col("endpoint") == endpoint, length).otherwise(n_records)
+        expected = F.when(
+            F.col("endpoint") == endpoint, json_text.field(data, key)
+        ).otherwise(expected)
     status = (
-        F.when(F.col("payload").isNull() | (F.col("payload") == ""), "no_payload")
-        .when(document.isNull(), "invalid_json")
-        .when(F.col("n_records").isNull(), "no_list")
+        F.when(F.col("n_records") > 0, "ok")
         .when(F.col("n_records") == 0, "empty")
-        .otherwise("ok")
+        .when(payload.isNull() | (payload == ""), "no_payload")
+        .when(json_text.is_json(payload), "no_list")
+        .otherwise("invalid_json")
     )
     return (
-        _parsed(responses)
-        .withColumn("n_records", n_records.cast("bigint"))
+        responses.select("*", _lists(["list", *VIDEO_FEEDS.values()]))
+        .withColumn("n_records", F.array_size(expected).cast("bigint"))
         .withColumns({"status": status, "failed": F.col("n_records").isNull()})
-        .drop("document")
+        .drop("data")
     )
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("document", computed_once(parse_document(F.col("payload"))))
+def _valid_payload() -> Column:
+    return F.when(json_text.is_json(F.col("payload")), F.col("payload"))
 
 
-def _pages(responses: DataFrame) -> DataFrame:
-    """Parsed responses, with the payload as a ``fallback`` where their text would be garbled."""
-    fallback = F.when(variants_garble_text(), F.col("payload"))
-    return _parsed(responses).withColumn("fallback", fallback)
+def _data(shape: str) -> Column:
+    """The marked ``data`` of a valid payload."""
+    page = json_text.marked(_valid_payload())
+    fields = json_text.parsed(page, json_text.marked_schema(["data"], shape))
+    return computed_once(json_text.field(fields, "data")).alias("data")
 
 
-def _list_at(key: str, fields: Sequence[Field]) -> Column:
-    """A page's records, each with its ``fields`` and, if there is a fallback, its ``json`` text."""
-    record = ", ".join(f"`{field.key}`: variant" for field in fields)
-    parsed = value_at(F.col("document"), f".data.{key}", f"array<struct<{record}>>")
-    texts = F.from_json("fallback", f"data struct<`{key}`: array<string>>")["data"][key]
-    return F.arrays_zip(parsed.alias("fields"), F.coalesce(texts, F.array()).alias("json"))
+def _lists(keys: Sequence[str]) -> Column:
+    return _data(json_text.marked_schema(keys, "array<string>"))
 
 
-def _records(pages: DataFrame, records: Column, fields: Sequence[Field], *keep: str) -> DataFrame:
-    values = [_value(F.col("record"), field).alias(field.column) for field in fields]
-    numbered = pages.select(*keep, F.posexplode(records).alias("record_no", "record"))
-    return numbered.select(*keep, F.col("record_no").cast("bigint"), *values)
-
-
-def _value(record: Column, field: Field) -> Column:
-    value = typed(record["fields"][field.key], field.data_type)
-    if field.data_type != StringType():
-        return value
-    reread = F.from_json(record["json"], f"`{field.key}` string")[field.key]
-    return F.when(record["json"].isNull(), value).when(value.isNotNull(), reread)
+def _records(
+    pages: DataFrame, lists: Mapping[str, str], fields: Sequence[Field], *keep: str
+) -> DataFrame:
+    """The typed records of some lists, each of which is given by its ``metric`` and its key."""
+    labelled = [
+        F.struct(F.lit(metric).alias("metric"), json_text.field(F.col("data"), key).alias("list"))
+        for metric, key in lists.items()
+    ]
+    data, one_per_list = _lists(list(lists.values())), F.inline(F.array(*labelled))
+    numbered = F.posexplode("list").alias("record_no", "record")
+    is_large = F.octet_length("payload") > _LARGE_PAGE_BYTES
+    ordinary, large = (
+        pages.where(size).select("*", data).select("*", one_per_list).select(*keep, numbered)
+        for size in (~is_large, is_large)
+    )
+    record, shape = F.col("record"), json_text.marked_schema([each.key for each in fields])
+    values = (
+        json_text.typed(json_text.field(record, each.key), each.data_type).alias(each.column)
+        for each in fields
+    )
+    return (
+        ordinary.union(spread_by(large, "response_id", "record_no"))
+        .withColumn("record", json_text.parsed(F.when(record.startswith("{"), record), shape))
+        .select(*keep, F.col("record_no").cast("bigint"), computed_once(record).alias("record"))
+        .select(*keep, "record_no", *values)
+    )

@@ -42,6 +42,7 @@ _BROKEN_PAYLOADS = [
     '{"data":{"list":"[1]"}}',
     '{"data":{"list":[]}}',
     '{"data":{"list":[{"id":10}]}}}',
+    '{"data":{"list":[{"id":10}]}},"status":"ok"',
     '{"data":{"list":[{"id":10},{"i',
 ]
 

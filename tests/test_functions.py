@@ -29,6 +29,8 @@ JSON_TAGS = {
     "[9007199254740993, 9007199254740993.0]": [2**53 + 1, 2**53 + 1],
     '[1,null,"","other",true,[2],{"a":3},"NaN","5d",1e30,4]': [1, *[None] * 9, 4],
     "\n[1]\n": [1],
+    '[4,{"a":1,"a":2}]': [4, None],
+    **dict.fromkeys(['[1],"x":2', "[1],5", "[1],5]", "[1]}]]"]),
     "[]": [],
     "[" + ",".join(['"3"'] * 20_000) + "]": [3] * 20_000,
     **dict.fromkeys([None, "", "junk", "null", "{}", "5", '"[1]"', '["1"', "[1,]", "[01]"]),

@@ -6,7 +6,9 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedpulse.functions.evaluation import computed_once
 from feedpulse.plans.posting import bot_account_list
 from feedpulse.sources import exports
 from feedpulse.sources.responses import (
@@ -36,6 +38,36 @@ def test_a_bad_field_costs_neither_its_record_nor_its_page(spark):
     ]
 
 
+def test_repeated_keys_and_odd_neighbours_cost_nothing(spark):
+    *page, _ = response(1, "VIEW")
+    records = r"""
+        {"videoId": 1, "x": 1, "x": 1, "title": {"a": {"b": 1, "b": 2}}, "count": 3},
+        {"videoId": 0, "videoId": 2, "title": " \\\" \u0022 \\u0022 "}, "{\"videoId\": 3}"
+    """
+    payload = f'{{"data": {{"weeklyVideoLike": {{"a": [1]}}, "weeklyVideoView": [{records}]}}}}'
+    responses = frame(spark, "api_responses", [(*page, payload)])
+    assert rows(with_status(responses), "status", "n_records") == [("ok", 3)]
+    assert bag(video_records(responses), "record_no", "video_id", "title", "metric_count") == [
+        (0, 1, None, 3),
+        (1, 2, ' \\" " \\u0022 ', None),
+        (2, None, None, None),
+    ]
+
+
+def test_a_page_of_150_megabytes_is_read_in_full_and_by_many_tasks(spark):
+    record = json.dumps({"videoId": 1, "tags": "x" * 1050})
+    parts = F.lit('{"data": {"list": ['), F.repeat(F.lit(f"{record},"), "id"), F.lit(record + "]}}")
+    page = spark.range(140_000, 140_001, numPartitions=1).select(
+        F.col("id").alias("response_id"),
+        F.lit("posts").alias("endpoint"),
+        F.localtimestamp().alias("fetched_at"),
+        computed_once(F.concat(*parts)).alias("payload"),
+    )
+    assert rows(with_status(page), "status", "n_records") == [("ok", 140_001)]
+    per_task = rows(list_records(page, "posts").groupBy(F.spark_partition_id()).sum("video_id"))
+    assert len(per_task) > 1 and sum(n for _, n in per_task) == 140_001
+
+
 def test_daily_and_weekly_lists_are_kept_apart(spark):
     page = response(1, "VIEW", weeklyVideoView=[{"videoId": 1}], dailyVideoView=[{"videoId": 2}])
     responses = frame(spark, "api_responses", [page])
