@@ -14,6 +14,7 @@ from feedpulse.sources.responses import (
     LIST_FIELDS,
     VIDEO_FEEDS,
     list_records,
+    undeclared_records,
     video_records,
     with_status,
 )
@@ -36,8 +37,9 @@ def stream_response_ingest(
     """Append records to the typed table of their endpoint, and failed responses to a quarantine.
 
     The tables lie in ``<output>/streamed``, apart from those of the batch loads, and that folder
-    can be the input of the reports. Returns the running account of the load: responses, failures
-    and records per endpoint and ten minutes of ``fetched_at``.
+    can be the input of the reports. Records of any other endpoint go to ``other_records``, as text.
+    Returns the running account of the load: responses, failures and records per endpoint and ten
+    minutes of ``fetched_at``.
     """
     spark = responses.sparkSession
     ledger = KeyedTable(
@@ -68,6 +70,7 @@ def _split_by_table(checked: DataFrame) -> dict[str, DataFrame]:
         "video_metrics": video_records(good.where(endpoint.isin(*VIDEO_FEEDS))),
         "daily_views": video_records(good.where(endpoint.isin(*DAILY_VIEW_FEED)), DAILY_VIEW_FEED),
         **{_LIST_TABLES[name]: list_records(good, name) for name in LIST_FIELDS},
+        "other_records": undeclared_records(good),
         "failed_responses": checked.where("failed").drop("failed", "n_records"),
     }
 

@@ -138,6 +138,10 @@ def test_loaded_records_become_input_tables_exactly_once(spark, awkward_folder,
         stored = getattr(loaded, name)
         assert stored.count() == records.count() > 0
         assert stored.exceptAll(records.select(*stored.columns)).isEmpty()
+    others = spark.read.parquet(f"{out}/streamed/other_records.parquet").groupBy("endpoint").count()
+    assert rows(others) == rows(
+        good.where("endpoint = 'comments'").groupBy("endpoint").sum("n_records")
+    )
     quarantine = spark.read.parquet(f"{out}/streamed/failed_responses.parquet")
     columns = ("response_id", "payload", "status")
     assert bag(quarantine, *columns) == bag(checked.where("failed"), *columns)
