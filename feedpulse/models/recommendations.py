@@ -16,25 +16,30 @@ from feedpulse.periods import midnight_ms
 from feedpulse.scratch import materialize
 from feedpulse.sources.tables import Tables
 
-# One tag suggests another if they share this many posts, and this share of the first one's posts.
-_MIN_SHARED_POSTS = 2
-_MIN_CONFIDENCE = 0.04
-
 
 def creator_tag_recommendations(
-    posts: DataFrame, bots: DataFrame, tag_names: DataFrame, learn_before: date, k: int = 5
+    posts: DataFrame,
+    bots: DataFrame,
+    tag_names: DataFrame,
+    learn_before: date,
+    k: int = 5,
+    min_shared_posts: int = 2,
+    min_confidence: float = 0.04,
 ) -> DataFrame:
     """The ``k`` best unused dictionary tags for each organic creator, from earlier posts only.
 
     Every use of a tag votes for the tags that tend to accompany it, by the share of its posts on
-    which they do. Tags with equal votes, or none, are ranked by their number of creators.
+    which they do. That share must reach ``min_confidence``, on at least ``min_shared_posts`` posts;
+    with both at 0, every pair votes. Tags with equal votes, or none, are ranked by their number of
+    creators.
     """
     earlier = with_known_user(posts.where(F.col("publish_ms") < midnight_ms(learn_before)))
     used = materialize(
         join_lookup(creator_tag_totals(earlier, bots), tag_names, "tag_id", how="left_semi")
     )
     ranks = materialize(_popularity_ranks(used, tag_names))
-    suggestions = _suggestions(without_users(earlier, bots))
+    baskets = post_baskets(without_users(earlier, bots))
+    suggestions = _suggestions(baskets, min_shared_posts, min_confidence)
 
     # Everything below is per creator, so the uses are shuffled once and the candidates never.
     used = spread_by(used, "user_id")
@@ -55,8 +60,8 @@ def creator_tag_recommendations(
     return best.select("user_id", "place", "tag_id")
 
 
-def _suggestions(posts: DataFrame) -> DataFrame:
-    pairs = tag_pairs(post_baskets(posts)).where(F.col("n_both") >= _MIN_SHARED_POSTS)
+def _suggestions(baskets: DataFrame, min_shared_posts: int, min_confidence: float) -> DataFrame:
+    pairs = tag_pairs(baskets).where(F.col("n_both") >= min_shared_posts)
     directions = [
         F.struct(
             F.col(f"tag_{this}").alias("tag_id"),
@@ -66,7 +71,7 @@ def _suggestions(posts: DataFrame) -> DataFrame:
         for this, other in (("a", "b"), ("b", "a"))
     ]
     rules = pairs.select(F.inline(F.array(*directions)))
-    return materialize(rules.where(F.col("confidence") >= _MIN_CONFIDENCE))
+    return materialize(rules.where(F.col("confidence") >= min_confidence))
 
 
 def _popularity_ranks(used: DataFrame, tag_names: DataFrame) -> DataFrame:

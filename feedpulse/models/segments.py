@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedpulse.defaults import MASTER_TAGS
 from feedpulse.functions.tags import tag_set_label, tags_among
 from feedpulse.operators.tag_counts import interest_baskets
-from feedpulse.scratch import materialize_measuring
+from feedpulse.scratch import materialize
 from feedpulse.sources.tables import Tables
 from feedpulse.threads import run_together
 
@@ -25,20 +25,18 @@ def interest_segments(
     """Assign each chosen set of master tags to a segment, by k-means on 0/1 vectors.
 
     People with the same set become one weighted point, so the clustering costs the same however
-    many people there are.
+    many people there are. With fewer sets than segments, some segments stay unused.
     """
-    sets, n_sets = materialize_measuring(
+    sets = materialize(
         interest_baskets(interests)
         .groupBy(tags_among(F.col("tags"), master_tags).alias("chosen"))
         .agg(F.sum("n_rows").alias("n_rows"))
-        .where(F.array_size("chosen") > 0),
-        F.count("*"),
+        .where(F.array_size("chosen") > 0)
     )
     vector = F.array(*(F.array_contains("chosen", tag).cast("double") for tag in master_tags))
     points = sets.withColumn("features", array_to_vector(vector))
-    if n_sets <= n_segments:
-        one_each = sets.coalesce(1).sortWithinPartitions("chosen")
-        assigned = one_each.withColumn("prediction", F.monotonically_increasing_id())
+    if sets.isEmpty():
+        assigned = sets.withColumn("prediction", F.lit(0))
     else:
         starts = [KMeans(k=n_segments, weightCol="n_rows", seed=seed) for seed in range(_STARTS)]
         models = run_together(interests.sparkSession, [partial(s.fit, points) for s in starts])
