@@ -34,7 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while merges:
             later = components.toDF("component", "merged_into")
             traced = join_lookup(merges.pop(), later, "component", how="left")
-            traced = traced.select("node", F.coalesce("merged_into", "component").alias("component"))
+            traced = traced.select(
+                "node", F.coalesce("merged_into", "component").alias("component")
+            )
             components = work.store(traced) if merges else traced
         return materialize(components)
 

@@ -1,28 +1,29 @@
-"""Finding a few similar sets for every set, without comparing all pairs.
+"""Finding a few similar sets for every set, exactly and without comparing all pairs.
 
-MinHash bands put similar sets into common buckets. A set first meets only a handful of others from
-a few of its buckets, which is enough wherever similar sets abound. Only the sets that still lack
-partners look further, pass by pass, until they have seen all their buckets in full. So a crowd of
-near-identical sets costs linear work, and yet no candidate is ever cut off.
-"""
+Items are ordered rarest first. Two similar sets can pass over only a few items each on the way to
+their first common item, their second, and so on. A *bucket* holds the sets that could have one
+given sequence of first common items. A crowded bucket is split by one more item for as long as that
+saves work, so common items never decide who meets.
 
-from math import ceil, log, log10
+What stays crowded is mostly near copies. There a set first meets a handful of others, and looks
+further, up to the whole bucket, only while it lacks partners.
+"""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.operators.ranking import numbered
 from feedpulse.operators.skew import join_lookup, spread_by
-from feedpulse.scratch import materialize, materialize_measuring
+from feedpulse.scratch import Workspace, materialize
 
-# The chance that two sets exactly at the threshold share no bucket. It is lower for closer sets.
-_MISS_CHANCE = 0.03
+# A pair meets in the size class of its smaller set. Each class spans this factor.
+_CLASS_RATIO = 1.5
 
-# Bands are computed in groups. Only the first group is tried in buckets that are beyond reach.
-_BANDS_PER_GROUP = 4
+# What it costs to put a set into one more bucket, in comparisons.
+_ENTRY_COST = 1
 
-# How many members of a bucket a set meets in the first pass, and the growth from pass to pass.
-_FIRST_REACH = 32
+# How many members of a bucket a set meets at first, and the growth from pass to pass.
+_FIRST_REACH = 256
 _REACH_GROWTH = 32
 
 # Buckets are cut into cells of at most about this many members, which are the unit of a join.
@@ -32,94 +33,160 @@ _CELL_SIZE = 1024
 _WORDS = tuple(f"bits_{n}" for n in range(8))
 _OUTLINE = ("id", "size", "rare_items", *_WORDS)
 
+# Keeps a rounding error from raising a bound to the next whole number.
+_SLACK = 1e-9
+
 
 def similar_sets(holdings: DataFrame, min_jaccard: float, k: int, min_size: int = 1) -> DataFrame:
-    """Up to ``k`` partners for each set of at least ``min_size`` items.
+    """``k`` partners for each set of at least ``min_size`` items, or all if it has fewer.
 
     ``holdings`` has one row per ``id`` and ``item``. Returns ``id``, ``other_id``, ``n_shared`` and
-    the exact ``jaccard``. The only possible error is a missed partner.
+    the exact ``jaccard``. Of more than ``k`` partners, a set gets the closest that it has met.
     """
     if not 0 < min_jaccard < 1:
         raise ValueError(f"min_jaccard must lie in (0, 1), not {min_jaccard}")
-    holdings, n_sets = materialize_measuring(holdings, F.approx_count_distinct("id"))
-    outlines = _outlines(holdings).where(F.col("size") >= min_size)
-    sets = materialize(outlines.join(_buckets(holdings, n_sets, min_jaccard).hint("merge"), "id"))
-    members = sets.select(*_OUTLINE, "is_trial", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
-    crowds, largest = materialize_measuring(sizes.where(sizes.crowd > _FIRST_REACH), F.max("crowd"))
-    members = join_lookup(members, crowds, "bucket", how="left").fillna(_FIRST_REACH, ["crowd"])
-
-    trial = members.where("is_trial")
-    partners = _best(_meetings(trial, trial, _FIRST_REACH, min_jaccard), k)
-    seen, reach = 0, _FIRST_REACH * _REACH_GROWTH
-    while seen < (largest or _FIRST_REACH):
-        due = members.where((members.crowd > seen) & ((members.crowd <= reach) | members.is_trial))
-        served = partners.groupBy("id").count().where(F.col("count") >= k)
-        found = _meetings(due.join(served, "id", "left_anti"), due, reach, min_jaccard)
-        partners = _best(found.union(partners), k)
-        seen, reach = reach, reach * _REACH_GROWTH
-    return partners
-
-
-def _outlines(holdings: DataFrame) -> DataFrame:
-    """One row per set: its size, its common items as bits and its other items as an array."""
-    by_popularity = holdings.groupBy("item").count().orderBy(F.desc("count"), "item")
-    bits = numbered(by_popularity.limit(64 * len(_WORDS)), "item", "bit")
+    with Workspace(holdings.sparkSession) as work:
+        sets = _outlines(work, work.store(holdings)).where(F.col("size") >= min_size)
+        entries, partners = work.store(_class_entries(sets, min_jaccard)), []
+        while True:
+            crowds = work.store(_crowds(entries))
+            sized = join_lookup(entries, crowds, "bucket")
+            splits = work.store(_worth_splitting(sized))
+            whole = join_lookup(sized, splits, "bucket", how="left_anti")
+            found = _similar(meetings(whole), min_jaccard)
+            best = work.store(_best(found.union(*partners) if partners else found, k))
+
+            unfinished = whole.where("crowd > reach").withColumn(
+                "reach", whole.reach * _REACH_GROWTH
+            )
+            finer = _extended(join_lookup(sized, splits, "bucket", how="left_semi"))
+            served = best.groupBy("id").count().where(F.col("count") >= k)
+            remaining = work.store(
+                unfinished.unionByName(finer)
+                .join(served, "id", "left")
+                .withColumn("seeks", F.col("count").isNull())
+                .select(*entries.columns)
+            )
+            work.release(entries, crowds, splits, *partners)
+            if remaining.isEmpty():
+                return materialize(best)
+            entries, partners = remaining, [best]
+
+
+def meetings(entries: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` to compare: each seeker with about ``reach`` members of its bucket."""
+    n_cells = F.ceil(F.col("crowd") / F.least("reach", F.lit(_CELL_SIZE)))
+    cell = F.pmod(F.xxhash64("id", "bucket"), n_cells)
+    steps = F.sequence(F.lit(0), F.least(n_cells, F.ceil(F.col("reach") / _CELL_SIZE)) - 1)
+    seekers = entries.where("seeks").withColumn("step", F.explode(steps))
+    visits = seekers.withColumn("cell", (cell + F.col("step")) % n_cells)
+    visits, members = (
+        spread_by(side.select("bucket", "cell", "in_class", *_OUTLINE), "bucket", "cell")
+        for side in (visits, entries.withColumn("cell", cell))
+    )
+    # The optimizer cannot know how many rows the join makes, and might run it in a single task.
+    pairs = visits.alias("a").join(members.alias("b").hint("merge"), ["bucket", "cell"])
+    return pairs.where("a.id != b.id AND (a.in_class OR b.in_class)")
+
+
+def _outlines(work: Workspace, holdings: DataFrame) -> DataFrame:
+    """One row per set: its size, its items rarest first as ``rest``, and the same as bits."""
+    popularity = work.store(holdings.groupBy("item").count())
+    most_common = popularity.orderBy(F.desc("count"), "item").limit(64 * len(_WORDS))
     words = [
         F.expr(f"bit_or(if(bit div 64 = {n}, shiftleft(1L, bit % 64), 0L))").alias(word)
         for n, word in enumerate(_WORDS)
     ]
-    rare_items = F.collect_list(F.when(F.col("bit").isNull(), F.col("item")))
-    per_set = spread_by(holdings, "id").join(F.broadcast(bits), "item", "left").groupBy("id")
-    return per_set.agg(F.count("*").alias("size"), rare_items.alias("rare_items"), *words)
-
-
-def _buckets(holdings: DataFrame, n_sets: int, min_jaccard: float) -> DataFrame:
-    """One row per set and group of bands, with the set's bucket in each of those bands."""
-    # More sets need longer bands to keep chance meetings rare, and so more bands to miss as few.
-    length = max(3, int(log10(n_sets + 1)) - 1)
-    n_groups = ceil(log(_MISS_CHANCE) / log(1 - min_jaccard**length) / _BANDS_PER_GROUP)
-    buckets = [
-        F.xxhash64(*(F.expr(f"min(xxhash64({band}, {n}, group_no, item))") for n in range(length)))
-        for band in range(_BANDS_PER_GROUP)
-    ]
     return (
-        spread_by(holdings, "id")
-        .withColumn("group_no", F.explode(F.sequence(F.lit(1), F.lit(n_groups))))
-        .groupBy("id", "group_no")
-        .agg(F.array(*buckets).alias("buckets"))
-        .select("id", (F.col("group_no") == 1).alias("is_trial"), "buckets")
+        spread_by(join_lookup(holdings, popularity, "item"), "id")
+        .join(F.broadcast(numbered(most_common, "item", "bit")), "item", "left")
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("size"),
+            F.sort_array(F.collect_list(F.struct("count", "item"))).item.alias("rest"),
+            F.collect_list(F.when(F.col("bit").isNull(), F.col("item"))).alias("rare_items"),
+            *words,
+        )
     )
 
 
-def _meetings(seekers: DataFrame, members: DataFrame, reach: int, min_jaccard: float) -> DataFrame:
-    """The similar pairs found when each seeker meets about ``reach`` members of its buckets."""
-    n_cells = F.ceil(F.col("crowd") / min(reach, _CELL_SIZE))
-    cell = F.pmod(F.xxhash64("id", "bucket"), n_cells)
-    hosts = members.select("bucket", cell.alias("cell"), *_OUTLINE)
-    if reach > _CELL_SIZE:
-        steps = F.sequence(F.lit(0), F.least(n_cells, F.lit(reach // _CELL_SIZE)) - 1)
-        seekers = seekers.withColumn("step", F.explode(steps))
-        cell = (cell + F.col("step")) % n_cells
-    visits = seekers.select("bucket", cell.alias("cell"), *_OUTLINE)
-    visits, hosts = (spread_by(side, "bucket", "cell") for side in (visits, hosts))
+def _class_entries(sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """Each set in its own size class and in those of its smaller partners.
+
+    ``needed`` is the number of items that it must still share with a partner there.
+    """
+
+    def class_of(size: Column) -> Column:
+        return F.floor(F.log(_CLASS_RATIO, size))
+
+    size, size_class = F.col("size"), F.col("size_class")
+    smallest = F.ceil(size * min_jaccard - _SLACK)
+    partner = F.greatest(smallest, F.ceil(F.pow(_CLASS_RATIO, size_class) - _SLACK))
+    classes = F.explode(F.sequence(class_of(smallest), class_of(size)))
+    return sets.withColumn("size_class", classes).select(
+        *sets.columns,
+        F.xxhash64(size_class).alias("bucket"),
+        (size_class == class_of(size)).alias("in_class"),
+        F.ceil((size + partner) * (min_jaccard / (1 + min_jaccard)) - _SLACK).alias("needed"),
+        F.lit(_FIRST_REACH).cast("bigint").alias("reach"),
+        F.lit(True).alias("seeks"),
+    )
+
 
+def _n_choices() -> Column:
+    """How many of a set's remaining items could be the next one that it shares with a partner."""
+    return F.size("rest") - F.col("needed") + 1
+
+
+def _extended(entries: DataFrame) -> DataFrame:
+    """The entries of the buckets that are one common item longer."""
+    choices = F.posexplode(F.slice("rest", 1, _n_choices())).alias("place", "item")
+    extended = entries.select("*", choices).withColumns(
+        {
+            "bucket": F.xxhash64("bucket", "item"),
+            "rest": F.slice("rest", F.col("place") + 2, F.size("rest")),
+            "needed": F.col("needed") - 1,
+        }
+    )
+    return extended.drop("place", "item")
+
+
+def _crowds(entries: DataFrame) -> DataFrame:
+    """The buckets in which somebody can still find a partner, and the ``work`` of comparing all."""
+    crowds = entries.groupBy("bucket").agg(
+        F.count("*").alias("crowd"),
+        (F.count("*") * F.count_if("seeks")).alias("work"),
+        F.bool_or("in_class").alias("has_class"),
+        F.when(F.min("needed") > 0, F.sum(_n_choices())).alias("n_finer_entries"),
+    )
+    return crowds.where("crowd > 1 AND work > 0 AND has_class")
+
+
+def _worth_splitting(entries: DataFrame) -> DataFrame:
+    """The buckets whose finer buckets would together take under half their work."""
+    promising = entries.where(F.col("work") > 2 * (_ENTRY_COST + 1) * F.col("n_finer_entries"))
+    return (
+        _extended(promising.withColumn("parent", F.col("bucket")))
+        .groupBy("parent", "work", "bucket")
+        .agg((F.count("*") * (F.count_if("seeks") + _ENTRY_COST)).alias("finer_work"))
+        .groupBy("parent", "work")
+        .agg(F.sum("finer_work").alias("finer_work"))
+        .where("2 * finer_work < work")
+        .select(F.col("parent").alias("bucket"))
+    )
+
+
+def _similar(pairs: DataFrame, min_jaccard: float) -> DataFrame:
     shared_bits = " + ".join(f"bit_count(a.{word} & b.{word})" for word in _WORDS)
     shared_rare = "if(size(a.rare_items) = 0, 0, size(array_intersect(a.rare_items, b.rare_items)))"
     n_shared = F.expr(f"{shared_bits} + {shared_rare}").cast("bigint")
     jaccard = n_shared / (F.col("a.size") + F.col("b.size") - n_shared)
-    return (
-        visits.alias("a")
-        # The optimizer does not know that each set has many buckets, and might broadcast them.
-        .join(hosts.alias("b").hint("merge"), ["bucket", "cell"])
-        .where((jaccard >= min_jaccard) & (F.col("a.id") != F.col("b.id")))
-        .select("a.id", "b.id", n_shared, jaccard)
-        .toDF("id", "other_id", "n_shared", "jaccard")
-    )
+    similar = pairs.where(jaccard >= min_jaccard).select("a.id", "b.id", n_shared, jaccard)
+    return similar.toDF("id", "other_id", "n_shared", "jaccard")
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
     """Each set's ``k`` closest partners. Repeats share a rank, so the cut precedes the shuffle."""
     closest_first = Window.partitionBy("id").orderBy(F.desc("jaccard"), "other_id")
     ranked = pairs.withColumn("rank", F.dense_rank().over(closest_first))
-    return materialize(ranked.where(F.col("rank") <= k).drop("rank").distinct())
+    return ranked.where(F.col("rank") <= k).drop("rank").distinct()

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedpulse.operators import similarity
 from feedpulse.operators.distributions import exact_median, with_running_counts
 from feedpulse.operators.frames import side_by_side
 from feedpulse.operators.graphs import connected_components, nearest_sources
@@ -91,7 +92,7 @@ def test_a_set_exactly_at_the_support_is_frequent(spark):
     assert bag(frequent_sets(table, 0.01), "tags") == [([1],), ([2],)]
 
 
-def assert_true_and_nearly_complete(found, sets, k=5):
+def assert_true_and_complete(found, sets, k=5):
     partners = defaultdict(dict)
     for (a, first), (b, second) in combinations(sets.items(), 2):
         shared, either = len(first & second), len(first | second)
@@ -100,7 +101,7 @@ def assert_true_and_nearly_complete(found, sets, k=5):
     assert all(partners[a].get(b) == (shared, jaccard) for a, b, shared, jaccard in found)
     assert len(set(found)) == len(found)
     assert max(Counter(a for a, *_ in found).values()) <= k
-    assert len(found) >= 0.95 * sum(min(k, len(others)) for others in partners.values())
+    assert len(found) == sum(min(k, len(others)) for others in partners.values())
 
 
 def test_similar_sets_among_crowds_of_copies_and_near_copies(spark):
@@ -111,7 +112,22 @@ def test_similar_sets_among_crowds_of_copies_and_near_copies(spark):
     sets += [{40, 41, 42, *range(5000 + n // 2 * 2, 5002 + n // 2 * 2), -n} for n in range(400)]
     sets += [set(rng.sample(range(100, 125), 6)) for _ in range(200)]
     table = frame(spark, HOLDINGS, [(n, item) for n, items in enumerate(sets) for item in items])
-    assert_true_and_nearly_complete(rows(similar_sets(table, 0.5, 5)), dict(enumerate(sets)))
+    assert_true_and_complete(rows(similar_sets(table, 0.5, 5)), dict(enumerate(sets)))
+
+
+def test_popular_items_do_not_make_the_comparisons_quadratic(spark, monkeypatch):
+    def counting(entries):
+        comparisons[-1] += meetings(entries).count()
+        return meetings(entries)
+
+    rng, comparisons, meetings = random.Random(6), [], similarity.meetings
+    monkeypatch.setattr(similarity, "meetings", counting)
+    for n_sets in (5000, 20_000):
+        sets = ([1, 2, 3, *rng.sample(range(4, 404), 7)] for _ in range(n_sets))
+        comparisons.append(0)
+        holdings = [(n, item) for n, items in enumerate(sets) for item in items]
+        similar_sets(frame(spark, HOLDINGS, holdings), 0.5, 5)
+    assert comparisons[1] < min(2.5**2 * comparisons[0], 200 * n_sets), comparisons
 
 
 def test_similar_creators(spark, data_root, awkward_folder):
@@ -121,4 +137,4 @@ def test_similar_creators(spark, data_root, awkward_folder):
     """
     for folder in (data_root / "sf0.01", awkward_folder):
         sets = {user: set(tags) for user, tags in ask(folder, profiles)}
-        assert_true_and_nearly_complete(rows(similar_creators_query(spark, str(folder))), sets)
+        assert_true_and_complete(rows(similar_creators_query(spark, str(folder))), sets)
