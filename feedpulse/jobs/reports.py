@@ -5,24 +5,30 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedpulse.defaults import (
+    DEFAULT_FOLLOWING,
+    FOLLOWER_BIN_EDGES,
     HOUSE_CHANNEL,
     LOOKBACK_START,
     MASTER_TAGS,
+    POST_BIN_EDGES,
     POST_PERIOD,
     TAG_PERIOD,
     VIDEO_PERIOD,
 )
+from feedpulse.functions.measures import strict_mean
+from feedpulse.operators.accounts import with_known_user, without_users
+from feedpulse.operators.distributions import frequencies, histogram
 from feedpulse.operators.frames import side_by_side
-from feedpulse.periods import Period
-from feedpulse.plans import audience, creators
+from feedpulse.periods import Period, midnight_ms
+from feedpulse.plans.creators import leaderboard, users_by_posts
 from feedpulse.plans.interests import tag_view_rates
-from feedpulse.plans.posting import post_counts
-from feedpulse.plans.retention import first_time_posters
+from feedpulse.plans.posting import posts_per_account, totals_by_kind
 from feedpulse.plans.tags import tag_performance
 from feedpulse.plans.videos import video_performance
-from feedpulse.scratch import materialize, scratch_folder
+from feedpulse.scratch import Workspace, scratch_folder
 from feedpulse.sinks.reports import ReportFolder
 from feedpulse.sources.exports import interest_lines
 from feedpulse.sources.responses import DAILY_VIEW_FEED, list_records, video_records
@@ -34,9 +40,14 @@ def daily_video_report(
     responses: DataFrame, output: str, period: Period, house_channel: str = HOUSE_CHANNEL
 ) -> DataFrame:
     """Publish ``video_performance`` from the five raw feeds under the period's start date."""
-    metrics = materialize(video_records(responses).drop("response_id", "record_no"))
+    # Only the VIEW feed describes a video, so the texts of the others need not be stored.
+    is_view = F.col("metric") == "VIEW"
+    texts = {name: F.when(is_view, F.col(name)) for name in ("title", "channel_name", "tags")}
+    records = video_records(responses).drop("response_id", "record_no").withColumns(texts)
     folder = ReportFolder(responses.sparkSession, output, "video_performance")
-    return folder.publish(video_performance(metrics, period, house_channel), period.start)
+    with Workspace(responses.sparkSession) as work:
+        report = video_performance(work.store(records), period, house_channel)
+        return folder.publish(report, period.start)
 
 
 def weekly_tag_report(
@@ -57,46 +68,81 @@ def daily_ugc_report(
 ) -> dict[str, DataFrame]:
     """Publish the day's reports on user-generated content under the period's start date.
 
-    Posts and audiences come from the raw ``api_responses``, each of which is parsed once.
-    Returns every report by name, as written; ``daily_figures`` is the one-row summary.
+    Posts and audiences come from the raw ``api_responses``, each of which is parsed once. Posts are
+    counted per account once, and each audience feed is reduced to its active users once. Returns
+    every report by name, as written; ``daily_figures`` is the one-row summary.
     """
     spark, bots, names = tables.spark, tables.bots, tables.user_names
-    posts, followers, following, uninstalled = run_together(
-        spark,
-        [
-            partial(_load, tables.api_responses, endpoint)
-            for endpoint in ("posts", "followers", "following", "uninstalls")
-        ],
+
+    def load(endpoint: str) -> DataFrame:
+        records = list_records(tables.api_responses, endpoint)
+        return work.store(records.drop("response_id", "fetched_at", "record_no"))
+
+    def load_posts() -> tuple[DataFrame, DataFrame]:
+        posts = load("posts")
+        return posts, work.store(_accounts(posts, bots, period, lookback_start))
+
+    def load_active_users() -> list[DataFrame]:
+        endpoints = ("followers", "following", "uninstalls")
+        *feeds, uninstalled = run_together(spark, [partial(load, each) for each in endpoints])
+        active = (without_users(feed, bots, uninstalled).drop("user_id") for feed in feeds)
+        return run_together(spark, [partial(work.store, each) for each in active])
+
+    with Workspace(spark) as work:
+        (posts, accounts), (followers, following) = run_together(
+            spark, [load_posts, load_active_users]
+        )
+        creators = with_known_user(accounts).where(~F.col("is_bot"))
+        all_time = creators.selectExpr("user_id", "n_ids_all_time AS n_posts")
+        window = creators.where("n_posts > 0").selectExpr("user_id", "n_ids AS n_posts")
+        reports = {
+            "daily_figures": _daily_figures(accounts, creators, followers, following),
+            "tag_performance": tag_performance(posts, bots, tables.tag_names, period),
+            "top_creators_window": leaderboard(window, names),
+            "top_creators_all_time": leaderboard(all_time, names, k=10),
+            "posts_per_user_window": users_by_posts(window),
+            "posts_per_user_all_time": users_by_posts(all_time),
+            "posts_per_user_binned": histogram(all_time, "n_posts", POST_BIN_EDGES, "n_users"),
+            "follower_histogram": histogram(
+                followers, "follower_count", FOLLOWER_BIN_EDGES, "n_users"
+            ),
+        }
+        writes = [
+            partial(ReportFolder(spark, output, name).publish, rows, period.start)
+            for name, rows in reports.items()
+        ]
+        return dict(zip(reports, run_together(spark, writes)))
+
+
+def _accounts(posts: DataFrame, bots: DataFrame, period: Period, lookback_start: date) -> DataFrame:
+    """Per account: the period's rows as ``n_posts``, those with a post id, and the look-back's."""
+    lookback = F.col("publish_ms").between(midnight_ms(lookback_start), midnight_ms(period.start))
+    counts = (
+        F.count_if(period.closed()).alias("n_in_period"),
+        F.count(F.when(period.closed(), F.col("video_id"))).alias("n_ids"),
+        F.count("video_id").alias("n_ids_all_time"),
+        F.count_if(lookback).alias("n_lookback_posts"),
     )
-    fewest = audience.min_follower_group(followers, bots, uninstalled)
-    beyond_default = audience.avg_following_beyond_default(following, bots, uninstalled)
-    reports = {
-        "daily_figures": side_by_side(
-            post_counts(posts, bots, period),
-            first_time_posters(posts, bots, period, lookback_start).toDF("first_time_posters"),
-            audience.avg_followers(followers, bots, uninstalled),
-            fewest.toDF("min_followers", "min_follower_users"),
-            audience.avg_following(following, bots, uninstalled),
-            beyond_default.toDF("avg_following_beyond_default"),
+    accounts = posts_per_account(posts, bots, (), *counts)
+    return accounts.drop("n_posts").withColumnRenamed("n_in_period", "n_posts")
+
+
+def _daily_figures(
+    accounts: DataFrame, creators: DataFrame, followers: DataFrame, following: DataFrame
+) -> DataFrame:
+    is_new = (F.col("n_posts") > 0) & (F.col("n_lookback_posts") == 0)
+    fewest = frequencies(followers, "follower_count", "n_users").orderBy("follower_count").limit(1)
+    beyond_default = F.when(F.col("following_count") > DEFAULT_FOLLOWING, F.col("following_count"))
+    return side_by_side(
+        accounts.agg(*totals_by_kind()),
+        creators.agg(F.count_if(is_new).alias("first_time_posters")),
+        followers.agg(strict_mean("follower_count").alias("avg_followers")),
+        fewest.toDF("min_followers", "min_follower_users"),
+        following.agg(
+            strict_mean("following_count").alias("avg_following"),
+            F.avg(beyond_default).alias("avg_following_beyond_default"),
         ),
-        "tag_performance": tag_performance(posts, bots, tables.tag_names, period),
-        "top_creators_window": creators.top_creators(posts, bots, names, period),
-        "top_creators_all_time": creators.top_creators(posts, bots, names, k=10),
-        "posts_per_user_window": creators.posts_per_user(posts, bots, period),
-        "posts_per_user_all_time": creators.posts_per_user(posts, bots),
-        "posts_per_user_binned": creators.posts_per_user_binned(posts, bots),
-        "follower_histogram": audience.follower_histogram(followers, bots, uninstalled),
-    }
-    writes = [
-        partial(ReportFolder(spark, output, name).publish, rows, period.start)
-        for name, rows in reports.items()
-    ]
-    return dict(zip(reports, run_together(spark, writes)))
-
-
-def _load(responses: DataFrame, endpoint: str) -> DataFrame:
-    records = list_records(responses, endpoint)
-    return materialize(records.drop("response_id", "fetched_at", "record_no"))
+    )
 
 
 def daily_video_report_job_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,14 @@ def top_creators(
     The published leaderboards start at second place; ``skip=0`` includes the leader. ``k`` ends
     the list after that many creators.
     """
-    counts, order = _posts_per_creator(_within(posts, period), bots), leaderboard_order()
+    return leaderboard(_posts_per_creator(_within(posts, period), bots), user_names, skip, k)
+
+
+def leaderboard(
+    counts: DataFrame, user_names: DataFrame, skip: int = 1, k: int | None = None
+) -> DataFrame:
+    """:func:`top_creators` from each creator's ``user_id`` and ``n_posts``."""
+    order = leaderboard_order()
     if k is None:
         listed = without_leaders(counts, counts.orderBy(*order).limit(skip), "user_id")
     else:
@@ -74,7 +81,11 @@ def daily_top_creators(
 
 def posts_per_user(posts: DataFrame, bots: DataFrame, period: Period | None = None) -> DataFrame:
     """How many organic creators made exactly n posts, in a period or of all time."""
-    counts = _posts_per_creator(_within(posts, period), bots)
+    return users_by_posts(_posts_per_creator(_within(posts, period), bots))
+
+
+def users_by_posts(counts: DataFrame) -> DataFrame:
+    """:func:`posts_per_user` from each creator's ``n_posts``."""
     return frequencies(counts, "n_posts", "n_users").orderBy("n_posts")
 
 

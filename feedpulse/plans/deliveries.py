@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from feedpulse.defaults import EARLIEST_PLAUSIBLE_MS, POST_PERIOD, POST_WEIGHTS
 from feedpulse.functions.measures import post_engagement
 from feedpulse.functions.times import epoch_ms, on_calendar, utc_date
+from feedpulse.operators.skew import join_lookup
 from feedpulse.periods import DAY_MS, HOUR_MS, Period
 from feedpulse.plans.tags import tag_performance
+from feedpulse.scratch import materialize
 from feedpulse.sources.responses import list_records
 from feedpulse.sources.tables import Tables
 
@@ -64,7 +66,10 @@ def tag_report_overcount(
 
     Rows without a post id cannot be recognized as repeats, and count on both sides.
     """
-    once_each = latest_deliveries(posts).unionByName(posts.where(F.col("video_id").isNull()))
+    # A delivery from outside the period may be the current one, so posts are picked by their id.
+    in_period = materialize(posts.where(period.closed()).select("video_id").distinct())
+    concerned = _deliveries_of(posts, in_period)
+    once_each = latest_deliveries(concerned).unionByName(posts.where(F.col("video_id").isNull()))
     figures = ["tag_id", "n_posts", "engagement"]
     reported = tag_performance(posts, bots, tag_names, period).select(*figures)
     current = tag_performance(once_each, bots, tag_names, period).select(*figures)
@@ -93,13 +98,17 @@ def post_pull_reconciliation(posts: DataFrame, responses: DataFrame) -> DataFram
         .otherwise("same")
     )
     gain = F.col("new.points") - F.col("old.points")
-    return (
-        versions(list_records(responses, "posts"), "new")
-        .join(versions(posts, "old"), "video_id", "left")
-        .select("video_id", finding.alias("finding"), gain.alias("engagement_gain"))
+    pulled = materialize(versions(list_records(responses, "posts"), "new"))
+    stored = versions(_deliveries_of(posts, pulled), "old")
+    return pulled.join(stored, "video_id", "left").select(
+        "video_id", finding.alias("finding"), gain.alias("engagement_gain")
     )
 
 
+def _deliveries_of(posts: DataFrame, wanted: DataFrame) -> DataFrame:
+    return join_lookup(posts, wanted.select("video_id"), "video_id", how="left_semi")
+
+
 def delivery_completeness_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each day's posts have all arrived."""
     return delivery_completeness(Tables(spark, data_dir).posts)

@@ -21,9 +21,11 @@ from feedpulse.sources.tables import SCHEMAS, Tables
 STOP = "stopped on purpose"
 
 
-def swept(names):
-    """Query names as test cases. All but the four nightly reports run only with ``-m sweep``."""
-    always = {"video_performance", "tag_view_rates", "tag_performance", "top_creators_window"}
+def swept(names, *also):
+    """Query names as test cases. All but the nightly reports and ``also`` need ``-m sweep``."""
+    always = {
+        "video_performance", "tag_view_rates", "tag_performance", "top_creators_window", *also
+    }
     return [pytest.param(name, marks=() if name in always else pytest.mark.sweep) for name in names]
 
 

@@ -8,12 +8,23 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedpulse.catalog import named_queries, sql_statements
+from feedpulse.operators import skew
+from feedpulse.operators.accounts import flag_users, only_users, without_users
 from feedpulse.operators.skew import join_lookup
-from tests.support import assert_matches_sql, bag, configured, rows, swept
+from tests.support import assert_matches_sql, bag, configured, frame, rows, swept
 
 QUERIES = named_queries()
 NOTHING_FITS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Between them, these queries use every helper that joins in a skew-proof way.
+JOIN_HELPER_USERS = (
+    "follower_frequency",
+    "linked_account_groups",
+    "post_pull_reconciliation",
+    "similar_creators",
+    "validate_api_responses",
+)
+
 # The columns that mark a table of fixed size: the skipped leaders, and the 512 most common tags.
 FIXED_SIZE = re.compile(r"\b(leads|bit)#")
 
@@ -44,7 +55,7 @@ def run(spark, data_root, monkeypatch):
         yield run_query
 
 
-@pytest.mark.parametrize("name", swept(QUERIES))
+@pytest.mark.parametrize("name", swept(QUERIES, *JOIN_HELPER_USERS))
 def test_queries_when_no_table_is_small_enough_to_broadcast(spark, data_root, run, name):
     with configured(spark, NOTHING_FITS):
         result, plans = run(name)
@@ -91,8 +102,32 @@ def test_leaders_are_picked_before_the_shuffle(run, name):
 @pytest.mark.parametrize(
     "name", ["daily_video_report_job", "weekly_tag_report_job", "validate_api_responses"]
 )
-def test_a_payload_is_parsed_once(run, name):
-    assert run(name)[1].count("parseJson") == 1
+def test_a_payload_is_split_once(run, name):
+    plans = run(name)[1]
+    splits = re.findall(r"from_json\(StructField\( data", plans)
+    assert 0 < len(splits) == plans.count("api_responses.parquet")
+
+
+def test_the_user_content_job_counts_accounts_once_and_scans_each_feed_once_for_hot_keys(
+    spark, run, monkeypatch
+):
+    scans, scan = [], skew.heavy_hitters
+    monkeypatch.setattr(skew, "heavy_hitters", lambda *args: scans.append(1) or scan(*args))
+    with configured(spark, NOTHING_FITS):
+        _, plans = run("daily_ugc_report_job")
+    assert len(scans) == 3
+    assert len(re.findall(r"HashAggregate\(keys=\[user_id\S*, functions=\[partial", plans)) == 1
+
+
+@pytest.mark.parametrize("per_user", [False, True])
+def test_account_lists_that_are_too_large_to_broadcast(spark, per_user):
+    posts = frame(spark, "user_id bigint", [(None,), (1,), (2,), *[(7,)] * 3])
+    listed = frame(spark, "bot_accounts", [(None,), (2,), (7,), (7,), (8,)])
+    with configured(spark, NOTHING_FITS):
+        assert bag(without_users(posts, listed, per_user=per_user)) == [(None,), (1,)]
+        assert bag(only_users(posts, listed, per_user)) == [(2,), *[(7,)] * 3]
+        flagged = bag(flag_users(posts, listed, "is_bot", per_user))
+    assert flagged == [(None, False), (1, False), (2, True), *[(7, True)] * 3]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
