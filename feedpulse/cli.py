@@ -7,11 +7,13 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedpulse import defaults
 from feedpulse.catalog import named_queries
 from feedpulse.jobs import (
     backfills,
+    end_to_end,
     handover,
     ingest,
     late_posts,
@@ -21,17 +23,19 @@ from feedpulse.jobs import (
     summaries,
     validation,
 )
+from feedpulse.operators.frames import no_rows
 from feedpulse.periods import Period, parse_day
 from feedpulse.session import build_session
 from feedpulse.sinks.tables import replace_table
 from feedpulse.sources import exports
 from feedpulse.sources.responses import read_response_files
-from feedpulse.sources.tables import FILES_PER_BATCH, Tables
+from feedpulse.sources.tables import FILES_PER_BATCH, MERGED, SCHEMAS, Tables
 from feedpulse.streaming import registers, responses, sessions, totals
 
 # Jobs that need nothing but an output folder and these tables, in the order of their arguments.
 _TABLE_JOBS = {
     "ingest-videos": (ingest.ingest_video_feeds, "api_responses"),
+    "ingest-views": (ingest.ingest_daily_views, "api_responses"),
     "ingest-posts": (ingest.ingest_post_feed, "api_responses"),
     "ingest-audience": (ingest.ingest_audience_feeds, "api_responses"),
     "ingest-tags": (ingest.ingest_tag_dictionary, "export_lines"),
@@ -40,9 +44,10 @@ _TABLE_JOBS = {
     "validate-posts": (validation.validate_posts, "posts"),
     "merge-posts": (merges.merge_posts, "posts"),
     "merge-names": (merges.merge_user_names, "user_names", "export_lines"),
+    "merge-tags": (merges.merge_tag_names, "tag_names", "export_lines"),
+    "merge-uninstalls": (merges.merge_uninstalls, "uninstalled_users", "api_responses"),
     "merge-followers": (merges.merge_follower_counts, "user_followers", "api_responses"),
     "export-videos": (handover.export_video_feeds, "video_metrics"),
-    "summarize-creators": (summaries.store_daily_summaries, "posts", "bots"),
 }
 
 # The same for streaming jobs, whose first table is read as a stream.
@@ -98,11 +103,23 @@ def _daily_ugc(tables: Tables, args: Namespace) -> DataFrame:
 
 def _nightly(tables: Tables, args: Namespace) -> DataFrame:
     """Publish the four reports that end at one midnight, skipping those already finished."""
-    due = nightly.nightly_reports(tables, args.end)
+    due = nightly.nightly_reports(tables, args.end, args.house_channel, args.master_tags)
     nightly.run_nightly(tables.spark, due, args.output)
     return nightly.control_totals(due, args.output)
 
 
+def _files_to_reports(tables: Tables, args: Namespace) -> DataFrame:
+    """Load and merge all that has landed, and publish the reports from the stored tables."""
+    settings = args.end, args.house_channel, args.master_tags
+    return end_to_end.files_to_reports(tables, args.output, *settings)
+
+
+def _summarize_creators(tables: Tables, args: Namespace) -> DataFrame:
+    """Add a numbered batch of posts to the daily summaries of organic creators."""
+    posts, bots = tables.posts, tables.bots
+    return summaries.store_daily_summaries(posts, bots, args.output, args.batch, args.rebuild)
+
+
 def _backfill(tables: Tables, args: Namespace) -> DataFrame:
     """Rebuild a report for every period that starts in a range of days."""
     choice = {} if args.resume is None else {"resume": args.resume}
@@ -112,7 +129,7 @@ def _backfill(tables: Tables, args: Namespace) -> DataFrame:
 def _late_posts(tables: Tables, args: Namespace) -> DataFrame:
     """Publish daily post counts, rewriting only the days that have changed."""
     return late_posts.refresh_daily_post_counts(
-        tables.posts, tables.bots, args.output, args.first, args.last
+        tables.posts, tables.bots, args.output, args.first, args.last, args.recheck
     )
 
 
@@ -143,7 +160,16 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
     }
     sources = {name: vars(args).get(name) for name in readers}
     supplied = {name: readers[name](spark, source) for name, source in sources.items() if source}
-    return Tables(spark, args.input, **supplied)
+    if folder := vars(args).get("export_files"):
+        landed_lines = exports.read_export_files(spark, folder)
+        supplied["export_lines"] = ingest.ingest_export_files(landed_lines, args.output)
+    if args.input is None and args.command.startswith(("merge-", "files-")):
+        # Without a folder of earlier tables, a merge starts from nothing.
+        for name in (*MERGED, "uninstalled_users", "bot_accounts"):
+            supplied.setdefault(name, no_rows(spark, StructType.fromDDL(SCHEMAS[name])))
+    return Tables(
+        spark, args.input, vars(args).get("seeded_ids", defaults.FIXED_BOT_IDS), **supplied
+    )
 
 
 def _parser() -> ArgumentParser:
@@ -160,17 +186,25 @@ def _parser() -> ArgumentParser:
         return command
 
     video = job("daily-video", _daily_video, "--start", "--end")
-    video.add_argument("--house-channel", default=defaults.HOUSE_CHANNEL)
     weekly = job("weekly-tags", _weekly_tags, "--start", "--end")
-    weekly.add_argument("--master-tags", type=int, nargs="+", default=defaults.MASTER_TAGS)
     weekly.add_argument("--interest-files", nargs=2, metavar=("LOGIN_CSV", "ANONYMOUS_CSV"))
     ugc = job("daily-ugc", _daily_ugc, "--start", "--end")
     ugc.add_argument("--lookback", type=_day, default=defaults.LOOKBACK_START)
-    job("nightly", _nightly, "--end")
+    whole_runs = job("nightly", _nightly, "--end"), job(
+        "files-to-reports", _files_to_reports, "--end"
+    )
+    for command in (video, *whole_runs):
+        command.add_argument("--house-channel", default=defaults.HOUSE_CHANNEL)
+    for command in (weekly, *whole_runs):
+        command.add_argument("--master-tags", type=int, nargs="+", default=defaults.MASTER_TAGS)
     backfill = job("backfill", _backfill, "--first", "--last")
     backfill.add_argument("report", choices=_BACKFILLS)
     backfill.add_argument("--resume", action=BooleanOptionalAction, help="keep finished periods")
-    job("late-posts", _late_posts, "--first", "--last")
+    late = job("late-posts", _late_posts, "--first", "--last")
+    late.add_argument("--recheck", action="store_true", help="count every day again")
+    summarize = job("summarize-creators", _summarize_creators)
+    summarize.add_argument("--batch", type=int, required=True, help="higher than any before it")
+    summarize.add_argument("--rebuild", action="store_true", help="replace the days of these posts")
     for name, (function, *_) in _TABLE_JOBS.items():
         job(name, _table_job, about=function)
     for name, (function, *_) in _STREAM_JOBS.items():
@@ -191,8 +225,10 @@ def _add_locations(command: ArgumentParser) -> None:
     add = command.add_argument
     add("--input", metavar="FOLDER", help="folder of input tables")
     add("--output", metavar="FOLDER", required=True, help="folder to publish under")
+    add("--seeded-ids", type=int, nargs="*", default=defaults.FIXED_BOT_IDS, help="unlisted bots")
     add = command.add_argument_group("inputs from elsewhere than the input folder").add_argument
     add("--response-files", dest="api_responses", metavar="FOLDER", help="<endpoint>/<name>.json")
+    add("--export-files", metavar="FOLDER", help="CSV exports, kept as export_lines in the output")
     add("--tag-names-file", dest="tag_names", metavar="CSV", help="tag dictionary, with a header")
     add("--user-names-file", dest="user_names", metavar="CSV", help="names, without a header")
     add("--bot-table", dest="bot_accounts", metavar="TABLE", help="catalog table with a user_id")

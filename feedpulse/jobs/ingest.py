@@ -1,32 +1,76 @@
 """Loading raw responses and CSV exports into typed tables. Any load can safely be repeated."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.tags import literal_tags
 from feedpulse.functions.times import utc_date, utc_timestamp
 from feedpulse.operators.accounts import with_known_user
 from feedpulse.operators.frames import stack_labelled
-from feedpulse.scratch import scratch_folder
+from feedpulse.operators.skew import join_lookup
+from feedpulse.scratch import Workspace, scratch_folder
 from feedpulse.sinks.csv import arrays_as_text
-from feedpulse.sinks.tables import append_new, replace_table
+from feedpulse.sinks.tables import append, append_new, has_table, read_table, replace_table
 from feedpulse.sources.exports import interest_lines, rejected_lines, tag_name_lines
-from feedpulse.sources.responses import list_records, video_records
+from feedpulse.sources.responses import DAILY_VIEW_FEED, list_records, video_records, with_status
 from feedpulse.sources.tables import Tables
 
 
 def ingest_video_feeds(responses: DataFrame, output: str) -> DataFrame:
     """Add the records of the five weekly feeds to ``video_metrics``."""
-    key = ["response_id", "metric", "record_no"]
-    return append_new(video_records(responses), output, "video_metrics", key)
+    return _load_new(responses, video_records, output, "video_metrics", ["metric", "record_no"])
+
+
+def ingest_daily_views(responses: DataFrame, output: str) -> DataFrame:
+    """Add the records of the daily view feed to ``daily_views``."""
+    records = partial(video_records, feeds=DAILY_VIEW_FEED)
+    return _load_new(responses, records, output, "daily_views", ["record_no"])
 
 
 def ingest_post_feed(responses: DataFrame, output: str) -> DataFrame:
     """Add post records to ``posts``, in one folder per publish date and one for undated rows."""
-    times = {"publish_ts": utc_timestamp(), "publish_date": utc_date()}
-    posts = list_records(responses, "posts").withColumns(times)
-    key = ["response_id", "record_no"]
-    return append_new(posts, output, "posts", key, folders_by="publish_date")
+
+    def dated_records(new: DataFrame) -> DataFrame:
+        times = {"publish_ts": utc_timestamp(), "publish_date": utc_date()}
+        return list_records(new, "posts").withColumns(times)
+
+    return _load_new(responses, dated_records, output, "posts", ["record_no"], "publish_date")
+
+
+def quarantine_failed_responses(responses: DataFrame, output: str) -> DataFrame:
+    """Add the responses that hold no list of records to ``failed_responses``, with their status."""
+
+    def failed(new: DataFrame) -> DataFrame:
+        return with_status(new).where("failed").drop("failed", "n_records")
+
+    return _load_new(responses, failed, output, "failed_responses", [])
+
+
+def ingest_export_files(landed_lines: DataFrame, output: str) -> DataFrame:
+    """Add the lines of newly landed CSV files to ``export_lines``.
+
+    A file is new if its name or its content is. ``export_files`` numbers the files in the order in
+    which they landed, and a ``line_id`` is that number followed by 32 bits of line number.
+    """
+    landed = landed_lines.groupBy("file_name", "landed_at").agg(
+        F.bit_xor(F.xxhash64("line_no", "line_text")).alias("digest")
+    )
+    identity = ["file_name", "digest"]
+    schema = landed.withColumn("file_no", F.lit(0).cast("bigint")).schema
+    known = read_table(landed.sparkSession, output, "export_files", schema)
+    # One task numbers the new files; it sees a row per file and none of their lines.
+    place = F.row_number().over(Window.orderBy("landed_at", "file_name")).cast("bigint")
+    file_no = place + (known.agg(F.max("file_no")).first()[0] or 0)
+    new = landed.join(known, identity, "left_anti").withColumn("file_no", file_no)
+    numbers = append(new.select(*schema.names), output, "export_files").join(landed, identity)
+    lines = join_lookup(landed_lines, numbers.select("file_name", "file_no"), "file_name").select(
+        (F.shiftleft("file_no", 32) + F.col("line_no")).alias("line_id"),
+        *landed_lines.drop("landed_at").columns,
+    )
+    return append_new(lines, output, "export_lines", ["line_id"])
 
 
 def ingest_audience_feeds(responses: DataFrame, output: str) -> DataFrame:
@@ -61,6 +105,38 @@ def ingest_interests(export_lines: DataFrame, output: str) -> DataFrame:
     return append_new(choices, output, "interests", ["line_id"])
 
 
+def _load_new(
+    responses: DataFrame,
+    records_of: Callable[[DataFrame], DataFrame],
+    output: str,
+    name: str,
+    record_key: Sequence[str],
+    folders_by: str | None = None,
+) -> DataFrame:
+    """Parse only the responses that a table's ledger lacks, append their records and return it.
+
+    Responses are noted when their load begins and again when it has ended. Only after a load that
+    was cut short are records compared with those in the table, by ``record_key``.
+    """
+    spark, ids = responses.sparkSession, responses.select("response_id")
+    begun, loaded = (
+        read_table(spark, output, f"{name}_{s}", ids.schema) for s in ("begun", "loaded")
+    )
+    with Workspace(spark) as work:
+        new_ids = work.store(ids.join(loaded, "response_id", "left_anti"))
+        records = records_of(responses.join(new_ids, "response_id", "left_semi"))
+        if has_table(spark, output, name) and new_ids.isEmpty():
+            return read_table(spark, output, name, records.schema)
+        is_first_attempt = begun.join(new_ids, "response_id", "left_semi").isEmpty()
+        append(new_ids, output, f"{name}_begun")
+        if is_first_attempt:
+            table = append(records, output, name, folders_by)
+        else:
+            table = append_new(records, output, name, ["response_id", *record_key], folders_by)
+        append(new_ids, output, f"{name}_loaded")
+        return table
+
+
 def ingest_video_feeds_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five weekly video feeds and return the stored records."""
     responses = Tables(spark, data_dir).api_responses

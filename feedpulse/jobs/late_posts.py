@@ -1,17 +1,25 @@
 """Keeping published daily post counts right when posts arrive days after their date."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedpulse.defaults import FIRST_DAY, POST_PERIOD
+from feedpulse.functions.times import report_dates
+from feedpulse.operators.days import on_each_day
+from feedpulse.operators.frames import no_rows
 from feedpulse.periods import days_between
 from feedpulse.plans.posting import daily_post_counts
-from feedpulse.scratch import materialize_measuring, scratch_folder
+from feedpulse.scratch import materialize, materialize_measuring, scratch_folder
+from feedpulse.sinks.keyed import KeyedTable
 from feedpulse.sinks.reports import ReportFolder, with_start_date
 from feedpulse.sources.tables import Tables
 
+_FIGURES = "total_posts bigint, organic_posts bigint, seeded_posts bigint"
+
 
 def delivered_by(posts: DataFrame, day: date) -> DataFrame:
     """The deliveries that had been fetched at the start of ``day``, that instant included."""
@@ -19,43 +27,75 @@ def delivered_by(posts: DataFrame, day: date) -> DataFrame:
 
 
 def refresh_daily_post_counts(
-    posts: DataFrame, bots: DataFrame, output: str, first: date, last: date
+    posts: DataFrame, bots: DataFrame, output: str, first: date, last: date, recheck: bool = False
 ) -> DataFrame:
     """Write the days whose post counts are missing or out of date, and leave the others alone.
 
+    Only the days with deliveries since their last check are counted again; all are if the bot list
+    has changed. ``recheck`` counts them all regardless, as is needed once deliveries have been
+    removed or added with an old ``fetched_at``.
+
     Returns the counts of every day as now published, with the ``total_before`` this run (null if
     the day had no output) and whether it was ``rewritten``.
     """
-    folder = ReportFolder(posts.sparkSession, output, "post_counts")
-    days = days_between(first, last)
-    counts = daily_post_counts(posts, bots, days)
-    figures = counts.drop("report_date").schema
+    spark, days = posts.sparkSession, days_between(first, last)
+    folder, figures = ReportFolder(spark, output, "post_counts"), StructType.fromDDL(_FIGURES)
+    checks = KeyedTable(
+        spark,
+        f"{output}/post_count_checks",
+        key="report_date date",
+        values="fetched_until timestamp_ntz, bots_digest bigint",
+    )
+    bot_ids = bots.select("user_id").distinct()
+    bots_digest = bot_ids.agg(F.bit_xor(F.xxhash64("user_id"))).first()[0] or 0
+    valid = checks.read().where(F.col("bots_digest") == bots_digest)
+    finished = [day for day in days if folder.is_finished(day)]
+    checked = dict(valid.where(F.col("report_date").isin(finished)).drop("bots_digest").collect())
+    due, fetched_until = _days_to_count(posts, days, {} if recheck else checked)
 
-    if finished := [day for day in days if folder.is_finished(day)]:
+    if finished:
         published = with_start_date(folder.read_periods(finished, figures), "report_date")
     else:
-        published = counts.limit(0)
-    as_one_value = F.struct(*figures.names)
-    before = published.select("report_date", as_one_value.alias("before"))
-    compared = counts.join(before, "report_date", "left").withColumns(
-        {
-            "total_before": F.col("before.total_posts"),
-            "rewritten": ~as_one_value.eqNullSafe(F.col("before")),
-        }
-    )
-    # The comparison is fixed before any of the files that it reads are replaced.
-    compared, stale = materialize_measuring(
-        compared, F.collect_list(F.when(F.col("rewritten"), F.col("report_date")))
-    )
-    folder.write_periods(compared.selectExpr("report_date AS period", *figures.names), stale)
+        published = no_rows(spark, StructType.fromDDL(f"report_date date, {_FIGURES}"))
+    # What was published is fixed before any of its files are replaced.
+    published = materialize(published)
+    stale = []
+    if due:
+        counts = daily_post_counts(posts, bots, due).subtract(published)
+        counts, stale = materialize_measuring(counts, F.collect_list("report_date"))
+        folder.write_periods(counts.withColumnRenamed("report_date", "period"), stale)
+    if fetched_until and any(checked.get(day) != fetched_until for day in days):
+        check = spark.range(1).select(_time(fetched_until), F.lit(bots_digest).cast("bigint"))
+        checks.upsert(
+            on_each_day(check.toDF("fetched_until", "bots_digest"), days), checks.next_batch
+        )
 
+    before = published.select("report_date", F.col("total_posts").alias("total_before"))
+    rewritten = F.col("report_date").isin(stale).alias("rewritten")
     return (
         with_start_date(folder.read_periods(days, figures), "report_date")
-        .join(compared.select("report_date", "total_before", "rewritten"), "report_date")
-        .select("report_date", "total_before", *figures.names, "rewritten")
+        .join(before, "report_date", "left")
+        .select("report_date", "total_before", *figures.names, rewritten)
     )
 
 
+def _days_to_count(
+    posts: DataFrame, days: Sequence[date], checked: dict[date, datetime]
+) -> tuple[list[date], datetime | None]:
+    """The days that were never checked or have had deliveries since, and the latest delivery."""
+    if not checked:
+        return list(days), posts.agg(F.max("fetched_at")).first()[0]
+    # The last pull that was seen is looked at again, as its files may still have been landing.
+    recent = posts.where(F.col("fetched_at") >= _time(min(checked.values())))
+    dated = recent.withColumn("report_date", F.explode(report_dates()))
+    touched, fetched_until = dated.agg(F.collect_set("report_date"), F.max("fetched_at")).first()
+    return [day for day in days if day not in checked or day in touched], fetched_until
+
+
+def _time(value: datetime) -> Column:
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
 def late_posts_period_rerun_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the counts known at the end of the reporting day, then take in the late posts."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "late-posts")

@@ -1,4 +1,4 @@
-"""Merging newer deliveries into stored tables of posts, names and follower counts."""
+"""Merging newer deliveries into stored tables of posts, names, tags and audiences."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -13,30 +13,41 @@ from feedpulse.plans.deliveries import latest_deliveries
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sinks.keyed import KeyedTable
 from feedpulse.sinks.tables import append_new
-from feedpulse.sources.exports import rejected_lines, user_name_lines
+from feedpulse.sources.exports import rejected_lines, tag_name_lines, user_name_lines
 from feedpulse.sources.responses import list_records
-from feedpulse.sources.tables import SCHEMAS, Tables
+from feedpulse.sources.tables import MERGED, SCHEMAS, Tables
+
+# An id range holds the ids that agree in this many leading bits, and at least 2**16 of them.
+_RANGE_BITS = 8
 
 
 def current_posts(spark: SparkSession, output: str) -> KeyedTable:
-    """The stored table with the current version of every post."""
+    """The stored table with the current version of every post, partitioned by range of ids."""
     key, _, values = SCHEMAS["posts"].partition(", ")
     values = f"{values}, first_fetched_at timestamp_ntz"
-    return KeyedTable(spark, f"{output}/current_posts", key, values)
+    path = f"{output}/{MERGED['posts']}"
+    return KeyedTable(spark, path, f"id_range bigint, {key}", values, partition_by="id_range")
 
 
 def merge_posts(deliveries: DataFrame, output: str, batch: int | None = None) -> DataFrame:
     """Insert new posts into ``current_posts`` and update known ones, as one batch.
 
     An older delivery never replaces a newer one, so neither the order nor a repetition of batches
-    matters. A numbered ``batch`` that has already been applied is skipped.
+    matters. A numbered ``batch`` that has already been applied is skipped. Ids rise with time, so a
+    batch touches few ranges, and it reads only those.
     """
     table = current_posts(deliveries.sparkSession, output)
-    versions = deliveries.withColumn("first_fetched_at", F.col("fetched_at"))
-    first_fetched_at = F.min("first_fetched_at").alias("first_fetched_at")
-    number = table.next_batch if batch is None else batch
-    table.merge(versions, number, lambda both: latest_deliveries(both, first_fetched_at))
-    return table.read()
+    id_range = _id_range()
+    versions = deliveries.dropna(subset="video_id").withColumns(
+        {"first_fetched_at": F.col("fetched_at"), "id_range": id_range}
+    )
+
+    def combine(both: DataFrame) -> DataFrame:
+        latest = latest_deliveries(both, F.min("first_fetched_at").alias("first_fetched_at"))
+        return latest.withColumn("id_range", id_range)
+
+    table.merge(versions, table.next_batch if batch is None else batch, combine)
+    return table.read().drop("id_range")
 
 
 def merge_post_history(posts: DataFrame, output: str, cuts: Sequence[date]) -> DataFrame:
@@ -50,27 +61,30 @@ def merge_post_history(posts: DataFrame, output: str, cuts: Sequence[date]) -> D
         if end is not None:
             deliveries = deliveries.where(F.col("fetched_at") < end)
         merge_posts(deliveries, output, batch)
-    return current_posts(posts.sparkSession, output).read()
+    return current_posts(posts.sparkSession, output).read().drop("id_range")
 
 
 def merge_user_names(user_names: DataFrame, export_lines: DataFrame, output: str) -> DataFrame:
     """Apply name exports to ``current_names``, which starts as a copy of ``user_names``.
 
-    A user's latest line replaces both names. Lines without a usable id are quarantined. Returns
-    every user with the ``action`` that was taken.
+    A user's latest line replaces both names, in whatever order runs see the lines. Lines without
+    a usable id are quarantined. Returns every user with the ``action`` that was taken.
     """
-    lines = user_name_lines(export_lines)
-    append_new(rejected_lines(lines, "user_id"), output, "user_names_quarantine", ["line_id"])
-    table = _stored_copy(user_names, f"{output}/current_names")
-    names = F.struct("first_name", "last_name")
-    stored = table.read().select("user_id", names.alias("old"))
-    latest = with_known_user(lines).groupBy("user_id").agg(F.max_by(names, "line_id").alias("new"))
-    merged = (
-        stored.join(latest, "user_id", "full")
-        .withColumn("new", F.coalesce("new", "old"))
-        .select("user_id", "new.*", _action(F.col("old").isNull(), "old", "new"))
-    )
-    return _apply(table, merged, "first_name", "last_name")
+    return _merge_lines("user_names", user_names, user_name_lines(export_lines), output)
+
+
+def merge_tag_names(tag_names: DataFrame, export_lines: DataFrame, output: str) -> DataFrame:
+    """Apply dictionary exports to ``current_tags``, which starts as a copy of ``tag_names``.
+
+    The rules are those of :func:`merge_user_names`.
+    """
+    return _merge_lines("tag_names", tag_names, tag_name_lines(export_lines), output)
+
+
+def merge_uninstalls(uninstalled_users: DataFrame, responses: DataFrame, output: str) -> DataFrame:
+    """Add the given users and those of the uninstall feed to ``uninstalled_users``, once each."""
+    both = uninstalled_users.union(list_records(responses, "uninstalls").select("user_id"))
+    return append_new(with_known_user(both).distinct(), output, "uninstalled_users", ["user_id"])
 
 
 def merge_follower_counts(
@@ -81,11 +95,11 @@ def merge_follower_counts(
     Users without a newer count keep theirs. Returns every user with their ``gain`` and ``action``.
     """
     table = _stored_copy(
-        greatest_per_user(user_followers, "follower_count"), f"{output}/current_followers"
+        "user_followers", greatest_per_user(user_followers, "follower_count"), output
     )
     stored = table.read().toDF("user_id", "old_count").withColumn("is_known", F.lit(True))
     pulled = greatest_per_user(list_records(responses, "followers"), "follower_count")
-    merged = (
+    merged = materialize(
         stored.join(pulled, "user_id", "full")
         .withColumn("follower_count", F.coalesce("follower_count", "old_count"))
         .select(
@@ -96,13 +110,38 @@ def merge_follower_counts(
             _action(F.col("is_known").isNull(), "old_count", "follower_count"),
         )
     )
-    return _apply(table, merged, "follower_count")
+    table.upsert(merged.where(F.col("action") != "unchanged"), table.next_batch)
+    return merged
+
+
+def _id_range() -> Column:
+    """The first id of a post's range. However ids are spread, there are under 13,000 ranges."""
+    width = f"int(log2(abs(double(video_id)) + 1)) + 1 - {_RANGE_BITS}"
+    return F.expr(f"video_id & shiftleft(-1L, greatest({width}, 16))")
+
+
+def _merge_lines(name: str, initial: DataFrame, lines: DataFrame, output: str) -> DataFrame:
+    """Merge export lines into a lookup that remembers the ``line_id`` which each row came from."""
+    key, *values = initial.columns
+    append_new(rejected_lines(lines, key), output, f"{name}_quarantine", ["line_id"])
+    table = _stored_copy(name, initial.withColumn("line_id", F.lit(None).cast("bigint")), output)
+    version = F.struct("line_id", F.struct(*values).alias("names"))
+    stored = table.read().select(key, version.alias("old"))
+    latest = lines.dropna(subset=key).groupBy(key).agg(F.max(version).alias("new"))
+    merged = materialize(
+        stored.join(latest, key, "full").withColumn("new", F.greatest("old", "new"))
+    )
+    changed = merged.where(~F.col("new").eqNullSafe(F.col("old")))
+    table.upsert(changed.select(key, "new.line_id", "new.names.*"), table.next_batch)
+    return merged.select(
+        key, "new.names.*", _action(F.col("old").isNull(), "old.names", "new.names")
+    )
 
 
-def _stored_copy(initial: DataFrame, path: str) -> KeyedTable:
-    """The table of users at ``path``, filled with ``initial`` only if it does not exist yet."""
-    values = ", ".join(f"{name} {kind}" for name, kind in initial.drop("user_id").dtypes)
-    table = KeyedTable(initial.sparkSession, path, "user_id bigint", values)
+def _stored_copy(name: str, initial: DataFrame, output: str) -> KeyedTable:
+    """A merged table, keyed by its first column and filled with ``initial`` only if it is new."""
+    key, *values = (f"{column} {kind}" for column, kind in initial.dtypes)
+    table = KeyedTable(initial.sparkSession, f"{output}/{MERGED[name]}", key, ", ".join(values))
     table.upsert(initial, batch=0)
     return table
 
@@ -113,13 +152,6 @@ def _action(is_new: Column, old: str, new: str) -> Column:
     return action.alias("action")
 
 
-def _apply(table: KeyedTable, merged: DataFrame, *values: str) -> DataFrame:
-    outcome = materialize(merged)
-    changed = outcome.where(F.col("action") != "unchanged")
-    table.upsert(changed.select("user_id", *values), table.next_batch)
-    return outcome
-
-
 def posts_upsert_latest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every post, merged from three batches of deliveries."""
     posts, cuts = Tables(spark, data_dir).posts, [LOOKBACK_START, POST_PERIOD.start]

@@ -8,7 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.defaults import POST_DAYS, REPORTS_END, TAG_DAYS, VIDEO_DAYS
+from feedpulse.defaults import (
+    HOUSE_CHANNEL,
+    MASTER_TAGS,
+    POST_DAYS,
+    REPORTS_END,
+    TAG_DAYS,
+    VIDEO_DAYS,
+)
 from feedpulse.functions.measures import total
 from feedpulse.operators.frames import stack
 from feedpulse.periods import Period
@@ -36,16 +43,21 @@ class NightlyReport(NamedTuple):
         return ReportFolder(self.rows.sparkSession, output, self.name)
 
 
-def nightly_reports(tables: Tables, end: date) -> list[NightlyReport]:
+def nightly_reports(
+    tables: Tables,
+    end: date,
+    house_channel: str = HOUSE_CHANNEL,
+    master_tags: Sequence[int] = MASTER_TAGS,
+) -> list[NightlyReport]:
     """The four reports whose periods run up to the start of ``end``. Nothing is written yet."""
-    videos, master_tags, posts = (Period.ending(end, n) for n in (VIDEO_DAYS, TAG_DAYS, POST_DAYS))
-    by_video = video_performance(tables.video_metrics, videos)
-    by_master_tag = tag_view_rates(tables.daily_views, tables.interests, master_tags)
+    videos, week, posts = (Period.ending(end, n) for n in (VIDEO_DAYS, TAG_DAYS, POST_DAYS))
+    by_video = video_performance(tables.video_metrics, videos, house_channel)
+    by_master_tag = tag_view_rates(tables.daily_views, tables.interests, week, master_tags)
     by_tag = tag_performance(tables.posts, tables.bots, tables.tag_names, posts)
     by_creator = top_creators(tables.posts, tables.bots, tables.user_names, posts)
     return [
         NightlyReport("video_performance", videos, videos.start, "engagement", by_video),
-        NightlyReport("tag_view_rates", master_tags, master_tags.label, "views", by_master_tag),
+        NightlyReport("tag_view_rates", week, week.label, "views", by_master_tag),
         NightlyReport("tag_performance", posts, posts.start, "engagement", by_tag),
         NightlyReport("top_creators_window", posts, posts.start, "n_posts", by_creator),
     ]

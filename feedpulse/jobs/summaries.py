@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from feedpulse.functions.times import on_calendar, utc_date
 from feedpulse.operators.accounts import with_known_user, without_users
 from feedpulse.plans.estimates import creator_sketch
-from feedpulse.scratch import scratch_folder
+from feedpulse.scratch import cached, scratch_folder
 from feedpulse.sinks.keyed import KeyedTable
 from feedpulse.sources.tables import Tables
 
 
-def store_daily_summaries(posts: DataFrame, bots: DataFrame, output: str) -> DataFrame:
-    """Keep in ``daily_creators`` each day's number of organic posts and a sketch of their authors.
+def store_daily_summaries(
+    posts: DataFrame, bots: DataFrame, output: str, batch: int, rebuild: bool = False
+) -> DataFrame:
+    """Add a batch of posts to ``daily_creators``: each day's organic posts and a sketch of authors.
 
-    The days that occur in ``posts`` are replaced. The others stay, even after their posts have
-    been archived.
+    Late posts add to their day, even after its earlier posts have been archived. Batches are
+    numbered in ascending order, and a number that has been applied before changes nothing. With
+    ``rebuild``, the days that occur in ``posts`` are replaced instead.
     """
     table = KeyedTable(
         posts.sparkSession,
@@ -28,7 +31,12 @@ def store_daily_summaries(posts: DataFrame, bots: DataFrame, output: str) -> Dat
         .groupBy(utc_date().alias("day"))
         .agg(F.count("*").alias("n_posts"), creator_sketch().alias("creators"))
     )
-    table.upsert(summaries, table.next_batch)
+    if rebuild:
+        table.upsert(summaries, batch)
+    else:
+        united = F.sum("n_posts").alias("n_posts"), F.hll_union_agg("creators").alias("creators")
+        with cached(summaries):
+            table.merge(summaries, batch, lambda both: both.groupBy("day").agg(*united))
     return table.read()
 
 
@@ -52,4 +60,4 @@ def active_creators_rollup(summaries: DataFrame) -> DataFrame:
 def approx_active_creators_rollup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active creators per day, week and month, from stored daily summaries alone."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "summaries")
-    return active_creators_rollup(store_daily_summaries(tables.posts, tables.bots, output))
+    return active_creators_rollup(store_daily_summaries(tables.posts, tables.bots, output, batch=0))

@@ -1,7 +1,9 @@
 """Steps for reports that have one row, or one output, for every day of a range."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +13,16 @@ from feedpulse.periods import Period
 
 
 def by_report_date(posts: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Put each post under every ``report_date``, from the first to the last day, that covers it."""
-    first, last = min(days), max(days)
-    covered = posts.where(Period.of_days(first, last).closed())
-    dated = covered.withColumn("report_date", F.explode(report_dates()))
-    return dated.where(F.col("report_date").between(first, last))
+    """Put each post under every one of the days that covers it, as its ``report_date``.
+
+    Each run of consecutive days becomes one range filter, which reaches the file scan.
+    """
+    wanted, one_day = set(days), timedelta(1)
+    firsts = sorted(day for day in wanted if day - one_day not in wanted)
+    lasts = sorted(day for day in wanted if day + one_day not in wanted)
+    covered = reduce(or_, (Period.of_days(*run).closed() for run in zip(firsts, lasts)))
+    dated = posts.where(covered).withColumn("report_date", F.explode(report_dates()))
+    return dated.where(F.col("report_date").isin(*days))
 
 
 def on_each_day(rows: DataFrame, days: Sequence[date]) -> DataFrame:

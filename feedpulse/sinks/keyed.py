@@ -17,15 +17,24 @@ class KeyedTable:
     A batch writes only the rows that it changes, to a folder of its own, and readers take each
     key from the newest finished folder. So a stop at any point leaves the previous state readable,
     and a batch that is replayed is recognized by its number. After ``compact_after`` batches the
-    whole table is written out again, which keeps reads short. Folders before that snapshot are no
-    longer read, and are left to the storage's retention rules.
+    rows are written out again, which keeps reads short. Folders before that snapshot are no longer
+    read, and are left to the storage's retention rules.
+
+    ``partition_by`` names a key column with few values, a date or a number. A batch then reads and
+    compacts only the partitions that it touches.
 
     ``key`` and ``values`` declare the columns in DDL. Keys must not be null, and only one job may
     write to a table at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str, values: str, compact_after: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        values: str,
+        compact_after: int = 20,
+        partition_by: str | None = None,
     ):
         self._spark = spark
         self._path = path
@@ -33,45 +42,44 @@ class KeyedTable:
         self._schema = StructType.fromDDL(f"{key}, {values}")
         self._stored_columns = f"{key}, {values}, batch bigint"
         self._compact_after = compact_after
+        self._partition_by = partition_by
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
-        """An existing table, with the key and columns that its files declare."""
-        parts = _current_parts(spark, path)
-        if not parts:
+        """An existing table, with the key, columns and partitions that its files declare."""
+        batches = _finished_batches(spark, path)
+        if not batches:
             raise FileNotFoundError(f"no finished batch has been written to {path}")
-        fields = spark.read.parquet(f"{path}/{parts[0]}").drop("batch").schema
+        declaring = "columns" if files.exists(spark, f"{path}/columns") else batches[-1]
+        fields = spark.read.parquet(f"{path}/{declaring}").drop("batch").schema
         key = StructType([field for field in fields if field.metadata["is_key"]])
         values = StructType([field for field in fields if not field.metadata["is_key"]])
-        return cls(spark, path, key.toDDL(), values.toDDL())
+        partition_by = next((field.name for field in key if field.metadata.get("partitions")), None)
+        return cls(spark, path, key.toDDL(), values.toDDL(), partition_by=partition_by)
 
     @property
     def next_batch(self) -> int:
         """The number after that of the last finished batch; 0 for a new table."""
-        parts = _current_parts(self._spark, self._path)
-        return int(parts[-1].partition("-")[0]) + 1 if parts else 0
+        batches = _finished_batches(self._spark, self._path)
+        return int(batches[-1].partition("-")[0]) + 1 if batches else 0
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of key columns in ``matching``."""
-        parts = _current_parts(self._spark, self._path)
-        if not parts:
-            return no_rows(self._spark, self._schema)
-        snapshot = self._scan(parts[:1], matching).drop("batch")
-        if len(parts) == 1:
-            return snapshot
-        changes = self._scan(parts[1:], matching)
-        newest = F.max_by(F.struct(*self._schema.names), "batch").alias("newest")
-        changed = changes.groupBy(*self._key).agg(newest).select("newest.*")
-        return changed.unionByName(snapshot.join(changes, self._key, "left_anti"))
+        histories = self._histories()
+        if histories and matching is not None and self._partition_by in matching.columns:
+            values = matching.select(F.col(self._partition_by).cast("string")).distinct().collect()
+            touched = {f"part={value}" for [value] in values}
+            histories = {name: histories[name] for name in histories.keys() & touched}
+        return self._current_rows(list(histories.values()), matching)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace these rows, one per key, unless the batch has been applied before."""
-        if batch < self.next_batch:
+        next_batch = self.next_batch
+        if batch < next_batch:
             return
-        parts = _current_parts(self._spark, self._path)
-        self._write(rows, batch, "changes" if parts else "snapshot")
-        if len(parts) >= self._compact_after:
-            self._write(self.read(), batch, "snapshot")
+        self._write(rows, batch, "changes" if next_batch else "snapshot")
+        if long := [each for each in self._histories().values() if len(each) > self._compact_after]:
+            self._write(self._current_rows(long), batch, "snapshot")
 
     def merge(
         self,
@@ -84,8 +92,9 @@ class KeyedTable:
 
         Rows match on the whole key, or on the part of it that ``on`` names.
         """
-        stored = self.read(matching=rows.select(*(on or self._key)).distinct())
-        self.upsert(combine(stack([rows, stored])), batch)
+        if batch >= self.next_batch:
+            stored = self.read(matching=rows.select(*(on or self._key)).distinct())
+            self.upsert(combine(stack([rows, stored])), batch)
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add the values of these rows to the stored values of their keys."""
@@ -93,25 +102,61 @@ class KeyedTable:
         with cached(rows):
             self.merge(rows, batch, lambda both: both.groupBy(*self._key).agg(*sums))
 
-    def _scan(self, parts: Sequence[str], matching: DataFrame | None) -> DataFrame:
+    def _histories(self) -> dict[str, list[str]]:
+        """For each partition, the folders of its newest snapshot and of the changes after it."""
+        folders = _finished_batches(self._spark, self._path)
+        if self._partition_by:
+            finished, nested = set(folders), files.nested_folders(self._spark, self._path, "part=*")
+            folders = [folder for folder in nested if folder.partition("/")[0] in finished]
+        histories = {}
+        for folder in folders:
+            batch, _, partition = folder.partition("/")
+            earlier = [] if batch.endswith("-snapshot") else histories.get(partition, [])
+            histories[partition] = [*earlier, folder]
+        return histories
+
+    def _current_rows(
+        self, histories: Sequence[Sequence[str]], matching: DataFrame | None = None
+    ) -> DataFrame:
+        if not histories:
+            return no_rows(self._spark, self._schema)
+        snapshot = self._scan([history[0] for history in histories], matching).drop("batch")
+        later = [folder for history in histories for folder in history[1:]]
+        if not later:
+            return snapshot
+        changes = self._scan(later, matching)
+        newest = F.max_by(F.struct(*self._schema.names), "batch").alias("newest")
+        changed = changes.groupBy(*self._key).agg(newest).select("newest.*")
+        return changed.unionByName(snapshot.join(changes, self._key, "left_anti"))
+
+    def _scan(self, folders: Sequence[str], matching: DataFrame | None) -> DataFrame:
         reader = self._spark.read.schema(self._stored_columns)
-        rows = reader.parquet(*(f"{self._path}/{part}" for part in parts))
+        rows = reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         return rows.select(*self._schema.names, "batch")
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         columns = [
-            F.col(name).alias(name, metadata={"is_key": name in self._key})
+            F.col(name).alias(
+                name,
+                metadata={"is_key": name in self._key, "partitions": name == self._partition_by},
+            )
             for name in self._schema.names
         ]
-        numbered = rows.select(*columns, F.lit(batch).cast("bigint").alias("batch"))
-        writer = numbered.write.options(**files.LEAVE_MARKER)
-        writer.parquet(f"{self._path}/{batch:012}-{kind}", mode="overwrite")
-
-
-def _current_parts(spark: SparkSession, path: str) -> list[str]:
-    """The folders of the newest snapshot and of the changes after it."""
-    parts = files.finished_folders(spark, path)
-    snapshots = [place for place, part in enumerate(parts) if part.endswith("-snapshot")]
-    return parts[snapshots[-1] :] if snapshots else []
+        rows, folders_by = rows.select(*columns, F.lit(batch).cast("bigint").alias("batch")), None
+        if self._partition_by:
+            # A partitioned write of no rows leaves no file from which to learn the columns.
+            if not files.exists(self._spark, f"{self._path}/columns/{files.FINISHED}"):
+                self._save(no_rows(self._spark, self._schema).select(*columns), "columns")
+            rows = rows.withColumn("part", F.col(self._partition_by)).hint("rebalance", "part")
+            folders_by = "part"
+        self._save(rows, f"{batch:012}-{kind}", folders_by)
+
+    def _save(self, rows: DataFrame, folder: str, folders_by: str | None = None) -> None:
+        writer = rows.write.options(**files.LEAVE_MARKER)
+        writer.parquet(f"{self._path}/{folder}", "overwrite", folders_by)
+
+
+def _finished_batches(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in files.finished_folders(spark, path) if name[0].isdigit()]

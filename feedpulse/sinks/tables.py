@@ -14,9 +14,14 @@ from feedpulse import files
 from feedpulse.operators.frames import no_rows
 
 
+def has_table(spark: SparkSession, output: str, name: str) -> bool:
+    """Whether anything has been written to the table ``name``."""
+    return files.exists(spark, _path(output, name))
+
+
 def read_table(spark: SparkSession, output: str, name: str, schema: StructType) -> DataFrame:
     """These columns of the table ``name``; no rows if nothing has been written to it yet."""
-    if not files.exists(spark, _path(output, name)):
+    if not has_table(spark, output, name):
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(_path(output, name)).select(*schema.names)
 
@@ -36,17 +41,21 @@ def append_new(
     next one. Only one load may write to a table at a time.
     """
     spark, schema = rows.sparkSession, rows.schema
-    if files.exists(spark, _path(output, name)):
+    if has_table(spark, output, name):
         rows = rows.join(read_table(spark, output, name, schema), list(key), "left_anti")
+    return append(rows.select(*schema.names), output, name, folders_by)
+
+
+def append(rows: DataFrame, output: str, name: str, folders_by: str | None = None) -> DataFrame:
+    """Add all these rows to the table ``name``, and return the whole table."""
     if folders_by:
         # Gives each folder files of a useful size, and splits a busy one between tasks.
         rows = rows.hint("rebalance", folders_by)
     # Writes with the same attempt number share a staging folder, so this one would also publish
     # whatever the finished tasks of a killed load have left there.
     own_staging = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-    writer = rows.select(*schema.names).write.options(**own_staging)
-    writer.parquet(_path(output, name), "append", folders_by)
-    return read_table(spark, output, name, schema)
+    rows.write.options(**own_staging).parquet(_path(output, name), "append", folders_by)
+    return read_table(rows.sparkSession, output, name, rows.schema)
 
 
 def append_batch(rows: DataFrame, output: str, name: str, batch: int) -> None:

@@ -7,11 +7,16 @@ kept exactly as it is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedpulse import files
 from feedpulse.functions.evaluation import computed_once
 from feedpulse.operators.frames import stack_labelled
+from feedpulse.operators.skew import join_lookup
+from feedpulse.scratch import materialize
+
+EXPORT_KINDS = ("tag_names", "user_names", "login_interests", "anonymous_interests")
 
 _DIALECT = {"escape": '"', "nullValue": "NULL", "mode": "PERMISSIVE"}
 
@@ -37,6 +42,39 @@ def read_interests_csv(spark: SparkSession, login: str, anonymous: str) -> DataF
     return stack_labelled("audience", parts).where(F.col("tags_text").isNotNull())
 
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the CSV files under ``folder``, with its file and its place there from 1.
+
+    A file's name must begin with its ``export_kind``, as in ``2018-11-26/user_names_1.csv``; other
+    files are passed over. A large file is read by many tasks, of which only the line counts meet.
+    """
+    pattern = "{" + ",".join(EXPORT_KINDS) + "}*.csv"
+    landed = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    lines = materialize(
+        landed.select(
+            files.relative_path(spark, folder).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = (
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
+        .select("file_name", "split", (so_far - F.col("last_row")).alias("shift"))
+    )
+    kind = F.regexp_extract("file_name", f"({'|'.join(EXPORT_KINDS)})[^/]*$", 1)
+    return join_lookup(lines, materialize(shifts), "file_name", "split").select(
+        kind.alias("export_kind"),
+        "file_name",
+        "landed_at",
+        (F.col("row") + F.col("shift")).alias("line_no"),
+        "line_text",
+    )
+
+
 def tag_name_lines(export_lines: DataFrame) -> DataFrame:
     """Dictionary lines below the header, with ``tag_id`` (null if unusable) and ``tag_name``."""
     is_record = (F.col("export_kind") == "tag_names") & (F.col("line_no") != 1)

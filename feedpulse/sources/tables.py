@@ -1,11 +1,16 @@
 """The typed input tables."""
 
+from collections.abc import Sequence
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from feedpulse import files
+from feedpulse.defaults import FIXED_BOT_IDS
 from feedpulse.operators.accounts import bot_listings
+from feedpulse.sinks.keyed import KeyedTable
 
 SCHEMAS = {
     "posts": (
@@ -32,6 +37,14 @@ SCHEMAS = {
     ),
 }
 
+# The folders in which the merge jobs keep their version of a table.
+MERGED = {
+    "posts": "current_posts",
+    "user_names": "current_names",
+    "user_followers": "current_followers",
+    "tag_names": "current_tags",
+}
+
 FILES_PER_BATCH = 1000
 
 
@@ -39,14 +52,23 @@ class Tables:
     """The inputs in one folder, each a Parquet file or folder called ``<table>.parquet``.
 
     Every name in ``SCHEMAS`` is an attribute, such as ``tables.posts``, and only the tables that
-    are used have to exist. A keyword argument supplies a table from elsewhere, for example
-    ``Tables(spark, folder, bot_accounts=spark.table("staff.accounts"))``.
+    are used have to exist. Where a merge job has stored its version in the folder, that is read
+    instead. A keyword argument supplies a table from elsewhere, for example
+    ``Tables(spark, folder, bot_accounts=spark.table("staff.accounts"))``. ``seeded_ids`` count as
+    bots whether or not the account table lists them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **supplied: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        seeded_ids: Sequence[int] = FIXED_BOT_IDS,
+        **supplied: DataFrame,
+    ):
         if unknown := supplied.keys() - SCHEMAS.keys():
             raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
         self.spark = spark
+        self.seeded_ids = seeded_ids
         self._folder = folder
         self._supplied = supplied
 
@@ -55,12 +77,17 @@ class Tables:
             raise AttributeError(f"there is no table called {name!r}")
         if name in self._supplied:
             return self._supplied[name]
-        return _read_declared(self.spark.read, self._path(name), name)
+        path = self._path(name)
+        if name in MERGED:
+            with suppress(FileNotFoundError):
+                merged = KeyedTable.open(self.spark, f"{self._folder}/{MERGED[name]}").read()
+                return merged.select(*StructType.fromDDL(SCHEMAS[name]).names)
+        return _read_declared(self.spark.read, path, name)
 
     @property
     def bots(self) -> DataFrame:
         """All seeded accounts: the account table and the fixed ids."""
-        return bot_listings(self.bot_accounts)
+        return bot_listings(self.bot_accounts, self.seeded_ids)
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of the files that land in it, in batches of bounded size."""

@@ -1,7 +1,9 @@
 """Posting sessions: each account's posts, grouped into sittings as they arrive.
 
 Spark's own session windows need a watermark, which would drop late posts. Here a batch is reduced
-to spans of time, and those are merged with the stored sessions of the same accounts.
+to spans of time, and those are merged with the stored sessions of the same accounts. Sessions are
+stored cut at midnight and partitioned by day, so a batch reads only the days that it has posts for.
+The pieces are joined when the table is read.
 """
 
 from functools import partial
@@ -9,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.times import on_calendar, utc_timestamp
+from feedpulse.functions.times import on_calendar, utc_date, utc_timestamp
 from feedpulse.operators.accounts import with_known_user
 from feedpulse.periods import MINUTE_MS
-from feedpulse.scratch import scratch_folder
+from feedpulse.scratch import cached, scratch_folder
 from feedpulse.sinks.keyed import KeyedTable
 from feedpulse.sources.tables import Tables
 from feedpulse.streaming.runner import run_stream
@@ -29,21 +31,24 @@ def stream_posting_sessions(
     table = KeyedTable(
         posts.sparkSession,
         f"{output}/posting_sessions",
-        key="user_id bigint, start_ms bigint",
+        key="day date, user_id bigint, start_ms bigint",
         values="end_ms bigint, n_posts bigint",
+        partition_by="day",
     )
 
     def merge(batch: DataFrame, number: int) -> None:
-        table.merge(_spans(batch, gap_ms), number, partial(_sessions, gap_ms), on=["user_id"])
+        with cached(_spans(batch, gap_ms)) as spans:
+            table.merge(spans, number, partial(_daily_sessions, gap_ms), on=["day", "user_id"])
 
     times = with_known_user(posts.where(on_calendar())).select("user_id", "publish_ms")
     run_stream(times, output, "posting_sessions", merge, every)
     return (
-        table.read()
-        .where(F.col("n_posts") > 0)
+        _with_session(table.read(), gap_ms, "user_id")
+        .groupBy("user_id", "session_ms")
+        .agg(F.max("end_ms").alias("end_ms"), F.sum("n_posts").alias("n_posts"))
         .select(
             "user_id",
-            utc_timestamp("start_ms").alias("session_start"),
+            utc_timestamp("session_ms").alias("session_start"),
             utc_timestamp("end_ms").alias("session_end"),
             "n_posts",
         )
@@ -56,27 +61,34 @@ def _spans(posts: DataFrame, gap_ms: int) -> DataFrame:
     The calendar therefore bounds the rows of an account, however much it posts.
     """
     slot = F.floor(F.col("publish_ms") / gap_ms).alias("slot")
-    return posts.groupBy("user_id", slot).agg(
+    return posts.groupBy(utc_date().alias("day"), "user_id", slot).agg(
         F.min("publish_ms").alias("start_ms"),
         F.max("publish_ms").alias("end_ms"),
         F.count("*").alias("n_posts"),
     )
 
 
-def _sessions(gap_ms: int, spans: DataFrame) -> DataFrame:
-    """Merge new spans and stored sessions (which have no ``slot``) into the rows to store.
-
-    A stored session that is absorbed by an earlier start stays behind with no posts.
-    """
-    in_order = Window.partitionBy("user_id").orderBy("start_ms")
+def _with_session(spans: DataFrame, gap_ms: int, *by: str) -> DataFrame:
+    """Add ``session_ms``, the start of the session that each span with posts belongs to."""
+    in_order = Window.partitionBy(*by).orderBy("start_ms")
     reached_ms = F.max("end_ms").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     opens_session = F.coalesce(F.col("start_ms") - reached_ms > gap_ms, F.lit(True))
-    session = Window.partitionBy("user_id", "session_ms")
-    leads, is_new = F.col("start_ms") == F.col("session_ms"), F.col("slot").isNotNull()
     return (
         spans.where(F.col("n_posts") > 0)
         .withColumn("opening_ms", F.when(opens_session, F.col("start_ms")))
         .withColumn("session_ms", F.max("opening_ms").over(in_order))
+    )
+
+
+def _daily_sessions(gap_ms: int, spans: DataFrame) -> DataFrame:
+    """Merge new spans and stored sessions (which have no ``slot``) into the rows to store.
+
+    A stored session that is absorbed by an earlier start stays behind with no posts.
+    """
+    session = Window.partitionBy("day", "user_id", "session_ms")
+    leads, is_new = F.col("start_ms") == F.col("session_ms"), F.col("slot").isNotNull()
+    return (
+        _with_session(spans, gap_ms, "day", "user_id")
         .withColumns(
             {
                 "end_ms": F.max("end_ms").over(session),
@@ -85,7 +97,7 @@ def _sessions(gap_ms: int, spans: DataFrame) -> DataFrame:
             }
         )
         .where(F.col("has_changed") & (leads | ~is_new))
-        .select("user_id", "start_ms", "end_ms", "n_posts")
+        .select("day", "user_id", "start_ms", "end_ms", "n_posts")
         .distinct()
     )
 

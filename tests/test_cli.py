@@ -64,6 +64,43 @@ def test_daily_ugc_from_files(spark, landed, out, tmp_path):
         assert csv_records(f"{out}/{report}/period=2018-11-05") == [record]
 
 
+@pytest.mark.parametrize(
+    "steps",
+    [
+        "files-to-reports",
+        "ingest-videos ingest-views ingest-posts ingest-interests merge-names merge-tags nightly",
+    ],
+    ids=["one job", "step by step"],
+)
+def test_from_landed_files_to_the_nightly_reports(spark, landed, out, tmp_path, steps):
+    exports = {
+        "tag_names": 'tag_id,tag_name\n30,old\n30,"a, b"\n',
+        "user_names": "6,Mira,NULL\n",
+        "login_interests": '"[30, 31]"\n',
+        "anonymous_interests": "30\n",
+    }
+    for kind, text in exports.items():
+        write_text(tmp_path / f"exports/2018-11-05/{kind}.csv", text)
+    places = [*landed[:2], "--output", out]
+    export_files = ["--export-files", str(tmp_path / "exports")]
+    settings = "--end 2018-11-06 --house-channel ours --master-tags 30 --seeded-ids 9".split()
+    *loads, last = steps.split()
+    for load in loads:
+        main([load, *places, *(export_files if load in loads[3:] else [])])
+    frame(spark, "bot_accounts", []).createOrReplaceTempView("nobody")
+    settings += ["--bot-table", "nobody"]
+    main([last, *places, *settings, *(["--input", out] if loads else export_files)])
+
+    expected = {
+        "video_performance/period=2018-11-03": ["8", "2", "0", "0", "0", "18", "image"],
+        "tag_view_rates/period=2018-10-31_to_2018-11-06": ["30", "8", "1", "2", "8.0", "4.0"],
+        "tag_performance/period=2018-11-05": ["30", "a, b", "3", "6", "0", "0", "0", "6"],
+        "top_creators_window/period=2018-11-05": ["6", "1", "Mira", ""],
+    }
+    for report, ending in expected.items():
+        assert [record[-len(ending) :] for record in csv_records(f"{out}/{report}")] == [ending]
+
+
 def test_response_files_are_streamed_as_they_land(spark, landed, out):
     command = ["stream-responses", *landed[:2], "--output", out]
     main(command)

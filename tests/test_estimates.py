@@ -47,12 +47,18 @@ def test_creators_per_day_week_and_month(spark, folder):
     assert_counts_close(found, ask(folder, exact))
 
 
-def test_stored_days_outlive_their_posts(spark, out):
-    for day, users in [("2018-11-05", [5, 6]), ("2018-11-06", [9]), ("2018-11-06", [6, 7, 7])]:
+def test_late_posts_add_to_an_archived_day_once_and_only_a_rebuild_replaces_it(spark, out):
+    def week_after(batch, day, users, rebuild=False):
         t = tables_of(spark, posts=[post(1, user, day) for user in users])
-        stored = summaries.store_daily_summaries(t.posts, t.bots, out)
-    weeks = summaries.active_creators_rollup(stored).where("grain = 'week'")
-    assert rows(weeks) == [("week", date(2018, 11, 5), 5, 3)]
+        stored = summaries.store_daily_summaries(t.posts, t.bots, out, batch, rebuild)
+        [week] = rows(summaries.active_creators_rollup(stored).where("grain = 'week'"))
+        assert week[1] == date(2018, 11, 5)
+        return week[2:]
+
+    assert week_after(0, "2018-11-05", [5, 6] * 25) == (50, 2)
+    assert week_after(1, "2018-11-05", [9]) == week_after(1, "2018-11-05", [9]) == (51, 3)
+    assert week_after(2, "2018-11-06", [6, 7]) == (53, 4)
+    assert week_after(3, "2018-11-05", [7], rebuild=True) == (3, 2)
 
 
 def test_audience_quantiles(spark, folder):

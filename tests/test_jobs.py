@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from feedpulse.defaults import LOOKBACK_START, POST_PERIOD, REPORTS_END, TAG_PERIOD, VIDEO_PERIOD
 from feedpulse.jobs import backfills, ingest, late_posts, merges, nightly, reports, validation
+from feedpulse.jobs.end_to_end import files_to_reports
 from feedpulse.periods import Period
 from feedpulse.sinks.reports import ReportFolder
 from feedpulse.sources.responses import list_records
 from feedpulse.sources.tables import SCHEMAS, Tables
 from tests.support import (
+    ask,
     assert_matches_sql,
     bag,
     csv_records,
@@ -89,6 +91,27 @@ def test_a_nightly_run_resumes_wherever_it_stopped(spark, t, awkward_folder, out
         assert_matches_sql(written, report.name, awkward_folder)
 
 
+def test_the_whole_job_reports_on_what_it_stored_and_a_rerun_changes_nothing(
+    spark, t, awkward_folder, out, tmp_path
+):
+    first = bag(files_to_reports(t, out, REPORTS_END))
+    assert bag(files_to_reports(t, out, REPORTS_END)) == first
+
+    stored, plain = Tables(spark, f"{out}/tables"), tmp_path / "plain"
+    untouched = ("bot_accounts", "user_following", "api_responses", "export_lines")
+    for name in SCHEMAS:
+        getattr(t if name in untouched else stored, name).write.parquet(f"{plain}/{name}.parquet")
+    for report in nightly.nightly_reports(t, REPORTS_END):
+        written = report.folder(out).read(report.label, report.rows.schema)
+        assert_matches_sql(written, report.name, plain)
+        assert sum(row[0] == report.name for row in first) == written.count() > 0
+    post_ids = """
+        SELECT video_id FROM posts
+        UNION SELECT video_id FROM listed_records WHERE endpoint = 'posts'
+    """
+    assert [(None,), *bag(stored.posts, "video_id")] == bag(ask(awkward_folder, post_ids))
+
+
 def test_a_backfill_completes_missing_days_and_leaves_the_rest(spark, t, out, tmp_path):
     folder = ReportFolder(spark, out, "tag_performance")
     backfills.backfill_tag_performance(t, out, date(2018, 11, 21), date(2018, 11, 21))
@@ -211,7 +234,7 @@ def test_a_stopped_history_merge_goes_on_with_the_unfinished_batch(spark, t, awk
     finished = file_states(out)
     with stopped():
         merges.merge_post_history(failing(t.posts), out, cuts)
-    assert bag(merges.current_posts(spark, out).read()) == first_batch
+    assert bag(merges.current_posts(spark, out).read().drop("id_range")) == first_batch
     resumed = merges.merge_post_history(t.posts, out, cuts)
     assert_matches_sql(resumed, "posts_upsert_latest", awkward_folder)
     assert finished.items() <= file_states(out).items()
