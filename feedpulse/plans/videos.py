@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.defaults import HOUSE_CHANNEL, MASTER_TAGS, VIDEO_PERIOD, VIDEO_WEIGHTS
-from feedpulse.functions.measures import video_engagement
+from feedpulse.functions.measures import or_zero, video_engagement
 from feedpulse.functions.tags import tags_among
 from feedpulse.functions.times import utc_timestamp
 from feedpulse.operators.distributions import exact_median, with_running_counts
+from feedpulse.operators.frames import stack_labelled
 from feedpulse.operators.ranking import top_per_group
 from feedpulse.operators.tag_counts import explode_tags
 from feedpulse.periods import Period, midnight_ms
@@ -115,6 +116,30 @@ def top_videos_per_master_tag(
     )
 
 
+def video_view_momentum(daily_views: DataFrame, video_metrics: DataFrame) -> DataFrame:
+    """Each video's views of the day against those of the week; null where a feed lacks the video.
+
+    A video is ``gaining`` if the day holds more than a seventh of the week's views, and
+    ``inconsistent`` if it holds more than all of them.
+    """
+    feeds = {
+        "day_views": daily_views.dropna(subset="video_id"), "week_views": view_rows(video_metrics)
+    }
+    sums = [
+        F.sum(F.when(F.col("feed") == name, or_zero("metric_count"))).alias(name) for name in feeds
+    ]
+    day, week = map(F.col, feeds)
+    status = (
+        F.when(week.isNull(), "daily_only")
+        .when(day.isNull(), "weekly_only")
+        .when(day > week, "inconsistent")
+        .when(day * 7 > week, "gaining")
+        .otherwise("not_gaining")
+    )
+    per_video = stack_labelled("feed", feeds).groupBy("video_id").agg(*sums)
+    return per_video.withColumns({"day_share": F.try_divide(day, week), "status": status})
+
+
 def _describe(views: DataFrame, *extra: Column) -> DataFrame:
     """One row per video. Of disagreeing rows the latest wins, and then the greatest text."""
     description = F.struct("publish_ms", "title", "channel_name", *extra)
@@ -146,3 +171,9 @@ def top_videos_per_master_tag_query(spark: SparkSession, data_dir: str) -> DataF
     """The ten most engaging videos of every master tag."""
     tables = Tables(spark, data_dir)
     return top_videos_per_master_tag(tables.video_metrics, tables.tag_names)
+
+
+def video_view_momentum_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which videos are gaining views now, and where the daily and weekly feeds disagree."""
+    tables = Tables(spark, data_dir)
+    return video_view_momentum(tables.daily_views, tables.video_metrics)
