@@ -1,9 +1,12 @@
-"""Finding a few similar sets for every set, exactly and without comparing all pairs.
+"""Finding a few similar sets for every set, without comparing all pairs.
 
-Items are ordered rarest first. Two similar sets can pass over only a few items each on the way to
-their first common item, their second, and so on. A *bucket* holds the sets that could have one
-given sequence of first common items. A crowded bucket is split by one more item for as long as that
-saves work, so common items never decide who meets.
+Sets meet in *buckets*, and a crowded bucket is split into finer ones for as long as that saves
+work. No setting depends on the number of sets.
+
+Small sets are bucketed exactly. With their items ordered rarest first, two similar sets can pass
+over only a few items each on the way to their first common item, their second, and so on. A bucket
+holds the sets that could have one given sequence of first common items, so popular items never
+decide who meets. Large sets have too many such sequences, and use MinHash values in their place.
 
 What stays crowded is mostly near copies. There a set first meets a handful of others, and looks
 further, up to the whole bucket, only while it lacks partners.
@@ -19,11 +22,18 @@ from feedpulse.scratch import Workspace, materialize
 # A pair meets in the size class of its smaller set. Each class spans this factor.
 _CLASS_RATIO = 1.5
 
+# The classes from this one on, which begins at 12 items, are bucketed by MinHash.
+_FIRST_HASHED_CLASS = 6
+
+# The number of MinHash buckets that a set enters and the values that name each: at first, and at
+# every split. However often buckets are split, sets with a similarity of 0.5 meet in 95% of cases.
+_FIRST_BANDS, _FINER_BANDS = (30, 3), (7, 2)
+
 # What it costs to put a set into one more bucket, in comparisons.
 _ENTRY_COST = 1
 
 # How many members of a bucket a set meets at first, and the growth from pass to pass.
-_FIRST_REACH = 256
+_FIRST_REACH = 64
 _REACH_GROWTH = 32
 
 # Buckets are cut into cells of at most about this many members, which are the unit of a join.
@@ -38,10 +48,11 @@ _SLACK = 1e-9
 
 
 def similar_sets(holdings: DataFrame, min_jaccard: float, k: int, min_size: int = 1) -> DataFrame:
-    """``k`` partners for each set of at least ``min_size`` items, or all if it has fewer.
+    """Up to ``k`` partners for each set of at least ``min_size`` items.
 
     ``holdings`` has one row per ``id`` and ``item``. Returns ``id``, ``other_id``, ``n_shared`` and
-    the exact ``jaccard``. Of more than ``k`` partners, a set gets the closest that it has met.
+    the exact ``jaccard``. Of more than ``k`` partners, a set gets the closest that it has met. The
+    only possible error is a missed pair of large sets, which is rare from a similarity of 0.5 on.
     """
     if not 0 < min_jaccard < 1:
         raise ValueError(f"min_jaccard must lie in (0, 1), not {min_jaccard}")
@@ -123,9 +134,12 @@ def _class_entries(sets: DataFrame, min_jaccard: float) -> DataFrame:
     smallest = F.ceil(size * min_jaccard - _SLACK)
     partner = F.greatest(smallest, F.ceil(F.pow(_CLASS_RATIO, size_class) - _SLACK))
     classes = F.explode(F.sequence(class_of(smallest), class_of(size)))
+    is_hashed = size_class >= _FIRST_HASHED_CLASS
+    buckets = F.when(is_hashed, _bands(size_class, *_FIRST_BANDS)).otherwise(F.array(size_class))
     return sets.withColumn("size_class", classes).select(
         *sets.columns,
-        F.xxhash64(size_class).alias("bucket"),
+        F.explode(buckets).alias("bucket"),
+        is_hashed.alias("is_hashed"),
         (size_class == class_of(size)).alias("in_class"),
         F.ceil((size + partner) * (min_jaccard / (1 + min_jaccard)) - _SLACK).alias("needed"),
         F.lit(_FIRST_REACH).cast("bigint").alias("reach"),
@@ -133,29 +147,46 @@ def _class_entries(sets: DataFrame, min_jaccard: float) -> DataFrame:
     )
 
 
+def _bands(seed: Column, n_bands: int, n_values: int) -> Column:
+    """Names of buckets, each made from some MinHash values of a set."""
+
+    def least(band: Column, value: int) -> Column:
+        own_seed = F.xxhash64(seed, band, F.lit(value))
+        return F.array_min(F.transform("rest", lambda item: F.xxhash64(own_seed, item)))
+
+    bands = F.sequence(F.lit(1), F.lit(n_bands))
+    return F.transform(bands, lambda band: F.xxhash64(*(least(band, n) for n in range(n_values))))
+
+
 def _n_choices() -> Column:
-    """How many of a set's remaining items could be the next one that it shares with a partner."""
-    return F.size("rest") - F.col("needed") + 1
+    """How many finer buckets a set enters: for a small one, its possible next common items."""
+    return F.when(F.col("is_hashed"), _FINER_BANDS[0]).otherwise(F.expr("size(rest) - needed + 1"))
 
 
 def _extended(entries: DataFrame) -> DataFrame:
-    """The entries of the buckets that are one common item longer."""
-    choices = F.posexplode(F.slice("rest", 1, _n_choices())).alias("place", "item")
-    extended = entries.select("*", choices).withColumns(
+    """The entries of the next finer buckets."""
+    is_hashed, rest = F.col("is_hashed"), F.col("rest")
+    next_items, after = F.slice(rest, 1, _n_choices()), F.slice(rest, F.col("place") + 2, "size")
+    choices = F.when(is_hashed, _bands(F.col("bucket"), *_FINER_BANDS)).otherwise(next_items)
+    extended = entries.select("*", F.posexplode(choices).alias("place", "choice")).withColumns(
         {
-            "bucket": F.xxhash64("bucket", "item"),
-            "rest": F.slice("rest", F.col("place") + 2, F.size("rest")),
-            "needed": F.col("needed") - 1,
+            "bucket": F.xxhash64("bucket", "choice"),
+            "rest": F.when(is_hashed, rest).otherwise(after),
+            "needed": F.col("needed") - (~is_hashed).cast("int"),
         }
     )
-    return extended.drop("place", "item")
+    return extended.drop("place", "choice")
+
+
+def _n_comparisons() -> Column:
+    return F.count_if("seeks") * (F.count("*") - 1)
 
 
 def _crowds(entries: DataFrame) -> DataFrame:
     """The buckets in which somebody can still find a partner, and the ``work`` of comparing all."""
     crowds = entries.groupBy("bucket").agg(
         F.count("*").alias("crowd"),
-        (F.count("*") * F.count_if("seeks")).alias("work"),
+        _n_comparisons().alias("work"),
         F.bool_or("in_class").alias("has_class"),
         F.when(F.min("needed") > 0, F.sum(_n_choices())).alias("n_finer_entries"),
     )
@@ -164,11 +195,11 @@ def _crowds(entries: DataFrame) -> DataFrame:
 
 def _worth_splitting(entries: DataFrame) -> DataFrame:
     """The buckets whose finer buckets would together take under half their work."""
-    promising = entries.where(F.col("work") > 2 * (_ENTRY_COST + 1) * F.col("n_finer_entries"))
+    promising = entries.where(F.col("work") > 2 * _ENTRY_COST * F.col("n_finer_entries"))
     return (
         _extended(promising.withColumn("parent", F.col("bucket")))
         .groupBy("parent", "work", "bucket")
-        .agg((F.count("*") * (F.count_if("seeks") + _ENTRY_COST)).alias("finer_work"))
+        .agg((_n_comparisons() + F.count("*") * _ENTRY_COST).alias("finer_work"))
         .groupBy("parent", "work")
         .agg(F.sum("finer_work").alias("finer_work"))
         .where("2 * finer_work < work")
