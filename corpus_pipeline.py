@@ -28,8 +28,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that still occurs twice. No document is dropped."""
-    return _remeasured(repeated_bytes.remove_repeated_bytes(docs.select(*COLUMNS), min_length=400))
+    """Cut out every string of 200 bytes that still occurs twice. No document is dropped.
+
+    That length catches any repeated passage of fifty ordinary words, and spares stock phrases.
+    """
+    return _remeasured(repeated_bytes.remove_repeated_bytes(docs.select(*COLUMNS), min_length=200))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
