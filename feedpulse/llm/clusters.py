@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.operators.skew import join_lookup, with_group_minimum
+from feedpulse.operators.skew import join_lookup
+from feedpulse.scratch import Workspace
 
 
 def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -12,6 +13,10 @@ def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def with_least_linked(nodes: DataFrame, components: DataFrame, column: str) -> DataFrame:
-    """Add ``least``, the least value of ``column`` in each ``node``'s component."""
-    return with_group_minimum(with_component(nodes, components), ["component"], column, "least")
+def with_least_linked(
+    work: Workspace, nodes: DataFrame, components: DataFrame, column: str
+) -> DataFrame:
+    """The stored nodes with ``least``, the least value of ``column`` in their component."""
+    members = work.store(with_component(nodes, components))
+    least = members.groupBy("component").agg(F.min(column).alias("least"))
+    return work.store(join_lookup(members, least, "component"))

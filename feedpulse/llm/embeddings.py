@@ -52,7 +52,7 @@ def near_duplicate_vectors(
         components = connected_components(found.select("point", "root").toDF("a", "b"))
         degrees = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
         nodes = points.join(degrees, "point", "left").withColumnRenamed("point", "node")
-        named = work.store(with_least_linked(nodes, components, "first_id"))
+        named = with_least_linked(work, nodes, components, "first_id")
 
         n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("n_links", F.lit(0))
         component = F.coalesce("least", "vec_id")

@@ -81,10 +81,8 @@ def _linked(docs: DataFrame, width: int, threshold: float, block_bytes: int) ->
         if not further_links.isEmpty():
             components = connected_components(further_links.union(components))
 
-        named = with_least_linked(nodes.select("node", "digest", "key"), components, "key")
-        result = join_lookup(
-            rows, work.store(named.select("digest", "least")), "digest", how="left"
-        )
+        named = with_least_linked(work, nodes.select("node", "digest", "key"), components, "key")
+        result = join_lookup(rows, named.select("digest", "least"), "digest", how="left")
         return materialize(result.select("key", "size", F.coalesce("least", "key").alias("least")))
 
 
