@@ -62,7 +62,8 @@ def remove_repeated_bytes(
     cut = F.arrow_udf(_cut_out, "kept binary, text string")
     is_touched = F.col("spans").isNotNull()
     rest = cut(F.when(is_touched, F.col("data")), "spans")
-    joined = keyed.join(spans, "key", "left").withColumn("rest", rest)
+    # The spans grow with the corpus and pack so well that their files look fit for a broadcast.
+    joined = keyed.join(spans.hint("shuffle_hash"), "key", "left").withColumn("rest", rest)
     kept = F.coalesce("rest.kept", "data")
     results = {
         "text": F.coalesce("rest.text", "doc.text"),
