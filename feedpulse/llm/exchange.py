@@ -80,7 +80,10 @@ class Dealt:
 
     def answers(self, replies: pa.Table) -> np.ndarray:
         """The values in the replies to these cells, with a column for each key as it was given."""
-        return values_in(replies.sort_by("bucket")).take(self._index, axis=1)
+        values = values_in(replies.sort_by("bucket"))
+        if values.shape[1] != self._keys.shape[1]:
+            raise RuntimeError("a block changed between its two reads; store the input first")
+        return values.take(self._index, axis=1)
 
 
 def count_everywhere(
