@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.measures import total
 from feedpulse.operators.frames import stack
 from feedpulse.operators.skew import join_lookup
-from feedpulse.scratch import materialize, materialize_measuring
+from feedpulse.scratch import Workspace, materialize_measuring
 
 # Each pass repeats the ones before it, back to where the grown sets were last written out.
 _PASSES_PER_CHECKPOINT = 3
@@ -24,7 +24,11 @@ def frequent_sets(baskets: DataFrame, min_support: float) -> DataFrame:
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must lie in (0, 1], not {min_support}")
-    baskets = materialize(baskets)
+    with Workspace(baskets.sparkSession) as work:
+        return _mined(work, work.store(baskets), min_support)
+
+
+def _mined(work: Workspace, baskets: DataFrame, min_support: float) -> DataFrame:
     n_all = baskets.agg(total("n_rows")).first()[0]
     n_needed = ceil(Fraction(str(min_support)) * n_all)
 
@@ -42,7 +46,7 @@ def frequent_sets(baskets: DataFrame, min_support: float) -> DataFrame:
     while n_sets:
         held = join_lookup(held.where(F.array_size("rest") > 0), sets, "tags", how="left_semi")
         if len(found) % _PASSES_PER_CHECKPOINT == 0:
-            held = materialize(held.groupBy("tags", "rest").agg(F.sum("n_rows").alias("n_rows")))
+            held = work.store(held.groupBy("tags", "rest").agg(F.sum("n_rows").alias("n_rows")))
         held = _grown(held)
         sets, n_sets = frequent(held)
         found.append(sets)

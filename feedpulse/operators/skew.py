@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +17,13 @@ _MERGE_GROUPS = 256
 
 def fits_in_broadcast(table: DataFrame) -> bool:
     """Whether the table's known size is within the session's broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return _known_size(table) <= _settings(table).autoBroadcastJoinThreshold()
+
+
+def leaves_cores_idle(table: DataFrame) -> bool:
+    """Whether the table is too small for Spark to give every core a split of it."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return _known_size(table) < cores * _settings(table).filesOpenCostInBytes()
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner") -> DataFrame:
@@ -82,3 +87,11 @@ def with_group_minimum(rows: DataFrame, by: Sequence[str], column: str, name: st
         .withColumn(name, F.min(name).over(Window.partitionBy(*by)))
     )
     return sliced.join(minima, [*by, "salt"]).select(*rows.columns, name)
+
+
+def _known_size(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _settings(table: DataFrame) -> JavaObject:
+    return table.sparkSession._jsparkSession.sessionState().conf()

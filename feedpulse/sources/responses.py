@@ -18,7 +18,7 @@ from feedpulse import files
 from feedpulse.functions import json_text
 from feedpulse.functions.evaluation import computed_once
 from feedpulse.functions.times import utc_timestamp
-from feedpulse.operators.skew import spread_by
+from feedpulse.operators.skew import leaves_cores_idle, spread_by
 
 # The records of a larger page are worth a shuffle, so that many tasks share their parsing.
 _LARGE_PAGE_BYTES = 8 << 20
@@ -187,9 +187,12 @@ def _records(
     data, one_per_list = _lists(list(lists.values())), F.inline(F.array(*labelled))
     numbered = F.posexplode("list").alias("record_no", "record")
     is_large = F.octet_length("payload") > _LARGE_PAGE_BYTES
+    ordinary = pages.where(~is_large)
+    if leaves_cores_idle(pages):
+        ordinary = spread_by(ordinary, "response_id")
     ordinary, large = (
-        pages.where(size).select("*", data).select("*", one_per_list).select(*keep, numbered)
-        for size in (~is_large, is_large)
+        some.select("*", data).select("*", one_per_list).select(*keep, numbered)
+        for some in (ordinary, pages.where(is_large))
     )
     record, shape = F.col("record"), json_text.marked_schema([each.key for each in fields])
     values = (
