@@ -5,7 +5,7 @@ mask of the rules that reject. Trying another policy, or asking what each rule c
 the ledger. Everything here is a built-in Spark function, and measuring needs no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -137,8 +137,13 @@ def _bit(rule: str) -> int:
 
 def _entries(docs: DataFrame, doc: Column, insults: Sequence[str]) -> DataFrame:
     text = text_or_empty()
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    measured = let(words_of(text), lambda w: let(lines, lambda ls: _measure(text, w, ls, insults)))
+    parts = F.struct(
+        words_of(text).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        # Most characters are of no class that is counted, and need to be passed over only once.
+        F.regexp_replace(text, "[a-z ]+", "").alias("unusual"),
+    )
+    measured = let(parts, lambda each: _measure(each.words, each.lines, each.unusual, insults))
     bits = " | ".join(f"IF({fails}, {_bit(rule)}L, 0L)" for rule, fails in RULES.items())
     return (
         docs.select(doc.alias("doc"), computed_once(measured).alias("measured"))
@@ -147,49 +152,56 @@ def _entries(docs: DataFrame, doc: Column, insults: Sequence[str]) -> DataFrame:
     )
 
 
-def _measure(text: Column, words: Column, lines: Column, insults: Sequence[str]) -> Column:
-    def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
-
-    def is_insult(word: Column) -> Column:
-        return F.lower(F.btrim(word, F.lit(".,!?"))).isin(*insults)
+def _measure(words: Column, lines: Column, unusual: Column, insults: Sequence[str]) -> Column:
+    def characters(pattern: str) -> Column:
+        return F.regexp_count(unusual, F.lit(pattern))
 
-    word_chars = F.length(F.array_join(words, ""))
+    endings = ("", ".", ",", "!", "?")
+    spellings = [form + end for word in insults for form in (word, word.title()) for end in endings]
+    word_chars = F.length(F.concat_ws("", words))
     measurements = {
         "n_words": F.size(words),
         "word_chars": word_chars,
-        "n_symbols": matches("[#*$%&|<>]"),
+        "n_symbols": characters("[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _n_repeat_words(words),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_letters": word_chars - matches(r"[^\p{L}\p{M}\s]"),
-        "n_capitals": matches(r"\p{Lu}"),
-        "n_insults": F.size(F.filter(words, is_insult)),
+        "n_letters": word_chars - characters(r"[^\p{L}\p{M}\s]"),
+        "n_capitals": characters(r"\p{Lu}"),
+        "n_insults": F.size(F.array_intersect(words, F.split(F.lit(" ".join(spellings)), " "))),
     }
     return F.struct(*(value.cast("bigint").alias(name) for name, value in measurements.items()))
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side. Each then adds the words up to the next such one."""
+    """Sorting puts equal windows side by side: first by a short hash, then those that tie by text.
 
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return window.words.isin(F.get(in_order, i - 1).words, F.get(in_order, i + 1).words)
+    Each repeated window then adds the words up to the start of the next one.
+    """
 
-        return F.sort_array(F.filter(in_order, has_twin).start)
+    def with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+        def twins(in_order: Column) -> Column:
+            def has_twin(item: Column, i: Column) -> Column:
+                return key(item).isin(key(F.get(in_order, i - 1)), key(F.get(in_order, i + 1)))
 
-    def covered(starts: Column) -> Column:
-        steps = F.transform(
-            starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(_WINDOW))
-        )
-        return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
+            return F.filter(in_order, has_twin)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda w, i: F.struct(w.alias("words"), i.alias("start")))
-        n_covered = let(let(F.sort_array(numbered), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), n_covered).otherwise(0)
+        return let(F.sort_array(items), twins)
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(F.slice(words, start, _WINDOW)), 32) + start
+
+    def spelled(hash_and_start: Column) -> Column:
+        start = hash_and_start.bitwiseAND(2**31 - 1).cast("int")
+        text = F.concat_ws(" ", F.slice(words, start, _WINDOW))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    def covered(starts: Column) -> Column:
+        gaps = F.transform(starts, lambda start, i: F.get(starts, i + 1) - start)
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_WINDOW)))
 
-    starts = F.sequence(F.lit(1), F.size(words) - _WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, _WINDOW)))
-    return F.when(F.size(words) > _WINDOW, let(windows, count)).otherwise(0)
+    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - _WINDOW + 1), hashed)
+    suspects = with_twins(hashes, lambda each: F.shiftright(each, 32))
+    repeated = with_twins(F.transform(suspects, spelled), lambda window: window.text)
+    return F.when(F.size(words) > _WINDOW, let(F.sort_array(repeated.start), covered)).otherwise(0)
