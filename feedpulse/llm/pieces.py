@@ -178,6 +178,18 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     return _converted(ids, "text", "string", model.decode, pc.list_value_length)
 
 
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one step: ``piece_ids`` and the ``text`` they spell."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = model.encode(texts)
+        return pa.StructArray.from_arrays([ids, model.decode(ids)], ["piece_ids", "text"])
+
+    both = "struct<piece_ids: array<int>, text: string>"
+    converted = _converted(docs, "text", both, there_and_back, pc.binary_length)
+    return converted.withColumns({name: F.col("text")[name] for name in ("piece_ids", "text")})
+
+
 def _converted(
     rows: DataFrame, name: str, new_type: str, convert: Callable, size_of: Callable
 ) -> DataFrame:

@@ -48,11 +48,10 @@ def piece_encoding_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as SentencePiece ids, and say whether they decode to its text."""
     model, digest = default_piece_model(), F.sha2("text", 256)
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", digest.alias("original"))
-    encoded = pieces.encode(docs, model).withColumn("ids", F.col("piece_ids"))
-    return pieces.decode(encoded, model).select(
+    return pieces.round_trip(docs, model).select(
         "doc_id",
-        F.array_size("ids").cast("bigint").alias("n_pieces"),
-        F.col("ids").alias("piece_ids"),
+        F.array_size("piece_ids").cast("bigint").alias("n_pieces"),
+        "piece_ids",
         digest.alias("decoded_sha256"),
         digest.eqNullSafe(F.col("original")).alias("round_trips"),
     )

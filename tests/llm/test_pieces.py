@@ -64,6 +64,8 @@ def test_tables_round_trip_and_sentencepiece_reads_the_ids(spark, model):
     path = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     found = rows(encoded, "doc_id", "piece_ids")
+    assert bag(pieces.round_trip(docs, model), "doc_id", "piece_ids") == bag(found)
+    assert bag(pieces.round_trip(docs, model), *docs.columns) == bag(docs)
     assert bag(
         [(n, None if ids is None else library.decode(ids)) for n, ids in found]
     ) == bag(records)
