@@ -29,9 +29,6 @@ _FIRST_HASHED_CLASS = 6
 # every split. However often buckets are split, sets with a similarity of 0.5 meet in 95% of cases.
 _FIRST_BANDS, _FINER_BANDS = (30, 3), (7, 2)
 
-# What it costs to put a set into one more bucket, in comparisons.
-_ENTRY_COST = 1
-
 # How many members of a bucket a set meets at first, and the growth from pass to pass.
 _FIRST_REACH = 64
 _REACH_GROWTH = 32
@@ -194,12 +191,12 @@ def _crowds(entries: DataFrame) -> DataFrame:
 
 
 def _worth_splitting(entries: DataFrame) -> DataFrame:
-    """The buckets whose finer buckets would together take under half their work."""
-    promising = entries.where(F.col("work") > 2 * _ENTRY_COST * F.col("n_finer_entries"))
+    """The buckets with more comparisons than a split makes entries, if it also halves them."""
+    promising = entries.where(F.col("work") > F.col("n_finer_entries"))
     return (
         _extended(promising.withColumn("parent", F.col("bucket")))
         .groupBy("parent", "work", "bucket")
-        .agg((_n_comparisons() + F.count("*") * _ENTRY_COST).alias("finer_work"))
+        .agg(_n_comparisons().alias("finer_work"))
         .groupBy("parent", "work")
         .agg(F.sum("finer_work").alias("finer_work"))
         .where("2 * finer_work < work")
