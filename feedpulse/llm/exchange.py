@@ -7,6 +7,10 @@ bucket answers with bare values in the same order, so no id or position has to t
 
 A bucket gets a key once per block however often it occurs, which absorbs hot keys. Cells depend
 only on the set of a block's keys, so a retried task sends exactly what the lost one sent.
+
+With millions of buckets, a cell would hold a single key. So beyond a few thousand, a block sends
+one cell per range of buckets to a *relay*, which pools those of many blocks and deals them on.
+Cells then keep hundreds of keys up to about 100 TB of text, for one more shuffle each way.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -17,16 +21,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedpulse.llm.arrays import changes, distinct_rows, mix, sort_with_order
 
 BLOCK_BYTES = 6 << 20
 
+# The most cells that a block sends on one channel.
+_MOST_CELLS = 4096
+
 # Keys and values are matrices with one column per key. A channel keeps kinds of keys apart.
 CELLS = "channel int, bucket int, block int, n_keys int, keys binary, values binary"
 _ADDRESS = ("channel", "bucket")
+_RELAY = ("channel", "range", "relay")
 
 
 class Blocks(NamedTuple):
@@ -52,9 +60,16 @@ class Dealt:
 
     ``keys`` has one column of 64-bit integers per key. ``routes`` are hashes that choose the
     buckets. If they are independent of the keys, they tell keys apart without being sent.
+    ``direct`` makes a cell for every bucket, however many there are.
     """
 
-    def __init__(self, keys: np.ndarray, n_buckets: int, routes: np.ndarray | None = None):
+    def __init__(
+        self,
+        keys: np.ndarray,
+        n_buckets: int,
+        routes: np.ndarray | None = None,
+        direct: bool = False,
+    ):
         if routes is None:
             first, index = distinct_rows(keys)
             keys = keys.take(first, axis=1)
@@ -67,6 +82,8 @@ class Dealt:
             first, self._index = distinct_rows([routes % n_buckets, *keys])
             buckets = routes.take(first) % n_buckets
         self._keys = keys.take(first, axis=1)
+        if not direct and (width := _range_width(n_buckets)) > 1:
+            self._keys, buckets = np.vstack([self._keys, buckets]), buckets // width
         self._starts = np.flatnonzero(changes(buckets))
         self._buckets = buckets[self._starts]
 
@@ -113,7 +130,7 @@ def count_everywhere(
         return finish(block, worked_out, counts)
 
     cells = blocks.rows.groupBy("block").applyInArrow(ask, CELLS)
-    replies = cells.groupBy("bucket").applyInArrow(count, CELLS)
+    replies = _answered(cells, n_buckets, lambda by_bucket: by_bucket.applyInArrow(count, CELLS))
     return with_replies(blocks.rows, replies, conclude, schema)
 
 
@@ -128,7 +145,9 @@ def with_replies(
 
 
 def sum_by_key(
-    cells: DataFrame, finish: Callable[[np.ndarray, int], np.ndarray] = lambda sums, _: sums
+    cells: DataFrame,
+    n_buckets: int,
+    finish: Callable[[np.ndarray, int], np.ndarray] = lambda sums, _: sums,
 ) -> DataFrame:
     """A lookup table of each key's summed values: one cell per bucket, which is its block too.
 
@@ -141,10 +160,12 @@ def sum_by_key(
         sizes = np.array([keys.shape[1]])
         return _cells(channel, bucket, bucket, sizes, keys, finish(sums, bucket))
 
-    return cells.groupBy(*_ADDRESS).applyInArrow(add_up, CELLS)
+    return _by_bucket(cells, n_buckets).applyInArrow(add_up, CELLS)
 
 
-def look_up(cells: DataFrame, table: DataFrame, n_values: Callable[[int], int]) -> DataFrame:
+def look_up(
+    cells: DataFrame, table: DataFrame, n_buckets: int, n_values: Callable[[int], int] = lambda _: 1
+) -> DataFrame:
     """Reply to cells from a table with ``n_values(channel)`` values per key. Missing ones are 0."""
 
     def answer(cells: pa.Table, stored: pa.Table) -> pa.Table:
@@ -156,7 +177,10 @@ def look_up(cells: DataFrame, table: DataFrame, n_values: Callable[[int], int])
         known[: len(values), index[:n_stored]] = values
         return _replies(cells, known.take(index[n_stored:], axis=1))
 
-    return cells.groupBy(*_ADDRESS).cogroup(table.groupBy(*_ADDRESS)).applyInArrow(answer, CELLS)
+    def answer_all(by_bucket: GroupedData) -> DataFrame:
+        return by_bucket.cogroup(table.groupBy(*_ADDRESS)).applyInArrow(answer, CELLS)
+
+    return _answered(cells, n_buckets, answer_all)
 
 
 def map_rows(
@@ -193,6 +217,49 @@ def packed(matrix: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.array([compress(part.copy()) for part in parts], pa.binary())
 
 
+def _range_width(n_buckets: int) -> int:
+    """How many buckets share a cell, which is also how many blocks share a relay."""
+    return ceil(n_buckets / _MOST_CELLS)
+
+
+def _by_relay(cells: DataFrame, n_buckets: int) -> GroupedData:
+    relay = F.expr(f"int(block div {_range_width(n_buckets)})")
+    return cells.withColumns({"range": F.col("bucket"), "relay": relay}).groupBy(*_RELAY)
+
+
+def _dealt_on(cells: pa.Table, n_buckets: int) -> Dealt:
+    """A relay's keys. On the way to it, each has its bucket as a last part."""
+    keys = keys_in(cells)
+    return Dealt(keys[:-1], n_buckets, routes=keys[-1], direct=True)
+
+
+def _by_bucket(cells: DataFrame, n_buckets: int) -> GroupedData:
+    def pass_on(key: tuple, cells: pa.Table) -> pa.Table:
+        channel, _, relay = (part.as_py() for part in key)
+        values = () if cells["values"].null_count else values_in(cells)
+        return _dealt_on(cells, n_buckets).cells(relay, channel, values)
+
+    if _range_width(n_buckets) > 1:
+        cells = _by_relay(cells, n_buckets).applyInArrow(pass_on, CELLS)
+    return cells.groupBy(*_ADDRESS)
+
+
+def _answered(
+    cells: DataFrame, n_buckets: int, answer: Callable[[GroupedData], DataFrame]
+) -> DataFrame:
+    """The replies that the buckets give by ``answer``, addressed to the blocks that asked."""
+
+    def pass_back(cells: pa.Table, replies: pa.Table) -> pa.Table:
+        return _replies(cells, _dealt_on(cells, n_buckets).answers(replies))
+
+    replies, width = answer(_by_bucket(cells, n_buckets)), _range_width(n_buckets)
+    if width == 1:
+        return replies
+    way_back = {"range": F.expr(f"int(bucket div {width})"), "relay": F.col("block")}
+    returning = replies.withColumns(way_back).groupBy(*_RELAY)
+    return _by_relay(cells, n_buckets).cogroup(returning).applyInArrow(pass_back, CELLS)
+
+
 def _unpacked(column: str, dtype: type, *tables: pa.Table) -> np.ndarray:
     decompress = zstandard.ZstdDecompressor().decompress
     parts = [

@@ -135,7 +135,7 @@ class KatzModel:
 
         words = _vocabulary(texts.where("trains"), n_buckets, block_bytes)
         encoded = work.store(_encoded(blocks, written(words, f"{path}/vocabulary"), n_buckets))
-        counts = written(sum_by_key(map_rows(encoded, count, CELLS)), f"{path}/counts")
+        counts = written(sum_by_key(map_rows(encoded, count, CELLS), n_buckets), f"{path}/counts")
         written(_summary(counts, order, n_buckets, max_discounted), f"{path}/summary")
         model = cls(texts.sparkSession, path)
         for n in range(2, order + 1):
@@ -181,7 +181,8 @@ class KatzModel:
             return np.stack([total, freed / total / unseen_below])
 
         buckets = self._read("counts").where(F.col("channel") == n)
-        return sum_by_key(self._evaluate(buckets, n - 1, keys_in, contributions, CELLS), normalise)
+        cells = self._evaluate(buckets, n - 1, keys_in, contributions, CELLS)
+        return sum_by_key(cells, backoff.n_buckets, normalise)
 
     def _evaluate(
         self,
@@ -209,7 +210,8 @@ class KatzModel:
         contexts = (self._read(f"contexts_{lower}") for lower in range(2, n + 1))
         counts = self._read("counts").where(F.col("channel") <= n)
         tables = reduce(lambda left, right: left.union(right), contexts, counts)
-        replies = look_up(map_rows(blocks, ask, CELLS), tables, lambda n: 1 if n > 0 else 2)
+        cells = map_rows(blocks, ask, CELLS)
+        replies = look_up(cells, tables, backoff.n_buckets, lambda channel: 1 if channel > 0 else 2)
         return with_replies(blocks, replies, conclude, schema)
 
 
@@ -292,7 +294,7 @@ def _vocabulary(texts: DataFrame, n_buckets: int, block_bytes: int) -> DataFrame
         ranks = np.argsort(np.argsort(-sums, kind="stable"))
         return (ranks * n_buckets + bucket + _FIRST_WORD).astype(float)
 
-    return sum_by_key(texts.select("text").mapInArrow(count_words, CELLS), number)
+    return sum_by_key(texts.select("text").mapInArrow(count_words, CELLS), n_buckets, number)
 
 
 def _encoded(blocks: Blocks, vocabulary: DataFrame, n_buckets: int) -> DataFrame:
@@ -318,7 +320,7 @@ def _encoded(blocks: Blocks, vocabulary: DataFrame, n_buckets: int) -> DataFrame
         )
 
     cells = blocks.rows.groupBy("block").applyInArrow(ask, CELLS)
-    return with_replies(blocks.rows, look_up(cells, vocabulary, lambda _: 1), encode, _ENCODED)
+    return with_replies(blocks.rows, look_up(cells, vocabulary, n_buckets), encode, _ENCODED)
 
 
 def _flat(lists: pa.ChunkedArray) -> pa.Array:

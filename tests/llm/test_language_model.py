@@ -8,6 +8,7 @@ from math import log10
 import pytest
 from pyspark.sql import functions as F
 
+from feedpulse.llm import exchange
 from feedpulse.llm.language_model import KatzModel, good_turing_discounts
 from tests.llm.corpora import documents, lowered, with_odd_rows, words_in
 from tests.support import assert_same_rows, bag, rows
@@ -87,10 +88,12 @@ def test_scores_match_a_model_whose_probabilities_sum_to_one(spark, out, order):
     assert order == 1 or held_out[4] > held_out[3]
 
 
-def test_rows_that_are_only_scored_teach_nothing(spark, out):
+def test_held_out_rows_teach_nothing_and_relays_change_nothing(spark, out, monkeypatch):
+    monkeypatch.setattr(exchange, "_MOST_CELLS", 3)
     records = [(n, sentence(n)) for n in range(150)]
     probability, _ = textbook_model([text for _, text in records[50:]], 2)
-    _, scores = KatzModel.fit_and_score(documents(spark, records), F.col("doc_id") >= 50, out)
+    docs = documents(spark, records)
+    _, scores = KatzModel.fit_and_score(docs, F.col("doc_id") >= 50, out, block_bytes=1500)
     expected = [(n, sum(log10(probability(g)) for g in grams_in(text, 2))) for n, text in records]
     assert_same_rows(bag(scores, "doc_id", "score"), expected)
 

@@ -6,6 +6,7 @@ from itertools import groupby
 
 import pytest
 
+from feedpulse.llm import exchange
 from feedpulse.llm.repeated_bytes import remove_repeated_bytes
 from feedpulse.llm.repeated_windows import remove_repeated_windows
 from tests.llm.corpora import documents, prose, with_odd_rows, words_in
@@ -51,8 +52,9 @@ def expected(records, sequences, window):
     return bag(found)
 
 
-@pytest.mark.parametrize("window", [35, 2])
-def test_word_windows_match_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "most_cells"), [(35, 4096), (2, 4)], ids=["direct", "relayed"])
+def test_word_windows_match_brute_force(spark, monkeypatch, window, most_cells):
+    monkeypatch.setattr(exchange, "_MOST_CELLS", most_cells)
     records = corpus()
     result = remove_repeated_windows(documents(spark, records), window, block_bytes=10_000)
     found = rows(result, "doc_id", "n_words", "n_removed", "removed", "text")
