@@ -127,7 +127,10 @@ def _load_new(
         records = records_of(responses.join(new_ids, "response_id", "left_semi"))
         if has_table(spark, output, name) and new_ids.isEmpty():
             return read_table(spark, output, name, records.schema)
-        is_first_attempt = begun.join(new_ids, "response_id", "left_semi").isEmpty()
+        if has_table(spark, output, f"{name}_loaded"):
+            is_first_attempt = begun.join(new_ids, "response_id", "left_semi").isEmpty()
+        else:
+            is_first_attempt = not has_table(spark, output, name)
         append(new_ids, output, f"{name}_begun")
         if is_first_attempt:
             table = append(records, output, name, folders_by)

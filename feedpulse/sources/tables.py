@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,17 @@ MERGED = {
     "tag_names": "current_tags",
 }
 
+# Tables that the ingest jobs store in another shape: where they lie, and how to read them off.
+_INGESTED = {
+    "user_followers": ("users", lambda users: users.dropna(subset="follower_count")),
+    "user_following": ("users", lambda users: users.dropna(subset="following_count")),
+    "uninstalled_users": ("users", lambda users: users.where("uninstalled")),
+    "tag_names": (
+        "tag_exports",
+        lambda lines: lines.groupBy("tag_id").agg(F.expr("max_by(tag_name, line_id) AS tag_name")),
+    ),
+}
+
 FILES_PER_BATCH = 1000
 
 
@@ -53,7 +65,9 @@ class Tables:
 
     Every name in ``SCHEMAS`` is an attribute, such as ``tables.posts``, and only the tables that
     are used have to exist. Where a merge job has stored its version in the folder, that is read
-    instead. A keyword argument supplies a table from elsewhere, for example
+    instead, and a table that is absent is read off what the ingest jobs have stored there.
+
+    A keyword argument supplies a table from elsewhere, for example
     ``Tables(spark, folder, bot_accounts=spark.table("staff.accounts"))``. ``seeded_ids`` count as
     bots whether or not the account table lists them.
     """
@@ -77,11 +91,15 @@ class Tables:
             raise AttributeError(f"there is no table called {name!r}")
         if name in self._supplied:
             return self._supplied[name]
-        path = self._path(name)
+        path, columns = self._path(name), StructType.fromDDL(SCHEMAS[name]).names
         if name in MERGED:
             with suppress(FileNotFoundError):
-                merged = KeyedTable.open(self.spark, f"{self._folder}/{MERGED[name]}").read()
-                return merged.select(*StructType.fromDDL(SCHEMAS[name]).names)
+                merged = KeyedTable.open(self.spark, f"{self._folder}/{MERGED[name]}")
+                return merged.read().select(*columns)
+        if name in _INGESTED and not files.exists(self.spark, path):
+            source, read_off = _INGESTED[name]
+            if files.exists(self.spark, self._path(source)):
+                return read_off(self.spark.read.parquet(self._path(source))).select(*columns)
         return _read_declared(self.spark.read, path, name)
 
     @property

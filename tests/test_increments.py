@@ -102,6 +102,19 @@ def test_an_older_line_never_replaces_a_newer_one(spark, out):
     assert rows(Tables(spark, out).user_names) == [(7, "Newest", None)]
 
 
+def test_ingested_users_and_tags_can_feed_the_reports(spark, out):
+    lines = [(n, "tag_names", "a.csv", n, f"7,name {n}") for n in (3, 2)]
+    pages = [
+        response(1, "following", list=[{"userId": 5, "following": 3}]),
+        response(2, "uninstalls", list=[{"id": 6}]),
+    ]
+    ingest.ingest_tag_dictionary(frame(spark, "export_lines", lines), out)
+    ingest.ingest_audience_feeds(frame(spark, "api_responses", pages), out)
+    t = Tables(spark, out)
+    found = list(map(rows, (t.tag_names, t.user_followers, t.user_following, t.uninstalled_users)))
+    assert found == [[(7, "name 3")], [], [(5, 3)], [(6,)]]
+
+
 def test_a_small_batch_of_posts_reads_only_its_own_range(spark, out):
     merges.merge_posts(frame(spark, "posts", [post(1, 5, None), post(2**40, 5, None)]), out)
     repair = damage(out, "current_posts/*/part=0/*.parquet")
