@@ -38,7 +38,9 @@ def interest_segments(
     if sets.isEmpty():
         assigned = sets.withColumn("prediction", F.lit(0))
     else:
-        starts = [KMeans(k=n_segments, weightCol="n_rows", seed=seed) for seed in range(_STARTS)]
+        # The default solver fails where there are fewer points than centres.
+        k_means = partial(KMeans, k=n_segments, weightCol="n_rows", solver="row")
+        starts = [k_means(seed=seed) for seed in range(_STARTS)]
         models = run_together(interests.sparkSession, [partial(s.fit, points) for s in starts])
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     return assigned.select(
