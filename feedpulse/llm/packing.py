@@ -87,7 +87,7 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
 def fill_batches(plan: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
     """Carry out a plan of :func:`pack`: a row per ``batch_id`` with its matrix of ``input_ids``.
 
-    ``tokens`` holds the ``piece_ids`` of each document, whose ``doc_id`` must be unique here.
+    ``tokens`` holds the ``piece_ids`` of each document, here by a unique, non-null ``doc_id``.
     """
     own = F.slice("piece_ids", F.col("token_start") + 1, F.col("n_tokens"))
     padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.size(own)).cast("int"))

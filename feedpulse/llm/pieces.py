@@ -47,6 +47,7 @@ class PieceModel:
         keys = np.array([_hash(pieces[i]) for i in ids], np.uint64)
         order = np.argsort(keys)
 
+        self.end_id = source.eos_id()
         self._normalizer, self._unknown_id = source, source.unk_id()
         self._keys = np.append(keys[order], np.uint64(2**64 - 1))
         leading_bits = np.arange(1 << _DIRECTORY_BITS, dtype=np.uint64) << (64 - _DIRECTORY_BITS)

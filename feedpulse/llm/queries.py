@@ -140,8 +140,15 @@ def default_piece_model(folder: str | None = None) -> pieces.PieceModel:
     return pieces.PieceModel(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
 
 
+def token_ids(docs: DataFrame) -> DataFrame:
+    """Each document's ``piece_ids`` under the production tokenizer, closed by an end mark."""
+    model = default_piece_model()
+    encoded = pieces.encode(docs.select("doc_id", text_or_empty().alias("text")), model)
+    return encoded.withColumn("piece_ids", F.array_append("piece_ids", model.end_id))
+
+
 def token_lengths(docs: DataFrame) -> DataFrame:
-    """Each document's ``n_tokens``: its pieces under the production tokenizer, and an end mark."""
+    """Each document's ``n_tokens``, the number of its :func:`token_ids`."""
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     counted = pieces.count_pieces(texts, default_piece_model())
     return counted.select("doc_id", (F.col("n_pieces") + 1).alias("n_tokens"))

@@ -7,7 +7,7 @@ from tests.support import bag, frame, rows
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, spans string"
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out):
     clean, original, passage, long = prose(80, 1), prose(200, 2), prose(55, 3), prose(20_000, 4)
     texts = {
         1: clean,
@@ -22,13 +22,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         **dict(enumerate(ODD_TEXTS, 20)),
     }
     records = [(doc_id, text, None, "web", 0, "extra") for doc_id, text in texts.items()]
-    docs, after = frame(spark, SCHEMA, [*records, records[0]]), []
-    for name, stage in corpus_pipeline.STAGES:
-        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
-        docs = spark.read.parquet(str(tmp_path / name))
-        after.append(docs)
+    frame(spark, SCHEMA, [*records, records[0]]).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main(["--input", str(tmp_path), "--output", out])
 
-    *cleaned, batches = after
+    *cleaned, batches = (spark.read.parquet(f"{out}/{name}") for name, _ in corpus_pipeline.STAGES)
     assert all(tuple(each.columns) == corpus_pipeline.COLUMNS for each in cleaned)
     kept = {doc_id: texts[doc_id] for doc_id in (None, *range(1, 8))}
     assert bag(cleaned[0], "doc_id", "text") == bag([*kept.items(), (1, clean)])
@@ -40,6 +37,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert bag(cleaned[3]) == [(n, text, None, "web", len(text)) for n, text in kept.items()]
     assert bag(batches.where("token_start = 0"), "doc_id") == [(doc_id,) for doc_id in kept]
     assert batches.where("doc_id = 7").count() > 5
+    matrices = rows(spark.read.parquet(f"{out}/batches"), "input_ids")
+    n_filled = sum(piece != 0 for [matrix] in matrices for ids in matrix for piece in ids)
+    assert n_filled == sum(n for [n] in rows(batches.dropna(subset="doc_id"), "n_tokens"))
 
 
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
