@@ -5,14 +5,18 @@ documents table. Null, empty and very long texts, repeated rows and empty tables
 stage's operator describes; columns beyond those of the documents table are left behind.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm import jaccard, packing, quality, repeated_bytes
 from feedpulse.llm.pii.detector import Detector
 from feedpulse.llm.pii.examples import training_examples
-from feedpulse.llm.queries import token_lengths
-from feedpulse.scratch import Workspace, materialize
+from feedpulse.llm.queries import token_ids, token_lengths
+from feedpulse.scratch import scratch_folder, written
+from feedpulse.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -54,18 +58,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``, storing each result for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``, and return the plan of the batches.
+
+    Each stage writes ``<output>/<stage>``, which the next one reads. Without ``output`` that is a
+    new scratch folder.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    *cleaning, (_, last) = STAGES
-    with Workspace(spark) as work:
-        stored = []
-        for _, stage in cleaning:
-            docs = work.store(stage(spark, docs, sf_dir))
-            work.release(*stored)
-            stored = [docs]
-        return materialize(last(spark, docs, sf_dir))
+    output = output or scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        docs = written(stage(spark, docs, sf_dir), f"{output}/{name}")
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages, and write the padded token ids of every batch to <output>/batches."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the results")
+    args, spark = parser.parse_args(argv), build_session()
+    plan = run(spark, args.input, args.output)
+    tokens = token_ids(spark.read.parquet(f"{args.output}/pii"))
+    written(packing.fill_batches(plan, tokens), f"{args.output}/batches")
 
 
 def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
