@@ -38,7 +38,9 @@ def creator_tag_recommendations(
         join_lookup(creator_tag_totals(earlier, bots), tag_names, "tag_id", how="left_semi")
     )
     ranks = materialize(_popularity_ranks(used, tag_names))
-    baskets = post_baskets(without_users(earlier, bots))
+    # Only dictionary tags are paired, which bounds a basket's pairs however long its list is.
+    listed = F.array_intersect("tags", ranks.agg(F.collect_list("tag_id")).scalar())
+    baskets = post_baskets(without_users(earlier, bots)).withColumn("tags", listed)
     suggestions = _suggestions(baskets, min_shared_posts, min_confidence)
 
     # Everything below is per creator, so the uses are shuffled once and the candidates never.
