@@ -196,9 +196,8 @@ class _GroupJoin:
 
 
 def _unordered(pairs: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
-    return pairs.select(
-        F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
-    ).distinct()
+    ends = F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+    return pairs.select(*ends).distinct()
 
 
 def _tile(item: Column | str, n_items: str) -> Column:

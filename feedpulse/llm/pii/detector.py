@@ -60,19 +60,14 @@ class Detector:
         with Workspace(examples.sparkSession) as work:
             sample = work.store(labelled.orderBy("draw", span).limit(max_candidates))
             is_held_out = F.pmod("draw", F.lit(4)) == 0
-            training = sample.where(~is_held_out).withColumn(
-                "features", array_to_vector(span.features)
-            )
-            model = GBTClassifier(
-                maxIter=n_trees, maxDepth=depth, stepSize=0.4, seed=0
-            ).fit(training)
+            vectors = sample.withColumn("features", array_to_vector(span.features))
+            booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.4, seed=0)
+            model = booster.fit(vectors.where(~is_held_out))
             trees = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
             terms = (f"{w!r}D * {_as_sql(tree)}" for w, tree in zip(model.treeWeights, trees))
             score_sql = " + ".join(terms)
-            held_out = sample.where(is_held_out).withColumn(
-                "span", _scored(score_sql, "array(span)")[0]
-            )
-            return cls(score_sql, _calibrated(held_out, miss_cost))
+            scored = sample.withColumn("span", _scored(score_sql, "array(span)")[0])
+            return cls(score_sql, _calibrated(scored.where(is_held_out), miss_cost))
 
     def detect(self, docs: DataFrame) -> DataFrame:
         """Every input row with the ``spans`` of personal data in its whole ``text``.

@@ -93,6 +93,7 @@ _TEMPLATES = (
         ("", "version "),
         ("3##.###.#.###", "1#.#.1####.###", "+#.###", "## ## ## ##", "#####.##"),
     ),
+    (None, ("#. key ", "# authors ", "# token ", "# secret: "), ("?" * 16, "?" * 25, "????-" * 4)),
     (None, ("", "", "in 20## "), ("?" * 18 + " ##", "????_??????_?????_## ", "AB##" + "#" * 16)),
 )
 
@@ -124,9 +125,8 @@ def training_examples(spark: SparkSession, n_examples: int = 6000) -> DataFrame:
         )
     )
     template, draft, kind = F.col("template"), F.col("draft"), F.col("template.kind")
-    openings, closings = F.lit(["", "????? ?? ", "???, ?????? ???. "]), F.lit(
-        ["", ".", " ??? ????"]
-    )
+    openings = F.lit(["", "????? ?? ", "???, ?????? ???. "])
+    closings = F.lit(["", ".", " ??? ????"])
     checked = F.filter(
         F.transform(
             F.sequence(F.lit(0), F.lit(99)),

@@ -105,9 +105,8 @@ def url_verdicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, splitting names by the words that the pages use."""
     pages = _table(spark, data_dir, "pages")
     visible = F.regexp_replace(text_or_empty("html"), "<[^<>]*>", " ")
-    judged = urls.judge_urls(
-        pages, urls.build_lexicon(pages.select(visible.alias("text"))), URL_RULES
-    )
+    lexicon = urls.build_lexicon(pages.select(visible.alias("text")))
+    judged = urls.judge_urls(pages, lexicon, URL_RULES)
     return judged.withColumns(
         {name: F.array_join(name, " ") for name in ("host_words", "path_words")}
     )

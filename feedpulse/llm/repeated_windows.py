@@ -54,12 +54,11 @@ def remove_repeated_windows(
         intervals = pa.StructArray.from_arrays([first, last], ["start", "end"])
         removed = as_lists(intervals, np.bincount(doc, minlength=len(block)))
         texts = zip(block["text"].cast(pa.large_binary()).to_pylist(), removed.to_pylist())
+        cleaned = pa.array([_without(*each) for each in texts], pa.binary())
         return pa.table(
             {
                 "doc_id": block["doc_id"],
-                "text": pa.array(
-                    [_without(*each) for each in texts], pa.binary()
-                ).view(pa.string()),
+                "text": cleaned.view(pa.string()),
                 "n_words": np.diff(offsets),
                 "n_removed": np.bincount(doc, last - first, len(block)).astype(np.int64),
                 "removed": removed,

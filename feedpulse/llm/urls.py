@@ -93,10 +93,8 @@ def judge_urls(
 def build_lexicon(docs: DataFrame, extra_words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
     """The ``count`` of each lower-case ``word`` in all texts. Extra words count once more."""
     in_texts = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\p{L}+"), 0)
-    extra = F.lit(list(extra_words)).cast("array<string>")
-    words = docs.select(F.explode(in_texts)).union(
-        docs.sparkSession.range(1).select(F.explode(extra))
-    )
+    extra = F.explode(F.lit(list(extra_words)).cast("array<string>"))
+    words = docs.select(F.explode(in_texts)).union(docs.sparkSession.range(1).select(extra))
     return words.toDF("word").where(F.length("word") <= _LONGEST_WORD).groupBy("word").count()
 
 
