@@ -167,9 +167,8 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
         # Without a folder of earlier tables, a merge starts from nothing.
         for name in (*MERGED, "uninstalled_users", "bot_accounts"):
             supplied.setdefault(name, no_rows(spark, StructType.fromDDL(SCHEMAS[name])))
-    return Tables(
-        spark, args.input, vars(args).get("seeded_ids", defaults.FIXED_BOT_IDS), **supplied
-    )
+    seeded_ids = vars(args).get("seeded_ids", defaults.FIXED_BOT_IDS)
+    return Tables(spark, args.input, seeded_ids, **supplied)
 
 
 def _parser() -> ArgumentParser:

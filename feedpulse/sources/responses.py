@@ -143,9 +143,8 @@ def with_status(responses: DataFrame) -> DataFrame:
     data, payload = F.col("data"), F.col("payload")
     expected = json_text.field(data, "list")
     for endpoint, key in VIDEO_FEEDS.items():
-        expected = F.when(
-            F.col("endpoint") == endpoint, json_text.field(data, key)
-        ).otherwise(expected)
+        own_list = json_text.field(data, key)
+        expected = F.when(F.col("endpoint") == endpoint, own_list).otherwise(expected)
     status = (
         F.when(F.col("n_records") > 0, "ok")
         .when(F.col("n_records") == 0, "empty")
