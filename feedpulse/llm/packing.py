@@ -12,8 +12,12 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.functions.evaluation import computed_once
 from feedpulse.scratch import materialize
 
+# The copies of a row are numbered in runs of this many, which go to different tasks.
+_COPIES_PER_RUN = 65_536
+
 
 def pack(
     lengths: DataFrame, max_length: int = 4096, n_buckets: int = 16, token_budget: int = 65_536
@@ -33,12 +37,14 @@ def pack(
         raise ValueError("there must be a bucket, and the longest sequence must fit the budget")
     n_tokens, start = F.col("n_tokens").cast("bigint"), F.col("token_start")
     starts = F.explode(F.sequence(F.lit(0), n_tokens - 1, F.lit(max_length))).alias("token_start")
+    draw = F.xxhash64("doc_id", "n_tokens", "copy", start).alias("draw")
+    own_length = F.least(n_tokens - start, F.lit(max_length)).alias("n_tokens")
     # Storing the lengths first keeps the filter from computing them, perhaps by tokenising, twice.
     sequences = (
-        materialize(lengths.select("doc_id", "n_tokens"))
+        materialize(_with_copy_number(lengths.select("doc_id", "n_tokens")))
         .where(n_tokens > 0)
-        .select("doc_id", "n_tokens", starts)
-        .select("doc_id", start, F.least(n_tokens - start, F.lit(max_length)).alias("n_tokens"))
+        .select("*", starts)
+        .select("doc_id", start, draw, own_length)
     )
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, n_buckets) or [max_length]
@@ -52,8 +58,10 @@ def pack(
         first_batch += -(-n_sequences // per_batch)
     bucket = F.filter(F.array(*buckets), lambda each: each.padded_length >= n_tokens)[0]
     bucketed = sequences.withColumn("bucket", bucket).select(*sequences.columns, "bucket.*")
-    return _with_rank(bucketed, sum(histogram.values())).select(
-        *sequences.columns,
+    return _with_rank(bucketed, "padded_length", sum(histogram.values())).select(
+        "doc_id",
+        "token_start",
+        "n_tokens",
         "padded_length",
         F.expr("first_batch + rank div per_batch").alias("batch_id"),
         F.expr("rank % per_batch").alias("slot"),
@@ -87,26 +95,63 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
 def fill_batches(plan: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
     """Carry out a plan of :func:`pack`: a row per ``batch_id`` with its matrix of ``input_ids``.
 
-    ``tokens`` holds the ``piece_ids`` of each document, here by a unique, non-null ``doc_id``.
+    ``tokens`` holds the ``doc_id`` and ``piece_ids`` of each document that was planned. Ids may be
+    null or repeat: sequences with the same id, start and length take one of their places each.
+    Null or empty ``piece_ids`` fill nothing, other columns are ignored, and an empty plan gives no
+    rows.
     """
-    own = F.slice("piece_ids", F.col("token_start") + 1, F.col("n_tokens"))
-    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.size(own)).cast("int"))
-    sequence = F.struct("slot", F.concat(own, padding).alias("ids"))
-    in_order = F.sort_array(F.collect_list(sequence))
-    batches = plan.join(tokens.select("doc_id", "piece_ids"), "doc_id").groupBy("batch_id")
-    return batches.agg(in_order.ids.alias("input_ids"))
-
-
-def _with_rank(sequences: DataFrame, n_sequences: int) -> DataFrame:
-    """Number each bucket's sequences from 0, in salted slices of which only the sizes meet."""
-    draw = F.xxhash64("doc_id", "token_start")
-    sliced = sequences.withColumn("salt", F.pmod(draw, F.lit(int(n_sequences**0.5) + 1)))
-    earlier_slices = Window.partitionBy("padded_length").orderBy("salt")
+    n_sequences, longest = plan.agg(F.count("*"), F.coalesce(F.max("n_tokens"), F.lit(1))).first()
+    sequence = F.struct("doc_id", "token_start", "n_tokens").alias("sequence")
+    starts = F.sequence(F.lit(0), F.size("piece_ids").cast("bigint") - 1, F.lit(longest))
+    contents = materialize(
+        tokens.select("doc_id", computed_once(F.col("piece_ids")).alias("piece_ids"))
+        .where(F.size("piece_ids") > 0)
+        .withColumn("token_start", F.explode(starts))
+        .withColumn("ids", F.slice("piece_ids", F.col("token_start") + 1, longest))
+        .withColumn("n_tokens", F.size("ids").cast("bigint"))
+        .select(sequence, "ids", F.monotonically_increasing_id().alias("row"))
+    )
+    # Only the names of the sequences are ranked, so the ids are shuffled no more often for it.
+    waiting = contents.select("sequence", "row", F.xxhash64("row").alias("draw"))
+    places = plan.select(
+        sequence, "padded_length", "batch_id", "slot", F.xxhash64("batch_id", "slot").alias("draw")
+    )
+    waiting, places = (_with_rank(side, "sequence", n_sequences) for side in (waiting, places))
+    placed = waiting.join(places, ["sequence", "rank"]).join(contents.select("row", "ids"), "row")
+
+    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.size("ids")).cast("int"))
+    padded = F.struct("slot", F.concat("ids", padding).alias("ids"))
+    in_order = F.sort_array(F.collect_list(padded))
+    return placed.groupBy("batch_id").agg(in_order.ids.alias("input_ids"))
+
+
+def _with_copy_number(rows: DataFrame) -> DataFrame:
+    """Tell equal rows apart by a ``copy`` number. They are counted, and never meet in one task."""
+    first, count, run = F.col("first"), F.col("count"), F.lit(_COPIES_PER_RUN)
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, run)))
+        .repartition(*rows.columns, "first")
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + run, count) - 1)))
+        .select(*rows.columns, "copy")
+    )
+
+
+def _sliced(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Salt rows by their ``draw``, into as many slices as each slice has rows."""
+    return rows.withColumn("salt", F.pmod("draw", F.lit(int(n_rows**0.5) + 1)))
+
+
+def _with_rank(rows: DataFrame, group: str, n_rows: int) -> DataFrame:
+    """Number each group's rows from 0, in salted slices of which only the sizes meet."""
+    sliced = _sliced(rows, n_rows)
+    earlier_slices = Window.partitionBy(group).orderBy("salt")
     offsets = (
-        sliced.groupBy("padded_length", "salt")
+        sliced.groupBy(group, "salt")
         .count()
         .withColumn("offset", F.sum("count").over(earlier_slices) - F.col("count"))
     )
-    own_slice = Window.partitionBy("padded_length", "salt").orderBy(draw, "n_tokens")
+    own_slice = Window.partitionBy(group, "salt").orderBy("draw")
     rank = F.col("offset") + F.row_number().over(own_slice) - 1
-    return sliced.join(offsets, ["padded_length", "salt"]).withColumn("rank", rank)
+    return sliced.join(offsets, [group, "salt"]).select(*rows.columns, rank.alias("rank"))

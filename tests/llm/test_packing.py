@@ -7,10 +7,12 @@ from itertools import combinations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedpulse.llm import packing
 from feedpulse.llm.packing import fill_batches, optimal_boundaries, pack
 from tests.support import bag, frame, rows
 
 LENGTHS = "doc_id bigint, n_tokens bigint, salt string, rank string"
+TOKENS = "doc_id bigint, piece_ids array<int>, row string"
 
 
 def lengths(spark, records):
@@ -64,5 +66,37 @@ def test_filled_batches_are_padded_matrices(spark):
     assert filled == {0: [[5]], 1: [[1, 2, 3, 4], [6, 7, 8, -1]]}
 
 
+def test_null_and_repeated_ids_fill_one_place_each(spark):
+    records = [(None, [n, n + 1]) for n in range(10, 70, 2)]
+    records += [(1, [1, 2, 3, 4, 5]), (1, [6, 7, 8, 9, 1]), (1, [2]), (2, [3]), (2, [3])]
+    records += [(3, []), (4, None), (5, list(range(100, 5100)))]
+    plan = pack(lengths(spark, [(n, len(ids or [])) for n, ids in records]), 4, 2, 16)
+    filled = dict(rows(fill_batches(plan, frame(spark, TOKENS, [(*r, "extra") for r in records]))))
+
+    found = []
+    for doc_id, start, n_tokens, padded_length, batch_id, slot in rows(plan):
+        ids = list(filled[batch_id][slot])
+        assert ids[n_tokens:] == [0] * (padded_length - n_tokens)
+        found.append((doc_id, start, *ids[:n_tokens]))
+    cut = [(n, at, *ids[at : at + 4]) for n, ids in records for at in range(0, len(ids or []), 4)]
+    assert Counter(found) == Counter(cut)
+    assert sum(map(len, filled.values())) == len(cut)
+
+
+def test_copies_of_one_row_are_ranked_in_many_slices(spark, monkeypatch):
+    def measuring(sequences, n_sequences):
+        result = sliced(sequences, n_sequences)
+        sizes.extend(count for _, count in rows(result.groupBy("salt").count()))
+        return result
+
+    sizes, sliced = [], packing._sliced
+    monkeypatch.setattr(packing, "_sliced", measuring)
+    monkeypatch.setattr(packing, "_COPIES_PER_RUN", 300)
+    plan = pack(lengths(spark, [(None, 8)] * 2500), max_length=8, token_budget=80)
+    assert bag(plan, "batch_id", "slot") == [divmod(n, 10) for n in range(2500)]
+    assert max(sizes) < 100
+
+
 def test_an_empty_table_gives_no_rows(spark):
-    assert rows(pack(lengths(spark, []))) == []
+    plan = pack(lengths(spark, []))
+    assert rows(plan) == rows(fill_batches(plan, frame(spark, TOKENS, []))) == []

@@ -39,7 +39,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out):
     assert batches.where("doc_id = 7").count() > 5
     matrices = rows(spark.read.parquet(f"{out}/batches"), "input_ids")
     n_filled = sum(piece != 0 for [matrix] in matrices for ids in matrix for piece in ids)
-    assert n_filled == sum(n for [n] in rows(batches.dropna(subset="doc_id"), "n_tokens"))
+    assert n_filled == sum(n for [n] in rows(batches, "n_tokens"))
 
 
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
