@@ -5,11 +5,13 @@ Documents with the same shingle set are one *node*, and nodes with the same pref
 expanded into pairs of nodes, which are verified on their whole sets.
 
 A crowd of near copies has quadratically many links, of which a spanning few decide the result. So
-the join runs in two passes. The first compares the groups under each shingle with two pivots only.
-The second takes all remaining pairs whose nodes the first has not already connected.
+components take two passes. The first compares the groups under each shingle with two pivots only.
+The second takes all remaining pairs whose nodes the first has not already connected. Where the
+links themselves are wanted, :func:`similarity_join` verifies every pair that passes the filters.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,13 @@ from feedpulse.scratch import Workspace, materialize
 _TILE = 256
 
 
+class Similarities(NamedTuple):
+    """The result of :func:`similarity_join`."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def similar_documents(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -58,23 +67,71 @@ def drop_similar_documents(
     return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
-def _linked(docs: DataFrame, width: int, threshold: float, block_bytes: int) -> DataFrame:
-    """Each row's ``key`` and set ``size``, and the ``least`` key of its component."""
+def similarity_join(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
+) -> Similarities:
+    """Every link of :func:`similar_documents`, which also says what becomes of odd rows.
+
+    Documents with the same set are a class, and ``class_id`` is the least of their ids. ``members``
+    has per input row ``doc_id``, ``n_shingles``, ``class_id`` and ``n_links``, the number of other
+    rows that it links with directly. ``pairs`` has each two linked classes once, the lesser first:
+    ``class_id``, ``other_class_id``, ``n_shared`` and ``jaccard``. Copies thus cost nothing, but a
+    crowd of different near copies has as many pairs as it has links.
+    """
+    with Workspace(docs.sparkSession) as work:
+        rows, nodes, join = _prepared(work, docs, shingle_words, threshold, block_bytes)
+        links = work.store(join.measured(join.all_pairs()))
+        for end in ("a", "b"):
+            described = nodes.select("node", "key", "copies").toDF(end, f"key_{end}", f"n_{end}")
+            links = work.store(join_lookup(links, described, end))
+        pairs = links.select(
+            F.least("key_a", "key_b").doc_id.alias("class_id"),
+            F.greatest("key_a", "key_b").doc_id.alias("other_class_id"),
+            "n_shared",
+            "jaccard",
+        )
+
+        own_copies = nodes.select("node", (F.col("copies") - 1).alias("n"))
+        partners = own_copies.union(links.select("a", "n_b")).union(links.select("b", "n_a"))
+        degrees = partners.groupBy("node").agg(F.sum("n").alias("n_links"))
+        classes = nodes.join(degrees, "node").select("digest", nodes.key.alias("least"), "n_links")
+        members = join_lookup(rows, work.store(classes), "digest", how="left").select(
+            "key.doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("least", "key").doc_id.alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
+        return Similarities(materialize(members), materialize(pairs))
+
+
+def _prepared(
+    work: Workspace, docs: DataFrame, width: int, threshold: float, block_bytes: int
+) -> tuple[DataFrame, DataFrame, "_GroupJoin"]:
+    """The profiles of all rows, the nodes that can link at all, and their join."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must lie in (0, 1]")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
-    with Workspace(docs.sparkSession) as work:
-        rows = work.store(profiles(in_blocks(texts, "text", block_bytes), width, similarity))
-        nodes = work.store(
-            rows.where(F.size("prefix") > 0)
-            .groupBy("digest", "group", "size")
-            .agg(F.min("key").alias("key"), F.first("prefix").alias("prefix"))
-            .withColumn("node", F.monotonically_increasing_id())
+    rows = work.store(profiles(in_blocks(texts, "text", block_bytes), width, similarity))
+    nodes = work.store(
+        rows.where(F.size("prefix") > 0)
+        .groupBy("digest", "group", "size")
+        .agg(
+            F.min("key").alias("key"),
+            F.first("prefix").alias("prefix"),
+            F.count("*").alias("copies"),
         )
-        node_texts = texts.join(nodes.select("key", "node"), "key").dropDuplicates(["key"])
-        join = _GroupJoin(work, nodes, work.store(shingle_sets(node_texts, width)), similarity)
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    node_texts = texts.join(nodes.select("key", "node"), "key").dropDuplicates(["key"])
+    sets = work.store(shingle_sets(node_texts, width))
+    return rows, nodes, _GroupJoin(work, nodes, sets, similarity)
 
+
+def _linked(docs: DataFrame, width: int, threshold: float, block_bytes: int) -> DataFrame:
+    """Each row's ``key`` and set ``size``, and the ``least`` key of its component."""
+    with Workspace(docs.sparkSession) as work:
+        rows, nodes, join = _prepared(work, docs, width, threshold, block_bytes)
         links = join.verified(join.pivot_pairs())
         components = connected_components(links)
         further_links = join.verified(join.unconnected_pairs(components))
@@ -128,15 +185,11 @@ class _GroupJoin:
     def unconnected_pairs(self, components: DataFrame) -> DataFrame:
         """All pairs that pass the filters and lie in different components.
 
-        A *cell* is a tile of one group's nodes within one component. Under each shingle, the
-        cells of its main component need not meet each other, so only the others probe.
+        Here a cell also lies within one component. Under each shingle, the cells of its main
+        component need not meet each other, so only the others probe.
         """
-        work, own, other = self._work, F.col("own"), F.col("other")
-        sized = join_lookup(self._members, self._groups.select("group", "n_nodes"), "group")
-        cell = F.struct("group", "component", _tile("node", "n_nodes").alias("tile")).alias("cell")
-        members = work.store(with_component(sized, components).select("node", cell))
-        cells = members.select("cell", "cell.group").distinct().join(self._groups, "group")
-        postings = self._postings(cells, "cell").drop("group")
+        own, other = F.col("own"), F.col("other")
+        members, postings = self._cells(with_component(self._members, components), "component")
         contested = (
             postings.groupBy("shingle", own.cell.component.alias("component"))
             .count()
@@ -148,8 +201,44 @@ class _GroupJoin:
             )
             .where("n_probes > 0")
         )
-        listed = join_lookup(postings, work.store(contested), "shingle")
-        probes = listed.where(own.cell.component != F.col("main")).select(
+        listed = join_lookup(postings, self._work.store(contested), "shingle")
+        met = self._meetings(listed.where(own.cell.component != F.col("main")), listed)
+        return _expanded(met.where(own.cell.component != other.cell.component), members)
+
+    def all_pairs(self) -> DataFrame:
+        """All pairs that pass the filters."""
+        members, postings = self._cells(self._members)
+        lengths = postings.groupBy("shingle").agg(F.count("*").alias("n_cells"))
+        listed = join_lookup(postings, self._work.store(lengths), "shingle")
+        listed = listed.withColumn("n_probes", F.col("n_cells"))
+        return _expanded(self._meetings(listed, listed).where("own.cell <= other.cell"), members)
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """Those pairs whose whole sets are similar enough."""
+        return self._work.store(self.measured(pairs).select("a", "b"))
+
+    def measured(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that link, with their ``n_shared`` shingles and ``jaccard`` similarity."""
+        with_a = join_lookup(self._work.store(pairs), self._sets.toDF("a", "set_a"), "a")
+        with_both = join_lookup(with_a, self._sets.toDF("b", "set_b"), "b")
+        overlap = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
+        both_sizes = F.size("set_a") + F.size("set_b")
+        return with_both.where(self._is_enough(overlap, both_sizes)).select(
+            "a", "b", overlap.alias("n_shared"), (overlap / (both_sizes - overlap)).alias("jaccard")
+        )
+
+    def _cells(self, nodes: DataFrame, *within: str) -> tuple[DataFrame, DataFrame]:
+        """Each node's ``cell``, a tile of its group, and the postings of those cells."""
+        sized = join_lookup(nodes, self._groups.select("group", "n_nodes"), "group")
+        cell = F.struct("group", *within, _tile("node", "n_nodes").alias("tile")).alias("cell")
+        members = self._work.store(sized.select("node", cell))
+        cells = members.select("cell", "cell.group").distinct().join(self._groups, "group")
+        return members, self._postings(cells, "cell").drop("group")
+
+    def _meetings(self, probing: DataFrame, listed: DataFrame) -> DataFrame:
+        """The postings ``own`` and ``other`` that share a shingle and pass the filters."""
+        own, other = F.col("own"), F.col("other")
+        probes = probing.select(
             "shingle",
             own,
             _tile(own, "n_probes").alias("row"),
@@ -161,22 +250,7 @@ class _GroupJoin:
             _all_tiles("n_probes").alias("row"),
             _tile(own, "n_cells").alias("column"),
         )
-        pairs = (
-            probes.join(probed, ["shingle", "row", "column"])
-            .where((own.cell.component != other.cell.component) & self._may_link(own, other))
-            .transform(_unordered, own.cell, other.cell)
-            .join(members.toDF("left", "a"), "a")
-            .join(members.toDF("right", "b"), "b")
-        )
-        return pairs.select(F.col("left").alias("a"), F.col("right").alias("b"))
-
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """Those pairs whose whole sets are similar enough."""
-        with_a = join_lookup(self._work.store(pairs), self._sets.toDF("a", "set_a"), "a")
-        with_both = join_lookup(with_a, self._sets.toDF("b", "set_b"), "b")
-        overlap = F.size(F.array_intersect("set_a", "set_b"))
-        is_link = self._is_enough(overlap, F.size("set_a") + F.size("set_b"))
-        return self._work.store(with_both.where(is_link).select("a", "b"))
+        return probes.join(probed, ["shingle", "row", "column"]).where(self._may_link(own, other))
 
     def _postings(self, groups: DataFrame, label: str) -> DataFrame:
         """A row per prefix ``shingle``. ``own.remaining`` counts it and the shingles after it."""
@@ -195,6 +269,17 @@ class _GroupJoin:
         return overlap * (self._whole + self._shared) >= both_sizes.cast("bigint") * self._shared
 
 
+def _expanded(meetings: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair of different nodes in the cells that have met, once."""
+    return (
+        _unordered(meetings, "own.cell", "other.cell")
+        .join(members.toDF("left", "a"), "a")
+        .join(members.toDF("right", "b"), "b")
+        .where((F.col("a") != F.col("b")) | (F.col("left") < F.col("right")))
+        .select(F.col("left").alias("a"), F.col("right").alias("b"))
+    )
+
+
 def _unordered(pairs: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
     ends = F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
     return pairs.select(*ends).distinct()

@@ -1,11 +1,13 @@
 """The grouped prefix join, against comparing every pair of documents."""
 
+from collections import defaultdict
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
 from feedpulse.llm import jaccard
-from feedpulse.llm.jaccard import drop_similar_documents, similar_documents
+from feedpulse.llm.jaccard import drop_similar_documents, similar_documents, similarity_join
 from tests.llm.corpora import (
     documents,
     edited,
@@ -18,18 +20,19 @@ from tests.llm.corpora import (
 from tests.support import bag, configured, rows
 
 
-def brute_force(records, width, threshold):
-    def shingles(words):
-        return {
-            tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))
-        }
+def shingles(text, width):
+    words = words_in(lowered(text))
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(tuple(words[at : at + width]) for at in starts)
+
 
+def brute_force(records, width, threshold):
     def is_link(one, other):
         shared, whole = len(sets[one] & sets[other]), len(sets[one] | sets[other])
         return whole > 0 and shared >= Fraction(str(threshold)) * whole
 
     ids = [doc_id for doc_id, _ in records]
-    sets = [shingles(words_in(lowered(text))) for _, text in records]
+    sets = [shingles(text, width) for _, text in records]
     return bag(list(zip(ids, map(len, sets), least_linked(ids, is_link))))
 
 
@@ -75,9 +78,8 @@ def test_links_that_no_pivot_finds_are_found_in_tiles(spark, monkeypatch, verifi
     monkeypatch.setattr(jaccard, "_TILE", 3)
     records = [(n, prose(9, n, vocabulary=14)) for n in range(150)]
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert bag(
-            similar_documents(documents(spark, records), 1, 0.8)
-        ) == brute_force(records, 1, 0.8)
+        result = similar_documents(documents(spark, records), 1, 0.8)
+    assert bag(result) == brute_force(records, 1, 0.8)
     assert verified_counts[1][1] > 0
 
 
@@ -91,5 +93,36 @@ def test_a_crowd_of_near_copies_costs_linear_work_and_leaves_one_row(spark, veri
     assert sum(n_pairs for n_pairs, _ in verified_counts) < 10 * len(crowd)
 
 
+def test_the_join_gives_every_link_between_classes_and_counts_them_per_row(spark, monkeypatch):
+    def nulls_last(doc_id):
+        return doc_id is None, doc_id
+
+    def is_link(one, other):
+        return bool(one) and 5 * len(one & other) >= 4 * len(one | other)
+
+    monkeypatch.setattr(jaccard, "_TILE", 3)
+    original = prose(200, 7)
+    texts = [original, original, *(f"{original} tail{n}" for n in range(10))]
+    records = with_odd_rows([*texts, *(prose(9, n, vocabulary=12) for n in range(120))])
+    sets, ids = [shingles(text, 1) for _, text in records], defaultdict(list)
+    for (doc_id, _), own in zip(records, sets):
+        ids[own].append(doc_id)
+    classes = {own: min(ids[own], key=nulls_last) for own in ids if own}
+    in_order = sorted(classes, key=lambda own: nulls_last(classes[own]))
+    pairs = [
+        (classes[one], classes[other], len(one & other), len(one & other) / len(one | other))
+        for one, other in combinations(in_order, 2)
+        if is_link(one, other)
+    ]
+    members = [
+        (doc_id, len(own), classes.get(own, doc_id), sum(is_link(own, s) for s in sets) - bool(own))
+        for (doc_id, _), own in zip(records, sets)
+    ]
+    joined = similarity_join(documents(spark, records), 1, 0.8)
+    assert bag(joined.pairs) == bag(pairs)
+    assert bag(joined.members) == bag(members)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(similar_documents(documents(spark, []))) == []
+    assert list(map(rows, similarity_join(documents(spark, [])))) == [[], []]
