@@ -29,13 +29,21 @@ def leaves_cores_idle(table: DataFrame) -> bool:
 def join_lookup(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner") -> DataFrame:
     """An inner or any left join of rows that may have hot keys with a table that has none.
 
-    A small lookup is broadcast. Otherwise one extra pass over the keys finds the few hot ones.
-    Their rows are salted by the task that read them, which parts even exact copies and gives the
-    same salt on a retry, and only their lookup rows are repeated for every salt.
+    A small lookup is broadcast, and any other goes through :func:`join_salted`.
     """
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
-    fingerprint = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    return join_salted(rows, lookup, *key, how=how)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """A shuffle join after one extra pass over the keys, which finds the few hot ones.
+
+    Their rows are salted by the task that read them, which parts even exact copies and gives the
+    same salt on a retry, and only their lookup rows are repeated for every salt.
+    """
+    types = dict(rows.dtypes)
+    fingerprint = F.xxhash64(*(F.col(name).cast(types[name]) for name in key))
     hot = [row.item for row in heavy_hitters(rows, fingerprint, _HOT_SHARE).collect()]
     n_salts = F.when(fingerprint.isin(hot), _SALTS).otherwise(1)
     salted = rows.withColumn("salt", F.spark_partition_id() % n_salts)
