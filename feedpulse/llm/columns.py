@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-ROW_KEY = "struct<is_anonymous: boolean NOT NULL, doc_id: bigint, text_hash: bigint NOT NULL>"
+# Fields are nullable, as in a stored table. Joining unlike types would cost a cast and a shuffle.
+ROW_KEY = "struct<is_anonymous: boolean, doc_id: bigint, text_hash: bigint>"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -67,8 +68,4 @@ def merge_spans(spans: Column) -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even where ids repeat or are null. Sorts by id, with nulls last."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("is_anonymous"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(text_or_empty()).alias("text_hash"),
-    )
+    return F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(text_or_empty())).cast(ROW_KEY)

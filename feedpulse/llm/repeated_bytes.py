@@ -26,7 +26,7 @@ from feedpulse.llm.columns import ROW_KEY, merge_spans, row_key, text_or_empty
 from feedpulse.llm.exchange import BLOCK_BYTES, count_everywhere, in_blocks
 from feedpulse.llm.run_index import RunIndex
 from feedpulse.llm.segments import cut_segments
-from feedpulse.operators.skew import join_lookup, spread_by
+from feedpulse.operators.skew import join_lookup, join_salted, spread_by
 from feedpulse.scratch import Workspace, materialize
 
 # An anchor is crowded if its distinct segments would fill this many shards.
@@ -55,20 +55,21 @@ def remove_repeated_bytes(
     """
     if min_length < 1:
         raise ValueError("a repeat needs at least one byte")
-    data = text_or_empty().cast("binary").alias("data")
-    keyed = docs.select(F.struct("*").alias("doc"), row_key().alias("key"), data)
-    spans = _repeated_spans(keyed.drop("doc"), min_length, shard_bytes, block_bytes)
+    keyed = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
+    data = text_or_empty("doc.text").cast("binary")
+    texts = keyed.select("key", data.alias("data"))
+    spans = _repeated_spans(texts, min_length, shard_bytes, block_bytes)
 
     cut = F.arrow_udf(_cut_out, "kept binary, text string")
     is_touched = F.col("spans").isNotNull()
-    rest = cut(F.when(is_touched, F.col("data")), "spans")
     # The spans grow with the corpus and pack so well that their files look fit for a broadcast.
-    joined = keyed.join(spans.hint("shuffle_hash"), "key", "left").withColumn("rest", rest)
-    kept = F.coalesce("rest.kept", "data")
+    joined = join_salted(keyed, spans.hint("shuffle_hash"), "key", how="left")
+    joined = joined.withColumn("rest", cut(F.when(is_touched, data), "spans"))
+    kept = F.coalesce("rest.kept", data)
     results = {
         "text": F.coalesce("rest.text", "doc.text"),
-        "n_bytes": F.length("data").cast("bigint"),
-        "n_removed": (F.length("data") - F.length(kept)).cast("bigint"),
+        "n_bytes": F.length(data).cast("bigint"),
+        "n_removed": (F.length(data) - F.length(kept)).cast("bigint"),
         "removed": F.coalesce("spans", F.array()),
         "kept": kept,
     }

@@ -4,6 +4,8 @@ import random
 import re
 import string
 
+from pyspark.sql import functions as F
+
 from tests.support import frame
 
 # Names that the operators use for their own columns.
@@ -52,6 +54,15 @@ def documents(spark, records):
     return frame(spark, schema, padded).repartition(3)
 
 
+def with_hot_row(spark, text, n_rows):
+    """A table in many partitions. Every second row is ``text`` without an id; the others differ."""
+    is_hot = F.col("id") % 2 == 0
+    return spark.range(n_rows, numPartitions=32).select(
+        F.when(~is_hot, F.col("id")).alias("doc_id"),
+        F.when(is_hot, text).otherwise(F.col("id").cast("string")).alias("text"),
+    )
+
+
 def least_linked(ids, is_link):
     """For each row, the least non-null id among the rows that links lead to."""
     groups = [{row} for row in range(len(ids))]

@@ -5,12 +5,13 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedpulse.llm import exchange
 from feedpulse.llm.repeated_bytes import remove_repeated_bytes
 from feedpulse.llm.repeated_windows import remove_repeated_windows
-from tests.llm.corpora import documents, prose, with_odd_rows, words_in
-from tests.support import bag, rows
+from tests.llm.corpora import documents, prose, with_hot_row, with_odd_rows, words_in
+from tests.support import bag, configured, rows
 
 
 def corpus():
@@ -103,6 +104,15 @@ def test_a_cut_through_a_character_leaves_valid_text_and_other_columns(spark):
     ]
 
 
+def test_copies_of_one_row_are_cut_in_many_tasks(spark):
+    docs = with_hot_row(spark, prose(120, "hot"), 4000)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = rows(remove_repeated_bytes(docs), "doc_id", "text", F.spark_partition_id())
+    others = [(n, str(n)) for n in range(1, 4000, 2)]
+    assert bag([row[:2] for row in found]) == [(None, "")] * 2000 + others
+    assert max(Counter(row[2] for row in found).values()) < 0.25 * len(found)
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_windows, remove_repeated_bytes])
 def test_an_empty_table_gives_no_rows(spark, remove):
     assert rows(remove(documents(spark, []))) == []
