@@ -21,7 +21,7 @@ from feedpulse.llm.columns import row_key, text_or_empty
 from feedpulse.llm.exchange import BLOCK_BYTES, in_blocks
 from feedpulse.llm.shingles import profiles, shingle_sets
 from feedpulse.operators.graphs import connected_components
-from feedpulse.operators.skew import join_lookup
+from feedpulse.operators.skew import fits_in_broadcast, join_lookup
 from feedpulse.scratch import Workspace, materialize
 
 # The groups under one shingle, and the nodes of one group, meet in tiles of about this many.
@@ -62,9 +62,9 @@ def drop_similar_documents(
     All columns are passed on. Of several rows with the same id and text, one stays.
     """
     linked = _linked(docs, shingle_words, threshold, block_bytes)
-    firsts = linked.where(F.col("key") == F.col("least")).select("key")
+    firsts = linked.where(F.col("key") == F.col("least")).select("key").distinct()
     keyed = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
-    return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
+    return _one_row_each(keyed, firsts).select("doc.*")
 
 
 def similarity_join(
@@ -123,11 +123,17 @@ def _prepared(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    node_texts = texts.join(nodes.select("key", "node"), "key").dropDuplicates(["key"])
-    sets = work.store(shingle_sets(node_texts, width))
+    sets = work.store(shingle_sets(_one_row_each(texts, nodes.select("key", "node")), width))
     return rows, nodes, _GroupJoin(work, nodes, sets, similarity)
 
 
+def _one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join each distinct ``key`` of ``wanted`` with one of its rows. No task shuffles it twice."""
+    if fits_in_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), "key").dropDuplicates(["key"])
+    return rows.dropDuplicates(["key"]).join(wanted, "key")
+
+
 def _linked(docs: DataFrame, width: int, threshold: float, block_bytes: int) -> DataFrame:
     """Each row's ``key`` and set ``size``, and the ``least`` key of its component."""
     with Workspace(docs.sparkSession) as work:

@@ -1,5 +1,6 @@
 """The grouped prefix join, against comparing every pair of documents."""
 
+import re
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -8,12 +9,14 @@ import pytest
 
 from feedpulse.llm import jaccard
 from feedpulse.llm.jaccard import drop_similar_documents, similar_documents, similarity_join
+from feedpulse.llm.shingles import shingle_sets
 from tests.llm.corpora import (
     documents,
     edited,
     least_linked,
     lowered,
     prose,
+    with_hot_row,
     with_odd_rows,
     words_in,
 )
@@ -93,6 +96,22 @@ def test_a_crowd_of_near_copies_costs_linear_work_and_leaves_one_row(spark, veri
     assert sum(n_pairs for n_pairs, _ in verified_counts) < 10 * len(crowd)
 
 
+def test_copies_of_one_row_are_dropped_before_any_text_is_shuffled(spark, monkeypatch):
+    def recording(texts, width):
+        inputs.append(texts)
+        return shingle_sets(texts, width)
+
+    inputs, text = [], prose(120, "hot")
+    monkeypatch.setattr(jaccard, "shingle_sets", recording)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_similar_documents(with_hot_row(spark, text, 600))
+        plans = [each._jdf.queryExecution().executedPlan().toString() for each in (*inputs, kept)]
+        assert bag(kept) == [(None, text), *((n, str(n)) for n in range(1, 600, 2))]
+    for plan in plans:
+        assert re.search(r"Exchange hashpartitioning\(key.*\n.*partial_first", plan)
+        assert plan.count("Exchange") == 2
+
+
 def test_the_join_gives_every_link_between_classes_and_counts_them_per_row(spark, monkeypatch):
     def nulls_last(doc_id):
         return doc_id is None, doc_id
