@@ -22,8 +22,8 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard quality policy rejects, which includes empty ones."""
-    return quality.drop_rejected(docs.select(*COLUMNS))
+    """Drop the documents that are empty, badly formed or abusive by the quality rules."""
+    return quality.drop_rejected(docs.select(*COLUMNS), quality.CIVIL)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,10 +27,20 @@ RULES = {
     "insults": "n_insults > 1 AND 1000 * n_insults > n_words",
 }
 
-# Common English insults, the default word list of the rule "insults".
+# Common insults, the default word list of the rule "insults".
 INSULTS = (
+    # English
     "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumb", "idiot", "imbecile",
     "jerk", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless",
+    # German
+    "abschaum", "arschloch", "depp", "dreckskerl", "dumm", "dummkopf", "ekelhaft", "erbärmlich",
+    "mistkerl", "schwachkopf", "trottel", "versager", "vollidiot", "wertlos", "widerlich",
+    # French
+    "abruti", "bouffon", "connard", "crétin", "débile", "dégoûtant", "imbécile", "minable",
+    "ordure", "pathétique", "salaud", "stupide",
+    # Spanish
+    "asqueroso", "basura", "cabrón", "escoria", "estúpido", "gilipollas", "idiota", "imbécil",
+    "inútil", "patético", "payaso", "perdedor", "tonto",
 )
 
 _WINDOW = 5
@@ -158,6 +168,7 @@ def _measure(words: Column, lines: Column, unusual: Column, insults: Sequence[st
 
     endings = ("", ".", ",", "!", "?")
     spellings = [form + end for word in insults for form in (word, word.title()) for end in endings]
+    insulting = F.filter(words, lambda word: word.isin(spellings))
     word_chars = F.length(F.concat_ws("", words))
     measurements = {
         "n_words": F.size(words),
@@ -169,7 +180,7 @@ def _measure(words: Column, lines: Column, unusual: Column, insults: Sequence[st
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_letters": word_chars - characters(r"[^\p{L}\p{M}\s]"),
         "n_capitals": characters(r"\p{Lu}"),
-        "n_insults": F.size(F.array_intersect(words, F.split(F.lit(" ".join(spellings)), " "))),
+        "n_insults": F.size(F.array_distinct(insulting)),
     }
     return F.struct(*(value.cast("bigint").alias(name) for name, value in measurements.items()))
 

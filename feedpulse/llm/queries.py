@@ -58,9 +58,9 @@ def piece_encoding_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_ledger_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every document's measurements and failure bits, and apply the standard policy."""
+    """Store every document's measurements and failure bits, and reject junk and abuse."""
     entries = materialize(quality.ledger(_table(spark, data_dir, "documents")))
-    judged = quality.apply_policy(entries, quality.STANDARD).withColumn(
+    judged = quality.apply_policy(entries, quality.CIVIL).withColumn(
         "base_failed", ~quality.BASIC.keeps(F.col("failure_bits"))
     )
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -1,4 +1,4 @@
-"""The corpus pipeline, stage by stage. The address in it is made up."""
+"""The corpus pipeline, stage by stage. The address and the insults in it are made up."""
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, edited, prose
@@ -18,6 +18,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out):
         6: f"{prose(30, 7)} jo@example.com",
         7: long,
         8: "spam " * 50,
+        9: f"You idiot, {prose(80, 9)} Stupid!",
         None: prose(40, 8),
         **dict(enumerate(ODD_TEXTS, 20)),
     }

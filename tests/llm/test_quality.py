@@ -30,9 +30,8 @@ def measurements(doc_id, text):
     counts = Counter(windows)
     repeated = {at + i for at, each in enumerate(windows) if counts[each] > 1 for i in range(5)}
     symbols = re.findall("[#*$%&|<>]", text or "")
-    return doc_id, len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(
-        repeated
-    )
+    n_dup_lines = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), len(symbols), n_dup_lines, len(repeated)
 
 
 def test_measurements_match_their_definitions(spark):
@@ -63,6 +62,15 @@ def test_each_rule_catches_its_junk_and_policies_choose_among_them(spark):
     ]
 
 
+def test_abuse_takes_two_different_insults_in_any_of_four_languages(spark):
+    # These remarks are made up for the test.
+    abuse = ["Du Trottel, du Versager!", "Quel crétin minable.", "Eres un payaso estúpido."]
+    harmless = ["Take out the trash", "trash and more trash", "Dumbbells from Scunthorpe"]
+    docs = documents(spark, [(n, f"{CLEAN} {end}") for n, end in enumerate(abuse + harmless)])
+    assert bag(quality.drop_rejected(docs, quality.CIVIL), "doc_id") == [(3,), (4,), (5,)]
+    assert quality.drop_rejected(docs, quality.CIVIL, insults=()).count() == 6
+
+
 def test_ablations_come_from_the_bits_alone(spark):
     entries = frame(spark, "failure_bits bigint", [(bits,) for bits in (0, 0, 1, 3, 3, 4, 6)])
     assert rows(quality.ablations(entries, quality.BASIC))[:4] == [

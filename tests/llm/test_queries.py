@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from feedpulse.llm import queries
+from feedpulse.llm import quality, queries
 from tests.support import assert_same_rows, bag, rows
 
 
@@ -26,10 +26,13 @@ def test_exactly_defined_columns_match_their_sql(spark, folder, name):
     assert_same_rows(bag(result, *columns), bag(answer.fetchall()))
 
 
-def test_the_standard_policy_agrees_with_the_quality_labels(spark, folder):
+def test_the_policies_agree_with_the_labels_for_quality_and_abuse(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     judged = queries.quality_ledger_query(spark, str(folder)).join(labels, "doc_id")
-    assert judged.selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.95
+    by_form = quality.apply_policy(judged, quality.STANDARD)
+    assert by_form.selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.95
+    insulting = judged.where("contains(reasons, 'insults')")
+    assert set(rows(insulting, "kept", "toxic")) == {(False, 1)}
 
 
 def test_every_document_survives_encoding(spark, folder):
