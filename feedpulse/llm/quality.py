@@ -24,7 +24,8 @@ RULES = {
     "shouting": "100 * n_capitals > 50 * n_letters",
     "few_letters": "100 * n_letters < 40 * word_chars",
     "narrow_vocabulary": "n_distinct_words * n_distinct_words < n_words",
-    "insults": "n_insults > 1 AND 1000 * n_insults > n_words",
+    # One listed word that stands only twice may well be meant literally, like "trash".
+    "insults": "(n_distinct_insults > 1 OR n_insults > 2) AND 1000 * n_insults > n_words",
 }
 
 # Common insults, the default word list of the rule "insults".
@@ -84,7 +85,9 @@ def ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
 
     Words are stretches without ASCII white space. ``n_repeat_words`` counts those inside five-word
     windows that occur twice in the text, and ``n_dup_lines`` the lines with a word that equal an
-    earlier line. A measurement exactly on a rule's limit passes.
+    earlier line. ``n_insults`` counts every word that is one of ``insults``, whatever its case and
+    the ``.,!?`` around it, and ``n_distinct_insults`` how many different ones those are.
+    A measurement exactly on a rule's limit passes.
 
     A null or empty text measures zero throughout and has too few words. Rows are independent, so
     ids may be null, repeated rows get the same entry, and an empty table gives no rows. Other
@@ -153,7 +156,12 @@ def _entries(docs: DataFrame, doc: Column, insults: Sequence[str]) -> DataFrame:
         # Most characters are of no class that is counted, and need to be passed over only once.
         F.regexp_replace(text, "[a-z ]+", "").alias("unusual"),
     )
-    measured = let(parts, lambda each: _measure(each.words, each.lines, each.unusual, insults))
+
+    def measure(each: Column) -> Column:
+        insulting = _insults_among(each.words, insults)
+        return let(insulting, lambda found: _measure(each.words, each.lines, each.unusual, found))
+
+    measured = let(parts, measure)
     bits = " | ".join(f"IF({fails}, {_bit(rule)}L, 0L)" for rule, fails in RULES.items())
     return (
         docs.select(doc.alias("doc"), computed_once(measured).alias("measured"))
@@ -162,13 +170,15 @@ def _entries(docs: DataFrame, doc: Column, insults: Sequence[str]) -> DataFrame:
     )
 
 
-def _measure(words: Column, lines: Column, unusual: Column, insults: Sequence[str]) -> Column:
+def _insults_among(words: Column, insults: Sequence[str]) -> Column:
+    bare = F.transform(words, lambda word: F.lower(F.btrim(word, F.lit(".,!?"))))
+    return F.filter(bare, lambda word: word.isin([insult.lower() for insult in insults]))
+
+
+def _measure(words: Column, lines: Column, unusual: Column, insulting: Column) -> Column:
     def characters(pattern: str) -> Column:
         return F.regexp_count(unusual, F.lit(pattern))
 
-    endings = ("", ".", ",", "!", "?")
-    spellings = [form + end for word in insults for form in (word, word.title()) for end in endings]
-    insulting = F.filter(words, lambda word: word.isin(spellings))
     word_chars = F.length(F.concat_ws("", words))
     measurements = {
         "n_words": F.size(words),
@@ -180,7 +190,8 @@ def _measure(words: Column, lines: Column, unusual: Column, insults: Sequence[st
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_letters": word_chars - characters(r"[^\p{L}\p{M}\s]"),
         "n_capitals": characters(r"\p{Lu}"),
-        "n_insults": F.size(F.array_distinct(insulting)),
+        "n_insults": F.size(insulting),
+        "n_distinct_insults": F.size(F.array_distinct(insulting)),
     }
     return F.struct(*(value.cast("bigint").alias(name) for name, value in measurements.items()))
 

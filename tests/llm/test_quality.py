@@ -71,6 +71,20 @@ def test_abuse_takes_two_different_insults_in_any_of_four_languages(spark):
     assert quality.drop_rejected(docs, quality.CIVIL, insults=()).count() == 6
 
 
+def test_every_insult_counts_however_long_the_text_and_however_it_is_written(spark):
+    # This abuse is made up for the test.
+    words = words_in(prose(20_000, 3))
+    words[::60] = ["idiot", "moron"] * 167
+    ends = ["IDIOT!!! ...sTuPiD CRÉTIN?!", "idiot idiot idiot", "Trash, more trash."]
+    texts = [" ".join(words), *(f"{CLEAN} {end}" for end in ends)]
+    docs = documents(spark, list(enumerate(texts)))
+    judged = quality.apply_policy(quality.ledger(docs), quality.CIVIL)
+    assert bag(judged, "doc_id", "n_insults", "reasons") == [
+        (0, 334, "insults"), (1, 3, "insults"), (2, 3, "insults"), (3, 2, "")
+    ]
+    assert bag(quality.drop_rejected(docs, quality.CIVIL), "doc_id") == [(3,)]
+
+
 def test_ablations_come_from_the_bits_alone(spark):
     entries = frame(spark, "failure_bits bigint", [(bits,) for bits in (0, 0, 1, 3, 3, 4, 6)])
     assert rows(quality.ablations(entries, quality.BASIC))[:4] == [
