@@ -92,11 +92,16 @@ class Generator(NamedTuple):
 
 _AT = r"(?: ?[\[({](?:at|AT)[\])}] ?| (?:at|AT|@) )"
 _DOT = r"(?: ?[\[({](?:dot|DOT)[\])}] ?| (?:dot|DOT) |\.)"
+_MAILBOX = r"[\w.+-]{1,64}+"
+_LABEL = r"[\w-]{1,63}+"
+
+# In "me at jo.doe at example.com", a match from the first word on would cut the address in two.
+_LEAD_IN = rf"[A-Za-z]{{1,64}}+ (?:at|AT) {_MAILBOX}(?:@|{_AT}){_LABEL}{_DOT}[A-Za-z]"
 
 _HINTS = {
     "digit": "[0-9]",
     "at_sign": "@",
-    "spelled_address": r"[\[({ ](?:(?:at|AT)[\])}]|(?:dot|DOT)[\])} ]|@ )",
+    "spelled_address": _AT,
 }
 
 GENERATORS = (
@@ -113,7 +118,7 @@ GENERATORS = (
     Generator(
         "email",
         "spelled_address",
-        rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,4}}",
+        rf"(?<![\w.+-])(?!{_LEAD_IN}){_MAILBOX}{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,4}}",
         _matching(r"\W[A-Za-z]{2,7}$"),
     ),
     Generator(
@@ -230,6 +235,9 @@ def _features(span: Column) -> Column:
         F.regexp_count(value, F.lit("[0-9][A-Za-z]|[a-z][A-Z]")),
         value.rlike("^[+(0]"),
         value.rlike("^[0-9a-fA-F-]++$"),
+        # An ordinary word before a plain "at" is mostly prose, and a pronoun or web site always.
+        value.rlike(r"^(?:[A-Za-z-]++|[0-9.]++) (?:at|AT) \S++$"),
+        value.rlike(r"(?i)^(?:me|us|you|him|her|them) at \S++$| at www\."),
     ]
     context = [
         span.has_cue,

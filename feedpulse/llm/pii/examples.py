@@ -24,6 +24,7 @@ _LONG_NUMBERS = ("#" * 16, "#" * 13, "#### #### #### ####", "####-####-####-####
 _HEX_STRINGS = ("~" * 32, "~" * 40, "~" * 64)
 _DATES = ("19##-0#-1#", "2#.0#.19##", "0#/1#/19##", "20##-1#-2#")
 _SHORT_NUMBERS = ("###-####", "#" * 10, "### ### ####")
+_WORDS_AT_HOSTS = ("???? at ???????.???", "?? AT ?????.??", "????????? at ????.???????.???")
 
 # The kind (None for a look-alike), phrases that may lead up to the value, and its formats.
 _TEMPLATES = (
@@ -38,6 +39,12 @@ _TEMPLATES = (
             "??? @ ????.???",
         ),
     ),
+    (
+        "email",
+        ("", "", "write to "),
+        ("????.??? at ???????.???", "???_???? AT ?????.??", "?????## at ????.??.??"),
+    ),
+    ("email", ("write to ", "mail ", "contact: "), _WORDS_AT_HOSTS),
     ("ip", ("", "", "server ", "ip "), ("1##.##.1##.#", "2~~~:~~~:~~~~::~~", "~~~~:" * 7 + "~~~")),
     (
         "card",
@@ -70,6 +77,12 @@ _TEMPLATES = (
     ),
     ("secret", ("", "key "), ("??_????_" + "*#*" * 8, "???_" + "**#" * 12)),
     ("birthdate", ("born ", "date of birth: ", "geboren am ", "née le "), _DATES),
+    (None, ("", "it is "), _WORDS_AT_HOSTS),
+    (
+        None,
+        ("", "contact ", "write to "),
+        ("us at ???????.???", "????? at www.?????.???", "???? at 1#.##", "???## at #.#"),
+    ),
     (None, ("", "", "order ", "serial no. ", "ref: "), _LONG_NUMBERS),
     (
         None,

@@ -85,6 +85,25 @@ def test_the_trees_add_spans_by_form_and_context_and_spare_look_alikes(spark, de
     assert bag(result, "doc_id", "text") == list(enumerate([*redactions.values(), *harmless]))
 
 
+def test_addresses_with_a_plain_at_are_told_from_prose(spark, detector):
+    # These addresses and sentences are made up for the test.
+    redactions = {
+        "write to jane.doe at example.com": "write to [EMAIL]",
+        "Ask jane_doe AT example.org today": "Ask [EMAIL] today",
+        "mail robin at example.com.": "mail [EMAIL].",
+        "reach me at jane.doe at example.com": "reach me at [EMAIL]",
+        "contact Robin at jane.doe@example.com": "contact Robin at [EMAIL]",
+    }
+    harmless = [
+        "have a look at example.com",
+        "the guide is available at docs.example.org",
+        "contact us at www.example.com",
+        "we meet at 10.30 today",
+    ]
+    result = detector.redact(documents(spark, list(enumerate([*redactions, *harmless]))))
+    assert bag(result, "doc_id", "text") == list(enumerate([*redactions.values(), *harmless]))
+
+
 def test_precision_and_recall_on_unseen_examples(spark, detector):
     unseen = training_examples(spark, 7500).offset(6000).withColumnRenamed("spans", "truth")
     judged = list(enumerate(rows(detector.detect(unseen), "truth", "spans")))
