@@ -3,12 +3,13 @@
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedpulse import scratch
 from feedpulse.operators import similarity
 from feedpulse.operators.distributions import exact_median, with_running_counts
 from feedpulse.operators.frames import side_by_side
@@ -130,6 +131,39 @@ def test_popular_items_do_not_make_the_comparisons_quadratic(spark, monkeypatch)
     assert comparisons[1] < min(2.5**2 * comparisons[0], 200 * n_sets), comparisons
 
 
+def test_no_scratch_table_of_the_search_outgrows_its_input(spark, monkeypatch):
+    def checked(table, path):
+        stored = written(table, path)
+        assert stored.count() <= len(holdings)
+        return stored
+
+    rng, written = random.Random(7), scratch.written
+    topics = [range(first, first + 40) for first in (0, 30, 60)]
+    sets = {n: set(rng.sample(rng.choice(topics), rng.randint(5, 30))) for n in range(600)}
+    holdings = [(n, item) for n, items in sets.items() for item in items]
+    monkeypatch.setattr(scratch, "written", checked)
+    found = rows(similar_sets(frame(spark, HOLDINGS, holdings), 0.5, 5))
+    assert_true_and_complete(found, sets, 0.95)
+
+
+def test_cutting_and_splitting_buckets_loses_no_pair_with_a_small_set(spark, monkeypatch):
+    limits = {"_CELL_SIZE": 8, "_FIRST_REACH": 1, "_ENTRY_COST": 2, "_LANE_SIZE": 4}
+    for name, value in limits.items():
+        monkeypatch.setattr(similarity, name, value)
+    rng = random.Random(8)
+    sets = {n: set(rng.sample(range(30), rng.randint(1, 22))) for n in range(500)}
+    # These hold more items than there are bits for.
+    sets |= {-n: set(range(100 + 3 * n, 109 + 3 * n)) for n in range(1, 250)}
+    table = frame(spark, HOLDINGS, [(n, item) for n, items in sets.items() for item in items])
+    found = rows(similar_sets(table, 0.5, len(sets)))
+    assert_true_and_complete(found, sets, 0.95, k=len(sets))
+    assert {(a, b) for a, b, *_ in found} >= {
+        (a, b)
+        for (a, first), (b, second) in permutations(sets.items(), 2)
+        if min(len(first), len(second)) < 12 and 2 * len(first & second) >= len(first | second)
+    }
+
+
 def test_similar_creators(spark, data_root, awkward_folder):
     profiles = """
         SELECT user_id, list(DISTINCT tag_id) AS profile FROM post_tags
