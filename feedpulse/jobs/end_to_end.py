@@ -13,8 +13,9 @@ from feedpulse.jobs.nightly import nightly_reports
 from feedpulse.operators.frames import stack_labelled
 from feedpulse.periods import Period
 from feedpulse.plans.audience import follower_histogram
-from feedpulse.scratch import scratch_folder
+from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sinks.reports import ReportFolder
+from feedpulse.sources.responses import flag_large_pages
 from feedpulse.sources.tables import Tables
 from feedpulse.threads import run_together
 
@@ -36,6 +37,7 @@ def load_everything(given: Tables, store: str) -> Tables:
     simply started again.
     """
     responses, lines = given.api_responses, given.export_lines
+    responses = flag_large_pages(responses)
 
     def posts() -> None:
         pulled = ingest.ingest_post_feed(responses, store).join(
@@ -70,12 +72,18 @@ def files_to_reports(
     These are the four nightly reports and the follower histogram. Returns an overview with one row
     per written record.
     """
-    stored = load_everything(given, f"{output}/tables")
-    nightly = nightly_reports(stored, end, house_channel, master_tags)
+    store, day = f"{output}/tables", Period.ending(end, POST_DAYS)
+    stored = load_everything(given, store)
+    # Both post reports cover this day, so the stored history is searched for it only once.
+    posts = materialize(stored.posts.where(day.closed()))
+    recent = Tables(
+        given.spark, store, stored.seeded_ids, bot_accounts=stored.bot_accounts, posts=posts
+    )
+    nightly = nightly_reports(recent, end, house_channel, master_tags)
     due = {each.name: (each.rows, each.label) for each in nightly}
     due["follower_histogram"] = (
         follower_histogram(stored.user_followers, stored.bots, stored.uninstalled_users),
-        Period.ending(end, POST_DAYS).start,
+        day.start,
     )
 
     def publish(name: str) -> DataFrame:

@@ -44,7 +44,7 @@ def quarantine_failed_responses(responses: DataFrame, output: str) -> DataFrame:
     """Add the responses that hold no list of records to ``failed_responses``, with their status."""
 
     def failed(new: DataFrame) -> DataFrame:
-        return with_status(new).where("failed").drop("failed", "n_records")
+        return with_status(new).where("failed").drop("failed", "n_records", "is_large")
 
     return _load_new(responses, failed, output, "failed_responses", [])
 

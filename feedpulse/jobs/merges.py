@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.defaults import LOOKBACK_START, POST_PERIOD
 from feedpulse.operators.accounts import greatest_per_user, with_known_user
+from feedpulse.operators.frames import stack
 from feedpulse.plans.deliveries import latest_deliveries
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sinks.keyed import KeyedTable
@@ -94,13 +95,15 @@ def merge_follower_counts(
 
     Users without a newer count keep theirs. Returns every user with their ``gain`` and ``action``.
     """
-    table = _stored_copy(
-        "user_followers", greatest_per_user(user_followers, "follower_count"), output
-    )
-    stored = table.read().toDF("user_id", "old_count").withColumn("is_known", F.lit(True))
-    pulled = greatest_per_user(list_records(responses, "followers"), "follower_count")
+    columns = ("user_id", "follower_count")
+    initial = user_followers.select(*columns)
+    table = _merged_table("user_followers", initial, output)
+    batch = table.next_batch
+    known = table.read() if batch else initial
+    stored = known.toDF("user_id", "old_count").withColumn("is_known", F.lit(True))
+    pulled = list_records(responses, "followers").select(*columns)
     merged = materialize(
-        stored.join(pulled, "user_id", "full")
+        greatest_per_user(stack([stored, pulled]), "old_count", "follower_count", "is_known")
         .withColumn("follower_count", F.coalesce("follower_count", "old_count"))
         .select(
             "user_id",
@@ -110,7 +113,8 @@ def merge_follower_counts(
             _action(F.col("is_known").isNull(), "old_count", "follower_count"),
         )
     )
-    table.upsert(merged.where(F.col("action") != "unchanged"), table.next_batch)
+    # A new table takes all rows as one snapshot, so its readers have no changes to apply.
+    table.upsert(merged.where(F.col("action") != "unchanged") if batch else merged, batch)
     return merged
 
 
@@ -140,12 +144,16 @@ def _merge_lines(name: str, initial: DataFrame, lines: DataFrame, output: str) -
 
 def _stored_copy(name: str, initial: DataFrame, output: str) -> KeyedTable:
     """A merged table, keyed by its first column and filled with ``initial`` only if it is new."""
-    key, *values = (f"{column} {kind}" for column, kind in initial.dtypes)
-    table = KeyedTable(initial.sparkSession, f"{output}/{MERGED[name]}", key, ", ".join(values))
+    table = _merged_table(name, initial, output)
     table.upsert(initial, batch=0)
     return table
 
 
+def _merged_table(name: str, initial: DataFrame, output: str) -> KeyedTable:
+    key, *values = (f"{column} {kind}" for column, kind in initial.dtypes)
+    return KeyedTable(initial.sparkSession, f"{output}/{MERGED[name]}", key, ", ".join(values))
+
+
 def _action(is_new: Column, old: str, new: str) -> Column:
     is_same = F.col(old).eqNullSafe(F.col(new))
     action = F.when(is_new, "inserted").when(is_same, "unchanged").otherwise("updated")

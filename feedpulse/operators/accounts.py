@@ -47,9 +47,10 @@ def with_known_user(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("user_id").isNotNull())
 
 
-def greatest_per_user(rows: DataFrame, column: str) -> DataFrame:
-    """One row per user with their greatest value, which settles repeated, disagreeing rows."""
-    return with_known_user(rows).groupBy("user_id").agg(F.max(column).alias(column))
+def greatest_per_user(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per user with their greatest values, which settles repeated, disagreeing rows."""
+    greatest = (F.max(column).alias(column) for column in columns)
+    return with_known_user(rows).groupBy("user_id").agg(*greatest)
 
 
 def _join_users(rows: DataFrame, users: DataFrame, how: str, per_user: bool) -> DataFrame:

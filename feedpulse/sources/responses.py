@@ -100,6 +100,17 @@ def read_response_files(
     )
 
 
+def flag_large_pages(responses: DataFrame) -> DataFrame:
+    """Add ``is_large`` to responses from which several feeds will be read. Takes one pass.
+
+    Every feed is read in one pass for its ordinary pages and another for its large ones. If no
+    page is large the flag is a constant, and Spark leaves all those second passes out.
+    """
+    is_large = _is_large(responses)
+    any_large = responses.agg(F.bool_or(is_large)).first()[0]
+    return responses.withColumn("is_large", is_large if any_large else F.lit(False))
+
+
 def video_records(responses: DataFrame, feeds: Mapping[str, str] = VIDEO_FEEDS) -> DataFrame:
     """The records of all ``feeds`` as one table with a ``metric``. Each payload is split once."""
     # A payload needs no parsing unless it spells such a key out, or might hide it in escapes.
@@ -160,6 +171,12 @@ def with_status(responses: DataFrame) -> DataFrame:
     )
 
 
+def _is_large(pages: DataFrame) -> Column:
+    if "is_large" in pages.columns:
+        return F.col("is_large")
+    return F.octet_length("payload") > _LARGE_PAGE_BYTES
+
+
 def _valid_payload() -> Column:
     return F.when(json_text.is_json(F.col("payload")), F.col("payload"))
 
@@ -185,7 +202,7 @@ def _records(
     ]
     data, one_per_list = _lists(list(lists.values())), F.inline(F.array(*labelled))
     numbered = F.posexplode("list").alias("record_no", "record")
-    is_large = F.octet_length("payload") > _LARGE_PAGE_BYTES
+    is_large = _is_large(pages)
     ordinary = pages.where(~is_large)
     if leaves_cores_idle(pages):
         ordinary = spread_by(ordinary, "response_id")

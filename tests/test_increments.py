@@ -102,6 +102,42 @@ def test_an_older_line_never_replaces_a_newer_one(spark, out):
     assert rows(Tables(spark, out).user_names) == [(7, "Newest", None)]
 
 
+def test_a_line_replaces_all_copies_of_an_id_and_other_odd_names_stay(spark, out):
+    kept = [(None, "a", None), (None, "b", None), (1, None, None), (2, "c", "d"), (2, "c", "d")]
+    repeated = [(user, name, None) for user in (3, 5) for name in "exy"]
+    texts = {7: "3,New", 8: "4,,Last", 9: "no id", None: "5,m"}
+    lines = [(line_id, "user_names", "a.csv", 1, text) for line_id, text in texts.items()]
+    t = tables_of(spark, user_names=kept + repeated, export_lines=lines)
+    replaced = [(3, "New", None), (4, None, "Last"), (5, "m", None)]
+    for _ in range(2):
+        merges.merge_user_names(t.user_names, t.export_lines, out)
+        assert bag(Tables(spark, out).user_names) == kept + replaced
+
+
+def test_follower_counts_with_missing_and_repeated_users_are_merged(spark, out):
+    given = [(None, 9), (1, 4), (1, 6), (2, None), (3, 5), (4, None)]
+    pulled = [(None, 8), (1, 2), (1, 3), (3, None), (4, 7), (5, None)]
+    page = response(1, "followers", list=[{"userId": u, "followers": n} for u, n in pulled])
+    t = tables_of(spark, user_followers=given, api_responses=[page])
+    assert bag(merges.merge_follower_counts(t.user_followers, t.api_responses, out)) == [
+        (1, 6, 3, -3, "updated"),
+        (2, None, None, None, "unchanged"),
+        (3, 5, 5, 0, "unchanged"),
+        (4, None, 7, None, "updated"),
+        (5, None, None, None, "inserted"),
+    ]
+    again = merges.merge_follower_counts(t.user_followers, t.api_responses, out)
+    assert rows(again, "action") == [("unchanged",)] * 5
+    assert bag(Tables(spark, out).user_followers) == [(1, 3), (2, None), (3, 5), (4, 7), (5, None)]
+
+
+def test_a_response_without_an_id_never_loads_and_a_repeated_one_loads_in_full(spark, out):
+    pages = [response(key, "posts", list=[{"videoId": n}]) for n, key in enumerate([None, 1, 1])]
+    for _ in range(2):
+        stored = ingest.ingest_post_feed(frame(spark, "api_responses", pages), out)
+        assert bag(stored, "video_id") == [(1,), (2,)]
+
+
 def test_ingested_users_and_tags_can_feed_the_reports(spark, out):
     lines = [(n, "tag_names", "a.csv", n, f"7,name {n}") for n in (3, 2)]
     pages = [

@@ -108,6 +108,13 @@ def test_a_payload_is_split_once(run, name):
     assert 0 < len(splits) == plans.count("api_responses.parquet")
 
 
+def test_a_first_load_reads_the_payloads_once_per_table_and_posts_and_followers_once(run):
+    _, plans = run("files_to_reports_job")
+    assert len(re.findall(r"api_responses\.parquet.*ReadSchema: \S*payload", plans)) == 6
+    for table in ("current_posts", "current_followers"):
+        assert len(re.findall(f"FileScan .*/{table}/", plans)) == 1
+
+
 def test_the_user_content_job_counts_accounts_once_and_scans_each_feed_once_for_hot_keys(
     spark, run, monkeypatch
 ):

@@ -13,13 +13,14 @@ from feedpulse.plans.posting import bot_account_list
 from feedpulse.sources import exports
 from feedpulse.sources.responses import (
     DAILY_VIEW_FEED,
+    flag_large_pages,
     list_records,
     read_response_files,
     video_records,
     with_status,
 )
 from feedpulse.sources.tables import Tables
-from tests.support import bag, frame, response, rows, write_text
+from tests.support import bag, frame, land, response, rows, write_text
 
 
 def test_a_bad_field_costs_neither_its_record_nor_its_page(spark):
@@ -68,6 +69,17 @@ def test_a_page_of_150_megabytes_is_read_in_full_and_by_many_tasks(spark):
     assert len(per_task) > 1 and sum(n for _, n in per_task) == 140_001
 
 
+@pytest.mark.parametrize("padding, n_passes", [(0, 1), (9 << 20, 2)])
+def test_flagged_pages_take_a_second_pass_only_if_one_is_large(spark, tmp_path, padding, n_passes):
+    *page, _ = response(1, "posts")
+    small = response(2, "posts", list=[{"videoId": 2}])
+    padded = response(3, "posts", list=[{"videoId": 3, "note": "x" * padding}, None])
+    land(tmp_path, "api_responses", [(*page, None), (*page, ""), small, small, padded])
+    records = list_records(flag_large_pages(Tables(spark, str(tmp_path)).api_responses), "posts")
+    assert records._jdf.queryExecution().executedPlan().toString().count("FileScan") == n_passes
+    assert bag(records, "record_no", "video_id") == [(0, 2), (0, 2), (0, 3), (1, None)]
+
+
 def test_daily_and_weekly_lists_are_kept_apart(spark):
     page = response(1, "VIEW", weeklyVideoView=[{"videoId": 1}], dailyVideoView=[{"videoId": 2}])
     responses = frame(spark, "api_responses", [page])
