stream_response_ingest: check each batch once for all its tables

Symptom: Every table of the stream repeated the checks of the batch: whether a payload is valid JSON, and whether any page is large.
Evidence: On 0.03 GB the files were read once, but the cached batch 16 times (2,177 MB), in 22 stages. Six of those passes only looked for large pages.
Fix: The pass that fills the cache also looks for large pages, and the record readers do not validate a payload again that has passed the status check.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 472 -> 432 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.21 -> 14.63 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1692 -> 1385 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 138.68 -> 86.02 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 492 -> 438 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.21 -> 14.63 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -128,7 +128,7 @@ def list_records(responses: DataFrame, endpoint: str) -> DataFrame:
 def undeclared_records(responses: DataFrame) -> DataFrame:
     """Each ``record`` of the endpoints that have no declared fields, as text."""
     pages = responses.where(~F.col("endpoint").isin(*VIDEO_FEEDS, *LIST_FIELDS))
-    records = json_text.parsed(_valid_payload(), "data struct<list: array<string>>").data.list
+    records = json_text.parsed(_valid_payload(pages), "data struct<list: array<string>>").data.list
     numbered = F.posexplode(records).alias("record_no", "record")
     return pages.select("endpoint", "response_id", "fetched_at", numbered)
 
@@ -137,7 +137,7 @@ def marked_records(responses: DataFrame) -> DataFrame:
     """Each object in any array under ``data``, as a marked ``record`` beside its ``list_key``."""
     lists = F.inline(json_text.entries(F.col("data"))).alias("list_key", "list")
     return (
-        responses.select("endpoint", "fetched_at", _data("string"))
+        responses.select("endpoint", "fetched_at", _data(responses, "string"))
         .select("endpoint", "fetched_at", lists)
         .withColumn("record", F.explode(json_text.elements(F.col("list"))))
         .where(F.col("record").startswith("{"))
@@ -149,7 +149,7 @@ def with_status(responses: DataFrame) -> DataFrame:
     """Add each response's ``status``, its ``n_records`` and whether it has ``failed``.
 
     A response fails with ``no_payload``, ``invalid_json`` or ``no_list`` (its endpoint's list is
-    missing). Otherwise it is ``empty`` or ``ok``.
+    missing). Otherwise it is ``empty`` or ``ok``, and the record readers do not validate it again.
     """
     data, payload = F.col("data"), F.col("payload")
     expected = json_text.field(data, "list")
@@ -164,7 +164,7 @@ def with_status(responses: DataFrame) -> DataFrame:
         .otherwise("invalid_json")
     )
     return (
-        responses.select("*", _lists(["list", *VIDEO_FEEDS.values()]))
+        responses.select("*", _lists(responses, ["list", *VIDEO_FEEDS.values()]))
         .withColumn("n_records", F.array_size(expected).cast("bigint"))
         .withColumns({"status": status, "failed": F.col("n_records").isNull()})
         .drop("data")
@@ -177,19 +177,22 @@ def _is_large(pages: DataFrame) -> Column:
     return F.octet_length("payload") > _LARGE_PAGE_BYTES
 
 
-def _valid_payload() -> Column:
-    return F.when(json_text.is_json(F.col("payload")), F.col("payload"))
+def _valid_payload(pages: DataFrame) -> Column:
+    is_valid = json_text.is_json(F.col("payload"))
+    if "failed" in pages.columns:
+        is_valid = ~F.col("failed") | is_valid
+    return F.when(is_valid, F.col("payload"))
 
 
-def _data(shape: str) -> Column:
+def _data(pages: DataFrame, shape: str) -> Column:
     """The marked ``data`` of a valid payload."""
-    page = json_text.marked(_valid_payload())
+    page = json_text.marked(_valid_payload(pages))
     fields = json_text.parsed(page, json_text.marked_schema(["data"], shape))
     return computed_once(json_text.field(fields, "data")).alias("data")
 
 
-def _lists(keys: Sequence[str]) -> Column:
-    return _data(json_text.marked_schema(keys, "array<string>"))
+def _lists(pages: DataFrame, keys: Sequence[str]) -> Column:
+    return _data(pages, json_text.marked_schema(keys, "array<string>"))
 
 
 def _records(
@@ -200,7 +203,7 @@ def _records(
         F.struct(F.lit(metric).alias("metric"), json_text.field(F.col("data"), key).alias("list"))
         for metric, key in lists.items()
     ]
-    data, one_per_list = _lists(list(lists.values())), F.inline(F.array(*labelled))
+    data, one_per_list = _lists(pages, list(lists.values())), F.inline(F.array(*labelled))
     numbered = F.posexplode("list").alias("record_no", "record")
     is_large = _is_large(pages)
     ordinary = pages.where(~is_large)

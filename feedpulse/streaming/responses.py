@@ -13,6 +13,7 @@ from feedpulse.sources.responses import (
     DAILY_VIEW_FEED,
     LIST_FIELDS,
     VIDEO_FEEDS,
+    flag_large_pages,
     list_records,
     undeclared_records,
     video_records,
@@ -51,11 +52,11 @@ def stream_response_ingest(
 
     def load(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            # Fill the cache first, or each of the concurrent writes would check the payloads anew.
-            batch.count()
+            # This also fills the cache, or each concurrent write would check the payloads anew.
+            pages = flag_large_pages(batch)
             appends = [
                 partial(append_batch, rows, f"{output}/streamed", name, number)
-                for name, rows in _split_by_table(batch).items()
+                for name, rows in _split_by_table(pages).items()
             ]
             run_together(spark, appends)
             ledger.add(_load_figures(batch), number)
@@ -71,7 +72,7 @@ def _split_by_table(checked: DataFrame) -> dict[str, DataFrame]:
         "daily_views": video_records(good.where(endpoint.isin(*DAILY_VIEW_FEED)), DAILY_VIEW_FEED),
         **{_LIST_TABLES[name]: list_records(good, name) for name in LIST_FIELDS},
         "other_records": undeclared_records(good),
-        "failed_responses": checked.where("failed").drop("failed", "n_records"),
+        "failed_responses": checked.where("failed").drop("failed", "n_records", "is_large"),
     }
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from feedpulse.functions import json_text
 from feedpulse.functions.evaluation import computed_once
 from feedpulse.plans.posting import bot_account_list
 from feedpulse.sources import exports
@@ -80,6 +81,16 @@ def test_flagged_pages_take_a_second_pass_only_if_one_is_large(spark, tmp_path,
     assert bag(records, "record_no", "video_id") == [(0, 2), (0, 2), (0, 3), (1, None)]
 
 
+def test_only_failed_responses_are_validated_again(spark, monkeypatch):
+    good = response(1, "VIEW", weeklyVideoView=[], dailyVideoView=[{"videoId": 1}])
+    *page, payload = response(2, "VIEW", dailyVideoView=[{"videoId": 2}])
+    pages = [good, (*page, payload), (*page, payload + "x"), (*page, None)]
+    checked = with_status(frame(spark, "api_responses", pages))
+    assert bag(video_records(checked, DAILY_VIEW_FEED), "video_id") == [(1,), (2,)]
+    monkeypatch.setattr(json_text, "is_json", lambda text: F.raise_error(text).cast("boolean"))
+    assert bag(video_records(checked.where("NOT failed"), DAILY_VIEW_FEED), "video_id") == [(1,)]
+
+
 def test_daily_and_weekly_lists_are_kept_apart(spark):
     page = response(1, "VIEW", weeklyVideoView=[{"videoId": 1}], dailyVideoView=[{"videoId": 2}])
     responses = frame(spark, "api_responses", [page])

@@ -14,7 +14,7 @@ from feedpulse.sources.responses import DAILY_VIEW_FEED, list_records, video_rec
 from feedpulse.sources.tables import Tables
 from feedpulse.streaming import registers, responses, sessions, totals
 from tests.awkward import awkward_tables
-from tests.support import STOP, assert_matches_sql, bag, land, post, rows, stopped
+from tests.support import STOP, assert_matches_sql, bag, land, post, response, rows, stopped
 
 # Each job, with the table that it follows and the tables that it reads as they are.
 JOBS = [
@@ -145,3 +145,33 @@ def test_loaded_records_become_input_tables_exactly_once(spark, awkward_folder,
     quarantine = spark.read.parquet(f"{out}/streamed/failed_responses.parquet")
     columns = ("response_id", "payload", "status")
     assert bag(quarantine, *columns) == bag(checked.where("failed"), *columns)
+
+
+def test_each_table_takes_one_pass_over_a_batch_of_odd_pages(spark, tmp_path, out, monkeypatch):
+    def record(records, output, name, number):
+        plan = records._jdf.queryExecution().executedPlan().toString()
+        passes[name] = plan.count("InMemoryTableScan")
+        append_batch(records, output, name, number)
+
+    def stored(name):
+        return spark.read.parquet(f"{out}/streamed/{name}.parquet").drop("batch")
+
+    # These pages, the broken ones included, are made up for the test.
+    twice = response(1, "posts", list=[{"videoId": 1}, None])
+    payloads = [None, "", '{"data": {"list": []}}', '{"data": {}}', twice[3] + "x"]
+    odd = [(n, *twice[1:3], payload) for n, payload in enumerate(payloads, 2)]
+    others = [response(None, "posts", list=[{"videoId": 2}]), response(7, "comments", list=[3])]
+    land(tmp_path, "api_responses", [twice, twice, *odd, *others])
+    passes, append_batch = {}, responses.append_batch
+    monkeypatch.setattr(responses, "append_batch", record)
+    stream = Tables(spark, str(tmp_path)).stream("api_responses")
+    account = responses.stream_response_ingest(stream, out).drop("window_start")
+
+    assert bag(account) == [("comments", 1, 0, 1), ("posts", 8, 4, 5)]
+    assert bag(stored("posts"), "video_id") == [(None,), (None,), (1,), (1,), (2,)]
+    assert rows(stored("other_records"), "record") == [("3",)]
+    quarantine = stored("failed_responses")
+    assert quarantine.columns == [*stream.columns, "status"]
+    statuses = [(2, "no_payload"), (3, "no_payload"), (5, "no_list"), (6, "invalid_json")]
+    assert bag(quarantine, "response_id", "status") == statuses
+    assert list(passes.values()) == [1] * 8
