audit_video_feeds: shuffle fewer and narrower rows

Symptom: The audit shuffled over four times the bytes that it read.
Evidence: On 0.02 GB its four distinct counts turned 558,960 rows into 2,730,395 shuffled ones, with whole titles and missing values among them: 102 MB written and read.
Fix: Unpivot the four compared fields, drop missing values and send each title as its SHA-256 digest. Rows are still grouped by value first, so a busy video is spread over all tasks, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 221 -> 212 s, shuffle 1.02 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 978 -> 679 s, shuffle 6.36 -> 4.14 GB, spill 5.30 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 1074 -> 738 MB; with hot keys, at 1 GB of input CPU 237 -> 226 s, shuffle 1.01 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -22,18 +22,37 @@ _TABLES_KEYED_BY_USER = (
 
 
 def audit_video_feeds(video_metrics: DataFrame) -> DataFrame:
-    """Videos that repeat in a feed, lack a single publish time, or vary in title or channel."""
-    is_view = F.col("metric") == "VIEW"
+    """Videos that repeat in a feed, lack a single publish time, or vary in title or channel.
+
+    Titles are compared by SHA-256 digest, so they are never shuffled. Rows are first grouped by
+    value, which spreads a video with very many different values over all tasks.
+    """
+    view_time = F.when(F.col("metric") == "VIEW", F.col("publish_ms").cast("string"))
+    compared = video_metrics.where(F.col("video_id").isNotNull()).select(
+        "video_id",
+        F.col("metric").cast("binary").alias("feed"),
+        view_time.cast("binary").alias("time"),
+        F.unhex(F.sha2("title", 256)).alias("title"),
+        F.col("channel_name").cast("binary").alias("channel"),
+    )
+    feed, time, title, channel = (
+        F.when(F.col("field") == name, F.col("value")) for name in compared.columns[1:]
+    )
+    # Rows are counted under their feed, so that is the one field which stays even if it is null.
+    is_feed = F.col("field") == "feed"
     per_video = (
-        video_metrics.where(F.col("video_id").isNotNull())
+        compared.unpivot("video_id", None, "field", "value")
+        .where(is_feed | F.col("value").isNotNull())
+        .groupBy("video_id", "field", "value")
+        .agg(F.count("*").alias("n"))
         .groupBy("video_id")
         .agg(
-            F.count_distinct("metric").alias("n_feeds"),
-            (F.count("*") - F.count_distinct("metric")).alias("n_extra_rows"),
-            F.bool_or(is_view).alias("has_view"),
-            F.count_distinct(F.when(is_view, F.col("publish_ms"))).alias("n_publish_times"),
-            F.count_distinct("title").alias("n_titles"),
-            F.count_distinct("channel_name").alias("n_channels"),
+            F.count(feed).alias("n_feeds"),
+            (total("n", where=is_feed) - F.count(feed)).alias("n_extra_rows"),
+            F.bool_or(feed.cast("string") == "VIEW").alias("has_view"),
+            F.count(time).alias("n_publish_times"),
+            F.count(title).alias("n_titles"),
+            F.count(channel).alias("n_channels"),
         )
     )
     return per_video.where(

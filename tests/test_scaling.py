@@ -85,6 +85,11 @@ def test_a_leaderboard_reads_the_posts_once(run):
     assert final_plan.count("posts.parquet") == 1
 
 
+def test_the_feed_audit_shuffles_no_titles(run):
+    exchanges = re.findall(r"Exchange hashpartitioning.*", run("audit_video_feeds")[1])
+    assert exchanges and not any("title" in exchange for exchange in exchanges)
+
+
 def test_salting_keeps_pruning_and_pushdown(spark, run):
     with configured(spark, NOTHING_FITS):
         _, plans = run("tag_performance")

@@ -160,3 +160,27 @@ def test_schema_drift_tells_types_apart_and_takes_the_last_of_a_repeated_name(sp
         ("n", "number", 2, 0.5),
         ("n", "string", 1, 0.25),
     ]
+
+
+def test_the_feed_audit_tells_missing_empty_and_nearly_equal_values_apart(spark):
+    titles = [None, "", " ", "a", "A", "\u00e9", "e\u0301", "x" * 5000, "x" * 5000 + "y"]
+    records = [
+        *[(None, "VIEW", 1, "a", "c")] * 2,
+        (1, "VIEW", 1, "a", "c"),
+        (1, "LIKE", 2, "a", None),
+        *[(2, "VIEW", 1, "1", "1")] * 3,
+        *[(3, "LIKE", 1, title, "VIEW") for title in titles],
+        (4, None, None, None, None),
+        (5, "VIEW", 0, None, ""),
+        (5, "VIEW", -1, None, "c"),
+        (6, "VIEW", None, None, None),
+    ]
+    feeds = frame(spark, "video_metrics", [(*record, None, None) for record in records])
+    assert bag(audits.audit_video_feeds(feeds)) == [
+        (2, 1, 2, True, 1, 1, 1),
+        (3, 1, 8, False, 0, 8, 1),
+        (4, 0, 1, None, 0, 0, 0),
+        (5, 1, 1, True, 2, 0, 2),
+        (6, 1, 0, True, 0, 0, 0),
+    ]
+    assert audits.audit_video_feeds(feeds.limit(0)).isEmpty()
